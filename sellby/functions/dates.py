@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from sellby.clock import DAY, RunClock
 from sellby.policy import TUE
 
 
+def instant(epoch: int) -> Column:
+    """A timestamp constant. Filters that compare a column with it reach the scan."""
+    return F.timestamp_seconds(F.lit(epoch))
+
+
 def epoch_day(epoch: Column) -> Column:
     """Whole days since 1970."""
     return F.floor(epoch / DAY)
@@ -18,19 +25,22 @@ def utc_date(epoch: Column) -> Column:
     return F.date_from_unix_date(epoch_day(epoch).cast("int"))
 
 
-def wall_clock_seconds(instant: Column, time_zone: Column) -> Column:
-    """What a clock in `time_zone` shows at the timestamp `instant`, as seconds since 1970."""
-    return F.unix_seconds(F.from_utc_timestamp(instant, time_zone))
+def wall_clock_seconds(at: Column, time_zone: Column, usual_zones: Sequence[str] = ()) -> Column:
+    """What a clock in `time_zone` shows at the timestamp `at`, as seconds since 1970.
+
+    Spark parses a zone that comes from a column again for every row. Those in `usual_zones` are parsed once.
+    """
+    usual = [F.when(time_zone == zone, F.from_utc_timestamp(at, zone)) for zone in usual_zones]
+    return F.unix_seconds(F.coalesce(*usual, F.from_utc_timestamp(at, time_zone)))
 
 
-def local_date(instant: Column, time_zone: Column) -> Column:
-    return utc_date(wall_clock_seconds(instant, time_zone))
+def local_date(at: Column, time_zone: Column, usual_zones: Sequence[str] = ()) -> Column:
+    return utc_date(wall_clock_seconds(at, time_zone, usual_zones))
 
 
 def wall_clock_to_epoch(text: Column, time_zone: Column) -> Column:
     """The epoch second at which a clock in `time_zone` shows `text`, like '2022-07-30 12:59:00'."""
-    shown = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), text.cast("timestamp_ntz"))
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(shown), time_zone))
+    return F.concat(text, F.lit(" "), time_zone).cast("timestamp").cast("bigint")
 
 
 def days_before(epoch: Column, days: Column) -> Column:

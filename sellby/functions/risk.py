@@ -20,7 +20,7 @@ def days_of_inventory(
 
 
 def expiry_alert(doi: Column, days_left: Column, rate: Column) -> Column:
-    """'Y' if the stock outlasts its days left, 'N' if not, and 'N/A' without a rate to judge by."""
+    """'Y' if the stock outlasts its days left, 'N' if not, and 'N/A' without a rate to go by."""
     return F.when(rate.isNull() | (rate == 0), NO_DEMAND).when(doi > days_left, AT_RISK).otherwise(SAFE)
 
 

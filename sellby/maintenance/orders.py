@@ -12,7 +12,7 @@ from sellby.operators.rows import latest_rows
 from sellby.sources.schemas import SOURCE_SCHEMAS
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
-from sellby.workspace import cached, in_parallel
+from sellby.workspace import in_parallel, materialize
 
 _KEPT = ("line_id", "order_id", "sku", "org", "order_day", "delivery_day", "quantity", "payment_mode", "loaded_at")
 LINE_SCHEMA = StructType([SOURCE_SCHEMAS["order_line"][name] for name in _KEPT])
@@ -24,17 +24,15 @@ def order_history(spark: SparkSession, out_dir: str, name: str = "order_history"
 
 def newer_versions(history: StoredTable, lines: DataFrame) -> DataFrame:
     """The latest row of each line, if it is news to `history`, with the stored row that it has `replaced`."""
-    stored = history.read()
-    if history.partitions:
-        # Ids grow with time, so their range lets the scan skip most of the history by file statistics.
-        lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        stored = stored.where(F.col("line_id").between(lowest, highest))
+    latest = latest_rows(lines.select(LINE_SCHEMA.names), ["line_id"], "loaded_at")
+    if not history.partitions:
+        return latest.withColumn("replaced", F.lit(None).cast(LINE_SCHEMA))
+    # Where ids grow with time, their range lets the scan skip most of the history by file statistics.
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    stored = history.read().where(F.col("line_id").between(lowest, highest))
     replaced = F.col("replaced")
-    return (
-        latest_rows(lines.select(LINE_SCHEMA.names), ["line_id"], "loaded_at")
-        .join(stored.select("line_id", F.struct("*").alias("replaced")), "line_id", "left")
-        .where(replaced.isNull() | (F.col("loaded_at") > replaced["loaded_at"]))
-    )
+    compared = latest.join(stored.select("line_id", F.struct("*").alias("replaced")), "line_id", "left")
+    return materialize(compared.where(replaced.isNull() | (F.col("loaded_at") > replaced["loaded_at"])))
 
 
 def store_versions(history: StoredTable, versions: DataFrame) -> None:
@@ -46,10 +44,10 @@ def store_versions(history: StoredTable, versions: DataFrame) -> None:
         history.replace(touched, unchanged.unionByName(versions.drop("replaced")))
 
 
-def merge_delivery(delivery: DataFrame, out_dir: str, name: str) -> StoredTable:
+def merge_delivery(delivery: DataFrame, out_dir: str, number: int) -> StoredTable:
     """Merge a delivery of order lines into the history. Repeats, replays and their order change nothing.
 
-    Rows without a quantity, or delivered before they were ordered, go to a quarantine under `name`.
+    Rows without a quantity, or delivered before they were ordered, go to a quarantine under its `number`.
     """
     spark = delivery.sparkSession
     history = order_history(spark, out_dir)
@@ -59,8 +57,7 @@ def merge_delivery(delivery: DataFrame, out_dir: str, name: str) -> StoredTable:
     refused = delivery.withColumn("reason", reason).dropna(subset="reason")
 
     def merge_valid_rows() -> None:
-        with cached(newer_versions(history, delivery.where(reason.isNull()))) as versions:
-            store_versions(history, versions)
+        store_versions(history, newer_versions(history, delivery.where(reason.isNull())))
 
-    in_parallel(spark, merge_valid_rows, partial(write_table, refused, out_dir, f"order_quarantine/delivery={name}"))
+    in_parallel(spark, merge_valid_rows, partial(write_table, refused, out_dir, f"order_quarantine/delivery={number}"))
     return history

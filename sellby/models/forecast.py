@@ -44,7 +44,7 @@ def train_demand_model(tables: Tables, last_day: date) -> DataFrame:
     """Fit the weeks up to `last_day` for every listing ever bought by then. One dormant since has level 0."""
     day_count = TRAINING_WEEKS * WEEK.days
     days = materialize(eventful_days(tables, last_day - timedelta(days=day_count - 1), last_day))
-    curves = fit_demand_curves(days, tables["product"], day_count).drop("units")
+    curves = fit_demand_curves(days, tables["product"], day_count)
     return (
         distinct_rows(purchases(tables["order_line"], last=last_day), *LISTING)
         .join(curves, LISTING, "left")

@@ -62,33 +62,36 @@ def intermittent_demand_rates(spark: SparkSession, data_dir: str, as_of: RunCloc
     return croston_rates(daily_units(lines), first)
 
 
-def fit_demand_levels(cells: DataFrame, iterations: int = FIT_ITERATIONS) -> DataFrame:
+def fit_demand_levels(cells: DataFrame, first: date, last: date, iterations: int = FIT_ITERATIONS) -> DataFrame:
     """Fit `units = level of the listing x factor of the org's day` by iterative proportional fitting.
 
     Listings are packed into one row each and are never shuffled again. An iteration joins them to the
     factors, one row per org, and sums their levels per day within each task.
     """
+    days = range((last - first).days + 1)
+    offset, units, level = F.col("offset"), F.col("units"), F.col("demand_level")
     listings = materialize(
-        cells.groupBy(LISTING).agg(
+        cells.withColumn("offset", F.datediff("order_day", F.lit(first)))
+        .groupBy(LISTING)
+        .agg(
             F.count("*").alias("open_days"),
-            F.sum("units").alias("units"),
-            F.collect_list(F.struct("order_day", F.col("units").alias("sold"))).alias("days"),
+            F.sum(units).alias("units"),
+            F.array(*(F.max(F.when(offset == day, units)) for day in days)).alias("sold"),
         )
     )
 
-    def factors_of(leveled: DataFrame, factor: Column) -> DataFrame:
-        by_day = leveled.select("*", F.inline("days")).groupBy("org", "order_day").agg(factor.alias("factor"))
-        entries = F.collect_list(F.struct("order_day", "factor"))
-        return materialize(by_day.groupBy("org").agg(F.map_from_entries(entries).alias("factors")))
+    def factor(sold: Column) -> Column:
+        return or_zero(F.try_divide(F.sum(sold), F.sum(F.when(sold.isNotNull(), level))))
 
-    exposure = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.col("factors")[day["order_day"]])
-    level = or_zero(F.try_divide("units", exposure))
-    factor = or_zero(F.try_divide(F.sum("sold"), F.sum("demand_level")))
+    new_factors = F.array(*(factor(F.col("sold")[day]) for day in days)).alias("factors")
+    open_factors = F.zip_with("sold", "factors", lambda sold, value: F.when(sold.isNull(), 0.0).otherwise(value))
+    new_level = or_zero(F.try_divide(units, F.aggregate(open_factors, F.lit(0.0), lambda a, b: a + b)))
     few_orgs = listings.select("org").distinct().count() <= BROADCAST_ORGS
-    leveled = listings.withColumn("demand_level", F.col("units") / F.col("open_days"))
+    leveled = listings.withColumn("demand_level", units / F.col("open_days"))
     for _ in range(iterations - 1):
-        factors = factors_of(leveled, factor)
-        leveled = listings.join(F.broadcast(factors) if few_orgs else factors, "org").withColumn("demand_level", level)
+        factors = materialize(leveled.groupBy("org").agg(new_factors))
+        with_factors = listings.join(F.broadcast(factors) if few_orgs else factors, "org")
+        leveled = with_factors.withColumn("demand_level", new_level)
     return leveled.select(*LISTING, "open_days", "units", "demand_level")
 
 
@@ -97,4 +100,4 @@ def stockout_adjusted_demand(spark: SparkSession, data_dir: str, as_of: RunClock
     tables = Tables.from_folder(spark, data_dir)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)
-    return fit_demand_levels(days.where(~F.col("sold_out")))
+    return fit_demand_levels(days.where(~F.col("sold_out")), first, last)

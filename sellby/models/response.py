@@ -106,7 +106,7 @@ def fit_demand_curves(days: DataFrame, product: DataFrame, day_count: int) -> Da
         .agg(F.max_by("point", F.struct("belief", -response)).alias("point"))
     )
     level = F.greatest(units, F.lit(PRIOR_UNITS)) / F.col("exposures")[F.col("point")]
-    return listings.join(best, "catalogue_num").select(*LISTING, "units", level.alias("level"), response.alias("response"))
+    return listings.join(best, "catalogue_num").select(*LISTING, level.alias("level"), response.alias("response"))
 
 
 def expected_rate(discount: Column) -> Column:

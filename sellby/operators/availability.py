@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellby.clock import DAY, midnight_epoch
-from sellby.functions.dates import local_date
+from sellby.functions.dates import instant, local_date
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.operators.catalog import org_time_zones
+from sellby.operators.catalog import org_time_zones, zones_in_use
 
 
 def availability_calendar(
@@ -23,17 +23,14 @@ def availability_calendar(
     snapshots = listing_history
     if since is not None:
         snapshots = snapshots.where(F.col("day") > F.lit(date.fromisoformat(since)))
+    taken_on = local_date(F.col("created_at"), F.col("time_zone"), zones_in_use(warehouse_dim))
     calendar = snapshots.join(org_time_zones(warehouse_dim), "org").select(
-        *LISTING,
-        F.date_add(local_date(F.col("created_at"), F.col("time_zone")), 1).alias("sales_day"),
-        "available",
-        "created_at",
-        "time_zone",
+        *LISTING, F.date_add(taken_on, 1).alias("sales_day"), "available", "created_at", "time_zone"
     )
     if first_day is None:
         return calendar
     # No zone is a day ahead of UTC, so this bound drops nothing wanted, and it reaches the scan.
-    earliest = F.timestamp_seconds(F.lit(midnight_epoch(first_day) - 2 * DAY))
+    earliest = instant(midnight_epoch(first_day) - 2 * DAY)
     return calendar.where((F.col("created_at") >= earliest) & (F.col("sales_day") >= F.lit(first_day)))
 
 

@@ -40,6 +40,11 @@ def org_time_zones(warehouse_dim: DataFrame) -> DataFrame:
     return home_warehouses(warehouse_dim).select("org", "time_zone")
 
 
+def zones_in_use(warehouse_dim: DataFrame) -> list[str]:
+    """The distinct time zones, of which a few hundred exist."""
+    return sorted(row.time_zone for row in warehouse_dim.select("time_zone").dropna().distinct().collect())
+
+
 def filter_assortment(product: DataFrame, scope: Assortment) -> DataFrame:
     """The products in a job's segments, departments and storage type. Text compares exactly."""
     department = labels.department_code(F.col("catalogue_num"))

@@ -1,71 +1,86 @@
-"""Joins on time ranges. Time is cut into bins that become part of the join key, which also spreads a busy key."""
+"""Joins on time ranges.
+
+Time is cut into bins that become part of the join key. That spreads a busy key over many tasks, and rows
+that lie far apart are never compared.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellby.operators.rows import all_of
+# Periods from half an hour to twelve days, which is nearly all offers, share bins of 2^16 seconds. Each
+# further bin size is 2^9 times smaller or larger, and serves periods of 1/32 to 16 times its length.
+_USUAL_BITS = 16
+_BITS_STEP = 9
+_LONGEST_USUAL_BITS = 20
+_AS_OF_BIN_DAYS = 7
 
 
 def join_in_force(
-    events: DataFrame,
-    periods: DataFrame,
-    keys: Sequence[str],
-    at: Column,
-    start: Column,
-    end: Column,
-    bin_width: int,
-    how: str = "inner",
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], at: Column, start: Column, end: Column
 ) -> DataFrame:
-    """Pair each event with the periods of its key for which `start <= at < end`.
+    """Pair each event with the periods of its key for which `start <= at < end`, all in epoch seconds.
 
-    Events are shuffled once. Periods are clipped to the time that the events span and repeated for each bin
-    they cover, so one that never ends costs no more than one that lasts throughout.
+    A period's bin size follows its length, so a crowd of short periods does not fill one bin and an endless
+    one does not fill millions. An event is looked up once for each bin size in use.
     """
-    span = events.agg(F.struct(F.min(at).alias("first"), F.max(at).alias("last"))).scalar()
-    first, last = F.col("_span.first"), F.col("_span.last")
-    bins = F.sequence(F.floor(F.greatest(start, first) / bin_width), F.floor(F.least(end - 1, last) / bin_width))
-    period_keys = {key: f"_period_{key}" for key in keys}
-    binned = (
-        periods.withColumn("_span", span)
-        .where((start < end) & (start <= last) & (end > first))
-        .withColumn("_bin", F.explode(bins))
-        .withColumnsRenamed(period_keys)
+    lasting = periods.where(start < end)
+    steps = F.ceil((F.log2(end.cast("double") - start) - _LONGEST_USUAL_BITS) / _BITS_STEP)
+    bits = F.greatest(_USUAL_BITS + steps * _BITS_STEP, F.lit(0)).cast("int")
+
+    def bin_of(instant: Column) -> Column:
+        return F.call_function("shiftright", instant, F.col("_bits"))
+
+    covered = F.explode(F.sequence(bin_of(start), bin_of(end - 1)))
+    return (
+        events.withColumn("_sizes", lasting.agg(F.collect_set(bits)).scalar())
+        .withColumn("_bits", F.explode("_sizes"))
+        .withColumn("_bin", bin_of(at))
+        .join(lasting.withColumn("_bits", bits).withColumn("_bin", covered), [*keys, "_bits", "_bin"])
+        .where((start <= at) & (at < end))
+        .drop("_sizes", "_bits", "_bin")
     )
-    same_key = [F.col(key) == F.col(period_key) for key, period_key in period_keys.items()]
-    in_force = all_of([*same_key, F.floor(at / bin_width) == F.col("_bin"), start <= at, at < end])
-    return events.join(binned, in_force, how).drop("_span", "_bin", *period_keys.values())
 
 
 def overlapping_pairs(periods: DataFrame, key: str, identity: str, start: str, end: str) -> DataFrame:
-    """Each two periods of a key that share time, as the structs `earlier` and `later` by their start.
+    """Each two periods of a key that share time, as the structs `earlier` and `later`.
 
-    Two periods overlap if one starts inside the other. Every period picks a bin size close to its own length
-    and meets only the starts in the one or two bins it covers, so periods far apart are never compared.
+    Two periods overlap exactly if the later one starts while the earlier one is in force.
     """
-    running = periods.where(F.col(end) > F.col(start))
     row = F.struct(*periods.columns)
-    bits = F.least(F.ceil(F.log2(F.col(end) - F.col(start)) / 2) * 2, F.lit(62)).cast("int")
+    earlier, later = F.col("earlier"), F.col("later")
+    starts = periods.where(F.col(start) < F.col(end)).select(key, row.alias("later"))
+    pairs = join_in_force(
+        starts, periods.select(key, row.alias("earlier")), [key], later[start], earlier[start], earlier[end]
+    )
+    return pairs.where((earlier[start] < later[start]) | (earlier[identity] < later[identity]))
 
-    def bin_of(instant: Column) -> Column:
-        return F.call_function("shiftright", instant, F.col("_bits"))
 
-    covers = running.withColumn("_bits", bits).select(
-        key,
-        "_bits",
-        F.explode(F.sequence(bin_of(F.col(start)), bin_of(F.col(end) - 1))).alias("_bin"),
-        row.alias("earlier"),
-    )
-    # There are at most 32 bin sizes, and in practice a handful.
-    starts = (
-        running.withColumn("_sizes", running.agg(F.collect_set(bits)).scalar())
-        .withColumn("_bits", F.explode("_sizes"))
-        .select(key, "_bits", bin_of(F.col(start)).alias("_bin"), row.alias("later"))
+def join_as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
+    """Give each event the latest `history` row of its key that is valid by the event's `day`, or nulls.
+
+    `history` has one row per key and date. A row is repeated for the weeks in which it is the latest, within
+    the days that the events span, so an event meets a week of history at most.
+    """
+    span = events.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    superseded_on = F.lead(valid_from).over(Window.partitionBy(*keys).orderBy(valid_from))
+    first, last = F.col("_first"), F.col("_last")
+
+    def week(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / _AS_OF_BIN_DAYS)
+
+    history_keys = {key: f"_history_{key}" for key in keys}
+    binned = (
+        history.withColumn("_span", span)
+        .withColumn("_first", F.greatest(valid_from, "_span.first"))
+        .withColumn("_last", F.least(F.date_sub(superseded_on, 1), "_span.last"))
+        .where(first <= last)
+        .withColumn("_week", F.explode(F.sequence(week(first), week(last))))
+        .withColumnsRenamed(history_keys)
     )
-    earlier, later = F.col("earlier"), F.col("later")
-    in_order = F.array(earlier[start], earlier[identity]) < F.array(later[start], later[identity])
-    pairs = covers.join(starts, [key, "_bits", "_bin"]).where(in_order & (later[start] < earlier[end]))
-    return pairs.select(key, "earlier", "later")
+    matches = [F.col(key) == F.col(history_key) for key, history_key in history_keys.items()]
+    matches += [week(F.col(day)) == F.col("_week"), F.col(day).between(first, last)]
+    return events.join(binned, matches, "left").drop("_span", "_first", "_last", "_week", *history_keys.values())

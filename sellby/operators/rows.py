@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_TASK = 1_000_000
@@ -26,11 +26,19 @@ def distinct_rows(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def first_per(df: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+    """The first `count` rows of each key, with their `rank`.
+
+    Spark applies a rank limit in every task before the shuffle, so even a huge group sends few rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = df.withColumn("rank", rank).where(F.col("rank") <= count)
+    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
-    """One row per key: the one with the highest `version`. Copies collapse before the shuffle."""
-    others = [column for column in df.columns if column not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*version))
-    return df.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*").select(df.columns)
+    """One row per key: the one with the highest `version`."""
+    return first_per(df, keys, 1, *map(F.desc, version)).drop("rank")
 
 
 def repeat_rows(df: DataFrame, count: str, per_task: int = COPIES_PER_TASK) -> DataFrame:

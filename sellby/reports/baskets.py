@@ -7,13 +7,13 @@ and the bulk orders that two skus share are the bits they have in common.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import bigint, total
 from sellby.operators.demand import purchases
-from sellby.operators.rows import distinct_rows
+from sellby.operators.rows import distinct_rows, first_per
 from sellby.plans.clearance import ClearancePlan
 from sellby.workspace import in_parallel, materialize
 
@@ -21,11 +21,6 @@ BULK_ORDER_SKUS = 1_000
 MASK_BITS = 63
 
 
-def _first_per(df: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
 def _bulk_orders(baskets: DataFrame, bulk_size: int) -> list[int]:
     """The largest orders over `bulk_size`, as many as a mask has bits. Any others count as ordinary."""
     sizes = baskets.groupBy("order_id").count().where(F.col("count") > bulk_size)
@@ -46,11 +41,9 @@ def _with_bulk_orders(pairs: DataFrame, masks: DataFrame, wanted: DataFrame, top
         bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get(mask, bit) == 1)
         return df.withColumn("bit", F.explode(bits))
 
-    contenders = per_order(_first_per(partner_masks, "partner_mask", top + 1, "partner_sku"), "partner_mask")
+    contenders = per_order(first_per(partner_masks, ["partner_mask"], top + 1, "partner_sku"), "partner_mask")
     met = per_order(distinct_rows(wanted_masks, "mask"), "mask").join(contenders, "bit")
-    best = _first_per(
-        distinct_rows(met, "mask", "partner_mask", "partner_sku"), "mask", top + 1, in_common.desc(), "partner_sku"
-    )
+    best = first_per(met.drop("bit", "rank").distinct(), ["mask"], top + 1, in_common.desc(), "partner_sku")
     bulk_only = wanted_masks.join(best, "mask").select("sku", "partner_sku", bigint(0).alias("shared_orders"))
     return (
         pairs.unionByName(bulk_only)
@@ -81,10 +74,10 @@ def top_partners(baskets: DataFrame, wanted: DataFrame, top: int, bulk_size: int
         masks = baskets.where(in_bulk).groupBy("sku").agg(total(bits).alias("mask"))
         pairs = _with_bulk_orders(pairs, materialize(masks), wanted, top)
     others = pairs.where(F.col("sku") != F.col("partner_sku"))
-    ranked = _first_per(others, "sku", top, F.desc("shared_orders"), "partner_sku")
+    ranked = first_per(others, ["sku"], top, F.desc("shared_orders"), "partner_sku")
     return ranked.join(baskets.groupBy("sku").count(), "sku").select(
         "sku",
-        F.col("rank").cast("bigint").alias("partner_rank"),
+        F.col("rank").alias("partner_rank"),
         "partner_sku",
         "shared_orders",
         (F.col("shared_orders") / F.col("count")).alias("confidence"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import DAY, HISTORY_DAYS, HOUR, SNAPSHOT, RunClock, midnight_epoch
-from sellby.functions.dates import epoch_day
+from sellby.functions.dates import epoch_day, instant
 from sellby.functions.numeric import at_least_zero, total
 from sellby.functions.prices import charm_price, promo_price
 from sellby.keys import LISTING
@@ -16,7 +16,6 @@ from sellby.operators.intervals import join_in_force, overlapping_pairs
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.policy import DEFAULT_POLICY
 from sellby.sources.tables import Tables, read_table
-from sellby.workspace import materialize
 
 NO_ORDER_LIMIT = 2**63 - 1
 EPISODE_GAP = 36 * HOUR
@@ -58,7 +57,6 @@ def sales_during_offers(offers: DataFrame, lines: DataFrame) -> DataFrame:
         at=F.unix_seconds("ordered_at"),
         start=F.col("start_epoch"),
         end=F.col("end_epoch"),
-        bin_width=DAY,
     )
     sales = (
         matched.groupBy(*terms, "order_id")
@@ -84,23 +82,44 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def promoted_stretches(promotion: DataFrame, opens: int, closes: int) -> DataFrame:
-    """The time between two epochs in which each price was discounted, as disjoint stretches within a day.
+def split_sales_by_offer(offers: DataFrame, lines: DataFrame, opens: int, closes: int) -> DataFrame:
+    """Per listing, the seconds on offer between two epochs, and the units sold in and outside them.
 
-    Offers are cut at midnight and reduced to one per start, so a window holds at most a day's seconds.
+    Starts, ends and sales go on one timeline, where a running count says whether any offer is in force.
+    Offers are cut at midnight and each second is totalled first, so a window holds a day's seconds at most.
     """
-    day, start, end = F.col("day"), F.col("start"), F.col("end")
-    earlier = Window.partitionBy("price_id", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        keep_positive(promotion, "discount_pct")
-        .where(F.col("end_epoch") > opens)
-        .withColumns({"start": F.greatest("start_epoch", F.lit(opens)), "end": F.least("end_epoch", F.lit(closes))})
+    day, start, end, second = F.col("day"), F.col("start"), F.col("end"), F.col("second")
+    edges = F.array(
+        F.struct(F.greatest(start, day * DAY).alias("second"), F.lit(1).alias("change")),
+        F.struct(F.least(end, (day + 1) * DAY).alias("second"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        offers.where(F.col("end_epoch") > opens)
+        .withColumn("start", F.greatest("start_epoch", F.lit(opens)))
+        .withColumn("end", F.least("end_epoch", F.lit(closes)))
         .where(start < end)
         .withColumn("day", F.explode(F.sequence(epoch_day(start), epoch_day(end - 1))))
-        .groupBy("price_id", "day", F.greatest(start, day * DAY).alias("start"))
-        .agg(F.max(F.least(end, (day + 1) * DAY)).alias("end"))
-        .withColumn("start", F.greatest(start, F.max(end).over(earlier)))
-        .where(start < end)
+        .select(*LISTING, "day", F.inline(edges))
+    )
+    ordered_at = F.col("ordered_at")
+    sales = (
+        lines.where((ordered_at >= instant(opens)) & (ordered_at < instant(closes)))
+        .withColumn("second", F.unix_seconds(ordered_at))
+        .select(*LISTING, epoch_day(second).alias("day"), second, "quantity")
+    )
+    timeline = Window.partitionBy(*LISTING, day).orderBy(second)
+    on_offer = F.col("offers") > 0
+    return (
+        changes.unionByName(sales, allowMissingColumns=True)
+        .groupBy(*LISTING, day, second)
+        .agg(total("change").alias("change"), F.sum("quantity").alias("units"))
+        .withColumns({"offers": F.sum("change").over(timeline), "until": F.lead(second).over(timeline)})
+        .groupBy(LISTING)
+        .agg(
+            total(F.col("until") - second, where=on_offer).alias("promoted_seconds"),
+            total("units", where=on_offer).alias("promoted_units"),
+            total("units", where=~on_offer).alias("regular_units"),
+        )
     )
 
 
@@ -111,28 +130,11 @@ def promotion_uplift(
     tables = Tables.from_folder(spark, data_dir)
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     opens, closes = midnight_epoch(as_of.day(-days)), midnight_epoch(as_of.day())
-    stretches = materialize(with_listing(promoted_stretches(promotion, opens, closes), product_price))
-
-    ordered_at, start, end = F.col("ordered_at"), F.col("start"), F.col("end")
-    in_span = filter_order_window(lines).where(
-        (ordered_at >= F.timestamp_seconds(F.lit(opens))) & (ordered_at < F.timestamp_seconds(F.lit(closes)))
-    )
-    sold = (
-        join_in_force(in_span, stretches, LISTING, F.unix_seconds(ordered_at), start, end, DAY, "left")
-        .groupBy(LISTING)
-        .agg(
-            total("quantity", where=start.isNotNull()).alias("promoted_units"),
-            total("quantity", where=start.isNull()).alias("regular_units"),
-        )
-    )
+    offers = with_listing(keep_positive(promotion, "discount_pct"), product_price)
     seconds, promoted, regular = F.col("promoted_seconds"), F.col("promoted_units"), F.col("regular_units")
-    return (
-        stretches.groupBy(LISTING)
-        .agg(F.sum(end - start).alias("promoted_seconds"))
-        .join(sold, LISTING, "left")
-        .fillna(0, ["promoted_units", "regular_units"])
-        .withColumn("uplift", F.when(regular > 0, (promoted / seconds) / (regular / (closes - opens - seconds))))
-    )
+    uplift = F.when(regular > 0, (promoted / seconds) / (regular / (closes - opens - seconds)))
+    split = split_sales_by_offer(offers, filter_order_window(lines), opens, closes)
+    return keep_positive(split, "promoted_seconds").withColumn("uplift", uplift)
 
 
 def group_episodes(offers: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:

@@ -9,15 +9,14 @@ from sellby.clock import DAY, HOUR, SNAPSHOT, RunClock
 from sellby.functions.dates import utc_date, wall_clock_seconds
 from sellby.functions.numeric import total
 from sellby.keys import LISTING, LISTING_DAY, STOCK_ITEM
-from sellby.operators.catalog import home_warehouses, local_forecasts, org_time_zones
+from sellby.operators.catalog import home_warehouses, local_forecasts, org_time_zones, zones_in_use
 from sellby.operators.demand import daily_units, filter_order_window, purchases
-from sellby.operators.intervals import join_in_force
+from sellby.operators.intervals import join_as_of
 from sellby.operators.rows import keep_positive
 from sellby.operators.running import rank_in_large_groups
 from sellby.sources.tables import Tables, read_table
 
 WEEK_DAYS = 7
-NO_END_DAY = 2**31 - 1
 
 # A sku is in the first class whose percentage of the org's units the better sellers do not reach.
 ABC_CLASSES = {"A": 80, "B": 95}
@@ -56,17 +55,13 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, as_of: RunClock = SNAP
 
 def with_cost_in_force(sales: DataFrame, cost_history: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
     """Add the `cost` last recorded on or before the order day at the org's home warehouse, if any."""
-    by_day = Window.partitionBy(LISTING).orderBy("valid_from")
-    periods = (
+    costs = (
         cost_history.dropna(subset="avg_cost")
         .join(home_warehouses(warehouse_dim), "warehouse_id")
-        .groupBy(*LISTING, F.unix_date("day").alias("valid_from"))
+        .groupBy(*LISTING, "day")
         .agg(F.max("avg_cost").alias("cost"))
-        .withColumn("valid_to", F.lead("valid_from", default=NO_END_DAY).over(by_day))
     )
-    day, valid_from, valid_to = F.unix_date("order_day"), F.col("valid_from"), F.col("valid_to")
-    costed = join_in_force(sales, periods, LISTING, day, valid_from, valid_to, WEEK_DAYS, "left")
-    return costed.drop("valid_from", "valid_to")
+    return join_as_of(sales, costs, LISTING, "order_day", "day").drop("day")
 
 
 def realised_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +108,12 @@ def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each org's customers order, by local weekday (Monday is 0) and hour, to size the offer slots."""
     lines, warehouse_dim = Tables.from_folder(spark, data_dir).open("order_line", "warehouse_dim")
+    wall_clock = wall_clock_seconds(F.col("ordered_at"), F.col("time_zone"), zones_in_use(warehouse_dim))
     local = F.col("local_seconds")
     return (
         purchases(lines)
         .join(org_time_zones(warehouse_dim), "org")
-        .withColumn("local_seconds", wall_clock_seconds(F.col("ordered_at"), F.col("time_zone")))
+        .withColumn("local_seconds", wall_clock)
         .groupBy(
             "org",
             F.weekday(utc_date(local)).cast("bigint").alias("local_weekday"),

@@ -11,7 +11,7 @@ from sellby.functions.numeric import at_least_zero, total, whole
 from sellby.functions.prices import effective_cost
 from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import delivery_bookings, filter_order_window
-from sellby.operators.rows import keep_positive
+from sellby.operators.rows import first_per, keep_positive
 from sellby.operators.running import earlier_peaks, running_totals
 from sellby.operators.stock import first_expiring_first
 from sellby.plans.stock import tracked_batches
@@ -87,9 +87,7 @@ def top_expiry_risks(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPS
     """For each buyer, the listings whose projected waste costs most."""
     tables = Tables.from_folder(spark, data_dir)
     unit_cents = whole(effective_cost(F.col("cost"), F.col("avg_cost")) * 100)
-    # Spark applies the rank limit in every task before the shuffle, so a large buyer sends few rows.
-    by_cost = Window.partitionBy("buyer_id").orderBy(F.desc("waste_cents"), "sku", "org")
-    return (
+    risks = (
         keep_positive(projected_batches(tables, as_of), "waste_units")
         .groupBy(LISTING)
         .agg(F.sum("waste_units").alias("waste_units"), F.min("days_left").alias("first_days_left"))
@@ -97,11 +95,9 @@ def top_expiry_risks(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPS
         .withColumn("waste_cents", F.col("waste_units") * unit_cents)
         .transform(keep_positive, "waste_cents")
         .join(tables["product"].select("sku", "buyer_id"), "sku")
-        .withColumn("risk_rank", F.row_number().over(by_cost))
-        .where(F.col("risk_rank") <= top)
-        .select(
-            "buyer_id", F.col("risk_rank").cast("bigint"), *LISTING, "waste_units", "waste_cents", "first_days_left"
-        )
+    )
+    return first_per(risks, ["buyer_id"], top, F.desc("waste_cents"), *LISTING).select(
+        "buyer_id", F.col("rank").alias("risk_rank"), *LISTING, "waste_units", "waste_cents", "first_days_left"
     )
 
 

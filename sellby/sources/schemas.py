@@ -179,8 +179,7 @@ def conformed(value: Column, actual: T.DataType, declared: T.DataType) -> Column
     if declared == DOUBLE:
         return F.nanvl(value.try_cast(DOUBLE), F.lit(None))
     if declared == TIMESTAMP and isinstance(actual, T.TimestampNTZType):
-        origin = F.lit("1970-01-01").cast(actual)
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", origin, value))
+        return F.concat(value.cast(STRING), F.lit("Z")).cast(TIMESTAMP)
     return value if actual == declared else value.try_cast(declared)
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables that are updated in place of a few partitions at a time, and never seen half-written."""
+"""Parquet tables that are updated a few partitions at a time, and are never seen half-written."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellby.sources.files import ControlFiles
-from sellby.workspace import cached
+from sellby.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -90,26 +90,25 @@ class StoredTable:
         """Rewrite the partitions that `changes` fall in as `combine(stored, changes)`, once per `load`."""
         if load is not None and self.has_applied(load):
             return
-        if not self.partitions:
-            self.replace((), combine(self.read(), changes), load)
-            return
-        with cached(changes):
+        touched = set()
+        if self.partitions:
+            changes = materialize(changes)
             touched = self.partitions_of(changes)
-            self.replace(touched, combine(self.read(touched), changes), load)
+        self.replace(touched, combine(self.read(touched), changes), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows or replace those with the same keys. A key must always fall in the same partition."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
-    def add(self, totals: DataFrame, keys: Sequence[str], load: int, keep: Column | None = None) -> None:
-        """Add a load's totals to all columns other than `keys`. Sums that fail `keep` leave the table."""
+    def add(self, rows: DataFrame, keys: Sequence[str], load: int, keep: Column | None = None) -> None:
+        """Add up a load into all columns other than `keys`. Sums that fail `keep` leave the table."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
 
         def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.unionByName(new).groupBy(*keys).agg(*sums)
             return both if keep is None else both.where(keep)
 
-        self.merge(totals, summed, load)
+        self.merge(rows.groupBy(*keys).agg(*sums), summed, load)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that the last commit does not use. Ask while no update is running."""

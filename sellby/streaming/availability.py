@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellby.clock import HOUR
 from sellby.keys import LISTING
 from sellby.sources.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema_of
 from sellby.sources.sinks import write_table
@@ -25,52 +26,51 @@ STATE_SCHEMA = schema_of(
 )
 
 
-def current_states(sightings: DataFrame) -> DataFrame:
-    """One state per listing from its sightings. An instant is sold out if any sighting at it says so."""
-    at, sold_out = F.col("created_at"), F.col("sold_out")
-    instants = sightings.groupBy(*LISTING, at).agg(F.bool_or(sold_out).alias("sold_out"))
-    latest = instants.groupBy(LISTING).agg(
-        F.max_by(sold_out, at).alias("sold_out"),
-        F.max(at).alias("last_seen_at"),
-        F.max(F.when(~sold_out, at)).alias("last_on_sale_at"),
-    )
-    in_current_spell = F.coalesce(at > F.col("last_on_sale_at"), F.lit(True))
+def _condense(states: DataFrame, *keys: str) -> DataFrame:
+    """Combine states that cover separate stretches of time. A spell counts only if no sale follows it."""
+    since = F.col("sold_out_since")
+    ended = since < F.max("last_on_sale_at").over(Window.partitionBy(*keys))
     return (
-        latest.join(instants.where(sold_out).drop("sold_out"), LISTING, "left")
-        .groupBy(latest.columns)
-        .agg(F.min(F.when(in_current_spell, at)).alias("sold_out_since"))
+        states.withColumn("sold_out_since", F.when(ended, None).otherwise(since))
+        .groupBy(*keys)
+        .agg(
+            F.min(since).isNotNull().alias("sold_out"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.max("last_on_sale_at").alias("last_on_sale_at"),
+            F.min(since).alias("sold_out_since"),
+        )
     )
 
 
-def _as_sightings(states: DataFrame) -> DataFrame:
-    """The few sightings that stand for all earlier ones, as long as only later ones are added."""
-
-    def sighting(at: str, sold_out: Column) -> Column:
-        return F.struct(F.col(at).alias("created_at"), sold_out.alias("sold_out"))
+def current_states(sightings: DataFrame, earlier_states: DataFrame) -> DataFrame:
+    """One state per listing, from its sightings and its state before them.
 
-    telling = F.array(
-        sighting("last_on_sale_at", F.lit(False)),
-        sighting("sold_out_since", F.lit(True)),
-        sighting("last_seen_at", F.col("sold_out")),
+    An instant is sold out if any sighting at it says so. Instants are condensed to hours before a listing's
+    rows meet, so no task holds all sightings of a busy listing.
+    """
+    at, sold_out = F.col("created_at"), F.bool_or("sold_out")
+    instants = sightings.groupBy(*LISTING, at).agg(
+        F.floor(F.unix_seconds(at) / HOUR).alias("hour"),
+        at.alias("last_seen_at"),
+        F.when(~sold_out, at).alias("last_on_sale_at"),
+        F.when(sold_out, at).alias("sold_out_since"),
     )
-    return states.select(*LISTING, F.inline(telling)).dropna()
+    hours = _condense(instants, *LISTING, "hour").drop("hour")
+    return _condense(hours.unionByName(earlier_states), *LISTING)
 
 
 def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, batch: int) -> None:
-    """Advance the stored states. The journal is read only for listings with a sighting out of order."""
-    arrived = write_table(sightings, out_dir, f"{JOURNAL}/batch={batch}")
-    if not states.partitions:
-        states.replace((), current_states(arrived))
-        return
-    orgs = states.partitions_of(arrived)
+    """Advance the stored states. Only a listing with a sighting out of order is rebuilt from the journal."""
+    sightings = write_table(sightings, out_dir, f"{JOURNAL}/batch={batch}")
+    orgs = states.partitions_of(sightings) if states.partitions else set()
     stored = states.read(orgs)
-    evidence = arrived.unionByName(_as_sightings(stored))
-    earliest = arrived.groupBy(LISTING).agg(F.min("created_at").alias("earliest"))
+    earliest = sightings.groupBy(LISTING).agg(F.min("created_at").alias("earliest"))
     out_of_order = earliest.join(stored, LISTING).where(F.col("earliest") <= F.col("last_seen_at"))
-    if not out_of_order.isEmpty():
-        journal = states.spark.read.schema(arrived.schema).parquet(f"{out_dir}/{JOURNAL}")
-        evidence = evidence.unionByName(journal.join(out_of_order, LISTING, "left_semi").select(arrived.columns))
-    states.replace(orgs, current_states(evidence))
+    if orgs and not out_of_order.isEmpty():
+        journal = states.spark.read.schema(sightings.schema).parquet(f"{out_dir}/{JOURNAL}").drop("batch")
+        sightings = sightings.unionByName(journal.join(out_of_order, LISTING, "left_semi"))
+        stored = stored.join(out_of_order, LISTING, "left_anti")
+    states.replace(orgs, current_states(sightings, stored))
 
 
 def stream_availability_state(

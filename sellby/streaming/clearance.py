@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock, midnight_epoch
+from sellby.functions.dates import instant
 from sellby.functions.numeric import at_least_zero, bigint
 from sellby.keys import LISTING
 from sellby.operators.demand import purchases
@@ -16,7 +17,7 @@ from sellby.plans.clearance import ClearancePlan
 from sellby.sources.schemas import BIGINT, schema_of
 from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import cached, materialize, scratch_folder
+from sellby.workspace import materialize, scratch_folder
 
 PROGRESS_SCHEMA = schema_of(
     sku=BIGINT,
@@ -70,12 +71,10 @@ def stream_clearance_progress(
         progress.replace((), pool_progress(batches.withColumn("sold_units", bigint(0))))
 
     def absorb(changed_totals: DataFrame, _batch: int) -> None:
-        with cached(changed_totals):
-            # Spark keeps the new state only if the batch is read to its end, which a join may skip.
-            changed_totals.count()
-            progress.upsert(pool_progress(batches.join(changed_totals, LISTING)), LISTING)
+        # Spark keeps the new state only if the batch is read once and to its end, which a join may not do.
+        progress.upsert(pool_progress(batches.join(materialize(changed_totals), LISTING)), LISTING)
 
-    since = F.timestamp_seconds(F.lit(midnight_epoch(as_of.day(-1))))
+    since = instant(midnight_epoch(as_of.day(-1)))
     orders = purchases(read_feed(spark, data_dir, "order_line", pace)).where(F.col("ordered_at") >= since)
     totals = orders.groupBy(LISTING).agg(F.sum("quantity").alias("sold_units"))
     follow(totals, absorb, out_dir, name, pace, output_mode="update")

@@ -25,7 +25,7 @@ from sellby.sources.schemas import BIGINT, DATE, TIMESTAMP, schema_of
 from sellby.sources.store import StoredTable
 from sellby.sources.tables import read_table
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import cached, in_parallel, scratch_folder
+from sellby.workspace import in_parallel, materialize, scratch_folder
 
 DEAL_SCHEMA = schema_of(
     promotion_id=BIGINT,
@@ -54,7 +54,7 @@ def find_sellouts(deals: DataFrame, sales: DataFrame) -> DataFrame:
     terms = [*LISTING, "start_epoch", "end_epoch", "limit_quantity"]
     second = F.unix_seconds("ordered_at")
     matched = join_in_force(
-        sales, distinct_rows(deals, *terms), LISTING, second, F.col("start_epoch"), F.col("end_epoch"), DAY
+        sales, distinct_rows(deals, *terms), LISTING, second, F.col("start_epoch"), F.col("end_epoch")
     )
     by_time = SlicedOrder(terms, ["ordered_at"], F.floor(second / HOUR))
     sold_out = (
@@ -87,17 +87,16 @@ class SelloutTracker:
         new_sales = arrived.where(~is_deal).withColumn("day", day).select(SALE_SCHEMA.names)
         affected = new_deals
         if self.deals.partitions:
-            affected = new_deals.unionByName(self._deals_during(new_sales)).distinct()
-        with cached(affected):
-            *_, (opens, closes) = in_parallel(
-                spark,
-                partial(self.deals.upsert, new_deals, ["promotion_id"]),
-                partial(self.sales.add, new_sales, [*LISTING, "ordered_at", "day"], batch),
-                affected.agg(F.min("start_epoch"), F.max("end_epoch")).first,
-            )
-            if opens is not None:
-                sellouts = find_sellouts(affected, self._sales_between(opens, closes))
-                self.sellouts.upsert(sellouts.select(SELLOUT_SCHEMA.names), ["promotion_id"])
+            affected = materialize(new_deals.unionByName(self._deals_during(new_sales)).distinct())
+        *_, (opens, closes) = in_parallel(
+            spark,
+            partial(self.deals.upsert, new_deals, ["promotion_id"]),
+            partial(self.sales.add, new_sales, [*LISTING, "ordered_at", "day"], batch),
+            affected.agg(F.min("start_epoch"), F.max("end_epoch")).first,
+        )
+        if opens is not None:
+            sellouts = find_sellouts(affected, self._sales_between(opens, closes))
+            self.sellouts.upsert(sellouts.select(SELLOUT_SCHEMA.names), ["promotion_id"])
 
     def _deals_during(self, sales: DataFrame) -> DataFrame:
         second = F.unix_seconds("ordered_at")

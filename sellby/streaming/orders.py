@@ -18,7 +18,7 @@ from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import cached, in_parallel, scratch_folder
+from sellby.workspace import in_parallel, materialize, scratch_folder
 
 LATE_SALE_HOURS = 24
 LATE_FOR_WINDOWS_HOURS = 2
@@ -45,12 +45,15 @@ def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch:
     known = seen.read(days)
     late = _loaded_later_than(LATE_SALE_HOURS).alias("late")
     arrived = lines.select(*SEEN_SCHEMA.names, *LISTING, "quantity", late).distinct()
-    with cached(arrived.join(known, SEEN_SCHEMA.names, "left_anti")) as new:
-        totals = new.groupBy(LISTING_DAY).agg(
-            F.count("*").alias("row_count"), total("quantity").alias("units"), F.count_if("late").alias("late_rows")
-        )
-        sales.add(totals, LISTING_DAY, batch)
-        seen.replace(days, known.unionByName(new.select(SEEN_SCHEMA.names)))
+    new = materialize(arrived.join(known, SEEN_SCHEMA.names, "left_anti"))
+    counted = new.select(
+        *LISTING_DAY,
+        bigint(1).alias("row_count"),
+        or_zero("quantity").alias("units"),
+        F.col("late").cast("bigint").alias("late_rows"),
+    )
+    sales.add(counted, LISTING_DAY, batch)
+    seen.replace(days, known.unionByName(new.select(SEEN_SCHEMA.names)))
 
 
 def stream_daily_sales(
@@ -77,14 +80,14 @@ def absorb_bookings(
         return F.struct(version.alias("line"), bigint(sign).alias("sign"))
 
     key = [*LISTING, "delivery_day"]
-    with cached(newer_versions(history, lines)) as versions:
-        both = F.array(signed(F.struct(*LINE_SCHEMA.names), 1), signed(F.col("replaced"), -1))
-        entries = versions.select(F.inline(both)).select("line.*", "sign")
-        changes = filter_order_window(entries, due_from, by="delivery_day").select(
-            *key, F.col("sign").alias("open_lines"), (F.col("sign") * or_zero("quantity")).alias("booking")
-        )
-        bookings.add(changes, key, batch, keep=F.col("open_lines") > 0)
-        store_versions(history, versions)
+    versions = newer_versions(history, lines)
+    both = F.array(signed(F.struct(*LINE_SCHEMA.names), 1), signed(F.col("replaced"), -1))
+    entries = versions.select(F.inline(both)).select("line.*", "sign")
+    changes = filter_order_window(entries, due_from, by="delivery_day").select(
+        *key, F.col("sign").alias("open_lines"), (F.col("sign") * or_zero("quantity")).alias("booking")
+    )
+    bookings.add(changes, key, batch, keep=F.col("open_lines") > 0)
+    store_versions(history, versions)
 
 
 def stream_open_bookings(
@@ -99,7 +102,8 @@ def stream_open_bookings(
     bookings = StoredTable(spark, f"{out_dir}/open_bookings", BOOKINGS_SCHEMA, "delivery_day")
     due_from = as_of.day(-1)
     absorb = partial(absorb_bookings, bookings, order_history(spark, out_dir, "open_bookings_lines"), due_from)
-    follow(read_feed(spark, data_dir, "order_line", pace).select(LINE_SCHEMA.names), absorb, out_dir, "open_bookings", pace)
+    lines = read_feed(spark, data_dir, "order_line", pace).select(LINE_SCHEMA.names)
+    follow(lines, absorb, out_dir, "open_bookings", pace)
     return bookings.read().where(F.col("delivery_day") >= F.lit(due_from))
 
 

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sellby.sources.schemas import SOURCE_SCHEMAS
 
@@ -77,3 +78,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             pairs = zip(left.to_pylist(), right.to_pylist())
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs: {got} instead of {wanted}")
+
+
+def frame(spark: SparkSession, columns: str, rows: Sequence[Sequence[Any]]) -> DataFrame:
+    """Rows given as tuples under a DDL schema."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def source(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file under `folder` was written, to tell whether a job left it alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
