@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sellby.functions.numeric import or_zero, snap, whole
+from sellby.functions.prices import promo_price
 from sellby.functions.risk import AT_RISK, NO_DEMAND
 from sellby.policy import ClearancePolicy, ExpiryPolicy
 
@@ -83,6 +84,13 @@ def offered_discount(raw_discount: Column, policy: ClearancePolicy) -> Column:
     return snap(capped, policy.discount_multiple).cast("bigint")
 
 
+def deepest_discount(base: Column, lowest_price: Column, policy: ClearancePolicy) -> Column:
+    """The deepest discount on offer that keeps the price at `lowest_price` or above; 0 if none does."""
+    multiples = F.lit(list(range(0, policy.discount_cap + 1, policy.discount_multiple)))
+    allowed = F.filter(multiples, lambda discount: promo_price(base, discount) >= lowest_price)
+    return or_zero(F.array_max(allowed)).cast("bigint")
+
+
 def allocate_slot_quantity(qty_to_clear: Column, share: Column | float, extra: Column | int) -> Column:
     """The quantity limit of one offer. The limits of a day need not add up to the stock."""
     return whole(qty_to_clear * share) + extra

@@ -65,7 +65,7 @@ def merge_cost_snapshots(cost_history: DataFrame, out_dir: str, before: date | N
     """
     table = StoredTable(cost_history.sparkSession, f"{out_dir}/cost_periods", PERIOD_SCHEMA, "closed_in")
     still_open = table.read([OPEN])
-    merged_until = still_open.agg(F.max("last_day")).first()[0] if table.partitions else None
+    merged_until = None if table.is_empty else still_open.agg(F.max("last_day")).first()[0]
     snapshots = cost_history if before is None else cost_history.where(F.col("day") < F.lit(before))
     if merged_until is not None:
         snapshots = snapshots.where(F.col("day") > F.lit(merged_until))

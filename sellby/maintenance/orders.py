@@ -18,29 +18,30 @@ _KEPT = ("line_id", "order_id", "sku", "org", "order_day", "delivery_day", "quan
 LINE_SCHEMA = StructType([SOURCE_SCHEMAS["order_line"][name] for name in _KEPT])
 
 
-def order_history(spark: SparkSession, out_dir: str, name: str = "order_history") -> StoredTable:
-    return StoredTable(spark, f"{out_dir}/{name}", LINE_SCHEMA, "order_day")
+def order_history(spark: SparkSession, out_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{out_dir}/order_history", LINE_SCHEMA, "order_day")
 
 
-def newer_versions(history: StoredTable, lines: DataFrame) -> DataFrame:
-    """The latest row of each line, if it is news to `history`, with the stored row that it has `replaced`."""
+def newer_versions(known: StoredTable, lines: DataFrame) -> DataFrame:
+    """The latest row of each line, if it is later than any `known`, with the row that it has `replaced`."""
     latest = latest_rows(lines.select(LINE_SCHEMA.names), ["line_id"], "loaded_at")
-    if not history.partitions:
+    if known.is_empty:
         return latest.withColumn("replaced", F.lit(None).cast(LINE_SCHEMA))
     # Where ids grow with time, their range lets the scan skip most of the history by file statistics.
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    stored = history.read().where(F.col("line_id").between(lowest, highest))
+    in_range = known.read().where(F.col("line_id").between(lowest, highest))
+    stored = in_range.select("line_id", F.struct("*").alias("replaced"))
+    compared = latest_rows(latest.join(stored, "line_id", "left"), ["line_id"], "replaced.loaded_at")
     replaced = F.col("replaced")
-    compared = latest.join(stored.select("line_id", F.struct("*").alias("replaced")), "line_id", "left")
     return materialize(compared.where(replaced.isNull() | (F.col("loaded_at") > replaced["loaded_at"])))
 
 
-def store_versions(history: StoredTable, versions: DataFrame) -> None:
+def _store_versions(history: StoredTable, versions: DataFrame) -> None:
     """Commit the result of `newer_versions`. Only the days that a line enters or leaves are rewritten."""
-    if not history.partitions:
+    if history.is_empty:
         history.replace((), versions)
     elif touched := history.partitions_of(versions, "order_day", "replaced.order_day"):
-        unchanged = history.read(touched).join(versions.where(F.col("replaced").isNotNull()), "line_id", "left_anti")
+        unchanged = history.read(touched).join(versions.dropna(subset="replaced"), "line_id", "left_anti")
         history.replace(touched, unchanged.unionByName(versions.drop("replaced")))
 
 
@@ -57,7 +58,7 @@ def merge_delivery(delivery: DataFrame, out_dir: str, number: int) -> StoredTabl
     refused = delivery.withColumn("reason", reason).dropna(subset="reason")
 
     def merge_valid_rows() -> None:
-        store_versions(history, newer_versions(history, delivery.where(reason.isNull())))
+        _store_versions(history, newer_versions(history, delivery.where(reason.isNull())))
 
     in_parallel(spark, merge_valid_rows, partial(write_table, refused, out_dir, f"order_quarantine/delivery={number}"))
     return history

@@ -78,11 +78,11 @@ def merge_offers(exported: DataFrame, tables: Tables, out_dir: str) -> StoredTab
     resolved = materialize(resolve_offers(exported, *tables.open("product_price", "warehouse_dim")))
     accepted = F.col("rejection").isNull()
     winners = _as_stored(latest_rows(resolved.where(accepted), OFFER_KEY, "discount_pct", "limit_quantity"), "inserted")
-    if table.partitions:
-        merge = partial(table.merge, winners, _overlay)
-    else:
+    if table.is_empty:
         source = _as_stored(latest_rows(tables["promotion"], OFFER_KEY, "promotion_id"), "kept")
         merge = partial(table.replace, (), _overlay(source, winners))
+    else:
+        merge = partial(table.merge, winners, _overlay)
     in_parallel(tables.spark, merge, partial(write_table, resolved.where(~accepted), out_dir, "rejected_offers"))
     return table
 

@@ -12,33 +12,50 @@ are not placed at random, so the effects are associations, to be read with their
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import SNAPSHOT, RunClock
+from sellby.clock import DAY, SNAPSHOT, RunClock, midnight_epoch
+from sellby.functions.dates import local_date
 from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.models.response import daily_discounts
+from sellby.operators.catalog import org_time_zones, with_listing
 from sellby.operators.demand import purchases
 from sellby.plans.availability import observed_days
 from sellby.sources.tables import Tables
 from sellby.workspace import materialize
 
 AFTER_DAYS = 3
+ALL_CATEGORIES = "ALL"
 # Added to the information on each effect, so that one without evidence is 0 with a standard error of 1.
 RIDGE = 1.0
 
 _SHELF_DAY = ["org", "order_day", "catalogue_num"]
 
 
-def exposed_days(open_days: DataFrame, discounts: DataFrame, product: DataFrame) -> DataFrame:
+def markdown_days(offers: DataFrame, warehouse_dim: DataFrame, first: date, last: date) -> DataFrame:
+    """The local days from `first` to `last` during any part of which a listing was discounted."""
+    earliest, latest = F.lit(midnight_epoch(first) - DAY), F.lit(midnight_epoch(last) + 2 * DAY)
+
+    def local_day(epoch: Column) -> Column:
+        return local_date(F.timestamp_seconds(F.least(F.greatest(epoch, earliest), latest)), F.col("time_zone"))
+
+    start, end = F.col("start_epoch"), F.col("end_epoch")
+    days = (
+        offers.where((F.col("discount_pct") > 0) & (start < end))
+        .join(org_time_zones(warehouse_dim), "org")
+        .withColumn("order_day", F.explode(F.sequence(local_day(start), local_day(end - 1))))
+    )
+    return days.where(F.col("order_day").between(first, last)).select(LISTING_DAY)
+
+
+def exposed_days(open_days: DataFrame, marked_days: DataFrame, product: DataFrame) -> DataFrame:
     """Add `marked`, `after`, `peers` and the day's `busyness` to the days on which listings were on sale."""
     lag = F.col("lag")
     markdowns = (
-        discounts.where(F.col("discount") > 0)
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(AFTER_DAYS))))
+        marked_days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(AFTER_DAYS))))
         .groupBy(*LISTING, F.date_add("order_day", lag).alias("order_day"))
         .agg(F.min(lag).alias("lag"))
     )
@@ -65,7 +82,7 @@ def exposed_days(open_days: DataFrame, discounts: DataFrame, product: DataFrame)
 
 
 def estimate_cannibalisation(days: DataFrame) -> DataFrame:
-    """Per category, both effects with their standard errors, and the units gained and lost."""
+    """Per category and over all of them, both effects with their standard errors, and the units gained and lost."""
     marked, weight, units = F.col("marked"), F.col("busyness"), F.col("units")
     peers, after = F.col("peers"), F.col("after")
 
@@ -95,8 +112,9 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
     categories = (
         days.groupBy(*LISTING, "catalogue_num")
         .agg(*(moment.alias(name) for name, moment in moments.items()))
-        .groupBy("catalogue_num")
+        .rollup("catalogue_num")
         .agg(F.count("*").alias("listings"), *(total(name).alias(name) for name in moments))
+        .fillna(ALL_CATEGORIES, ["catalogue_num"])
     )
     pp, pa, aa = F.col("pp") + RIDGE, F.col("pa"), F.col("aa") + RIDGE
     peer_score, after_score = F.col("peer_units") - F.col("peer_base"), F.col("after_units") - F.col("after_base")
@@ -125,5 +143,6 @@ def markdown_cannibalisation(spark: SparkSession, data_dir: str, as_of: RunClock
     tables = Tables.from_folder(spark, data_dir)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)
-    discounts = daily_discounts(*tables.open("promotion", "product_price"), first - timedelta(AFTER_DAYS), last)
-    return estimate_cannibalisation(exposed_days(days.where(~F.col("sold_out")), discounts, tables["product"]))
+    offers = with_listing(*tables.open("promotion", "product_price"))
+    marked_days = markdown_days(offers, tables["warehouse_dim"], first - timedelta(days=AFTER_DAYS), last)
+    return estimate_cannibalisation(exposed_days(days.where(~F.col("sold_out")), marked_days, tables["product"]))

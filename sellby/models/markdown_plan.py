@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import HISTORY_DAYS, SNAPSHOT, RunClock
-from sellby.functions.numeric import at_least_zero, or_zero
+from sellby.functions.discounts import deepest_discount
+from sellby.functions.numeric import at_least_zero
 from sellby.functions.prices import promo_price
 from sellby.keys import BATCH, LISTING
 from sellby.models.response import eventful_days, expected_rate, fit_demand_curves
@@ -46,8 +47,6 @@ def choose_discounts(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
     """
     days, quantity, response = F.col("selling_days"), F.col("qty_to_clear"), F.col("response")
     low, high, multiple = F.col("low"), F.col("high"), policy.discount_multiple
-    ladder = F.lit(list(range(0, policy.discount_cap + 1, multiple)))
-    deepest = or_zero(F.array_max(F.filter(ladder, lambda discount: _price(discount) >= F.col("floor_price"))))
     sells_out = F.try_divide(F.log(F.try_divide(quantity, days * F.col("level"))), response)
     earns_most = 1 - F.try_divide(F.lit(1), response)
     below_ideal = F.floor(at_least_zero(F.least(sells_out, earns_most)) * 100 / multiple) * multiple
@@ -62,7 +61,7 @@ def choose_discounts(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
     just_sells_out = F.try_divide(days * F.col("high_rate") - quantity, F.col("high_rate") - F.col("low_rate"))
     options = F.array(F.lit(0), F.floor(just_sells_out), F.ceil(just_sells_out), days)
     return (
-        batches.withColumn("deepest", deepest)
+        batches.withColumn("deepest", deepest_discount(F.col("base_price"), F.col("floor_price"), policy))
         .withColumn("low", F.least(below_ideal, "deepest"))
         .withColumn("high", F.least(low + multiple, "deepest"))
         .withColumns({"low_rate": _rate(low), "high_rate": _rate(high)})

@@ -13,6 +13,7 @@ from sellby.functions.numeric import or_zero
 from sellby.keys import LISTING
 from sellby.operators.availability import daily_states
 from sellby.plans.availability import listing_calendar
+from sellby.sources.sinks import claim_output
 from sellby.sources.tables import Tables
 from sellby.workspace import materialize, scratch_folder
 
@@ -72,7 +73,7 @@ def stockout_risk_model(
     """Train and save the model without the last week, then predict each day of that week from those before."""
     featured = materialize(risk_features(daily_states(listing_calendar(Tables.from_folder(spark, data_dir)))))
     day, last_trained = F.col("sales_day"), F.lit(as_of.day(-HELD_OUT_DAYS))
-    path = f"{out_dir or scratch_folder(spark, 'models')}/stockout_risk_model"
+    path = claim_output(spark, out_dir or scratch_folder(spark, "models"), "stockout_risk_model")
     train_risk_model(featured.where(day <= last_trained)).write().overwrite().save(path)
     held_out = featured.where((day > last_trained) & (day <= F.lit(as_of.day())))
     return predict_risk(LogisticRegressionModel.load(path), held_out)

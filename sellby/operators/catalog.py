@@ -139,10 +139,11 @@ def price_forecast(
     products = filter_assortment(product, scope).select(
         "sku", "storage_type", labels.category_number(F.col("catalogue_num")).alias("category_num")
     )
+    this_week = local_forecasts(forecast).where(F.col("week_start") == forecast_week(F.lit(as_of.run_date)))
+    in_orgs = this_week.join(warehouse_dim.select("warehouse_id", "org"), "warehouse_id")
+    # Repeated plans collapse before the joins on sku, where they would all meet in one task.
     planned = (
-        local_forecasts(forecast)
-        .where(F.col("week_start") == forecast_week(F.lit(as_of.run_date)))
-        .join(warehouse_dim.select("warehouse_id", "org"), "warehouse_id")
+        distinct_rows(in_orgs, *LISTING, "sold_this_week", "sold_last_week", "daily_rate")
         .join(products, "sku")
         .join(list_prices(product_price), LISTING, "left")
     )

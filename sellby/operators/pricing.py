@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellby.functions import discounts, prices, risk
@@ -107,14 +109,16 @@ def exclude_skus(df: DataFrame, exemptions: DataFrame, job: str) -> DataFrame:
     return df.join(exemptions.where(F.col("exempt_from") == job).select("sku"), "sku", "left_anti")
 
 
+def is_restricted(restrictions: Sequence[Restriction]) -> Column:
+    """Whether a row has both the category number and the price code of a restriction. Nulls never match."""
+    category, code = F.col("category_num"), F.col("price_code")
+    matches = (category.eqNullSafe(rule.category_num) & code.eqNullSafe(rule.price_code) for rule in restrictions)
+    return reduce(or_, matches, F.lit(False))
+
+
 def exclude_restricted(df: DataFrame, restrictions: Sequence[Restriction]) -> DataFrame:
-    """Drop rows that match both the category number and the price code of a restriction."""
-    for rule in restrictions:
-        matches = F.col("category_num").eqNullSafe(rule.category_num) & F.col("price_code").eqNullSafe(
-            rule.price_code
-        )
-        df = df.where(~matches)
-    return df
+    """Drop the goods that are never marked down."""
+    return df.where(~is_restricted(restrictions))
 
 
 def attach_price_floor(df: DataFrame, floors: DataFrame) -> DataFrame:

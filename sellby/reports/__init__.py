@@ -8,7 +8,7 @@ from sellby.reports.markdowns import (
     markdown_policy_comparison,
     recommendation_changes,
 )
-from sellby.reports.offers import offer_overcommit, weekly_offer_plan
+from sellby.reports.offers import consolidated_offers, offer_overcommit, weekly_offer_plan
 from sellby.reports.promotions import (
     charm_prices,
     markdown_episodes,
@@ -28,6 +28,7 @@ from sellby.reports.warehouse import (
     stock_age_profile,
 )
 from sellby.reports.waste import booking_allocation, stock_transfer_plan, top_expiry_risks, waste_projection
+from sellby.reports.watchlists import expiry_blind_spots, price_floor_breaches, withheld_markdowns
 
 __all__ = [
     "approx_best_sellers",
@@ -39,6 +40,8 @@ __all__ = [
     "clearance_funnel",
     "clearance_pick_list",
     "clearance_pool_outlook",
+    "consolidated_offers",
+    "expiry_blind_spots",
     "forecast_accuracy",
     "hourly_demand_profile",
     "inventory_reconciliation",
@@ -49,6 +52,7 @@ __all__ = [
     "markdown_policy_comparison",
     "offer_overcommit",
     "overlapping_promotions",
+    "price_floor_breaches",
     "promotion_sales",
     "promotion_uplift",
     "realised_margin",
@@ -63,4 +67,5 @@ __all__ = [
     "top_expiry_risks",
     "waste_projection",
     "weekly_offer_plan",
+    "withheld_markdowns",
 ]

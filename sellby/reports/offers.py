@@ -12,6 +12,7 @@ from sellby.operators import offers
 from sellby.operators.rows import keep_positive
 from sellby.plans.clearance import ClearancePlan
 from sellby.plans.expiry import ExpiryPlan, alert_list
+from sellby.plans.offers import promotion_calendar
 from sellby.policy import DEFAULT_POLICY
 from sellby.sources.tables import Tables
 
@@ -26,6 +27,19 @@ def weekly_offer_plan(spark: SparkSession, data_dir: str, as_of: RunClock = SNAP
     )
 
 
+def consolidated_offers(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+    """The calendar with one offer per listing and slot, where several batches would give conflicting ones.
+
+    The deepest discount is kept, since the most urgent batch ships first, and the limits are added up.
+    """
+    by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum}
+    calendar = promotion_calendar(spark, data_dir, as_of)
+    merged = calendar.groupBy([column for column in calendar.columns if column not in by_batch]).agg(
+        *(combine(column).alias(column) for column, combine in by_batch.items()), F.count("*").alias("merged_offers")
+    )
+    return merged.select(*calendar.columns, "merged_offers")
+
+
 def check_commitments(
     clearance: DataFrame, expiry: DataFrame, inventory: DataFrame, warehouse_dim: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,10 @@ class ControlFiles:
         file_system, located = self._locate(path)
         return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
+    def make_folder(self, path: str) -> None:
+        file_system, located = self._locate(path)
+        file_system.mkdirs(located)
+
     def names(self, folder: str) -> list[str]:
         """The entries of `folder` in order; none if it does not exist."""
         file_system, located = self._locate(folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sellby.policy import Region
@@ -16,10 +16,25 @@ from sellby.sources.csv_files import csv_writer, read_csv
 from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import DATE
 
+# The folder, beside the outputs, that lists which of its neighbours are outputs.
+CLAIMS = "_outputs"
+
+
+def claim_output(spark: SparkSession, out_dir: str, name: str) -> str:
+    """The path of a named output. Data under that name which no job put there is refused, never replaced."""
+    files = ControlFiles(spark)
+    output = name.split("/")[0]
+    occupied = files.names(f"{out_dir}/{output}")
+    if output not in files.names(f"{out_dir}/{CLAIMS}"):
+        if occupied:
+            raise FileExistsError(f"{out_dir}/{output} is not an earlier output, so it is not replaced")
+        files.make_folder(f"{out_dir}/{CLAIMS}/{output}")
+    return f"{out_dir}/{name}"
+
 
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet. Partitions are rebalanced, so a small one is one file and a huge one is split."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(df.sparkSession, out_dir, name)
     writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
@@ -32,14 +47,14 @@ def write_stage_snapshot(df: DataFrame, out_dir: str, stage: str) -> DataFrame:
 
 def write_upload_csv(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write CSV with a header: one file for a small output, evenly sized files for a large one."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(df.sparkSession, out_dir, name)
     csv_writer(df.hint("rebalance")).save(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 
 def write_regional_csv(df: DataFrame, out_dir: str, name: str, regions: Sequence[Region]) -> DataFrame:
     """Write each region's rows to `region=<name>`, in one pass. A region without rows gets only a header."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(df.sparkSession, out_dir, name)
     csv_writer(df.hint("rebalance", "region")).partitionBy("region").save(path)
     files = ControlFiles(df.sparkSession)
     header = ",".join(column for column in df.columns if column != "region")
@@ -55,7 +70,7 @@ def order_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_ordered_csv(df: DataFrame, out_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Write one list per value of the first key, in the order of the other keys."""
-    path = f"{out_dir}/{name}"
+    path = claim_output(df.sparkSession, out_dir, name)
     csv_writer(order_output(df, keys)).partitionBy(keys[0]).save(path)
     return read_csv(df.sparkSession, path, df.schema).select(df.columns)
 
@@ -72,6 +87,6 @@ def publish_review_table(df: DataFrame, out_dir: str, name: str, run_date: date)
     rerun finds nothing to review.
     """
     rows = df.drop("run_date")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/{review_partition(name, run_date)}")
+    rows.write.mode("overwrite").parquet(claim_output(df.sparkSession, out_dir, review_partition(name, run_date)))
     schema = StructType(list(rows.schema)).add("run_date", DATE)
     return df.sparkSession.read.schema(schema).parquet(f"{out_dir}/{name}").select("run_date", *rows.columns)

@@ -14,17 +14,20 @@ from pyspark.sql.types import StructType
 from sellby.sources.files import ControlFiles
 from sellby.workspace import materialize
 
+# A partition that has been appended to this often is rewritten in one piece.
+MAX_APPENDS = 32
+
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    # The folder that holds each partition value.
-    folders: dict[str, str] = field(default_factory=dict)
+    # The writes that hold the rows of each partition value.
+    folders: dict[str, list[str]] = field(default_factory=dict)
     # The applied loads: all below `next_load`, and those that came ahead of their turn.
     next_load: int = 0
     early_loads: list[int] = field(default_factory=list)
 
-    def successor(self, folders: dict[str, str], load: int | None) -> _Commit:
+    def successor(self, folders: dict[str, list[str]], load: int | None) -> _Commit:
         next_load, early = self.next_load, {*self.early_loads, load} - {None}
         while next_load in early:
             next_load += 1
@@ -35,7 +38,7 @@ class StoredTable:
     """A table divided by a column with few values that is never null, such as a day or an org.
 
     An update writes the partitions it changes to a new folder, then publishes a small commit record that
-    names the current folder of every partition and the numbered loads applied so far. A stop at any point
+    names the current folders of every partition and the numbered loads applied so far. A stop at any point
     leaves the previous commit in force, and a load that is offered again is recognised. There is one writer
     at a time. Nothing is deleted; `superseded_folders` lists what a retention job may remove.
     """
@@ -55,6 +58,10 @@ class StoredTable:
         """The stored partition values, as text."""
         return set(self._commit.folders)
 
+    @property
+    def is_empty(self) -> bool:
+        return not self._commit.folders
+
     def has_applied(self, load: int) -> bool:
         return load < self._commit.next_load or load in self._commit.early_loads
 
@@ -64,7 +71,7 @@ class StoredTable:
         if not wanted:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(nulls).where(F.lit(False))
-        paths = [self._folder(self._commit.folders[value], value) for value in sorted(wanted)]
+        paths = [self._folder(folder, value) for value in sorted(wanted) for folder in self._commit.folders[value]]
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).select(self.schema.names)
 
@@ -74,16 +81,23 @@ class StoredTable:
         return {row[0] for row in rows.select(value).dropna().distinct().collect()}
 
     def replace(self, partitions: Collection[str], rows: DataFrame, load: int | None = None) -> None:
-        """Commit `rows` as the whole content of `partitions` and of any other partition they fall in."""
+        """In one commit, empty `partitions` and add `rows`."""
         folder = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)
         balanced.write.partitionBy(self.partition_by).parquet(target)
         kept = {value: held_in for value, held_in in self._commit.folders.items() if value not in partitions}
-        commit = self._commit.successor(kept | dict.fromkeys(self._values_in(folder), folder), load)
+        written = {value: [*kept.get(value, []), folder] for value in self._values_in(folder)}
+        commit = self._commit.successor(kept | written, load)
         self._files.publish(f"{self.path}/commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
         self._commit = commit
 
+    def append(self, rows: DataFrame, load: int) -> None:
+        """Add the rows of a load, once, without rewriting what is stored."""
+        if not self.has_applied(load):
+            crowded = [value for value, folders in self._commit.folders.items() if len(folders) >= MAX_APPENDS]
+            self.replace(crowded, self.read(crowded).unionByName(rows.select(self.schema.names)), load)
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: int | None = None
     ) -> None:
@@ -91,7 +105,7 @@ class StoredTable:
         if load is not None and self.has_applied(load):
             return
         touched = set()
-        if self.partitions:
+        if not self.is_empty:
             changes = materialize(changes)
             touched = self.partitions_of(changes)
         self.replace(touched, combine(self.read(touched), changes), load)
@@ -116,7 +130,7 @@ class StoredTable:
             self._folder(folder, value)
             for folder in self._files.names(f"{self.path}/data")
             for value in self._values_in(folder)
-            if self._commit.folders.get(value) != folder
+            if folder not in self._commit.folders.get(value, [])
         ]
 
     def _folder(self, folder: str, value: str) -> str:

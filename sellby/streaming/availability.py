@@ -62,7 +62,7 @@ def current_states(sightings: DataFrame, earlier_states: DataFrame) -> DataFrame
 def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, batch: int) -> None:
     """Advance the stored states. Only a listing with a sighting out of order is rebuilt from the journal."""
     sightings = write_table(sightings, out_dir, f"{JOURNAL}/batch={batch}")
-    orgs = states.partitions_of(sightings) if states.partitions else set()
+    orgs = set() if states.is_empty else states.partitions_of(sightings)
     stored = states.read(orgs)
     earliest = sightings.groupBy(LISTING).agg(F.min("created_at").alias("earliest"))
     out_of_order = earliest.join(stored, LISTING).where(F.col("earliest") <= F.col("last_seen_at"))

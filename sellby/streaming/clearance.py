@@ -67,7 +67,7 @@ def stream_clearance_progress(
     progress = StoredTable(spark, f"{out_dir}/{name}", PROGRESS_SCHEMA, "org")
     plan = ClearancePlan.from_folder(spark, data_dir, as_of)
     batches = materialize(queued_batches(plan.pool, plan.tables["warehouse_dim"]))
-    if not progress.partitions:
+    if progress.is_empty:
         progress.replace((), pool_progress(batches.withColumn("sold_units", bigint(0))))
 
     def absorb(changed_totals: DataFrame, _batch: int) -> None:

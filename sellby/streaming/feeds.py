@@ -1,9 +1,8 @@
 """Following tables as their files arrive.
 
 Files may come in any order and hold rows of any age, so a watermark would lose rows. What a stream must
-remember is therefore kept in stored tables divided by day, not in executor state, and a micro-batch reads
-only the days it touches. Every step is idempotent or recorded with its batch number, so the batch that Spark
-replays after a stop counts once.
+remember of single rows is therefore appended to stored tables instead of growing in executor state. Every
+step is idempotent or recorded with its batch number, so the batch that Spark replays after a stop counts once.
 """
 
 from __future__ import annotations

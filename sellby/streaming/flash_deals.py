@@ -50,11 +50,13 @@ SELLOUT_SCHEMA = schema_of(
 
 
 def find_sellouts(deals: DataFrame, sales: DataFrame) -> DataFrame:
-    """The deals whose sales reach their limit. `sales` has one row per listing and instant."""
+    """The deals whose sales reach their limit. Deals on equal terms are worked out once."""
     terms = [*LISTING, "start_epoch", "end_epoch", "limit_quantity"]
     second = F.unix_seconds("ordered_at")
-    matched = join_in_force(
-        sales, distinct_rows(deals, *terms), LISTING, second, F.col("start_epoch"), F.col("end_epoch")
+    matched = (
+        join_in_force(sales, distinct_rows(deals, *terms), LISTING, second, F.col("start_epoch"), F.col("end_epoch"))
+        .groupBy(*terms, "ordered_at")
+        .agg(F.sum("quantity").alias("quantity"))
     )
     by_time = SlicedOrder(terms, ["ordered_at"], F.floor(second / HOUR))
     sold_out = (
@@ -86,12 +88,12 @@ class SelloutTracker:
         day = utc_date(F.unix_seconds("ordered_at"))
         new_sales = arrived.where(~is_deal).withColumn("day", day).select(SALE_SCHEMA.names)
         affected = new_deals
-        if self.deals.partitions:
+        if not self.deals.is_empty:
             affected = materialize(new_deals.unionByName(self._deals_during(new_sales)).distinct())
         *_, (opens, closes) = in_parallel(
             spark,
             partial(self.deals.upsert, new_deals, ["promotion_id"]),
-            partial(self.sales.add, new_sales, [*LISTING, "ordered_at", "day"], batch),
+            partial(self.sales.append, new_sales, batch),
             affected.agg(F.min("start_epoch"), F.max("end_epoch")).first,
         )
         if opens is not None:
@@ -102,7 +104,8 @@ class SelloutTracker:
         second = F.unix_seconds("ordered_at")
         spans = sales.groupBy(LISTING).agg(F.min(second).alias("first"), F.max(second).alias("last"))
         overlaps = (F.col("start_epoch") <= F.col("last")) & (F.col("end_epoch") > F.col("first"))
-        return self.deals.read().join(spans, LISTING).where(overlaps).select(DEAL_SCHEMA.names)
+        not_over = self.deals.read().where(F.col("end_epoch") > sales.agg(F.min(second)).scalar())
+        return not_over.join(spans, LISTING).where(overlaps).select(DEAL_SCHEMA.names)
 
     def _sales_between(self, opens: int, closes: int) -> DataFrame:
         starts = {day: midnight_epoch(date.fromisoformat(day)) for day in self.sales.partitions}

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import HOUR, SNAPSHOT, RunClock
-from sellby.functions.dates import epoch_week
+from sellby.functions.dates import epoch_week, utc_date
 from sellby.functions.numeric import bigint, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.maintenance.orders import LINE_SCHEMA, newer_versions, order_history, store_versions
+from sellby.maintenance.orders import LINE_SCHEMA, newer_versions
 from sellby.operators.demand import filter_order_window
+from sellby.operators.rows import distinct_rows
 from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
@@ -24,7 +25,7 @@ LATE_SALE_HOURS = 24
 LATE_FOR_WINDOWS_HOURS = 2
 WINDOW_LENGTH = "3 hours"
 
-SEEN_SCHEMA = schema_of(line_id=BIGINT, loaded_at=TIMESTAMP, order_day=DATE)
+SEEN_SCHEMA = schema_of(line_id=BIGINT, loaded_at=TIMESTAMP, load_day=DATE)
 SALES_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, order_day=DATE, row_count=BIGINT, units=BIGINT, late_rows=BIGINT)
 BOOKINGS_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, delivery_day=DATE, open_lines=BIGINT, booking=BIGINT)
 WINDOWS_SCHEMA = schema_of(
@@ -37,14 +38,14 @@ def _loaded_later_than(hours: int) -> Column:
 
 
 def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch: int) -> None:
-    """Add the rows not seen before. A redelivery has its original's order day, so only those days are read.
+    """Add the rows not seen before. A redelivery has its original's load time, so only those days are read.
 
     The totals are committed before the rows count as seen, so a replay finds the same new rows.
     """
-    days = seen.partitions_of(lines) if seen.partitions else set()
-    known = seen.read(days)
+    lines = lines.withColumn("load_day", utc_date(F.unix_seconds("loaded_at")))
+    known = seen.read(() if seen.is_empty else seen.partitions_of(lines))
     late = _loaded_later_than(LATE_SALE_HOURS).alias("late")
-    arrived = lines.select(*SEEN_SCHEMA.names, *LISTING, "quantity", late).distinct()
+    arrived = distinct_rows(lines, *SEEN_SCHEMA.names, *LISTING_DAY, "quantity", late)
     new = materialize(arrived.join(known, SEEN_SCHEMA.names, "left_anti"))
     counted = new.select(
         *LISTING_DAY,
@@ -53,7 +54,7 @@ def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch:
         F.col("late").cast("bigint").alias("late_rows"),
     )
     sales.add(counted, LISTING_DAY, batch)
-    seen.replace(days, known.unionByName(new.select(SEEN_SCHEMA.names)))
+    seen.append(new, batch)
 
 
 def stream_daily_sales(
@@ -62,15 +63,13 @@ def stream_daily_sales(
     """Keep daily sales current, dropping redelivered rows and taking in late ones however late they are."""
     out_dir = out_dir or scratch_folder(spark, "streams")
     sales = StoredTable(spark, f"{out_dir}/live_sales", SALES_SCHEMA, "order_day")
-    seen = StoredTable(spark, f"{out_dir}/live_sales_seen", SEEN_SCHEMA, "order_day")
+    seen = StoredTable(spark, f"{out_dir}/live_sales_seen", SEEN_SCHEMA, "load_day")
     paid = filter_order_window(read_feed(spark, data_dir, "order_line", pace))
     follow(paid, partial(absorb_sales, sales, seen), out_dir, "live_sales", pace)
     return sales.read()
 
 
-def absorb_bookings(
-    bookings: StoredTable, history: StoredTable, due_from: date, lines: DataFrame, batch: int
-) -> None:
+def absorb_bookings(bookings: StoredTable, known: StoredTable, due_from: date, lines: DataFrame, batch: int) -> None:
     """Book each newer version of a line and withdraw the version it replaces.
 
     The bookings are committed before the versions are, so a replay finds the same changes.
@@ -80,14 +79,14 @@ def absorb_bookings(
         return F.struct(version.alias("line"), bigint(sign).alias("sign"))
 
     key = [*LISTING, "delivery_day"]
-    versions = newer_versions(history, lines)
+    versions = newer_versions(known, lines)
     both = F.array(signed(F.struct(*LINE_SCHEMA.names), 1), signed(F.col("replaced"), -1))
     entries = versions.select(F.inline(both)).select("line.*", "sign")
     changes = filter_order_window(entries, due_from, by="delivery_day").select(
         *key, F.col("sign").alias("open_lines"), (F.col("sign") * or_zero("quantity")).alias("booking")
     )
     bookings.add(changes, key, batch, keep=F.col("open_lines") > 0)
-    store_versions(history, versions)
+    known.append(versions, batch)
 
 
 def stream_open_bookings(
@@ -100,10 +99,10 @@ def stream_open_bookings(
     """Keep the units due from yesterday on current, per delivery day, as lines are corrected and cancelled."""
     out_dir = out_dir or scratch_folder(spark, "streams")
     bookings = StoredTable(spark, f"{out_dir}/open_bookings", BOOKINGS_SCHEMA, "delivery_day")
+    known = StoredTable(spark, f"{out_dir}/open_bookings_versions", LINE_SCHEMA, "order_day")
     due_from = as_of.day(-1)
-    absorb = partial(absorb_bookings, bookings, order_history(spark, out_dir, "open_bookings_lines"), due_from)
     lines = read_feed(spark, data_dir, "order_line", pace).select(LINE_SCHEMA.names)
-    follow(lines, absorb, out_dir, "open_bookings", pace)
+    follow(lines, partial(absorb_bookings, bookings, known, due_from), out_dir, "open_bookings", pace)
     return bookings.read().where(F.col("delivery_day") >= F.lit(due_from))
 
 

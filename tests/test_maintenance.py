@@ -12,6 +12,7 @@ from sellby.maintenance.costs import daily_costs, fold_periods, merge_cost_snaps
 from sellby.maintenance.orders import LINE_SCHEMA, merge_delivery, order_history
 from sellby.maintenance.sales import apply_sales_load
 from sellby.operators.demand import daily_units, filter_order_window
+from sellby.sources import store
 from sellby.sources.files import ControlFiles
 from sellby.sources.tables import read_table
 from tests.messy import messy_tables
@@ -71,6 +72,15 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.replace((), lines_of(spark, {"quantity": 9}))
 
 
+def test_appends_count_once_and_are_gathered_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDS", 2)
+    table = order_history(spark, str(tmp_path))
+    for load in (0, 1, 1, 2, 3):
+        table.append(lines_of(spark, {"line_id": load}), load)
+    assert values(table.read(), "line_id") == [(0,), (1,), (2,), (3,)]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_each_sales_load_counts_once_in_any_order(spark, tmp_path):
     for load in (2, 0, 2, 1, 0):
         table = apply_sales_load(source(spark, "order_line", LINES[load::3]), str(tmp_path), load)

@@ -181,11 +181,11 @@ def test_cannibalisation_recovers_planted_effects(spark):
             sku, after = number * 4 + member, marked[member, max(n - AFTER_DAYS, 0) : n].any()
             lift = 2 if marked[member, n] else 1 + peer_effect * marked[:, n].sum() / 3 + after_effect * after
             sales.append((sku, org, day, random.poisson((20 + 10 * member) * (1 + day.weekday() / 10) * lift)))
-            offers += [(sku, org, day, 0.3)] if marked[member, n] else []
+            offers += [(sku, org, day)] if marked[member, n] else []
             products.add((sku, category))
     days = exposed_days(
         frame(spark, "sku long, org long, order_day date, units long", sales),
-        frame(spark, "sku long, org long, order_day date, discount double", offers),
+        frame(spark, "sku long, org long, order_day date", offers),
         frame(spark, "sku long, catalogue_num string", sorted(products)),
     )
     found = {row.catalogue_num: row for row in estimate_cannibalisation(days).collect()}

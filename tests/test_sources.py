@@ -65,6 +65,14 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     assert_same_rows(write_upload_csv(df, str(tmp_path_factory.mktemp("csv")), "out"), df)
 
 
+def test_data_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "prices").mkdir()
+    theirs = text_file(tmp_path / "prices", "keep me")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        write_upload_csv(spark.range(1), str(tmp_path), "prices")
+    assert os.path.exists(theirs)
+
+
 def test_ordered_lists_are_in_order_across_their_files(spread_spark, tmp_path):
     rows = frame(spread_spark, "warehouse long, position long", [(n % 2, n) for n in reversed(range(60))])
     assert_same_rows(write_ordered_csv(rows, str(tmp_path), "lists", ["warehouse", "position"]), rows)
