@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sellby import jobs, maintenance, models, plans, reports, streaming
@@ -39,6 +40,13 @@ def _clock(args: argparse.Namespace) -> RunClock:
     return RunClock(args.as_of.instant, args.business_date)
 
 
+def _instant(text: str) -> RunClock:
+    try:
+        return RunClock.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an instant like 2022-07-30T15:00Z") from error
+
+
 def _policy(path: str) -> Policy:
     try:
         return DEFAULT_POLICY.overridden(json.loads(Path(path).read_text()))
@@ -136,7 +144,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _add_run_options(command: argparse.ArgumentParser, needs_instant: bool = True) -> None:
     add = command.add_argument
-    add("--as-of", type=RunClock.parse, required=needs_instant, help="run instant, like 2022-07-30T15:00Z")
+    add("--as-of", type=_instant, required=needs_instant, help="run instant, like 2022-07-30T15:00Z")
     add("--business-date", type=date.fromisoformat, help="date of the offers, if not the instant's UTC date")
     add("--policy", type=_policy, default=DEFAULT_POLICY, help="JSON file of rules to change")
 
@@ -201,3 +209,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(), args)
     except SchemaMismatch as error:
         raise SystemExit(f"schema mismatch in {error}") from error
+    except FileExistsError as error:
+        raise SystemExit(str(error)) from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        raise SystemExit(str(error)) from error

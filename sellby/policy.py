@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
-from typing import Any, NamedTuple
+from dataclasses import dataclass, is_dataclass, replace
+from types import UnionType
+from typing import Any, NamedTuple, get_args, get_origin, get_type_hints
 
 MON, TUE, WED, THU, FRI, SAT, SUN = EVERY_DAY = tuple(range(7))
 
@@ -98,6 +99,10 @@ class ClearancePolicy:
     # Treat a sku without recent sales as the slowest seller, instead of ending its markdown.
     escalate_unsold: bool = False
 
+    def __post_init__(self) -> None:
+        if self.discount_multiple <= 0 or self.discount_cap % self.discount_multiple:
+            raise ValueError("discount_cap must be a multiple of discount_multiple, or snapping could exceed it")
+
 
 class SlotRule(NamedTuple):
     """When some orgs run one kind of offer, and with what share of the units to clear.
@@ -197,7 +202,8 @@ _RULE_TABLES = {"restrictions": Restriction, "slots": SlotRule, "regions": Regio
 
 
 def _override(rules: Any, settings: Mapping[str, Any]) -> Any:
-    unknown = set(settings) - {field.name for field in fields(rules)}
+    declared = get_type_hints(type(rules))
+    unknown = set(settings) - set(declared)
     if unknown:
         raise ValueError(f"{type(rules).__name__} has no setting {', '.join(sorted(unknown))}")
     changes = {}
@@ -208,8 +214,16 @@ def _override(rules: Any, settings: Mapping[str, Any]) -> Any:
             changes[name] = tuple(_RULE_TABLES[name](*row) for row in _frozen(value))
         else:
             changes[name] = _frozen(value)
+            if not _fits(changes[name], declared[name]):
+                raise ValueError(f"{name} cannot be {value!r}")
     return replace(rules, **changes)
 
 
 def _frozen(value: Any) -> Any:
     return tuple(_frozen(item) for item in value) if isinstance(value, (list, tuple)) else value
+
+
+def _fits(value: Any, declared: Any) -> bool:
+    options = get_args(declared) if isinstance(declared, UnionType) else [declared]
+    kinds = {get_origin(option) or option for option in options}
+    return type(value) in kinds or (type(value) is int and float in kinds)

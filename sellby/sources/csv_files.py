@@ -17,6 +17,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# People open and correct these files. On a mounted folder, a hidden checksum file would make that an error.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 # Spark reads an unquoted empty field as null, and also any text equal to its `nullValue`. Setting that to
 # text which no file holds keeps a quoted empty field an empty string.
 _ABSENT_TEXT = uuid.uuid4().hex
@@ -24,7 +27,7 @@ _ABSENT_TEXT = uuid.uuid4().hex
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces the whole of its target, whatever the session's overwrite mode."""
-    options = {**_DIALECT, "lineSep": "\n", "partitionOverwriteMode": "static"}
+    options = {**_DIALECT, **_NO_CHECKSUM_FILES, "lineSep": "\n", "partitionOverwriteMode": "static"}
     return df.write.format("csv").mode("overwrite").options(**options)
 
 

@@ -81,10 +81,12 @@ def test_a_regional_rerun_leaves_no_stale_offers(spread_spark, tmp_path):
     assert csv_lines(tmp_path / "prices" / "region=BA") == csv_lines(tmp_path / "prices" / "region=MA")[:1] == [header]
 
 
-def test_the_calendar_can_start_from_a_saved_result(run):
+def test_the_calendar_can_start_from_a_saved_result_that_was_corrected_by_hand(run, tmp_path):
     clearance.run_clearance(run)
+    (saved,) = (tmp_path / "clearance_result").glob("*.csv")
+    saved.write_text(saved.read_text().replace(",25,", ",15,"))
     calendar = promotion_calendar_job(run.spark, "unused", SNAPSHOT.shifted(1), result_dir=run.out_dir)
-    assert values(calendar, "start_time")[0] == ("2022-07-31 12:00:00",)
+    assert values(calendar, "start_time", "discount_percentage")[0] == ("2022-07-31 12:00:00", 15)
 
 
 def test_nothing_is_written_if_any_source_is_wrong(run, tmp_path):

@@ -31,9 +31,17 @@ def test_overrides_reach_nested_rules_and_tables():
     assert policy.clearance == DEFAULT_POLICY.clearance
 
 
-def test_a_misspelled_setting_is_refused():
-    with pytest.raises(ValueError, match="ClearancePolicy has no setting cap"):
-        DEFAULT_POLICY.overridden({"clearance": {"cap": 60}})
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [
+        ({"cap": 60}, "ClearancePolicy has no setting cap"),
+        ({"discount_cap": "sixty"}, "discount_cap cannot be 'sixty'"),
+        ({"discount_cap": 33}, "must be a multiple"),
+    ],
+)
+def test_unusable_settings_are_refused(settings, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        DEFAULT_POLICY.overridden({"clearance": settings})
 
 
 def cluster_session(folder):
