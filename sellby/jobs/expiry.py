@@ -13,7 +13,7 @@ from sellby.plans.expiry import EXPIRY_SOURCES, REPORT_SCHEMA, ExpiryPlan, alert
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
 from sellby.sources.sinks import publish_review_table, write_stage_snapshot, write_upload_csv
-from sellby.workspace import in_parallel
+from sellby.workspace import in_parallel, materialize
 
 REPORT = "expiry_report"
 UPLOAD = "expiry_upload"
@@ -28,13 +28,13 @@ def _plan(run: Run) -> ExpiryPlan:
 def write_report(run: Run) -> DataFrame:
     """Write the report, and snapshots of the demand figures that explain its alerts."""
     plan = _plan(run)
-    plan.bookings, plan.sales_with_availability, _ = in_parallel(
+    plan.bookings, plan.sales_with_availability, plan.batches = in_parallel(
         run.spark,
         lambda: write_stage_snapshot(plan.bookings, run.out_dir, "bookings"),
         lambda: write_stage_snapshot(plan.sales_with_availability, run.out_dir, "sales_with_availability"),
-        lambda: plan.listed_stock,
+        lambda: materialize(plan.batches),
     )
-    plan.run_rates = write_stage_snapshot(plan.run_rates, run.out_dir, "run_rates")
+    plan.rates = write_stage_snapshot(plan.with_batches(plan.rates), run.out_dir, "run_rates")
     return write_upload_csv(plan.report, run.out_dir, REPORT)
 
 

@@ -107,7 +107,7 @@ def drop_stockout_days(sales: DataFrame) -> DataFrame:
 
 
 def demand_observations(stock: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sales days of listings that have a batch and sellable stock."""
+    """The sales days of listings that have sellable stock in some warehouse."""
     return sales.join(distinct_rows(keep_positive(stock, "available_qty"), *LISTING), LISTING, "left_semi")
 
 

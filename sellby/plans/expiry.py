@@ -12,15 +12,14 @@ from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions import dates
 from sellby.functions.labels import category_number
 from sellby.functions.risk import AT_RISK
-from sellby.keys import BATCH
+from sellby.keys import BATCH, LISTING
 from sellby.operators import availability, catalog, demand, pricing, stock
-from sellby.operators.rows import keep_positive, repeat_rows
+from sellby.operators.rows import distinct_rows, keep_positive, repeat_rows
 from sellby.plans.availability import listing_calendar
 from sellby.plans.stock import STOCK_SOURCES, tracked_batches
 from sellby.policy import DEFAULT_POLICY, ExpiryPolicy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.tables import Tables
-from sellby.workspace import materialize
 
 EXPIRY_SOURCES = (*STOCK_SOURCES, "inbound_item", "inventory", "product_price", "listing_history", "order_line")
 
@@ -90,6 +89,10 @@ class ExpiryPlan:
     as_of: RunClock
     policy: ExpiryPolicy = DEFAULT_POLICY.expiry
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str, as_of: RunClock) -> ExpiryPlan:
+        return cls(Tables.from_folder(spark, data_dir), as_of)
+
     @cached_property
     def batches(self) -> DataFrame:
         """Chilled batches that can still ship and were not restocked lately."""
@@ -117,11 +120,13 @@ class ExpiryPlan:
         sources = self.tables.open("inventory", "product", "warehouse_dim", "product_price")
         return catalog.sku_master(*sources, self.policy.assortment)
 
+    @cached_property
+    def warehouses(self) -> DataFrame:
+        return catalog.active_warehouses(self.tables["warehouse_dim"])
+
     @cached_property
     def listed_stock(self) -> DataFrame:
-        """Batches with their master rows. Run rates and alerts both read them, so they are computed once."""
-        warehouses = catalog.active_warehouses(self.tables["warehouse_dim"])
-        return materialize(stock.attach_sku_master(self.batches, warehouses, self.master))
+        return stock.attach_sku_master(self.batches, self.warehouses, self.master)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -142,18 +147,24 @@ class ExpiryPlan:
     @cached_property
     def observations(self) -> DataFrame:
         open_days = demand.drop_stockout_days(self.sales_with_availability)
-        return demand.demand_observations(self.listed_stock, open_days)
+        return demand.demand_observations(self.master, open_days)
 
     @cached_property
-    def run_rates(self) -> DataFrame:
+    def rates(self) -> DataFrame:
+        """The run rates of all listings with sellable stock, whether or not they have a batch."""
         return demand.run_rate(self.observations)
 
+    def with_batches(self, listings: DataFrame) -> DataFrame:
+        """The rows whose listing has a batch in an active warehouse."""
+        held = distinct_rows(self.batches.join(self.warehouses, "warehouse_id"), *LISTING)
+        return listings.join(held, LISTING, "left_semi")
+
     @cached_property
     def scored(self) -> DataFrame:
         """Every row with its alert and discount."""
         self.tables.open(*EXPIRY_SOURCES)
         return (
-            demand.attach_demand(self.listed_stock, self.run_rates, self.bookings)
+            demand.attach_demand(self.listed_stock, self.rates, self.bookings)
             .transform(stock.running_net_stock)
             .transform(pricing.raise_expiry_alerts, self.policy)
             .transform(pricing.price_expiry_alerts, self.policy)
@@ -184,48 +195,46 @@ def alert_list(report: DataFrame) -> DataFrame:
     return report.where(F.col("alert") == AT_RISK).select(ALERT_LIST_COLUMNS)
 
 
-def _plan(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> ExpiryPlan:
-    return ExpiryPlan(Tables.from_folder(spark, data_dir), as_of)
-
-
 def expiry_batches(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Chilled batches that can still ship and were not restocked lately, with the days left to ship them."""
-    return _plan(spark, data_dir, as_of).batches
+    return ExpiryPlan.from_folder(spark, data_dir, as_of).batches
 
 
 def sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels, owner, prices and sellable stock of the chilled assortment, per sku and warehouse."""
-    return _plan(spark, data_dir).master
+    return ExpiryPlan.from_folder(spark, data_dir, SNAPSHOT).master
 
 
 def daily_sales(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Units of chilled goods sold per listing on each of the days that the run rate looks at."""
-    return _plan(spark, data_dir, as_of).sales
+    return ExpiryPlan.from_folder(spark, data_dir, as_of).sales
 
 
 def sales_with_availability(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Recent daily sales of chilled goods, once for each snapshot that says whether the sku was on sale."""
-    return repeat_rows(_plan(spark, data_dir, as_of).sales_with_availability, "snapshots")
+    return repeat_rows(ExpiryPlan.from_folder(spark, data_dir, as_of).sales_with_availability, "snapshots")
 
 
 def daily_bookings(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Units of chilled goods ordered since yesterday, which count as already committed."""
-    return _plan(spark, data_dir, as_of).bookings
+    return ExpiryPlan.from_folder(spark, data_dir, as_of).bookings
 
 
 def demand_observations(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The sales days behind each run rate, with the weight (`snapshots`) that each has in it."""
-    return _plan(spark, data_dir, as_of).observations
+    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
+    return plan.with_batches(plan.observations)
 
 
 def run_rates(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Mean daily sales of the chilled listings in stock, leaving out sold-out days."""
-    return _plan(spark, data_dir, as_of).run_rates
+    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
+    return plan.with_batches(plan.rates)
 
 
 def running_net_stock(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Chilled stock net of bookings, accumulated from the earliest expiry."""
-    plan = _plan(spark, data_dir, as_of)
+    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
     return stock.running_net_stock(demand.attach_bookings(plan.listed_stock, plan.bookings)).select(
         *_SCORED_ROW, "org", "physical_warehouse", "quantity", "available_qty", "booking", "running_total"
     )
@@ -233,24 +242,24 @@ def running_net_stock(spark: SparkSession, data_dir: str, as_of: RunClock = SNAP
 
 def expiry_alerts(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Days of inventory against days left to ship, and how many units must be cleared."""
-    scored = _plan(spark, data_dir, as_of).scored
+    scored = ExpiryPlan.from_folder(spark, data_dir, as_of).scored
     return scored.select(*_SCORED_ROW, "org", "days_left", "run_rate", "doi", "alert", "amount_to_clear")
 
 
 def expiry_discounts(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The margin-aware discount of every chilled batch, before exemptions."""
-    scored = _plan(spark, data_dir, as_of).scored
+    scored = ExpiryPlan.from_folder(spark, data_dir, as_of).scored
     return scored.select(*_SCORED_ROW, "alert", "effective_cost", "gross_margin", "discount", "promo_price")
 
 
 def expiry_control(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The expiry report as a dry run that writes no outputs."""
-    return _plan(spark, data_dir, as_of).report
+    return ExpiryPlan.from_folder(spark, data_dir, as_of).report
 
 
 def expiry_alert_list(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The short list of chilled batches that will get an offer."""
-    return alert_list(_plan(spark, data_dir, as_of).report)
+    return alert_list(ExpiryPlan.from_folder(spark, data_dir, as_of).report)
 
 
 def expiry_control_collapsed_bookings(

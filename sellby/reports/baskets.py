@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import bigint, total
+from sellby.functions.numeric import bigint
 from sellby.operators.demand import purchases
 from sellby.operators.rows import distinct_rows, first_per
 from sellby.plans.clearance import ClearancePlan
-from sellby.workspace import in_parallel, materialize
+from sellby.workspace import materialize
 
-BULK_ORDER_SKUS = 1_000
+BULK_ORDER_LINES = 1_000
 MASK_BITS = 63
 
 
-def _bulk_orders(baskets: DataFrame, bulk_size: int) -> list[int]:
-    """The largest orders over `bulk_size`, as many as a mask has bits. Any others count as ordinary."""
-    sizes = baskets.groupBy("order_id").count().where(F.col("count") > bulk_size)
+def _bulk_orders(lines: DataFrame, bulk_size: int) -> list[int]:
+    """The largest orders over `bulk_size` lines, as many as a mask has bits. Any others count as ordinary."""
+    sizes = lines.groupBy("order_id").count().where(F.col("count") > bulk_size)
     return [row.order_id for row in sizes.orderBy(F.desc("count"), "order_id").take(MASK_BITS)]
 
 
@@ -55,41 +55,36 @@ def _with_bulk_orders(pairs: DataFrame, masks: DataFrame, wanted: DataFrame, top
     )
 
 
-def top_partners(baskets: DataFrame, wanted: DataFrame, top: int, bulk_size: int = BULK_ORDER_SKUS) -> DataFrame:
-    """For each `wanted` sku, the `top` skus that share most orders with it.
-
-    `baskets` holds each order_id and sku once. Both inputs are read several times.
-    """
-    bulk = _bulk_orders(baskets, bulk_size)
+def top_partners(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
+    """For each `wanted` sku, the `top` skus that share most orders with it. A sku counts once per order."""
+    bulk = _bulk_orders(lines, bulk_size)
     in_bulk = F.col("order_id").isin(bulk)
-    ordinary = baskets.where(~in_bulk)
+    # Without the bulk orders no order is hot, so one shuffle by order serves both the distinct and the join.
+    baskets = lines.where(~in_bulk).select("order_id", "sku").repartition("order_id").distinct()
+    wanted_in = baskets.join(wanted, "sku", "left_semi")
+    own_orders = wanted_in.select("sku", F.lit(1).alias("orders"))
     pairs = (
-        ordinary.join(wanted, "sku", "left_semi")
-        .join(ordinary.withColumnRenamed("sku", "partner_sku"), "order_id")
+        wanted_in.join(baskets.withColumnRenamed("sku", "partner_sku"), "order_id")
         .groupBy("sku", "partner_sku")
         .agg(F.count("*").alias("shared_orders"))
     )
     if bulk:
-        bits = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
-        masks = baskets.where(in_bulk).groupBy("sku").agg(total(bits).alias("mask"))
-        pairs = _with_bulk_orders(pairs, materialize(masks), wanted, top)
+        bit = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
+        masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.bit_or(bit).alias("mask")))
+        pairs = _with_bulk_orders(pairs, masks, wanted, top)
+        own_orders = own_orders.unionByName(masks.select("sku", F.bit_count("mask").alias("orders")))
     others = pairs.where(F.col("sku") != F.col("partner_sku"))
     ranked = first_per(others, ["sku"], top, F.desc("shared_orders"), "partner_sku")
-    return ranked.join(baskets.groupBy("sku").count(), "sku").select(
+    return ranked.join(own_orders.groupBy("sku").agg(F.sum("orders").alias("orders")), "sku").select(
         "sku",
         F.col("rank").alias("partner_rank"),
         "partner_sku",
         "shared_orders",
-        (F.col("shared_orders") / F.col("count")).alias("confidence"),
+        (F.col("shared_orders") / F.col("orders")).alias("confidence"),
     )
 
 
 def bundle_partners(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, top: int = 3) -> DataFrame:
     """For each sku in the clearance pool, the products most often bought with it."""
     plan = ClearancePlan.from_folder(spark, data_dir, as_of)
-    baskets, wanted = in_parallel(
-        spark,
-        lambda: materialize(distinct_rows(purchases(plan.tables["order_line"]), "order_id", "sku")),
-        lambda: materialize(distinct_rows(plan.pool, "sku")),
-    )
-    return top_partners(baskets, wanted, top)
+    return top_partners(purchases(plan.tables["order_line"]), materialize(distinct_rows(plan.pool, "sku")), top)
