@@ -132,13 +132,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} needs --as-of")
     if "policy" not in takes and args.policy != DEFAULT_POLICY:
         raise SystemExit(f"{args.name} takes no --policy")
+    if "data_dir" in takes and (not args.data or args.warehouse_map or args.exemptions or args.price_floors):
+        raise SystemExit(f"{args.name} follows arriving files, so its only input is --data")
     options = {
+        "data": _tables(spark, args),
+        "data_dir": args.data,
         "as_of": args.as_of and _clock(args),
         "out_dir": args.out,
         "policy": args.policy,
         "pace": Pace(args.files_per_batch, args.interval),
     }
-    result = query(spark, args.data, **{name: value for name, value in options.items() if name in takes})
+    result = query(spark, **{name: value for name, value in options.items() if name in takes})
     (write_table(result, args.out, f"results/{args.name}") if args.out else result).show()
 
 
@@ -192,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         delivery.add_argument("--number", type=int, required=True, help="the delivery's number, from 0")
     query = command("query", _query, needs_out=False)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--data", required=True, help="folder that holds each table as <name>.parquet")
+    _add_input_options(query)
     query.add_argument("--interval", help="keep a stream running, with this pause between batches")
     query.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     _add_run_options(query, needs_instant=False)

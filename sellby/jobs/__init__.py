@@ -1,4 +1,4 @@
-"""The scheduled jobs. Each takes `(spark, data_dir)`, writes its outputs and returns the main one."""
+"""The scheduled jobs. Each takes `(spark, data)`, writes its outputs and returns the main one."""
 
 from sellby.jobs.clearance import clearance_markdown_job, clearance_review_publish
 from sellby.jobs.daily import daily_markdown_run

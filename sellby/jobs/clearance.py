@@ -12,6 +12,7 @@ from sellby.plans.clearance import CLEARANCE_SOURCES, RESULT_SCHEMA, ClearancePl
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
 from sellby.sources.sinks import publish_review_table, write_upload_csv
+from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
 RESULT = "clearance_result"
@@ -71,18 +72,18 @@ def run_clearance(run: Run) -> DataFrame:
 
 def clearance_markdown_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run clearance and return discount, prices and priority for every batch to mark down."""
-    return run_clearance(Run.from_folders(spark, data_dir, out_dir, as_of, policy))
+    return run_clearance(Run.of(spark, data, out_dir, as_of, policy))
 
 
 def clearance_review_publish(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
@@ -92,6 +93,6 @@ def clearance_review_publish(
 
     `day_offsets` count from `as_of`. A date that is published again keeps one set of rows.
     """
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     run.tables.open(*CLEARANCE_SOURCES)
     return backfill(run, day_offsets, recommend, publish_review)

@@ -22,6 +22,7 @@ from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
 from sellby.sources.files import ControlFiles
 from sellby.sources.sinks import review_partition
+from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
 FINISHED_MARKER = "_FINISHED"
@@ -113,13 +114,13 @@ def summarize_outputs(run: Run) -> DataFrame:
 
 def daily_markdown_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the day up to the clearance result, resume it for the regional uploads, and summarize the files."""
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     run_day(run, hold_uploads=True)
     run_day(run)
     return summarize_outputs(run)

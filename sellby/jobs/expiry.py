@@ -13,6 +13,7 @@ from sellby.plans.expiry import EXPIRY_SOURCES, REPORT_SCHEMA, ExpiryPlan, alert
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
 from sellby.sources.sinks import publish_review_table, write_stage_snapshot, write_upload_csv
+from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
 REPORT = "expiry_report"
@@ -34,7 +35,7 @@ def write_report(run: Run) -> DataFrame:
         lambda: write_stage_snapshot(plan.sales_with_availability, run.out_dir, "sales_with_availability"),
         lambda: materialize(plan.batches),
     )
-    plan.rates = write_stage_snapshot(plan.with_batches(plan.rates), run.out_dir, "run_rates")
+    plan.rates = write_stage_snapshot(plan.run_rates, run.out_dir, "run_rates")
     return write_upload_csv(plan.report, run.out_dir, REPORT)
 
 
@@ -62,7 +63,7 @@ def run_expiry_control(run: Run, window: tuple[str, str] | None = None) -> DataF
 
 def expiry_control_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
@@ -71,25 +72,25 @@ def expiry_control_job(
     """Run expiry control and return the report of chilled batches that need a discount."""
     if collapse_booking_days:
         policy = policy.overridden({"expiry": {"collapse_booking_days": True}})
-    return run_expiry_control(Run.from_folders(spark, data_dir, out_dir, as_of, policy))
+    return run_expiry_control(Run.of(spark, data, out_dir, as_of, policy))
 
 
 def expiry_price_upload(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
     window: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Write only the special-price upload for batches at risk, optionally with another offer window."""
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     return write_upload(run, _plan(run).report, window)
 
 
 def expiry_review_publish(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
@@ -99,6 +100,6 @@ def expiry_review_publish(
 
     `day_offsets` count from `as_of`. A date that is published again keeps one set of rows.
     """
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     run.tables.open(*EXPIRY_SOURCES)
     return backfill(run, day_offsets, lambda day: _plan(day).report, publish_review)

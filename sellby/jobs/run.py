@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellby.clock import RunClock
 from sellby.policy import DEFAULT_POLICY, Policy
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import in_parallel, materialize, scratch_folder
 
 
@@ -21,16 +21,9 @@ class Run:
     policy: Policy = DEFAULT_POLICY
 
     @classmethod
-    def from_folders(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str | None,
-        as_of: RunClock,
-        policy: Policy = DEFAULT_POLICY,
-    ) -> Run:
-        """A run on landed Parquet tables. Without `out_dir` it writes to a new shared scratch folder."""
-        return cls(Tables.from_folder(spark, data_dir), out_dir or scratch_folder(spark, "run"), as_of, policy)
+    def of(cls, spark: SparkSession, data: Inputs, out_dir: str | None, as_of: RunClock, policy: Policy) -> Run:
+        """A run that writes to `out_dir`, or else to a new shared scratch folder."""
+        return cls(Tables.of(spark, data), out_dir or scratch_folder(spark, "run"), as_of, policy)
 
     @property
     def spark(self) -> SparkSession:

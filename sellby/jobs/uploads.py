@@ -12,6 +12,7 @@ from sellby.jobs.run import Run
 from sellby.operators import offers
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.sinks import write_regional_csv
+from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel
 
 PRICES = "prices"
@@ -41,7 +42,7 @@ def run_uploads(run: Run, recommendations: DataFrame) -> list[DataFrame]:
 
 def promotion_calendar_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
     result_dir: str | None = None,
@@ -53,29 +54,29 @@ def promotion_calendar_job(
     if result_dir:
         recommendations = read_result(spark, result_dir)
     else:
-        recommendations = recommend(Run.from_folders(spark, data_dir, None, as_of, policy))
+        recommendations = recommend(Run.of(spark, data, None, as_of, policy))
     return offers.promotion_calendar(recommendations, as_of.run_date, policy.offers)
 
 
 def regional_price_export(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Compute the day's markdowns and write only the regions' special-price uploads."""
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     return write_regional_prices(run, recommend(run))
 
 
 def regional_flash_deal_export(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Compute the day's markdowns and write only the regions' flash-deal uploads."""
-    run = Run.from_folders(spark, data_dir, out_dir, as_of, policy)
+    run = Run.of(spark, data, out_dir, as_of, policy)
     return write_regional_flash_deals(run, recommend(run))

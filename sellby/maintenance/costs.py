@@ -12,7 +12,7 @@ from sellby.functions.numeric import bigint
 from sellby.keys import STOCK_ITEM
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.store import StoredTable
-from sellby.sources.tables import read_table
+from sellby.sources.tables import Inputs, read_table
 from sellby.workspace import scratch_folder
 
 OPEN = "open"
@@ -77,10 +77,10 @@ def merge_cost_snapshots(cost_history: DataFrame, out_dir: str, before: date | N
 
 
 def cost_history_periods(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
+    spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
     """Store the periods of the settled cost history, merge the last few days into them, and return all."""
-    cost_history = read_table(spark, data_dir, "cost_history")
+    cost_history = read_table(spark, data, "cost_history")
     out_dir = out_dir or scratch_folder(spark, "tables")
     merge_cost_snapshots(cost_history, out_dir, before=as_of.day(-RECENT_DAYS))
     return merge_cost_snapshots(cost_history, out_dir).read().drop("last_day", "closed_in")

@@ -17,32 +17,55 @@ from sellby.workspace import in_parallel, materialize
 _KEPT = ("line_id", "order_id", "sku", "org", "order_day", "delivery_day", "quantity", "payment_mode", "loaded_at")
 LINE_SCHEMA = StructType([SOURCE_SCHEMAS["order_line"][name] for name in _KEPT])
 
+# Up to this many line ids, some 30 MB as a hash table, are broadcast so that stored rows need no shuffle.
+BROADCAST_LINES = 1_000_000
+
 
 def order_history(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/order_history", LINE_SCHEMA, "order_day")
 
 
-def newer_versions(known: StoredTable, lines: DataFrame) -> DataFrame:
-    """The latest row of each line, if it is later than any `known`, with the row that it has `replaced`."""
-    latest = latest_rows(lines.select(LINE_SCHEMA.names), ["line_id"], "loaded_at")
-    if known.is_empty:
-        return latest.withColumn("replaced", F.lit(None).cast(LINE_SCHEMA))
-    # Where ids grow with time, their range lets the scan skip most of the history by file statistics.
-    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    in_range = known.read().where(F.col("line_id").between(lowest, highest))
-    stored = in_range.select("line_id", F.struct("*").alias("replaced"))
-    compared = latest_rows(latest.join(stored, "line_id", "left"), ["line_id"], "replaced.loaded_at")
+def current_versions(lines: DataFrame) -> DataFrame:
+    """The last-loaded row of each line."""
+    return latest_rows(lines, ["line_id"], "loaded_at")
+
+
+def stored_near(table: StoredTable, lines: DataFrame) -> DataFrame:
+    """Stored rows that include every version of `lines`. Where ids grow with time, most files are skipped."""
+    if table.is_empty:
+        return table.read()
+    count, lowest, highest = lines.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
+    in_range = table.read().where(F.col("line_id").between(lowest, highest))
+    if count > BROADCAST_LINES:
+        return in_range
+    return in_range.join(F.broadcast(lines.select("line_id")), "line_id", "left_semi")
+
+
+def newer_versions(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current versions that are later than the one `stored` for their line, with the row they `replaced`."""
     replaced = F.col("replaced")
-    return materialize(compared.where(replaced.isNull() | (F.col("loaded_at") > replaced["loaded_at"])))
+    earlier = stored.select("line_id", F.struct("*").alias("replaced"))
+    compared = current_versions(lines).join(earlier, "line_id", "left")
+    return compared.where(replaced.isNull() | (F.col("loaded_at") > replaced["loaded_at"]))
 
 
-def _store_versions(history: StoredTable, versions: DataFrame) -> None:
-    """Commit the result of `newer_versions`. Only the days that a line enters or leaves are rewritten."""
+def _store_versions(history: StoredTable, lines: DataFrame) -> None:
+    """Commit the newer versions among `lines`. Only the days that held a corrected line are rewritten."""
     if history.is_empty:
-        history.replace((), versions)
-    elif touched := history.partitions_of(versions, "order_day", "replaced.order_day"):
-        unchanged = history.read(touched).join(versions.dropna(subset="replaced"), "line_id", "left_anti")
-        history.replace(touched, unchanged.unionByName(versions.drop("replaced")))
+        history.replace((), current_versions(lines))
+        return
+    stored = stored_near(history, lines).select("line_id", "order_day", "loaded_at")
+    versions = materialize(newer_versions(lines, stored))
+    # One row per order day, and one without a day for the new lines.
+    counts = versions.groupBy("replaced.order_day").count().collect()
+    if not counts:
+        return
+    corrections = {day.isoformat(): count for day, count in counts if day}
+    corrected = versions.dropna(subset="replaced").select("line_id")
+    if sum(corrections.values()) <= BROADCAST_LINES:
+        corrected = F.broadcast(corrected)
+    unchanged = history.read(corrections).join(corrected, "line_id", "left_anti")
+    history.replace(corrections, unchanged.unionByName(versions.drop("replaced")))
 
 
 def merge_delivery(delivery: DataFrame, out_dir: str, number: int) -> StoredTable:
@@ -56,9 +79,9 @@ def merge_delivery(delivery: DataFrame, out_dir: str, number: int) -> StoredTabl
         F.col("delivery_day") < F.col("order_day"), "delivered_before_ordered"
     )
     refused = delivery.withColumn("reason", reason).dropna(subset="reason")
-
-    def merge_valid_rows() -> None:
-        _store_versions(history, newer_versions(history, delivery.where(reason.isNull())))
-
-    in_parallel(spark, merge_valid_rows, partial(write_table, refused, out_dir, f"order_quarantine/delivery={number}"))
+    in_parallel(
+        spark,
+        partial(_store_versions, history, delivery.where(reason.isNull()).select(LINE_SCHEMA.names)),
+        partial(write_table, refused, out_dir, f"order_quarantine/delivery={number}"),
+    )
     return history

@@ -18,7 +18,7 @@ from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import in_parallel, materialize, scratch_folder
 
 OFFER_KEY = ["price_id", "start_epoch"]
@@ -89,13 +89,13 @@ def merge_offers(exported: DataFrame, tables: Tables, out_dir: str) -> StoredTab
 
 def promotion_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge the day's regional clearance offers into the stored promotion table, and return the table."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     recommendations = ClearancePlan(tables, as_of, policy.clearance).recommendations
     calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers)
     exported = offers.mirror_region(calendar, policy.offers.regions)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sellby.sources.schemas import SOURCE_SCHEMAS
 from sellby.sources.sinks import write_table
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import scratch_folder
 
 # Gives the offending keys of a table, each with its number of offending rows as `count`.
@@ -91,9 +91,9 @@ def summarize_faults(tables: Tables, faults: DataFrame, rules: Sequence[Rule] =
     return sizes.join(failed, ["table_name", "rule"], "left").fillna(0, ["rows_failed"])
 
 
-def source_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def source_validation(spark: SparkSession, data: Inputs, out_dir: str | None = None) -> DataFrame:
     """Check the schema and the content of all sources, write the offending keys, and return counts per rule."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     tables.open(*SOURCE_SCHEMAS)
     faults = write_table(find_faults(tables), out_dir or scratch_folder(spark, "validation"), "source_faults")
     return summarize_faults(tables, faults)

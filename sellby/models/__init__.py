@@ -1,4 +1,4 @@
-"""Demand and price-response models. Each takes `(spark, data_dir)`."""
+"""Demand and price-response models. Each takes `(spark, data)`."""
 
 from sellby.models.cannibalisation import markdown_cannibalisation
 from sellby.models.forecast import demand_forecast_model

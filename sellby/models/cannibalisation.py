@@ -24,7 +24,7 @@ from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import org_time_zones, with_listing
 from sellby.operators.demand import purchases
 from sellby.plans.availability import observed_days
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize
 
 AFTER_DAYS = 3
@@ -138,9 +138,9 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
     )
 
 
-def markdown_cannibalisation(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def markdown_cannibalisation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Per category, the extra units that markdowns sold and how many of them were only moved from elsewhere."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)
     offers = with_listing(*tables.open("promotion", "product_price"))

@@ -18,7 +18,7 @@ from sellby.operators.demand import purchases
 from sellby.operators.rows import distinct_rows
 from sellby.policy import EVERY_DAY
 from sellby.sources.sinks import write_table
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize, scratch_folder
 
 WEEK = timedelta(days=7)
@@ -66,10 +66,10 @@ def predict_demand(model: DataFrame, tables: Tables, first: date, last: date) ->
 
 
 def demand_forecast_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
+    spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
     """Train and save the model without the last week, then score that week beside 'same as a week before'."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     first, last = as_of.history(WEEK.days)
     trained = train_demand_model(tables, last - WEEK)
     model = write_table(trained, out_dir or scratch_folder(spark, "models"), "demand_model")

@@ -20,9 +20,11 @@ from sellby.functions.prices import promo_price
 from sellby.keys import BATCH, LISTING
 from sellby.models.response import eventful_days, expected_rate, fit_demand_curves
 from sellby.operators import pricing
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows
 from sellby.plans.clearance import ClearancePlan
-from sellby.policy import ClearancePolicy
+from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
+from sellby.sources.tables import Inputs
 from sellby.workspace import materialize
 
 
@@ -104,14 +106,14 @@ def plannable_batches(plan: ClearancePlan) -> DataFrame:
     history = eventful_days(tables, *plan.as_of.history())
     days = history.unionByName(batches.select(LISTING), allowMissingColumns=True).fillna(0, ["units", "discount"])
     pace = F.col("qty_to_clear") / F.col("selling_days")
-    return (
-        batches.join(batches.groupBy(LISTING).agg(F.sum(pace).alias("listing_pace")), LISTING)
-        .join(fit_demand_curves(days, tables["product"], HISTORY_DAYS), LISTING)
-        .withColumn("level", F.col("level") * pace / F.col("listing_pace"))
-    )
+    paces = batches.groupBy(LISTING).agg(F.sum(pace).alias("listing_pace"))
+    listings = paces.join(fit_demand_curves(days, tables["product"], HISTORY_DAYS), LISTING)
+    return join_lookup(batches, listings, LISTING).withColumn("level", F.col("level") * pace / F.col("listing_pace"))
 
 
-def optimal_markdown_plan(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def optimal_markdown_plan(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     return daily_schedule(choose_discounts(plannable_batches(plan), plan.policy), as_of.run_date)

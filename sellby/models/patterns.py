@@ -11,7 +11,7 @@ from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import bigint, total
 from sellby.operators.demand import purchases
 from sellby.policy import EVERY_DAY
-from sellby.sources.tables import read_table
+from sellby.sources.tables import Inputs, read_table
 from sellby.workspace import materialize
 
 # Fewer units than this say little about a weekly rhythm.
@@ -53,8 +53,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def demand_pattern_clusters(
-    spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, clusters: int = 4
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, clusters: int = 4
 ) -> DataFrame:
     """Cluster the skus by their weekly sales rhythm over the last five weeks."""
-    lines = purchases(read_table(spark, data_dir, "order_line"), *as_of.history())
+    lines = purchases(read_table(spark, data, "order_line"), *as_of.history())
     return cluster_profiles(weekday_profiles(lines), clusters)

@@ -13,7 +13,7 @@ from sellby.keys import LISTING
 from sellby.operators.demand import daily_units, filter_order_window, purchases
 from sellby.operators.rows import keep_positive
 from sellby.plans.availability import observed_days
-from sellby.sources.tables import Tables, read_table
+from sellby.sources.tables import Inputs, Tables, read_table
 from sellby.workspace import materialize
 
 SMOOTHING = 0.1
@@ -55,10 +55,10 @@ def croston_rates(daily: DataFrame, first_day: date, alpha: float = SMOOTHING) -
     )
 
 
-def intermittent_demand_rates(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def intermittent_demand_rates(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """A smoothed daily rate that also serves slow sellers, whose run rate is missing or too high."""
     first, last = as_of.history()
-    lines = filter_order_window(read_table(spark, data_dir, "order_line"), first, last)
+    lines = filter_order_window(read_table(spark, data, "order_line"), first, last)
     return croston_rates(daily_units(lines), first)
 
 
@@ -95,9 +95,9 @@ def fit_demand_levels(cells: DataFrame, first: date, last: date, iterations: int
     return leveled.select(*LISTING, "open_days", "units", "demand_level")
 
 
-def stockout_adjusted_demand(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def stockout_adjusted_demand(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Each listing's normal daily demand, from its days on sale and apart from busy and quiet days."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)
     return fit_demand_levels(days.where(~F.col("sold_out")), first, last)

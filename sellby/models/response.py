@@ -12,7 +12,7 @@ from sellby.functions.numeric import at_least_zero, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import with_listing
 from sellby.operators.demand import daily_units, purchases
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize
 
 # A day's discount is the one in force at 23:30 UTC, when every org is in its busy afternoon or evening.
@@ -48,9 +48,9 @@ def eventful_days(tables: Tables, first: date, last: date) -> DataFrame:
     return both.fillna(0, ["units", "discount"])
 
 
-def discount_elasticity(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def discount_elasticity(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Per category, the least-squares slope of log(1 + units) on the discount, with an intercept per listing."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     x, y = F.col("discount"), F.log1p("units")
     varies = (F.min(x) != F.max(x)) | ((F.count("*") < HISTORY_DAYS) & (F.max(x) != 0))
     moments = eventful_days(tables, *as_of.history()).groupBy(LISTING).agg(

@@ -14,7 +14,7 @@ from sellby.keys import LISTING
 from sellby.operators.availability import daily_states
 from sellby.plans.availability import listing_calendar
 from sellby.sources.sinks import claim_output
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize, scratch_folder
 
 FEATURES = ["was_out", "was_out_before", "stale", "log_out_rate", "log_out_rate_if_out"]
@@ -68,10 +68,10 @@ def predict_risk(model: LogisticRegressionModel, featured: DataFrame) -> DataFra
 
 
 def stockout_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
+    spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
     """Train and save the model without the last week, then predict each day of that week from those before."""
-    featured = materialize(risk_features(daily_states(listing_calendar(Tables.from_folder(spark, data_dir)))))
+    featured = materialize(risk_features(daily_states(listing_calendar(Tables.of(spark, data)))))
     day, last_trained = F.col("sales_day"), F.lit(as_of.day(-HELD_OUT_DAYS))
     path = claim_output(spark, out_dir or scratch_folder(spark, "models"), "stockout_risk_model")
     train_risk_model(featured.where(day <= last_trained)).write().overwrite().save(path)

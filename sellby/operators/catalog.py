@@ -174,9 +174,6 @@ def inventory_latest_cost(inventory: DataFrame, cost_history: DataFrame) -> Data
 
 def previous_discount(promotion: DataFrame, product_price: DataFrame, as_of: RunClock) -> DataFrame:
     """Each listing's latest offer since the start of yesterday; the deepest, if several start together."""
-    latest = (
-        promotion.where(F.col("start_epoch") > midnight_epoch(as_of.day(-1)))
-        .groupBy("price_id")
-        .agg(F.max(F.struct("start_epoch", F.col("discount_pct").alias("previous_discount"))).alias("latest"))
-    )
-    return with_listing(latest, product_price).select(*LISTING, "latest.*")
+    recent = promotion.where(F.col("start_epoch") > midnight_epoch(as_of.day(-1)))
+    latest = F.max(F.struct("start_epoch", F.col("discount_pct").alias("previous_discount"))).alias("latest")
+    return with_listing(recent, product_price).groupBy(LISTING).agg(latest).select(*LISTING, "latest.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sellby.clock import RunClock
 from sellby.functions.numeric import total
 from sellby.keys import LISTING, LISTING_DAY
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import all_of, distinct_rows, keep_positive
 from sellby.policy import Assortment
 
@@ -122,10 +123,10 @@ def run_rate(observations: DataFrame) -> DataFrame:
 
 def attach_bookings(stock: DataFrame, bookings: DataFrame) -> DataFrame:
     """Pair stock with every booking row of its listing, so each booking day gives a row of its own."""
-    booked = stock.join(bookings.withColumnRenamed("order_day", "booking_day"), LISTING, "left")
+    booked = join_lookup(stock, bookings.withColumnRenamed("order_day", "booking_day"), LISTING, "left")
     return fill_missing_demand(booked, "booking")
 
 
 def attach_demand(stock: DataFrame, rates: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add run rate and bookings to all stock. A sold-out listing stays, without a rate."""
-    return attach_bookings(stock.join(rates.select(*LISTING, "run_rate"), LISTING, "left"), bookings)
+    return attach_bookings(stock, bookings.join(rates.select(*LISTING, "run_rate"), LISTING, "full"))

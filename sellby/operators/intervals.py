@@ -1,7 +1,8 @@
 """Joins on time ranges.
 
 Time is cut into bins that become part of the join key. That spreads a busy key over many tasks, and rows
-that lie far apart are never compared.
+that lie far apart are never compared. Where many periods of one key overlap, even the true pairs are too
+many, and their totals are read off a timeline instead.
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellby.clock import HOUR
+from sellby.operators.running import SlicedOrder, running_totals
+from sellby.workspace import materialize
+
 # Periods from half an hour to twelve days, which is nearly all offers, share bins of 2^16 seconds. Each
 # further bin size is 2^9 times smaller or larger, and serves periods of 1/32 to 16 times its length.
 _USUAL_BITS = 16
@@ -18,33 +23,74 @@ _BITS_STEP = 9
 _LONGEST_USUAL_BITS = 20
 _AS_OF_BIN_DAYS = 7
 
+# A key is crowded if more of its periods than this share a bin.
+CROWD = 32
+
+
+def _bin_bits(start: Column, end: Column) -> Column:
+    steps = F.ceil((F.log2(end.cast("double") - start) - _LONGEST_USUAL_BITS) / _BITS_STEP)
+    return F.greatest(_USUAL_BITS + steps * _BITS_STEP, F.lit(0)).cast("int")
+
+
+def _bin_of(instant: Column) -> Column:
+    return F.call_function("shiftright", instant, F.col("_bits"))
+
+
+def _binned(periods: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each period once for every `_bin` that it touches. A bin is 2^`_bits` long."""
+    sized = periods.where(start < end).withColumn("_bits", _bin_bits(start, end))
+    return sized.withColumn("_bin", F.explode(F.sequence(_bin_of(start), _bin_of(end - 1))))
+
 
 def join_in_force(
     events: DataFrame, periods: DataFrame, keys: Sequence[str], at: Column, start: Column, end: Column
 ) -> DataFrame:
-    """Pair each event with the periods of its key for which `start <= at < end`, all in epoch seconds.
+    """Pair each event with the periods of its key for which `start <= at < end`, all whole numbers.
 
-    A period's bin size follows its length, so a crowd of short periods does not fill one bin and an endless
+    A period's bin size follows its length, so a run of short periods does not fill one bin and an endless
     one does not fill millions. An event is looked up once for each bin size in use.
     """
-    lasting = periods.where(start < end)
-    steps = F.ceil((F.log2(end.cast("double") - start) - _LONGEST_USUAL_BITS) / _BITS_STEP)
-    bits = F.greatest(_USUAL_BITS + steps * _BITS_STEP, F.lit(0)).cast("int")
-
-    def bin_of(instant: Column) -> Column:
-        return F.call_function("shiftright", instant, F.col("_bits"))
-
-    covered = F.explode(F.sequence(bin_of(start), bin_of(end - 1)))
+    sizes = periods.where(start < end).agg(F.collect_set(_bin_bits(start, end))).scalar()
     return (
-        events.withColumn("_sizes", lasting.agg(F.collect_set(bits)).scalar())
+        events.withColumn("_sizes", sizes)
         .withColumn("_bits", F.explode("_sizes"))
-        .withColumn("_bin", bin_of(at))
-        .join(lasting.withColumn("_bits", bits).withColumn("_bin", covered), [*keys, "_bits", "_bin"])
+        .withColumn("_bin", _bin_of(at))
+        .join(_binned(periods, start, end), [*keys, "_bits", "_bin"])
         .where((start <= at) & (at < end))
         .drop("_sizes", "_bits", "_bin")
     )
 
 
+def crowded_keys(
+    periods: DataFrame, keys: Sequence[str], start: Column, end: Column, crowd: int = CROWD
+) -> DataFrame | None:
+    """The keys for which `join_in_force` would compare an event with over `crowd` periods, if there are any."""
+    full_bins = _binned(periods, start, end).groupBy(*keys, "_bits", "_bin").count().where(F.col("count") > crowd)
+    return None if full_bins.isEmpty() else materialize(full_bins.select(*keys).distinct())
+
+
+def totals_in_periods(
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], at: Column, start: Column, end: Column, **values: Column
+) -> DataFrame:
+    """Add each value's sum over the events in a period, and as `<name>_before` its sum before the period.
+
+    No event meets a period. Both go on one timeline of epoch seconds per key, and a period reads the running
+    total at its start and at its end. `periods` must be distinct; those without length are dropped.
+    """
+    edges = periods.where(start < end).select(
+        *keys, F.struct(*periods.columns).alias("_period"), F.explode(F.array(start, end)).alias("_at")
+    )
+    seconds = events.groupBy(*keys, at.alias("_at")).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    edges_first = SlicedOrder(keys, ["_at", F.asc_nulls_last("_period")], F.floor(F.col("_at") / HOUR))
+    timeline = edges.unionByName(seconds, allowMissingColumns=True)
+    so_far = running_totals(timeline, edges_first, **{name: F.col(name) for name in values})
+    sums = []
+    for name in values:
+        before = F.min_by(name, "_at")
+        sums += [(F.max_by(name, "_at") - before).alias(name), before.alias(f"{name}_before")]
+    return so_far.dropna(subset="_period").groupBy("_period").agg(*sums).select("_period.*", "*").drop("_period")
+
+
 def overlapping_pairs(periods: DataFrame, key: str, identity: str, start: str, end: str) -> DataFrame:
     """Each two periods of a key that share time, as the structs `earlier` and `later`.
 

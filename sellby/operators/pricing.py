@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sellby.functions import discounts, prices, risk
 from sellby.keys import LISTING
 from sellby.operators.demand import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS, fill_missing_demand
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import keep_positive
 from sellby.policy import ClearancePolicy, ExpiryPolicy, Restriction
 
@@ -54,11 +55,8 @@ def price_expiry_alerts(alerts: DataFrame, policy: ExpiryPolicy) -> DataFrame:
 def enrich_clearance(pool: DataFrame, priced: DataFrame, costed: DataFrame, bookings: DataFrame) -> DataFrame:
     """Pair mapped batches with their prices, costs and bookings, and keep those with something to clear."""
     sellable = keep_positive(costed, "available_qty").withColumnRenamed("warehouse_id", "inventory_id")
-    paired = (
-        pool.join(sellable, ["sku", "inventory_id"])
-        .join(keep_positive(priced, "base_price"), LISTING)
-        .join(bookings, LISTING, "left")
-    )
+    listings = keep_positive(priced, "base_price").join(bookings, LISTING, "left")
+    paired = join_lookup(join_lookup(pool, sellable, ["sku", "inventory_id"]), listings, LISTING)
     return with_margin(keep_positive(quantity_to_clear(paired), "qty_to_clear"))
 
 
@@ -68,9 +66,9 @@ def quantity_to_clear(batches: DataFrame) -> DataFrame:
     return booked.withColumn("qty_to_clear", F.col("quantity") - F.col("booking"))
 
 
-def attach_history(candidates: DataFrame, sold: DataFrame, previous: DataFrame) -> DataFrame:
+def attach_history(listings: DataFrame, sold: DataFrame, previous: DataFrame) -> DataFrame:
     """Add each listing's trailing sales and previous discount."""
-    joined = candidates.join(sold, LISTING, "left").join(previous.drop("start_epoch"), LISTING, "left")
+    joined = listings.join(sold, LISTING, "left").join(previous.drop("start_epoch"), LISTING, "left")
     return fill_missing_demand(joined, "units_2d", "units_4d")
 
 
@@ -124,7 +122,7 @@ def exclude_restricted(df: DataFrame, restrictions: Sequence[Restriction]) -> Da
 def attach_price_floor(df: DataFrame, floors: DataFrame) -> DataFrame:
     """Add each sku's `floor_price`: its highest listed minimum, or 0."""
     highest = floors.groupBy("sku").agg(F.max("floor_price").alias("floor_price"))
-    return df.join(highest, "sku", "left").fillna(0.0, ["floor_price"])
+    return join_lookup(df, highest, ["sku"], "left").fillna(0.0, ["floor_price"])
 
 
 def price_markdowns(markdowns: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sellby.clock import RunClock
 from sellby.functions.dates import days_before, epoch_day, local_expiry_date, utc_date
 from sellby.keys import BATCH, LISTING, LOCATION, STOCK_ITEM
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import all_of
 from sellby.operators.running import SlicedOrder, running_totals
 from sellby.policy import StockScope
@@ -19,23 +20,19 @@ def location_units() -> Column:
 
 
 def batch_stock(stock_batch: DataFrame, stock_balance: DataFrame, scope: StockScope) -> DataFrame:
-    """Each expiry in a sellable location, with its number of `records` and the location's `balance`.
+    """Each batch record in a sellable location, with the location's `balance`.
 
-    Balances carry no expiry, so every record gets the whole balance of its location. Both sides are totalled
-    before they meet, which keeps a location with many rows on each from multiplying them.
+    Balances carry no expiry, so every record gets the whole balance of its location. They are totalled before
+    the join, which keeps a location with many rows on each side from multiplying them.
     """
-    records = (
-        stock_batch.where(F.col("location_type").isin(*scope.location_types))
-        .groupBy(*LOCATION, "expire_epoch")
-        .agg(F.count("*").alias("records"))
-    )
+    records = stock_batch.where(F.col("location_type").isin(*scope.location_types))
     balances = stock_balance.groupBy(LOCATION).agg(F.sum(location_units()).alias("balance"))
-    return records.join(balances, LOCATION)
+    return join_lookup(records, balances, LOCATION)
 
 
 def batch_quantity(stock: DataFrame) -> DataFrame:
-    """Units per batch over all its locations; null if no balance is known."""
-    return stock.groupBy(BATCH).agg(F.sum(F.col("records") * F.col("balance")).alias("quantity"))
+    """Units per batch over all its records; null if no balance is known."""
+    return stock.groupBy(BATCH).agg(F.sum("balance").alias("quantity"))
 
 
 def describe_batches(batches: DataFrame, product: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
@@ -103,7 +100,7 @@ def latest_receipt(inbound_item: DataFrame) -> DataFrame:
 def filter_settled_receipts(batches: DataFrame, receipts: DataFrame, as_of: RunClock, days: int) -> DataFrame:
     """Batches of items last received more than `days` ago, with that `received_date`."""
     settled = receipts.where(F.col("received_date") < F.lit(as_of.day(-days)))
-    return batches.join(settled.select(*STOCK_ITEM, "received_date"), STOCK_ITEM)
+    return join_lookup(batches, settled.select(*STOCK_ITEM, "received_date"), STOCK_ITEM)
 
 
 def restrict_to_candidates(df: DataFrame, pool: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The pricing plans, stage by stage. Each query takes `(spark, data_dir)` and writes no outputs."""
+"""The pricing plans, stage by stage. Each query takes `(spark, data)` and writes no outputs."""
 
 from sellby.plans.availability import availability_calendar
 from sellby.plans.clearance import (

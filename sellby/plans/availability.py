@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sellby.keys import LISTING_DAY
 from sellby.operators import availability
 from sellby.operators.demand import daily_units
-from sellby.policy import DEFAULT_POLICY
-from sellby.sources.tables import Tables
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs, Tables
 
 
 def listing_calendar(
@@ -28,6 +28,6 @@ def observed_days(tables: Tables, lines: DataFrame, first: date, last: date) ->
     return states.join(daily_units(lines), LISTING_DAY, "left").fillna(0, ["units"])
 
 
-def availability_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability_calendar(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every nightly listing snapshot with the local sales day it speaks for."""
-    return listing_calendar(Tables.from_folder(spark, data_dir))
+    return listing_calendar(Tables.of(spark, data), since=policy.expiry.snapshots_after)

@@ -16,9 +16,9 @@ from sellby.keys import BATCH
 from sellby.operators import catalog, demand, pricing, stock
 from sellby.operators.rows import distinct_rows
 from sellby.plans.stock import STOCK_SOURCES, tracked_batches
-from sellby.policy import DEFAULT_POLICY, ClearancePolicy
+from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 
 CLEARANCE_SOURCES = (
     *STOCK_SOURCES,
@@ -69,8 +69,8 @@ class ClearancePlan:
     policy: ClearancePolicy = DEFAULT_POLICY.clearance
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, as_of: RunClock) -> ClearancePlan:
-        return cls(Tables.from_folder(spark, data_dir), as_of)
+    def of(cls, spark: SparkSession, data: Inputs, as_of: RunClock, policy: Policy = DEFAULT_POLICY) -> ClearancePlan:
+        return cls(Tables.of(spark, data), as_of, policy.clearance)
 
     @cached_property
     def pool(self) -> DataFrame:
@@ -109,18 +109,21 @@ class ClearancePlan:
     def previous(self) -> DataFrame:
         return catalog.previous_discount(*self.tables.open("promotion", "product_price"), self.as_of)
 
+    def _candidates_with(self, listings: DataFrame) -> DataFrame:
+        mapped = stock.map_pool_to_orgs(self.pool, self.tables["warehouse_map"])
+        return pricing.enrich_clearance(mapped, listings, self.costs, self.bookings)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """Pool batches that are priced, sellable and not wholly booked."""
-        mapped = stock.map_pool_to_orgs(self.pool, self.tables["warehouse_map"])
-        return pricing.enrich_clearance(mapped, self.prices, self.costs, self.bookings)
+        return self._candidates_with(self.prices)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Every candidate with its raw discount."""
+        """Every candidate with its raw discount. All that is known of a listing meets its batches in one join."""
         self.tables.open(*CLEARANCE_SOURCES)
-        with_history = pricing.attach_history(self.candidates, self.sales, self.previous)
-        return pricing.score_markdowns(with_history, self.policy)
+        listings = pricing.attach_history(self.prices, self.sales, self.previous)
+        return pricing.score_markdowns(self._candidates_with(listings), self.policy)
 
     @cached_property
     def recommendations(self) -> DataFrame:
@@ -139,40 +142,48 @@ class ClearancePlan:
         return self.recommendations.groupBy(*BATCH, *columns).agg(F.max("discount").alias("discount"))
 
 
-def clearance_pool(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def clearance_pool(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Batches that have entered their reminder window and can still be shipped."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).pool
+    return ClearancePlan.of(spark, data, as_of, policy).pool
 
 
-def price_forecast(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def price_forecast(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """This week's planned daily sales with list price and cost, for the clearance assortment."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).prices
+    return ClearancePlan.of(spark, data, as_of, policy).prices
 
 
-def inventory_latest_cost(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def inventory_latest_cost(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Sellable stock of the skus in the pool, with the average cost of the newest costing day."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     return stock.restrict_to_candidates(plan.costs, plan.pool)
 
 
-def trailing_sales(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def trailing_sales(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Units sold and days with purchases over the last two and the last four days."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).sales
+    return ClearancePlan.of(spark, data, as_of).sales
 
 
-def previous_discounts(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def previous_discounts(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The discount each listing last had, which is all that clearance remembers between runs."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).previous
+    return ClearancePlan.of(spark, data, as_of).previous
 
 
-def delivery_bookings(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def delivery_bookings(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Units due for delivery from yesterday on, which clearance counts as already sold."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).bookings
+    return ClearancePlan.of(spark, data, as_of).bookings
 
 
-def clearance_candidates(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def clearance_candidates(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Pool batches with their org, price, cost and bookings, where something is left to clear."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).candidates.select(
+    return ClearancePlan.of(spark, data, as_of, policy).candidates.select(
         *_LISTED_BATCH,
         "sku_name",
         "expiry_date",
@@ -194,17 +205,21 @@ def clearance_candidates(spark: SparkSession, data_dir: str, as_of: RunClock = S
     )
 
 
-def first_markdowns(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def first_markdowns(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Opening discounts of batches without a recent one: margin is given up as the window runs out."""
-    scored = ClearancePlan.from_folder(spark, data_dir, as_of).scored
+    scored = ClearancePlan.of(spark, data, as_of, policy).scored
     return scored.where(F.col("previous_discount").isNull()).select(
         *_LISTED_BATCH, "days_to_ship", "qty_to_clear", "gross_margin", "window_fraction", "raw_discount"
     )
 
 
-def escalated_markdowns(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def escalated_markdowns(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Previous discounts, deepened step by step where projected sell-through lags."""
-    scored = ClearancePlan.from_folder(spark, data_dir, as_of).scored
+    scored = ClearancePlan.of(spark, data, as_of, policy).scored
     return scored.where(F.col("previous_discount").isNotNull()).select(
         *_LISTED_BATCH,
         "days_to_ship",
@@ -217,15 +232,19 @@ def escalated_markdowns(spark: SparkSession, data_dir: str, as_of: RunClock = SN
     )
 
 
-def forecast_cover(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def forecast_cover(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Days that the planners' rate needs to clear each candidate, against the days left to ship it."""
-    candidates = ClearancePlan.from_folder(spark, data_dir, as_of).candidates
+    candidates = ClearancePlan.of(spark, data, as_of, policy).candidates
     cover = cover_days(F.col("qty_to_clear"), F.col("daily_rate"))
     return distinct_rows(candidates, *BATCH, "daily_rate", "org", "qty_to_clear", "days_to_ship").withColumns(
         {"cover_days": cover, "outlasts_window": cover > F.col("days_to_ship")}
     )
 
 
-def clearance_markdown(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def clearance_markdown(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The clearance result as a dry run that writes no outputs."""
-    return ClearancePlan.from_folder(spark, data_dir, as_of).recommendations.select(RESULT_SCHEMA.names)
+    return ClearancePlan.of(spark, data, as_of, policy).recommendations.select(RESULT_SCHEMA.names)

@@ -17,9 +17,9 @@ from sellby.operators import availability, catalog, demand, pricing, stock
 from sellby.operators.rows import distinct_rows, keep_positive, repeat_rows
 from sellby.plans.availability import listing_calendar
 from sellby.plans.stock import STOCK_SOURCES, tracked_batches
-from sellby.policy import DEFAULT_POLICY, ExpiryPolicy
+from sellby.policy import DEFAULT_POLICY, ExpiryPolicy, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 
 EXPIRY_SOURCES = (*STOCK_SOURCES, "inbound_item", "inventory", "product_price", "listing_history", "order_line")
 
@@ -90,8 +90,8 @@ class ExpiryPlan:
     policy: ExpiryPolicy = DEFAULT_POLICY.expiry
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, as_of: RunClock) -> ExpiryPlan:
-        return cls(Tables.from_folder(spark, data_dir), as_of)
+    def of(cls, spark: SparkSession, data: Inputs, as_of: RunClock, policy: Policy = DEFAULT_POLICY) -> ExpiryPlan:
+        return cls(Tables.of(spark, data), as_of, policy.expiry)
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -159,6 +159,11 @@ class ExpiryPlan:
         held = distinct_rows(self.batches.join(self.warehouses, "warehouse_id"), *LISTING)
         return listings.join(held, LISTING, "left_semi")
 
+    @property
+    def run_rates(self) -> DataFrame:
+        """The run rates that some batch is judged by."""
+        return self.with_batches(self.rates)
+
     @cached_property
     def scored(self) -> DataFrame:
         """Every row with its alert and discount."""
@@ -195,79 +200,100 @@ def alert_list(report: DataFrame) -> DataFrame:
     return report.where(F.col("alert") == AT_RISK).select(ALERT_LIST_COLUMNS)
 
 
-def expiry_batches(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_batches(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Chilled batches that can still ship and were not restocked lately, with the days left to ship them."""
-    return ExpiryPlan.from_folder(spark, data_dir, as_of).batches
+    return ExpiryPlan.of(spark, data, as_of, policy).batches
 
 
-def sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_master(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Labels, owner, prices and sellable stock of the chilled assortment, per sku and warehouse."""
-    return ExpiryPlan.from_folder(spark, data_dir, SNAPSHOT).master
+    return ExpiryPlan.of(spark, data, SNAPSHOT, policy).master
 
 
-def daily_sales(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def daily_sales(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Units of chilled goods sold per listing on each of the days that the run rate looks at."""
-    return ExpiryPlan.from_folder(spark, data_dir, as_of).sales
+    return ExpiryPlan.of(spark, data, as_of, policy).sales
 
 
-def sales_with_availability(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def sales_with_availability(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Recent daily sales of chilled goods, once for each snapshot that says whether the sku was on sale."""
-    return repeat_rows(ExpiryPlan.from_folder(spark, data_dir, as_of).sales_with_availability, "snapshots")
+    return repeat_rows(ExpiryPlan.of(spark, data, as_of, policy).sales_with_availability, "snapshots")
 
 
-def daily_bookings(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def daily_bookings(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Units of chilled goods ordered since yesterday, which count as already committed."""
-    return ExpiryPlan.from_folder(spark, data_dir, as_of).bookings
+    return ExpiryPlan.of(spark, data, as_of, policy).bookings
 
 
-def demand_observations(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def demand_observations(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The sales days behind each run rate, with the weight (`snapshots`) that each has in it."""
-    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
+    plan = ExpiryPlan.of(spark, data, as_of, policy)
     return plan.with_batches(plan.observations)
 
 
-def run_rates(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def run_rates(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Mean daily sales of the chilled listings in stock, leaving out sold-out days."""
-    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
-    return plan.with_batches(plan.rates)
+    return ExpiryPlan.of(spark, data, as_of, policy).run_rates
 
 
-def running_net_stock(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def running_net_stock(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Chilled stock net of bookings, accumulated from the earliest expiry."""
-    plan = ExpiryPlan.from_folder(spark, data_dir, as_of)
+    plan = ExpiryPlan.of(spark, data, as_of, policy)
     return stock.running_net_stock(demand.attach_bookings(plan.listed_stock, plan.bookings)).select(
         *_SCORED_ROW, "org", "physical_warehouse", "quantity", "available_qty", "booking", "running_total"
     )
 
 
-def expiry_alerts(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_alerts(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Days of inventory against days left to ship, and how many units must be cleared."""
-    scored = ExpiryPlan.from_folder(spark, data_dir, as_of).scored
+    scored = ExpiryPlan.of(spark, data, as_of, policy).scored
     return scored.select(*_SCORED_ROW, "org", "days_left", "run_rate", "doi", "alert", "amount_to_clear")
 
 
-def expiry_discounts(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_discounts(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The margin-aware discount of every chilled batch, before exemptions."""
-    scored = ExpiryPlan.from_folder(spark, data_dir, as_of).scored
+    scored = ExpiryPlan.of(spark, data, as_of, policy).scored
     return scored.select(*_SCORED_ROW, "alert", "effective_cost", "gross_margin", "discount", "promo_price")
 
 
-def expiry_control(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_control(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The expiry report as a dry run that writes no outputs."""
-    return ExpiryPlan.from_folder(spark, data_dir, as_of).report
+    return ExpiryPlan.of(spark, data, as_of, policy).report
 
 
-def expiry_alert_list(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_alert_list(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The short list of chilled batches that will get an offer."""
-    return alert_list(ExpiryPlan.from_folder(spark, data_dir, as_of).report)
+    return alert_list(ExpiryPlan.of(spark, data, as_of, policy).report)
 
 
 def expiry_control_collapsed_bookings(
-    spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The reported batches when bookings are summed over days, so that none is listed once per day."""
-    policy = replace(DEFAULT_POLICY.expiry, collapse_booking_days=True)
-    return ExpiryPlan(Tables.from_folder(spark, data_dir), as_of, policy).discounted.select(
+    collapsed = replace(policy.expiry, collapse_booking_days=True)
+    return ExpiryPlan(Tables.of(spark, data), as_of, collapsed).discounted.select(
         *BATCH,
         "inventory_warehouse_id",
         "org",

@@ -8,36 +8,49 @@ from pyspark.sql import functions as F
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.operators import offers
 from sellby.plans.clearance import clearance_markdown
-from sellby.policy import DEFAULT_POLICY
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs
 
 
-def promotion_calendar(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def promotion_calendar(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The day's timed, quantity-limited offers in all slots."""
-    recommendations = clearance_markdown(spark, data_dir, as_of)
-    return offers.promotion_calendar(recommendations, as_of.run_date, DEFAULT_POLICY.offers)
+    recommendations = clearance_markdown(spark, data, as_of, policy)
+    return offers.promotion_calendar(recommendations, as_of.run_date, policy.offers)
 
 
-def main_flash_slot(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def main_flash_slot(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The flash offers that every org runs at noon or in the evening, except on its closed weekdays."""
-    return promotion_calendar(spark, data_dir, as_of).where(F.col("slot") == "main")
+    return promotion_calendar(spark, data, as_of, policy).where(F.col("slot") == "main")
 
 
-def evening_flash_slot(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def evening_flash_slot(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The second flash offers of the orgs that run two a day."""
-    return promotion_calendar(spark, data_dir, as_of).where(F.col("slot") == "evening")
+    return promotion_calendar(spark, data, as_of, policy).where(F.col("slot") == "evening")
 
 
-def afternoon_slot(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def afternoon_slot(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The ordinary offers that run until the evening's flash sale."""
-    return promotion_calendar(spark, data_dir, as_of).where(F.col("slot") == "afternoon")
+    return promotion_calendar(spark, data, as_of, policy).where(F.col("slot") == "afternoon")
 
 
-def overnight_slot(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def overnight_slot(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The ordinary offers that run from midnight into the next day."""
-    return promotion_calendar(spark, data_dir, as_of).where(F.col("slot") == "overnight")
+    return promotion_calendar(spark, data, as_of, policy).where(F.col("slot") == "overnight")
 
 
-def flash_deal_rows(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def flash_deal_rows(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The flash-deal page of every org, including the orgs that get no upload file."""
-    recommendations = clearance_markdown(spark, data_dir, as_of)
-    return offers.flash_deal_rows(recommendations, as_of.run_date, DEFAULT_POLICY.offers)
+    recommendations = clearance_markdown(spark, data, as_of, policy)
+    return offers.flash_deal_rows(recommendations, as_of.run_date, policy.offers)

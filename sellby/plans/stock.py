@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellby.keys import BATCH
+from sellby.keys import BATCH, LOCATION
 from sellby.operators import stock
 from sellby.policy import StockScope
-from sellby.sources.tables import Tables, read_table
+from sellby.sources.tables import Inputs, Tables, read_table
 
 STOCK_SOURCES = ("stock_batch", "stock_balance", "product", "warehouse_dim")
 ALL_TRACKED_STOCK = StockScope()
@@ -24,18 +25,19 @@ def tracked_batches(tables: Tables, scope: StockScope = ALL_TRACKED_STOCK) -> Da
     )
 
 
-def batch_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_stock(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where each batch lies: its sellable locations with the balance that each contributes."""
-    tables = Tables.from_folder(spark, data_dir)
-    return stock.batch_stock(tables["stock_batch"], tables["stock_balance"], ALL_TRACKED_STOCK)
+    records = stock.batch_stock(*Tables.of(spark, data).open("stock_batch", "stock_balance"), ALL_TRACKED_STOCK)
+    per_location = records.groupBy(*LOCATION, "expire_epoch")
+    return per_location.agg(F.count("*").alias("records"), F.max("balance").alias("balance"))
 
 
-def batch_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_quantities(spark: SparkSession, data: Inputs) -> DataFrame:
     """Units on hand per batch of stock whose shelf life is tracked."""
-    batches = tracked_batches(Tables.from_folder(spark, data_dir))
+    batches = tracked_batches(Tables.of(spark, data))
     return batches.select(*BATCH, "quantity", "cutoff_epoch", "expiry_date")
 
 
-def latest_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_receipt(spark: SparkSession, data: Inputs) -> DataFrame:
     """The last-entered receipt of each sku in each warehouse."""
-    return stock.latest_receipt(read_table(spark, data_dir, "inbound_item"))
+    return stock.latest_receipt(read_table(spark, data, "inbound_item"))

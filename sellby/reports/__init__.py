@@ -1,4 +1,4 @@
-"""Reports on markdowns, offers, stock and sales. Each takes `(spark, data_dir)`."""
+"""Reports on markdowns, offers, stock and sales. Each takes `(spark, data)`."""
 
 from sellby.reports.baskets import bundle_partners
 from sellby.reports.markdowns import (

@@ -7,19 +7,32 @@ and the bulk orders that two skus share are the bits they have in common.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import bigint
+from sellby.functions.numeric import bigint, or_zero
 from sellby.operators.demand import purchases
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, first_per
 from sellby.plans.clearance import ClearancePlan
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs
 from sellby.workspace import materialize
 
 BULK_ORDER_LINES = 1_000
 MASK_BITS = 63
 
+_PAIR = ["sku", "partner_sku"]
+
+
+def _as_partners(df: DataFrame) -> DataFrame:
+    return df.withColumnsRenamed({"sku": "partner_sku", "mask": "partner_mask"})
+
+
+def _bulk_in_common() -> Column:
+    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+
 
 def _bulk_orders(lines: DataFrame, bulk_size: int) -> list[int]:
     """The largest orders over `bulk_size` lines, as many as a mask has bits. Any others count as ordinary."""
@@ -27,64 +40,62 @@ def _bulk_orders(lines: DataFrame, bulk_size: int) -> list[int]:
     return [row.order_id for row in sizes.orderBy(F.desc("count"), "order_id").take(MASK_BITS)]
 
 
-def _with_bulk_orders(pairs: DataFrame, masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
-    """Add the shared bulk orders to `pairs`, and the partners that could rank on bulk orders alone.
+def _bulk_contenders(masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
+    """Each wanted sku of a bulk order with itself, and with the partners that could rank on bulk orders alone.
 
     Skus with equal masks are interchangeable there and ties go to the lower sku, so only the first few of
     each mask can rank. One more than `top` is kept because a sku is not its own partner.
     """
-    partner_masks = masks.withColumnsRenamed({"sku": "partner_sku", "mask": "partner_mask"})
-    wanted_masks = masks.join(wanted, "sku", "left_semi")
-    in_common = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
 
     def per_order(df: DataFrame, mask: str) -> DataFrame:
         bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get(mask, bit) == 1)
         return df.withColumn("bit", F.explode(bits))
 
-    contenders = per_order(first_per(partner_masks, ["partner_mask"], top + 1, "partner_sku"), "partner_mask")
-    met = per_order(distinct_rows(wanted_masks, "mask"), "mask").join(contenders, "bit")
-    best = first_per(met.drop("bit", "rank").distinct(), ["mask"], top + 1, in_common.desc(), "partner_sku")
-    bulk_only = wanted_masks.join(best, "mask").select("sku", "partner_sku", bigint(0).alias("shared_orders"))
-    return (
-        pairs.unionByName(bulk_only)
-        .groupBy("sku", "partner_sku")
-        .agg(F.sum("shared_orders").alias("shared_orders"))
-        .join(masks, "sku", "left")
-        .join(partner_masks, "partner_sku", "left")
-        .withColumn("shared_orders", F.col("shared_orders") + F.coalesce(in_common, F.lit(0)))
-    )
+    wanted_masks = masks.join(wanted, "sku", "left_semi")
+    lowest = first_per(_as_partners(masks), ["partner_mask"], top + 1, "partner_sku")
+    met = per_order(distinct_rows(wanted_masks, "mask"), "mask").join(per_order(lowest, "partner_mask"), "bit")
+    best = first_per(met.drop("bit", "rank").distinct(), ["mask"], top + 1, _bulk_in_common().desc(), "partner_sku")
+    with_itself = wanted_masks.select("sku", F.col("sku").alias("partner_sku"))
+    return join_lookup(wanted_masks, best, ["mask"]).select(_PAIR).unionByName(with_itself)
 
 
-def top_partners(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
-    """For each `wanted` sku, the `top` skus that share most orders with it. A sku counts once per order."""
+def _shared_orders(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int) -> DataFrame:
+    """The `shared_orders` of each wanted sku with itself and with every partner that could be in its `top`."""
     bulk = _bulk_orders(lines, bulk_size)
     in_bulk = F.col("order_id").isin(bulk)
     # Without the bulk orders no order is hot, so one shuffle by order serves both the distinct and the join.
-    baskets = lines.where(~in_bulk).select("order_id", "sku").repartition("order_id").distinct()
-    wanted_in = baskets.join(wanted, "sku", "left_semi")
-    own_orders = wanted_in.select("sku", F.lit(1).alias("orders"))
-    pairs = (
-        wanted_in.join(baskets.withColumnRenamed("sku", "partner_sku"), "order_id")
-        .groupBy("sku", "partner_sku")
-        .agg(F.count("*").alias("shared_orders"))
+    baskets = lines.where(~in_bulk).select("order_id", "sku").dropna().repartition("order_id").distinct()
+    meetings = baskets.join(wanted, "sku", "left_semi").join(_as_partners(baskets), "order_id")
+    if not bulk:
+        return meetings.groupBy(_PAIR).agg(F.count("*").alias("shared_orders"))
+    bit = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
+    masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.bit_or(bit).alias("mask")))
+    return (
+        meetings.unionByName(_bulk_contenders(masks, wanted, top), allowMissingColumns=True)
+        .groupBy(_PAIR)
+        .agg(F.count("order_id").alias("ordinary_orders"))
+        .transform(join_lookup, masks, ["sku"], "left")
+        .transform(join_lookup, _as_partners(masks), ["partner_sku"], "left")
+        .select(*_PAIR, (F.col("ordinary_orders") + or_zero(_bulk_in_common())).alias("shared_orders"))
     )
-    if bulk:
-        bit = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
-        masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.bit_or(bit).alias("mask")))
-        pairs = _with_bulk_orders(pairs, masks, wanted, top)
-        own_orders = own_orders.unionByName(masks.select("sku", F.bit_count("mask").alias("orders")))
-    others = pairs.where(F.col("sku") != F.col("partner_sku"))
-    ranked = first_per(others, ["sku"], top, F.desc("shared_orders"), "partner_sku")
-    return ranked.join(own_orders.groupBy("sku").agg(F.sum("orders").alias("orders")), "sku").select(
-        "sku",
-        F.col("rank").alias("partner_rank"),
-        "partner_sku",
-        "shared_orders",
-        (F.col("shared_orders") / F.col("orders")).alias("confidence"),
+
+
+def top_partners(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
+    """For each `wanted` sku, the `top` skus that share most orders with it. A sku counts once per order."""
+    shared, is_other = F.col("shared_orders"), F.col("sku") != F.col("partner_sku")
+    # A sku shares all its orders with itself, so that pair leads its list and is the base of the confidence.
+    pairs = _shared_orders(lines, wanted, top, bulk_size)
+    return (
+        first_per(pairs, ["sku"], top + 1, is_other, shared.desc(), "partner_sku")
+        .withColumn("confidence", shared / F.max(shared).over(Window.partitionBy("sku")))
+        .where(is_other)
+        .select("sku", (F.col("rank") - 1).alias("partner_rank"), "partner_sku", shared, "confidence")
     )
 
 
-def bundle_partners(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, top: int = 3) -> DataFrame:
+def bundle_partners(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, top: int = 3
+) -> DataFrame:
     """For each sku in the clearance pool, the products most often bought with it."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     return top_partners(purchases(plan.tables["order_line"]), materialize(distinct_rows(plan.pool, "sku")), top)

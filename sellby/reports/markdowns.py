@@ -14,19 +14,22 @@ from sellby.functions.labels import department_code
 from sellby.functions.numeric import at_least_zero, bigint, total
 from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import LONG_WINDOW_DAYS
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.plans.clearance import ClearancePlan
-from sellby.policy import ClearancePolicy
-from sellby.sources.tables import Tables
+from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import in_parallel, materialize
 
 
-def recommendation_changes(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def recommendation_changes(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """What changed for each batch since the previous day's run, so that only the changes need approval."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
 
     def markdowns(clock: RunClock, age: str) -> DataFrame:
-        batches = ClearancePlan(tables, clock).batch_markdowns("qty_to_clear")
+        batches = ClearancePlan(tables, clock, policy.clearance).batch_markdowns("qty_to_clear")
         return batches.withColumnsRenamed({"discount": f"{age}_discount", "qty_to_clear": f"{age}_qty"})
 
     old, new = F.col("old_discount"), F.col("new_discount")
@@ -66,9 +69,11 @@ def compare_policies(scored: DataFrame, policies: Mapping[str, ClearancePolicy])
     )
 
 
-def markdown_policy_comparison(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def markdown_policy_comparison(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Today's escalation rule beside easing fast sellers and beside escalating skus that sold nothing."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     policies = {
         "current": plan.policy,
         "ease_fast_sellers": replace(plan.policy, ease_fast_sellers=True),
@@ -104,23 +109,27 @@ def batch_outcomes(plan: ClearancePlan) -> DataFrame:
         plan.pool.join(flag(plan.recommendations, "offered", *BATCH), BATCH, "left")
         .join(best_raw, BATCH, "left")
         .join(mapping, "warehouse_id", "left")
-        .join(flag(keep_positive(plan.prices, "base_price"), "priced", *LISTING), LISTING, "left")
-        .join(sellable, ["sku", "inventory_id"], "left")
+        .transform(join_lookup, flag(keep_positive(plan.prices, "base_price"), "priced", *LISTING), LISTING, "left")
+        .transform(join_lookup, sellable, ["sku", "inventory_id"], "left")
         .select(*BATCH, "quantity", outcome.alias("outcome"))
     )
 
 
-def clearance_funnel(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def clearance_funnel(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Per warehouse, how many pool batches were marked down and why the others were not."""
-    outcomes = batch_outcomes(ClearancePlan.from_folder(spark, data_dir, as_of))
+    outcomes = batch_outcomes(ClearancePlan.of(spark, data, as_of, policy))
     return outcomes.groupBy("warehouse_id", "outcome").agg(
         F.count("*").alias("batches"), F.count_distinct("sku").alias("skus"), total("quantity").alias("units")
     )
 
 
-def markdown_cost_rollup(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def markdown_cost_rollup(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """What today's markdowns give away, by org and department, with subtotals."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     departments = plan.tables["product"].select("sku", department_code(F.col("catalogue_num")).alias("department"))
     list_value = F.col("qty_to_clear") * F.col("base_price")
     level = F.when(F.grouping("org") == 1, "total").when(F.grouping("department") == 1, "org")
@@ -166,8 +175,10 @@ def project_markdowns(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
     return batches.select(*BATCH, start, runs.alias("runs"), F.inline(F.array(end)))
 
 
-def markdown_path(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def markdown_path(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Where each of today's markdowns ends up if sales keep their present pace."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     batches = plan.batch_markdowns("qty_to_clear", "days_to_ship", "shelf_life", "units_4d")
     return project_markdowns(batches, plan.policy)

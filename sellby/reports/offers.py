@@ -13,27 +13,31 @@ from sellby.operators.rows import keep_positive
 from sellby.plans.clearance import ClearancePlan
 from sellby.plans.expiry import ExpiryPlan, alert_list
 from sellby.plans.offers import promotion_calendar
-from sellby.policy import DEFAULT_POLICY
-from sellby.sources.tables import Tables
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs, Tables
 
 
-def weekly_offer_plan(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, days: int = 7) -> DataFrame:
+def weekly_offer_plan(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, days: int = 7
+) -> DataFrame:
     """The slots that today's recommendations would fill on each coming day, given each org's closed days."""
-    recommendations = ClearancePlan.from_folder(spark, data_dir, as_of).recommendations
+    recommendations = ClearancePlan.of(spark, data, as_of, policy).recommendations
     dates = [as_of.shifted(offset).run_date for offset in range(days)]
-    slots = offers.expand_slots(recommendations, DEFAULT_POLICY.offers.slots, dates)
+    slots = offers.expand_slots(recommendations, policy.offers.slots, dates)
     return slots.groupBy("offer_date", "org", "slot", "start_time", "end_time").agg(
         F.count("*").alias("offers"), F.count_distinct("sku").alias("skus"), F.sum("limit_quantity").alias("units")
     )
 
 
-def consolidated_offers(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def consolidated_offers(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The calendar with one offer per listing and slot, where several batches would give conflicting ones.
 
     The deepest discount is kept, since the most urgent batch ships first, and the limits are added up.
     """
     by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum}
-    calendar = promotion_calendar(spark, data_dir, as_of)
+    calendar = promotion_calendar(spark, data, as_of, policy)
     merged = calendar.groupBy([column for column in calendar.columns if column not in by_batch]).agg(
         *(combine(column).alias(column) for column, combine in by_batch.items()), F.count("*").alias("merged_offers")
     )
@@ -77,12 +81,16 @@ def check_commitments(
     )
 
 
-def offer_overcommit(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def offer_overcommit(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Find listings whose offers from both jobs exceed the sellable stock or disagree on the discount."""
-    tables, rules = Tables.from_folder(spark, data_dir), DEFAULT_POLICY.offers
+    tables = Tables.of(spark, data)
+    recommendations = ClearancePlan(tables, as_of, policy.clearance).recommendations
+    alerts = alert_list(ExpiryPlan(tables, as_of, policy.expiry).report)
     return check_commitments(
-        offers.promotion_calendar(ClearancePlan(tables, as_of).recommendations, as_of.run_date, rules),
-        offers.expiry_upload(alert_list(ExpiryPlan(tables, as_of).report), as_of.run_date, rules),
+        offers.promotion_calendar(recommendations, as_of.run_date, policy.offers),
+        offers.expiry_upload(alerts, as_of.run_date, policy.offers),
         tables["inventory"],
         tables["warehouse_dim"],
     )

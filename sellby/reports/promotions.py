@@ -12,27 +12,32 @@ from sellby.functions.prices import charm_price, promo_price
 from sellby.keys import LISTING
 from sellby.operators.catalog import list_prices, with_listing
 from sellby.operators.demand import filter_order_window
-from sellby.operators.intervals import join_in_force, overlapping_pairs
+from sellby.operators.intervals import CROWD, crowded_keys, join_in_force, overlapping_pairs, totals_in_periods
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
-from sellby.policy import DEFAULT_POLICY
-from sellby.sources.tables import Tables, read_table
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs, Tables, read_table
+from sellby.workspace import materialize
 
 NO_ORDER_LIMIT = 2**63 - 1
 EPISODE_GAP = 36 * HOUR
 
+# Offers that agree in these columns have the same sales.
+_TERMS = [*LISTING, "start_epoch", "end_epoch", "order_limit"]
 
-def charm_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def charm_prices(spark: SparkSession, data: Inputs) -> DataFrame:
     """The price that customers see for every promotion, with endings of .09 moved down to .99."""
-    promotion, product_price = Tables.from_folder(spark, data_dir).open("promotion", "product_price")
+    promotion, product_price = Tables.of(spark, data).open("promotion", "product_price")
     price = promo_price(F.col("base_price"), F.col("discount_pct"))
     return promotion.join(list_prices(product_price), "price_id").select(
         "promotion_id", *LISTING, price.alias("promo_price"), charm_price(price).alias("charm_price")
     )
 
 
-def overlapping_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_promotions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Offers that are in force for one price at the same time, and whether their discounts conflict."""
-    promotion = read_table(spark, data_dir, "promotion")
+    promotion = read_table(spark, data, "promotion")
     offers = promotion.select("promotion_id", "price_id", "start_epoch", "end_epoch", "discount_pct")
     ids = ("earlier.promotion_id", "later.promotion_id")
     start = F.col("later.start_epoch")
@@ -46,34 +51,56 @@ def overlapping_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_during_offers(offers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the `orders`, `units` and `large_orders` of each offer. Offers on equal terms are matched once."""
-    terms = [*LISTING, "start_epoch", "end_epoch", "order_limit"]
-    offers = offers.withColumn("order_limit", F.coalesce("max_order_quantity", F.lit(NO_ORDER_LIMIT)))
-    matched = join_in_force(
-        lines,
-        distinct_rows(offers, *terms),
-        LISTING,
-        at=F.unix_seconds("ordered_at"),
-        start=F.col("start_epoch"),
-        end=F.col("end_epoch"),
+def _pair_orders(terms: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per order and offer in force, with what the order adds to the offer's sales."""
+    units = total("quantity")
+    matched = join_in_force(lines, terms, LISTING, F.col("second"), F.col("start_epoch"), F.col("end_epoch"))
+    return matched.groupBy(*_TERMS, "order_id").agg(
+        F.lit(1).alias("orders"), units.alias("units"), (units > F.col("order_limit")).cast("int").alias("large_orders")
     )
-    sales = (
-        matched.groupBy(*terms, "order_id")
-        .agg(total("quantity").alias("units"))
-        .groupBy(terms)
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("units").alias("units"),
-            F.count_if(F.col("units") > F.col("order_limit")).alias("large_orders"),
-        )
+
+
+def _undivided_orders(lines: DataFrame) -> DataFrame:
+    """The orders whose lines of a listing share one `second`, so that no offer covers only a part of them."""
+    orders = lines.groupBy(*LISTING, "order_id").agg(
+        F.min("second").alias("second"), F.max("second").alias("last_second"), total("quantity").alias("units")
     )
-    return offers.join(sales, terms, "left").fillna(0, ["orders", "units", "large_orders"]).drop("order_limit")
+    return orders.where(F.col("second") == F.col("last_second")).drop("last_second")
+
+
+def _count_orders(terms: DataFrame, orders: DataFrame) -> DataFrame:
+    """What undivided orders add to each offer's sales, from one timeline per listing and order limit."""
+    keys, units = [*LISTING, "order_limit"], F.col("units")
+    values = {"orders": F.lit(1), "units": units, "large_orders": (units > F.col("order_limit")).cast("int")}
+    events = join_lookup(orders, distinct_rows(terms, *keys), LISTING)
+    return totals_in_periods(events, terms, keys, F.col("second"), F.col("start_epoch"), F.col("end_epoch"), **values)
 
 
-def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_during_offers(offers: DataFrame, lines: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Add the `orders`, `units` and `large_orders` of each offer.
+
+    Lines are paired with the few offers in force. On a listing with a `crowd` of offers that would multiply
+    them, so there only the rare order that was placed over several seconds is paired, and the rest is counted.
+    """
+    offers = offers.withColumn("order_limit", F.coalesce("max_order_quantity", F.lit(NO_ORDER_LIMIT)))
+    lines = lines.withColumn("second", F.unix_seconds("ordered_at"))
+    terms = distinct_rows(offers, *_TERMS)
+    crowded = crowded_keys(offers, LISTING, F.col("start_epoch"), F.col("end_epoch"), crowd)
+    if crowded is None:
+        parts = _pair_orders(terms, lines)
+    else:
+        undivided = materialize(_undivided_orders(join_lookup(lines, crowded, LISTING)))
+        counted = _count_orders(join_lookup(terms, crowded, LISTING), undivided)
+        paired = _pair_orders(terms, join_lookup(lines, undivided, [*LISTING, "order_id"], "left_anti"))
+        parts = paired.unionByName(counted, allowMissingColumns=True)
+    measures = ["orders", "units", "large_orders"]
+    sales = parts.groupBy(_TERMS).agg(*(F.sum(name).alias(name) for name in measures))
+    return join_lookup(offers, sales, _TERMS, "left").fillna(0, measures).drop("order_limit")
+
+
+def promotion_sales(spark: SparkSession, data: Inputs) -> DataFrame:
     """Sales made during each offer, checked against its quantity limit and its limit per order."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     limit = F.col("limit_quantity")
     over_limit = F.when(limit.isNotNull(), at_least_zero(F.col("units") - limit))
@@ -124,10 +151,10 @@ def split_sales_by_offer(offers: DataFrame, lines: DataFrame, opens: int, closes
 
 
 def promotion_uplift(
-    spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, days: int = HISTORY_DAYS - 1
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, days: int = HISTORY_DAYS - 1
 ) -> DataFrame:
     """Each listing's sales pace while discounted over its pace at full price, in the last `days` UTC days."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     opens, closes = midnight_epoch(as_of.day(-days)), midnight_epoch(as_of.day())
     offers = with_listing(keep_positive(promotion, "discount_pct"), product_price)
@@ -183,8 +210,8 @@ def group_episodes(offers: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
     )
 
 
-def markdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_episodes(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Past clearance offers grouped into episodes, showing how far each discount climbed."""
-    is_clearance = F.lower(F.trim("reason")) == DEFAULT_POLICY.offers.clearance_reason.lower()
-    promotion = read_table(spark, data_dir, "promotion")
+    is_clearance = F.lower(F.trim("reason")) == policy.offers.clearance_reason.lower()
+    promotion = read_table(spark, data, "promotion")
     return group_episodes(promotion.where(is_clearance & F.col("discount_pct").isNotNull()))

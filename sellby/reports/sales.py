@@ -14,7 +14,7 @@ from sellby.operators.demand import daily_units, filter_order_window, purchases
 from sellby.operators.intervals import join_as_of
 from sellby.operators.rows import keep_positive
 from sellby.operators.running import rank_in_large_groups
-from sellby.sources.tables import Tables, read_table
+from sellby.sources.tables import Inputs, Tables, read_table
 
 WEEK_DAYS = 7
 
@@ -23,9 +23,9 @@ ABC_CLASSES = {"A": 80, "B": 95}
 LAST_ABC_CLASS = "C"
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The planners' daily rates against what then sold, per org and finished week."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     forecast, warehouse_dim, lines = tables.open("forecast", "warehouse_dim", "order_line")
     plans = (
         local_forecasts(forecast)
@@ -64,9 +64,9 @@ def with_cost_in_force(sales: DataFrame, cost_history: DataFrame, warehouse_dim:
     return join_as_of(sales, costs, LISTING, "order_day", "day").drop("day")
 
 
-def realised_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_margin(spark: SparkSession, data: Inputs) -> DataFrame:
     """Revenue and cost of goods per org, department and day, with the units sold below cost."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     lines, cost_history, warehouse_dim = tables.open("order_line", "cost_history", "warehouse_dim")
     sales = (
         purchases(lines)
@@ -88,9 +88,9 @@ def realised_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_abc_classes(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each org's skus as fast (A), medium (B) or slow (C) movers by their share of the units sold."""
-    lines = filter_order_window(read_table(spark, data_dir, "order_line"))
+    lines = filter_order_window(read_table(spark, data, "order_line"))
     sold = keep_positive(lines.groupBy("org", "sku").agg(total("quantity").alias("units")), "units")
     cumulative, org_units = F.col("cumulative"), F.col("group_total")
     ahead = cumulative - F.col("units")
@@ -105,9 +105,9 @@ def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """When each org's customers order, by local weekday (Monday is 0) and hour, to size the offer slots."""
-    lines, warehouse_dim = Tables.from_folder(spark, data_dir).open("order_line", "warehouse_dim")
+    lines, warehouse_dim = Tables.of(spark, data).open("order_line", "warehouse_dim")
     wall_clock = wall_clock_seconds(F.col("ordered_at"), F.col("time_zone"), zones_in_use(warehouse_dim))
     local = F.col("local_seconds")
     return (

@@ -11,7 +11,7 @@ from sellby.clock import DAY, SNAPSHOT, RunClock
 from sellby.functions.dates import days_before
 from sellby.operators.demand import filter_order_window
 from sellby.sources.sinks import write_table
-from sellby.sources.tables import Tables, read_table
+from sellby.sources.tables import Inputs, Tables, read_table
 from sellby.workspace import scratch_folder
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.
@@ -44,18 +44,16 @@ def trailing_reach(sketches: DataFrame, days: int) -> DataFrame:
     )
 
 
-def approx_order_reach(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 7
-) -> DataFrame:
+def approx_order_reach(spark: SparkSession, data: Inputs, out_dir: str | None = None, days: int = 7) -> DataFrame:
     """Store daily sketches, and estimate from them the distinct orders and skus of each trailing week."""
-    sketches = daily_reach_sketches(filter_order_window(read_table(spark, data_dir, "order_line")))
+    sketches = daily_reach_sketches(filter_order_window(read_table(spark, data, "order_line")))
     stored = write_table(sketches, out_dir or scratch_folder(spark, "reports"), "reach_sketches")
     return trailing_reach(stored, days)
 
 
-def approx_days_left_quantiles(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def approx_days_left_quantiles(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The spread of days left to ship over all dated batch records, per warehouse and storage class."""
-    stock_batch, product = Tables.from_folder(spark, data_dir).open("stock_batch", "product")
+    stock_batch, product = Tables.of(spark, data).open("stock_batch", "product")
     limits = product.select("sku", "storage_class", "outbound_days").dropna(subset="outbound_days")
     days_left = (days_before(F.col("expire_epoch"), F.col("outbound_days")) - as_of.epoch) / DAY
     percents = (10, 50, 90)
@@ -71,12 +69,12 @@ def approx_days_left_quantiles(spark: SparkSession, data_dir: str, as_of: RunClo
     )
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, data: Inputs, min_share: float = 0.004) -> DataFrame:
     """The skus on at least about `min_share` of their org's order lines, where a markdown costs most."""
     most = math.ceil(2 / min_share)
     frequent = F.call_function("approx_top_k", F.col("sku"), F.lit(most), F.lit(max(TRACKED_SKUS, most)))
     return (
-        filter_order_window(read_table(spark, data_dir, "order_line"))
+        filter_order_window(read_table(spark, data, "order_line"))
         .groupBy("org")
         .agg(F.count("*").alias("org_rows"), frequent.alias("frequent"))
         .select("org", F.inline("frequent").alias("sku", "approx_rows"), "org_rows")

@@ -11,20 +11,22 @@ from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.availability import daily_states
 from sellby.operators.demand import daily_units, filter_order_window
 from sellby.plans.availability import listing_calendar, observed_days
-from sellby.policy import DEFAULT_POLICY
-from sellby.sources.tables import Tables
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs, Tables
 
 
-def rolling_run_rates(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def rolling_run_rates(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The three-day run rate of every listing as it stood on every past run date."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     closed_days = (
-        listing_calendar(tables)
+        listing_calendar(tables, since=policy.expiry.snapshots_after)
         .groupBy(*LISTING, F.col("sales_day").alias("order_day"))
         .agg(F.bool_and(F.col("available").eqNullSafe(0)).alias("closed"))
         .where("closed")
     )
-    served = F.sequence(F.date_add("order_day", 1), F.date_add("order_day", DEFAULT_POLICY.expiry.run_rate_days))
+    served = F.sequence(F.date_add("order_day", 1), F.date_add("order_day", policy.expiry.run_rate_days))
     return (
         daily_units(filter_order_window(tables["order_line"], last=as_of.day(-1)))
         .join(closed_days, LISTING_DAY, "left_anti")
@@ -57,14 +59,14 @@ def sold_out_spells(states: DataFrame) -> DataFrame:
     )
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every unbroken run of sold-out days, and whether the listing was seen back on sale the day after."""
-    return sold_out_spells(daily_states(listing_calendar(Tables.from_folder(spark, data_dir))))
+    return sold_out_spells(daily_states(listing_calendar(Tables.of(spark, data))))
 
 
-def lost_sales(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def lost_sales(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The units each listing lost on sold-out days, judged by what it sells on the other days."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     first, last = as_of.history()
     sold_out, open_days = F.col("sold_out"), F.col("open_days")
     shortfall = F.col("open_units") * F.col("out_days") - F.col("out_units") * open_days

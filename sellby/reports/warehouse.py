@@ -13,9 +13,9 @@ from sellby.operators.running import rank_in_large_groups
 from sellby.operators.stock import location_units
 from sellby.plans.clearance import clearance_pool
 from sellby.plans.stock import tracked_batches
-from sellby.policy import DEFAULT_POLICY
+from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.sinks import write_ordered_csv
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import scratch_folder
 
 # The most whole days left that each age band holds; the last band takes the rest.
@@ -24,10 +24,14 @@ OPEN_AGE_BAND = "units_31_plus"
 
 
 def clearance_pick_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
+    spark: SparkSession,
+    data: Inputs,
+    out_dir: str | None = None,
+    as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Write the clearance pool as one numbered work list per warehouse, most urgent cutoff first."""
-    pool = clearance_pool(spark, data_dir, as_of).select(*BATCH, "cutoff_epoch", "quantity")
+    pool = clearance_pool(spark, data, as_of, policy).select(*BATCH, "cutoff_epoch", "quantity")
     numbered = rank_in_large_groups(pool, "warehouse_id", ["cutoff_epoch", "sku"], "quantity").select(
         *pool.columns,
         "position",
@@ -39,13 +43,13 @@ def clearance_pick_list(
 
 
 def clearance_pool_outlook(
-    spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, runs: int = 30
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, runs: int = 30
 ) -> DataFrame:
     """How the clearance pool develops over the next daily runs if no stock moves.
 
     A batch is in the pool for one unbroken stretch of runs, so the stock is read once for all of them.
     """
-    batches = tracked_batches(Tables.from_folder(spark, data_dir), DEFAULT_POLICY.clearance.stock)
+    batches = tracked_batches(Tables.of(spark, data), policy.clearance.stock)
     first_run = F.ceil((F.col("reminder_epoch") - as_of.epoch) / DAY)
     last_run = F.ceil((F.col("cutoff_epoch") - as_of.epoch) / DAY) - 1
     run = F.col("run")
@@ -63,7 +67,7 @@ def clearance_pool_outlook(
     )
 
 
-def stock_age_profile(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def stock_age_profile(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Units per warehouse and storage class by time left to ship, including stock past its cutoff."""
     expiry, cutoff = F.col("expire_epoch"), F.col("cutoff_epoch")
     bands = {
@@ -74,7 +78,7 @@ def stock_age_profile(spark: SparkSession, data_dir: str, as_of: RunClock = SNAP
         OPEN_AGE_BAND: F.lit(True),
     }
     return (
-        tracked_batches(Tables.from_folder(spark, data_dir))
+        tracked_batches(Tables.of(spark, data))
         .withColumn("band", F.coalesce(*(F.when(fits, name) for name, fits in bands.items())))
         .groupBy("warehouse_id", "storage_class")
         .agg(
@@ -84,9 +88,9 @@ def stock_age_profile(spark: SparkSession, data_dir: str, as_of: RunClock = SNAP
     )
 
 
-def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Commerce's sellable stock beside the warehouse system's free units, with the kind of difference."""
-    inventory, stock_balance = Tables.from_folder(spark, data_dir).open("inventory", "stock_balance")
+    inventory, stock_balance = Tables.of(spark, data).open("inventory", "stock_balance")
     balances = stock_balance.groupBy(STOCK_ITEM).agg(total("quantity").alias("balance_qty"))
     difference = F.col("available_qty") - F.col("balance_qty")
     outcome = (
@@ -101,9 +105,9 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumns({"difference": difference, "outcome": outcome}).drop("listed")
 
 
-def shared_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_location_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Locations whose balance the jobs count several times or miss, as they hold several records or none."""
-    stock_batch, stock_balance = Tables.from_folder(spark, data_dir).open("stock_batch", "stock_balance")
+    stock_batch, stock_balance = Tables.of(spark, data).open("stock_batch", "stock_balance")
     records = stock_batch.groupBy(LOCATION).agg(
         F.count("*").alias("batch_rows"), F.count_distinct("expire_epoch").alias("expiries")
     )
@@ -117,9 +121,9 @@ def shared_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def short_dated_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_dated_receipts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per warehouse and week, the receipts accepted with less life left than the receiving limit allows."""
-    inbound_item, product = Tables.from_folder(spark, data_dir).open("inbound_item", "product")
+    inbound_item, product = Tables.of(spark, data).open("inbound_item", "product")
     expiry, received = F.col("expire_epoch"), F.col("received_epoch")
     life = F.floor((expiry - received) / DAY)
     is_short = life < F.col("receiving_days")

@@ -11,11 +11,12 @@ from sellby.functions.numeric import at_least_zero, total, whole
 from sellby.functions.prices import effective_cost
 from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import delivery_bookings, filter_order_window
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import first_per, keep_positive
 from sellby.operators.running import earlier_peaks, running_totals
 from sellby.operators.stock import first_expiring_first
 from sellby.plans.stock import tracked_batches
-from sellby.sources.tables import Tables
+from sellby.sources.tables import Inputs, Tables
 
 PACE_DAYS = 14
 TRANSFER_DAYS = 3
@@ -27,7 +28,7 @@ def allocate_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:
     Adds `booked_units`, `free_units`, and `free_so_far`: the free units up to and including the batch.
     """
     quantity = F.col("quantity")
-    queued = running_totals(batches.join(bookings, LISTING, "left"), first_expiring_first(), so_far=quantity)
+    queued = running_totals(join_lookup(batches, bookings, LISTING, "left"), first_expiring_first(), so_far=quantity)
     free_so_far = at_least_zero(F.col("so_far") - at_least_zero("booking"))
     free = F.least(quantity, free_so_far)
     allocated = {"booked_units": quantity - free, "free_units": free, "free_so_far": free_so_far}
@@ -57,35 +58,35 @@ def _sellable_batches(tables: Tables, as_of: RunClock) -> DataFrame:
 
 def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
     """Every sellable batch with the units it will sell and waste at the pace of the last two weeks."""
-    batches = _sellable_batches(tables, as_of)
-    recent = filter_order_window(tables["order_line"], *as_of.history(PACE_DAYS))
+    lines = tables["order_line"]
+    recent = filter_order_window(lines, *as_of.history(PACE_DAYS))
     pace = recent.groupBy(LISTING).agg(F.sum("quantity").alias("units_14d"))
     return (
-        batches.join(pace, LISTING, "left")
+        _sellable_batches(tables, as_of)
+        .transform(allocate_bookings, delivery_bookings(lines, as_of).join(pace, LISTING, "full"))
         .withColumns({"days_left": days_left(F.col("cutoff_epoch"), as_of), "units_14d": at_least_zero("units_14d")})
         .withColumn("demand", F.floor(F.col("units_14d") * F.col("days_left") / PACE_DAYS))
-        .transform(allocate_bookings, delivery_bookings(tables["order_line"], as_of))
         .transform(project_waste)
         .select(*BATCH, "org", "days_left", "units_14d", "free_units", "sold_units", "waste_units")
     )
 
 
-def booking_allocation(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def booking_allocation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Each org's bookings spread over its batches, instead of charging every batch the whole booking."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     batches = _sellable_batches(tables, as_of)
     allocated = allocate_bookings(batches, delivery_bookings(tables["order_line"], as_of))
     return allocated.select(*batches.columns, "booked_units", "free_units")
 
 
-def waste_projection(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def waste_projection(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The units of each batch that will miss their cutoff when older batches sell first."""
-    return projected_batches(Tables.from_folder(spark, data_dir), as_of)
+    return projected_batches(Tables.of(spark, data), as_of)
 
 
-def top_expiry_risks(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT, top: int = 10) -> DataFrame:
+def top_expiry_risks(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, top: int = 10) -> DataFrame:
     """For each buyer, the listings whose projected waste costs most."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.of(spark, data)
     unit_cents = whole(effective_cost(F.col("cost"), F.col("avg_cost")) * 100)
     risks = (
         keep_positive(projected_batches(tables, as_of), "waste_units")
@@ -129,10 +130,10 @@ def match_transfers(listings: DataFrame) -> DataFrame:
     )
 
 
-def stock_transfer_plan(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def stock_transfer_plan(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Moves of stock that one org would waste to orgs that are short of it, as an alternative to a markdown."""
     shortfall = F.max("units_14d") - F.sum("free_units")
-    listings = waste_projection(spark, data_dir, as_of).groupBy(LISTING)
+    listings = waste_projection(spark, data, as_of).groupBy(LISTING)
     return match_transfers(
         listings.agg(
             total("waste_units", where=F.col("days_left") >= TRANSFER_DAYS).alias("surplus"),

@@ -11,16 +11,19 @@ from sellby.functions.discounts import deepest_discount
 from sellby.functions.prices import promo_price
 from sellby.keys import BATCH, STOCK_ITEM
 from sellby.operators import pricing, stock
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.plans.clearance import ClearancePlan
 from sellby.plans.stock import tracked_batches
-from sellby.policy import DEFAULT_POLICY
-from sellby.sources.tables import Tables
+from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.tables import Inputs, Tables
 
 
-def price_floor_breaches(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def price_floor_breaches(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Markdowns that go below their sku's price floor, with the deepest discount that would not."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     base, floor = F.col("base_price"), F.col("floor_price")
     return (
         plan.batch_markdowns("org", "qty_to_clear", "base_price", "floor_price")
@@ -30,16 +33,18 @@ def price_floor_breaches(spark: SparkSession, data_dir: str, as_of: RunClock = S
     )
 
 
-def withheld_markdowns(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def withheld_markdowns(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Batches that only an exemption or a restriction keeps at full price, with the cost of their stock."""
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data, as_of, policy)
     exemptions = plan.tables["exemptions"].where(F.col("exempt_from") == "clearance")
     reason = F.when(F.col("exempt_from").isNotNull(), "exempt").when(
         pricing.is_restricted(plan.policy.restrictions), "restricted"
     )
     return (
         pricing.finalize_discount(plan.scored, plan.policy)
-        .join(distinct_rows(exemptions, "sku", "exempt_from"), "sku", "left")
+        .transform(join_lookup, distinct_rows(exemptions, "sku", "exempt_from"), ["sku"], "left")
         .withColumn("reason", reason)
         .dropna(subset="reason")
         .groupBy(*BATCH, "org", "reason", "days_to_ship", "qty_to_clear")
@@ -50,20 +55,23 @@ def withheld_markdowns(spark: SparkSession, data_dir: str, as_of: RunClock = SNA
     )
 
 
-def expiry_blind_spots(spark: SparkSession, data_dir: str, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def expiry_blind_spots(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Chilled stock that expiry control does not watch, and why. A fresh delivery hides older batches too."""
-    tables, policy = Tables.from_folder(spark, data_dir), DEFAULT_POLICY.expiry
+    tables, rules = Tables.of(spark, data), policy.expiry
     expiry, cutoff, received = F.col("expire_epoch"), F.col("cutoff_epoch"), F.col("received_date")
     dated = (expiry != 0) & cutoff.isNotNull()
     reason = (
         F.when(~dated, "undated")
         .when(F.least(expiry, cutoff) <= as_of.epoch, "unshippable")
         .when(received.isNull(), "no_receipt")
-        .when(received >= F.lit(as_of.day(-policy.settling_days)), "recently_restocked")
+        .when(received >= F.lit(as_of.day(-rules.settling_days)), "recently_restocked")
     )
+    receipts = stock.latest_receipt(tables["inbound_item"]).select(*STOCK_ITEM, "received_date")
     return (
-        keep_positive(tracked_batches(tables, policy.stock), "quantity")
-        .join(stock.latest_receipt(tables["inbound_item"]).select(*STOCK_ITEM, "received_date"), STOCK_ITEM, "left")
+        keep_positive(tracked_batches(tables, rules.stock), "quantity")
+        .transform(join_lookup, receipts, STOCK_ITEM, "left")
         .withColumns({"days_left": F.when(dated, days_left(cutoff, as_of)), "reason": reason})
         .dropna(subset="reason")
         .select(*BATCH, "quantity", "days_left", "received_date", "reason")

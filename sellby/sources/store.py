@@ -75,28 +75,24 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).select(self.schema.names)
 
-    def partitions_of(self, rows: DataFrame, *columns: Column | str) -> set[str]:
-        """The partition values that `rows` hold in the partition column, or else in any of `columns`."""
-        value = F.explode(F.array(*columns or [self.partition_by]).cast("array<string>"))
-        return {row[0] for row in rows.select(value).dropna().distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partition values that `rows` fall in."""
+        return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
     def replace(self, partitions: Collection[str], rows: DataFrame, load: int | None = None) -> None:
-        """In one commit, empty `partitions` and add `rows`."""
-        folder = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{folder}"
-        balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target)
-        kept = {value: held_in for value, held_in in self._commit.folders.items() if value not in partitions}
-        written = {value: [*kept.get(value, []), folder] for value in self._values_in(folder)}
-        commit = self._commit.successor(kept | written, load)
-        self._files.publish(f"{self.path}/commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
+        """In one commit, empty `partitions` and add `rows`. Partitions that lie in many pieces are gathered."""
+        scattered = self._scattered() - set(partitions)
+        rows = self.read(scattered).unionByName(rows.select(self.schema.names))
+        self._write({*partitions, *scattered}, rows.hint("rebalance", self.partition_by), load)
 
     def append(self, rows: DataFrame, load: int) -> None:
-        """Add the rows of a load, once, without rewriting what is stored."""
-        if not self.has_applied(load):
-            crowded = [value for value, folders in self._commit.folders.items() if len(folders) >= MAX_APPENDS]
-            self.replace(crowded, self.read(crowded).unionByName(rows.select(self.schema.names)), load)
+        """Add the rows of a load, once. They are written as they come, without a shuffle."""
+        if self.has_applied(load):
+            return
+        if self._scattered():
+            self.replace((), rows, load)
+        else:
+            self._write((), rows.select(self.schema.names), load)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: int | None = None
@@ -133,6 +129,18 @@ class StoredTable:
             if folder not in self._commit.folders.get(value, [])
         ]
 
+    def _scattered(self) -> set[str]:
+        return {value for value, folders in self._commit.folders.items() if len(folders) >= MAX_APPENDS}
+
+    def _write(self, emptied: Collection[str], rows: DataFrame, load: int | None) -> None:
+        folder = f"write=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/data/{folder}")
+        kept = {value: held_in for value, held_in in self._commit.folders.items() if value not in emptied}
+        written = {value: [*kept.get(value, []), folder] for value in self._values_in(folder)}
+        commit = self._commit.successor(kept | written, load)
+        self._files.publish(f"{self.path}/commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._commit = commit
+
     def _folder(self, folder: str, value: str) -> str:
         return f"{self.path}/data/{folder}/{self.partition_by}={value}"
 

@@ -32,6 +32,11 @@ class Tables:
         self._given = given
         self._opened = {name: check_schema(df, _SCHEMAS[name], name) for name, df in given.items()}
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Inputs) -> Tables:
+        """`data` itself, or the tables in the folder that it names."""
+        return data if isinstance(data, Tables) else cls.from_folder(spark, data)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
         """Tables landed as `<data_dir>/<name>.parquet`."""
@@ -62,6 +67,10 @@ class Tables:
         return self._opened[name]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One checked table from an input folder."""
-    return Tables.from_folder(spark, data_dir)[name]
+# What a query reads: a folder of landed tables, or `Tables` from any source.
+Inputs = str | Tables
+
+
+def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """One checked table."""
+    return Tables.of(spark, data)[name]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sellby.clock import HOUR
 from sellby.keys import LISTING
+from sellby.operators.lookups import join_lookup
 from sellby.sources.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
@@ -68,7 +69,7 @@ def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, ba
     out_of_order = earliest.join(stored, LISTING).where(F.col("earliest") <= F.col("last_seen_at"))
     if orgs and not out_of_order.isEmpty():
         journal = states.spark.read.schema(sightings.schema).parquet(f"{out_dir}/{JOURNAL}").drop("batch")
-        sightings = sightings.unionByName(journal.join(out_of_order, LISTING, "left_semi"))
+        sightings = sightings.unionByName(join_lookup(journal, out_of_order, LISTING, "left_semi"))
         stored = stored.join(out_of_order, LISTING, "left_anti")
     states.replace(orgs, current_states(sightings, stored))
 

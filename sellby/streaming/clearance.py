@@ -10,10 +10,12 @@ from sellby.functions.dates import instant
 from sellby.functions.numeric import at_least_zero, bigint
 from sellby.keys import LISTING
 from sellby.operators.demand import purchases
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import keep_positive
 from sellby.operators.running import running_totals
 from sellby.operators.stock import first_expiring_first
 from sellby.plans.clearance import ClearancePlan
+from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, schema_of
 from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
@@ -56,6 +58,7 @@ def stream_clearance_progress(
     data_dir: str,
     out_dir: str | None = None,
     as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Track the pool of one run against the orders placed since the start of the day before.
@@ -65,14 +68,14 @@ def stream_clearance_progress(
     out_dir = out_dir or scratch_folder(spark, "streams")
     name = f"clearance_progress/{as_of.day()}"
     progress = StoredTable(spark, f"{out_dir}/{name}", PROGRESS_SCHEMA, "org")
-    plan = ClearancePlan.from_folder(spark, data_dir, as_of)
+    plan = ClearancePlan.of(spark, data_dir, as_of, policy)
     batches = materialize(queued_batches(plan.pool, plan.tables["warehouse_dim"]))
     if progress.is_empty:
         progress.replace((), pool_progress(batches.withColumn("sold_units", bigint(0))))
 
     def absorb(changed_totals: DataFrame, _batch: int) -> None:
         # Spark keeps the new state only if the batch is read once and to its end, which a join may not do.
-        progress.upsert(pool_progress(batches.join(materialize(changed_totals), LISTING)), LISTING)
+        progress.upsert(pool_progress(join_lookup(batches, materialize(changed_totals), LISTING)), LISTING)
 
     since = instant(midnight_epoch(as_of.day(-1)))
     orders = purchases(read_feed(spark, data_dir, "order_line", pace)).where(F.col("ordered_at") >= since)

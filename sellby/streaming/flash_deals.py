@@ -18,7 +18,8 @@ from sellby.functions.dates import epoch_week, utc_date
 from sellby.keys import LISTING
 from sellby.operators.catalog import with_listing
 from sellby.operators.demand import purchases
-from sellby.operators.intervals import join_in_force
+from sellby.operators.intervals import CROWD, crowded_keys, join_in_force, totals_in_periods
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.operators.running import SlicedOrder, running_totals
 from sellby.sources.schemas import BIGINT, DATE, TIMESTAMP, schema_of
@@ -48,28 +49,61 @@ SELLOUT_SCHEMA = schema_of(
     week=DATE,
 )
 
+# Deals that agree in these columns sell out together.
+_TERMS = [*LISTING, "start_epoch", "end_epoch", "limit_quantity"]
 
-def find_sellouts(deals: DataFrame, sales: DataFrame) -> DataFrame:
-    """The deals whose sales reach their limit. Deals on equal terms are worked out once."""
-    terms = [*LISTING, "start_epoch", "end_epoch", "limit_quantity"]
+
+def _sold_so_far(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """The `quantity` of each key and instant, and the quantity `so_far` including that instant."""
+    instants = sales.groupBy(*keys, "ordered_at").agg(F.sum("quantity").alias("quantity"))
+    by_time = SlicedOrder(keys, ["ordered_at"], F.floor(F.unix_seconds("ordered_at") / HOUR))
+    return running_totals(instants, by_time, so_far=F.col("quantity"))
+
+
+def _sellouts_by_deal(terms: DataFrame, sales: DataFrame) -> DataFrame:
+    """Give every deal its own sales, and add them up to its limit."""
     second = F.unix_seconds("ordered_at")
-    matched = (
-        join_in_force(sales, distinct_rows(deals, *terms), LISTING, second, F.col("start_epoch"), F.col("end_epoch"))
-        .groupBy(*terms, "ordered_at")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    by_time = SlicedOrder(terms, ["ordered_at"], F.floor(second / HOUR))
-    sold_out = (
-        running_totals(matched, by_time, so_far=F.col("quantity"))
+    return (
+        join_in_force(sales, terms, LISTING, second, F.col("start_epoch"), F.col("end_epoch"))
+        .transform(_sold_so_far, _TERMS)
         .where(F.col("so_far") >= F.col("limit_quantity"))
-        .groupBy(terms)
+        .groupBy(_TERMS)
         .agg(
             F.max("so_far").alias("units"),
             F.min("ordered_at").alias("sold_out_at"),
             (F.max("so_far") - F.min("so_far")).alias("units_after"),
         )
     )
-    return deals.join(sold_out, terms)
+
+
+def _sellouts_by_listing(terms: DataFrame, sales: DataFrame) -> DataFrame:
+    """Number a listing's units once for all its deals, and look up the instant that sold each deal's last."""
+    second, quantity, so_far = F.unix_seconds("ordered_at"), F.col("quantity"), F.col("so_far")
+    units, before, limit = F.col("units"), F.col("units_before"), F.col("limit_quantity")
+    totals = totals_in_periods(sales, terms, LISTING, second, F.col("start_epoch"), F.col("end_epoch"), units=quantity)
+    found = join_in_force(
+        totals.where(units >= limit),
+        materialize(_sold_so_far(sales, LISTING)),
+        LISTING,
+        at=before + F.least(limit, units) - 1,
+        start=so_far - quantity,
+        end=so_far,
+    )
+    return found.select(
+        *_TERMS, units, F.col("ordered_at").alias("sold_out_at"), (before + units - so_far).alias("units_after")
+    )
+
+
+def find_sellouts(deals: DataFrame, sales: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The deals whose sales reach their limit. A listing's sales are not copied for a `crowd` of deals."""
+    terms = distinct_rows(deals, *_TERMS)
+    crowded = crowded_keys(deals, LISTING, F.col("start_epoch"), F.col("end_epoch"), crowd)
+    if crowded is None:
+        sold_out = _sellouts_by_deal(terms, sales)
+    else:
+        in_crowds = _sellouts_by_listing(join_lookup(terms, crowded, LISTING), join_lookup(sales, crowded, LISTING))
+        sold_out = in_crowds.unionByName(_sellouts_by_deal(join_lookup(terms, crowded, LISTING, "left_anti"), sales))
+    return join_lookup(deals, sold_out, _TERMS)
 
 
 @dataclass(frozen=True)
@@ -105,7 +139,7 @@ class SelloutTracker:
         spans = sales.groupBy(LISTING).agg(F.min(second).alias("first"), F.max(second).alias("last"))
         overlaps = (F.col("start_epoch") <= F.col("last")) & (F.col("end_epoch") > F.col("first"))
         not_over = self.deals.read().where(F.col("end_epoch") > sales.agg(F.min(second)).scalar())
-        return not_over.join(spans, LISTING).where(overlaps).select(DEAL_SCHEMA.names)
+        return join_lookup(not_over, spans, LISTING).where(overlaps).select(DEAL_SCHEMA.names)
 
     def _sales_between(self, opens: int, closes: int) -> DataFrame:
         starts = {day: midnight_epoch(date.fromisoformat(day)) for day in self.sales.partitions}

@@ -12,14 +12,14 @@ from sellby.clock import HOUR, SNAPSHOT, RunClock
 from sellby.functions.dates import epoch_week, utc_date
 from sellby.functions.numeric import bigint, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.maintenance.orders import LINE_SCHEMA, newer_versions
+from sellby.maintenance.orders import current_versions, newer_versions, stored_near
 from sellby.operators.demand import filter_order_window
 from sellby.operators.rows import distinct_rows
 from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import in_parallel, materialize, scratch_folder
+from sellby.workspace import in_parallel, scratch_folder
 
 LATE_SALE_HOURS = 24
 LATE_FOR_WINDOWS_HOURS = 2
@@ -27,6 +27,16 @@ WINDOW_LENGTH = "3 hours"
 
 SEEN_SCHEMA = schema_of(line_id=BIGINT, loaded_at=TIMESTAMP, load_day=DATE)
 SALES_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, order_day=DATE, row_count=BIGINT, units=BIGINT, late_rows=BIGINT)
+VERSIONS_SCHEMA = schema_of(
+    line_id=BIGINT,
+    sku=BIGINT,
+    org=BIGINT,
+    delivery_day=DATE,
+    quantity=BIGINT,
+    payment_mode=STRING,
+    loaded_at=TIMESTAMP,
+    load_day=DATE,
+)
 BOOKINGS_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, delivery_day=DATE, open_lines=BIGINT, booking=BIGINT)
 WINDOWS_SCHEMA = schema_of(
     window_start=TIMESTAMP, org=BIGINT, department=STRING, row_count=BIGINT, units=BIGINT, window_week=DATE
@@ -37,16 +47,19 @@ def _loaded_later_than(hours: int) -> Column:
     return F.unix_micros("loaded_at") - F.unix_micros("ordered_at") > hours * HOUR * 1_000_000
 
 
+def _with_load_day(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("load_day", utc_date(F.unix_seconds("loaded_at")))
+
+
 def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch: int) -> None:
     """Add the rows not seen before. A redelivery has its original's load time, so only those days are read.
 
     The totals are committed before the rows count as seen, so a replay finds the same new rows.
     """
-    lines = lines.withColumn("load_day", utc_date(F.unix_seconds("loaded_at")))
-    known = seen.read(() if seen.is_empty else seen.partitions_of(lines))
+    known = seen.read(() if seen.is_empty else seen.partitions_of(lines)).distinct()
     late = _loaded_later_than(LATE_SALE_HOURS).alias("late")
     arrived = distinct_rows(lines, *SEEN_SCHEMA.names, *LISTING_DAY, "quantity", late)
-    new = materialize(arrived.join(known, SEEN_SCHEMA.names, "left_anti"))
+    new = arrived.join(known, SEEN_SCHEMA.names, "left_anti")
     counted = new.select(
         *LISTING_DAY,
         bigint(1).alias("row_count"),
@@ -54,7 +67,7 @@ def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch:
         F.col("late").cast("bigint").alias("late_rows"),
     )
     sales.add(counted, LISTING_DAY, batch)
-    seen.append(new, batch)
+    seen.append(lines, batch)
 
 
 def stream_daily_sales(
@@ -65,7 +78,8 @@ def stream_daily_sales(
     sales = StoredTable(spark, f"{out_dir}/live_sales", SALES_SCHEMA, "order_day")
     seen = StoredTable(spark, f"{out_dir}/live_sales_seen", SEEN_SCHEMA, "load_day")
     paid = filter_order_window(read_feed(spark, data_dir, "order_line", pace))
-    follow(paid, partial(absorb_sales, sales, seen), out_dir, "live_sales", pace)
+    lines = _with_load_day(paid).select(*SEEN_SCHEMA.names, *LISTING_DAY, "quantity", "ordered_at")
+    follow(lines, partial(absorb_sales, sales, seen), out_dir, "live_sales", pace)
     return sales.read()
 
 
@@ -79,14 +93,14 @@ def absorb_bookings(bookings: StoredTable, known: StoredTable, due_from: date, l
         return F.struct(version.alias("line"), bigint(sign).alias("sign"))
 
     key = [*LISTING, "delivery_day"]
-    versions = newer_versions(known, lines)
-    both = F.array(signed(F.struct(*LINE_SCHEMA.names), 1), signed(F.col("replaced"), -1))
+    versions = newer_versions(lines, current_versions(stored_near(known, lines)))
+    both = F.array(signed(F.struct(*VERSIONS_SCHEMA.names), 1), signed(F.col("replaced"), -1))
     entries = versions.select(F.inline(both)).select("line.*", "sign")
     changes = filter_order_window(entries, due_from, by="delivery_day").select(
         *key, F.col("sign").alias("open_lines"), (F.col("sign") * or_zero("quantity")).alias("booking")
     )
     bookings.add(changes, key, batch, keep=F.col("open_lines") > 0)
-    known.append(versions, batch)
+    known.append(lines, batch)
 
 
 def stream_open_bookings(
@@ -99,9 +113,9 @@ def stream_open_bookings(
     """Keep the units due from yesterday on current, per delivery day, as lines are corrected and cancelled."""
     out_dir = out_dir or scratch_folder(spark, "streams")
     bookings = StoredTable(spark, f"{out_dir}/open_bookings", BOOKINGS_SCHEMA, "delivery_day")
-    known = StoredTable(spark, f"{out_dir}/open_bookings_versions", LINE_SCHEMA, "order_day")
+    known = StoredTable(spark, f"{out_dir}/open_bookings_versions", VERSIONS_SCHEMA, "load_day")
     due_from = as_of.day(-1)
-    lines = read_feed(spark, data_dir, "order_line", pace).select(LINE_SCHEMA.names)
+    lines = _with_load_day(read_feed(spark, data_dir, "order_line", pace)).select(VERSIONS_SCHEMA.names)
     follow(lines, partial(absorb_bookings, bookings, known, due_from), out_dir, "open_bookings", pace)
     return bookings.read().where(F.col("delivery_day") >= F.lit(due_from))
 

@@ -49,3 +49,17 @@ def test_deliveries_reach_the_stored_tables(spark, data_dir, tmp_path):
         main([command, f"{data_dir}/order_line.parquet", "--number", "0", "--out", str(tmp_path)])
     assert order_history(spark, str(tmp_path)).read().count() == 1
     assert values(daily_sales_table(spark, str(tmp_path)).read(), "units") == [(5,)]
+
+
+def test_a_report_follows_the_same_rules_and_lists_as_the_jobs(spark, data_dir, tmp_path):
+    (tmp_path / "policy.json").write_text(json.dumps({"clearance": {"discount_cap": 20}}))
+    (tmp_path / "floors.csv").write_text("sku,floor_price\n1,8.5\n")
+    own = ["--policy", str(tmp_path / "policy.json"), "--price-floors", str(tmp_path / "floors.csv")]
+    main(["query", "price_floor_breaches", "--data", data_dir, "--out", str(tmp_path), *AS_OF, *own])
+    breaches = spark.read.parquet(str(tmp_path / "results" / "price_floor_breaches"))
+    assert values(breaches, "discount", "floor_price", "allowed_discount") == [(20, 8.5, 15)]
+
+
+def test_a_stream_needs_a_folder(spark):
+    with pytest.raises(SystemExit, match="its only input is --data"):
+        main(["query", "stream_daily_sales", "--catalog", "shop"])

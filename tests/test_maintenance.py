@@ -7,7 +7,7 @@ import json
 import pytest
 
 from sellby.clock import SNAPSHOT
-from sellby.maintenance import promotion_upsert, source_validation
+from sellby.maintenance import orders, promotion_upsert, source_validation
 from sellby.maintenance.costs import daily_costs, fold_periods, merge_cost_snapshots
 from sellby.maintenance.orders import LINE_SCHEMA, merge_delivery, order_history
 from sellby.maintenance.sales import apply_sales_load
@@ -26,8 +26,10 @@ def lines_of(spark, *changes):
     return source(spark, "order_line", [usual("order_line", **change) for change in changes])
 
 
+@pytest.mark.parametrize("broadcast", [orders.BROADCAST_LINES, 0])
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 1)])
-def test_the_order_history_does_not_depend_on_replays_or_their_order(spark, tmp_path, order):
+def test_the_order_history_does_not_depend_on_replays_or_their_order(spark, tmp_path, monkeypatch, order, broadcast):
+    monkeypatch.setattr(orders, "BROADCAST_LINES", broadcast)
     for number in order:
         history = merge_delivery(source(spark, "order_line", LINES[number::3]), str(tmp_path), number)
     valid = [

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
-from datetime import date, timedelta
-from itertools import combinations, permutations
+from datetime import UTC, date, datetime, timedelta
+from itertools import accumulate, combinations, permutations
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sellby.clock import DAY
-from sellby.operators.intervals import join_as_of, join_in_force, overlapping_pairs
+from sellby.operators.intervals import join_as_of, join_in_force, overlapping_pairs, totals_in_periods
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import repeat_rows
 from sellby.operators.running import SlicedOrder, earlier_peaks, rank_in_large_groups, running_totals
 from sellby.reports.baskets import top_partners
+from sellby.reports.promotions import sales_during_offers
 from sellby.reports.waste import allocate_bookings, match_transfers, project_waste
+from sellby.streaming.flash_deals import find_sellouts
 from tests.support import frame, values
 
 keyed_values = st.lists(st.tuples(st.integers(0, 1), st.none() | st.integers(-9, 9)), min_size=12, max_size=40)
@@ -56,6 +61,14 @@ def test_ranks_in_large_groups_equal_a_plain_sort(spread_spark, pairs):
     assert values(ranked, "position", "place", "group_position", "cumulative", "group_total") == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_returns_the_rows_of_a_plain_join(spread_spark, how):
+    rows = frame(spread_spark, "sku int, place string", [(1, "a"), (1, "a"), (1, None), (1, ""), (2, "a"), (None, "a")])
+    listed = [(1, "a", 5), (1, "a", 6), (1, None, 7), (0, "a", 8), (None, "a", 9)]
+    lookup, keys = frame(spread_spark, "sku int, place string, units int", listed), ["sku", "place"]
+    assert values(join_lookup(rows, lookup, keys, how)) == values(rows.join(lookup, keys, how))
+
+
 def test_counts_become_rows_again(spark):
     counted = frame(spark, "name string, copies long", [("a", 1), ("b", 3), ("c", 7)])
     assert Counter(values(repeat_rows(counted, "copies", per_task=3))) == {("a",): 1, ("b",): 3, ("c",): 7}
@@ -75,6 +88,85 @@ def test_events_meet_each_period_in_force_once(spread_spark, drawn):
     assert values(joined, "number", "at") == expected
 
 
+@given(periods)
+def test_totals_from_a_timeline_equal_summing_each_period(spread_spark, drawn):
+    rows = [(number, key, start, start + length) for number, (key, start, length) in enumerate(drawn)]
+    events = [(key, edge + shift, n - 3 or None) for n, key, *edges in rows for edge in edges for shift in (-1, 0)]
+    totals = totals_in_periods(
+        frame(spread_spark, "key int, at long, value int", events),
+        frame(spread_spark, "number int, key int, start long, end long", rows),
+        ["key"],
+        *map(F.col, ("at", "start", "end")),
+        units=F.col("value"),
+    )
+
+    def before(key, limit):
+        return sum(value or 0 for other, at, value in events if other == key and at < limit)
+
+    expected = [(n, before(key, s), before(key, e) - before(key, s)) for n, key, s, e in rows if s < e]
+    assert values(totals, "number", "units_before", "units") == expected
+
+
+def random_offers(dice, limits):
+    """Made-up offers, most of them on sku 1. Some are equal, endless, without an end or without length."""
+    offers = []
+    for number in range(150):
+        start = dice.randrange(0, 20_000, 500)
+        end = dice.choice([None, start, start + 500, start + 4_000, start + 9_000, 2**40])
+        offers.append((number, dice.choice([1] * 20 + [2, 3]), 1, start, end, dice.choice(limits)))
+    return offers
+
+
+def random_lines(spark, dice, quantities):
+    """Made-up order lines on and around the offers' bounds. Some orders run over several instants."""
+    lines = []
+    for order in range(200):
+        instants = [dice.randrange(-500, 25_000, 500) + dice.choice([-0.5, 0, 0.5]) for _ in range(1 + order % 2)]
+        lines += [(dice.randint(1, 2), 1, order, dice.choice(instants), dice.choice(quantities)) for _ in range(4)]
+    stamped = [(*keys, datetime.fromtimestamp(at, UTC), quantity) for *keys, at, quantity in lines]
+    return lines, frame(spark, "sku long, org long, order_id long, ordered_at timestamp, quantity long", stamped)
+
+
+def lines_in_offer(lines, sku, start, end):
+    inside = [(at, order, units) for own, _, order, at, units in lines if own == sku and start <= at < (end or 0)]
+    return sorted(inside, key=lambda line: line[0])
+
+
+OFFER = "promotion_id long, sku long, org long, start_epoch long, end_epoch long"
+
+
+@pytest.mark.parametrize("crowd", [0, 20, 999])
+def test_offer_sales_are_exact_however_many_listings_count_as_crowded(spread_spark, crowd):
+    dice = random.Random(4)
+    offers = random_offers(dice, [None, -1, 0, 3, 7])
+    lines, ordered = random_lines(spread_spark, dice, [None, -2, 0, 1, 2, 4])
+    expected = []
+    for number, sku, _, start, end, limit in offers:
+        orders = Counter()
+        for _, order, units in lines_in_offer(lines, sku, start, end):
+            orders[order] += units or 0
+        large = sum(limit is not None and units > limit for units in orders.values())
+        expected.append((number, len(orders), orders.total(), large))
+    found = sales_during_offers(frame(spread_spark, f"{OFFER}, max_order_quantity long", offers), ordered, crowd)
+    assert values(found, "promotion_id", "orders", "units", "large_orders") == expected
+
+
+@pytest.mark.parametrize("crowd", [0, 20, 999])
+def test_sellouts_are_exact_however_many_listings_count_as_crowded(spread_spark, crowd):
+    dice = random.Random(5)
+    deals = random_offers(dice, [1, 12, 40, 300, 2**63 - 1])
+    lines, ordered = random_lines(spread_spark, dice, [1, 1, 2, 9])
+    expected = []
+    for number, sku, _, start, end, limit in deals:
+        sold = lines_in_offer(lines, sku, start, end)
+        so_far = dict(zip((at for at, *_ in sold), accumulate(units for *_, units in sold)))
+        if reached := [at for at, units in so_far.items() if units >= limit]:
+            expected.append((number, so_far[reached[-1]], reached[0], so_far[reached[-1]] - so_far[reached[0]]))
+    found = find_sellouts(frame(spread_spark, f"{OFFER}, limit_quantity long", deals), ordered, crowd)
+    assert expected
+    assert values(found, "promotion_id", "units", F.col("sold_out_at").cast("double"), "units_after") == expected
+
+
 @given(periods)
 def test_overlapping_periods_are_found_once(spread_spark, drawn):
     rows = [(number, key, start, start + length) for number, (key, start, length) in enumerate(drawn)]
