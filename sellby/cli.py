@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -103,6 +104,11 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     prices.groupBy("region").count().orderBy("region").show()
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the part of every source that a run reads, as an input folder for that run."""
+    jobs.run_input_snapshot(spark, _tables(spark, args), args.out, _clock(args), args.policy).show()
+
+
 def _extract_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the order lines that a run needs, and show their control totals."""
     landed = database.extract_orders(_tables(spark, args), args.out, _clock(args))
@@ -189,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     control.add_argument("--offer-window", nargs=2, metavar=("START", "END"), help="wall-clock bounds")
     job("clearance", _clearance)
     _add_run_options(command("uploads", _uploads))
+    job("snapshot", _snapshot)
     job("extract-orders", _extract_orders)
     command("ingest-stock", _ingest_stock).add_argument("path")
     for delivery in (command("merge-orders", _merge_orders), command("load-sales", _load_sales)):
@@ -209,6 +216,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("sellby").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
     except SchemaMismatch as error:

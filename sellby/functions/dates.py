@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sellby.clock import DAY, RunClock
+from sellby.clock import DAY, HOUR, RunClock
 from sellby.policy import TUE
 
 
@@ -38,6 +38,11 @@ def local_date(at: Column, time_zone: Column, usual_zones: Sequence[str] = ()) -
     return utc_date(wall_clock_seconds(at, time_zone, usual_zones))
 
 
+def hour_of_day(seconds: Column) -> Column:
+    """The hour, 0 to 23, of epoch or wall-clock seconds."""
+    return F.floor(F.pmod(seconds, F.lit(DAY)) / HOUR)
+
+
 def wall_clock_to_epoch(text: Column, time_zone: Column) -> Column:
     """The epoch second at which a clock in `time_zone` shows `text`, like '2022-07-30 12:59:00'."""
     return F.concat(text, F.lit(" "), time_zone).cast("timestamp").cast("bigint")
@@ -68,9 +73,14 @@ def days_to_ship(cutoff_epoch: Column, as_of: RunClock) -> Column:
     return epoch_day(cutoff_epoch) - as_of.epoch // DAY
 
 
+def week_start(day: Column, weekday: Column | int) -> Column:
+    """The latest `weekday` (Monday is 0) on or before `day`."""
+    return F.date_sub(day, F.pmod(F.weekday(day) - weekday, F.lit(7)))
+
+
 def forecast_week(day: Column) -> Column:
-    """The first day of the planning week: the latest Tuesday on or before `day`."""
-    return F.date_sub(day, F.pmod(F.weekday(day) - TUE, F.lit(7)))
+    """The first day of the planning week, which starts on Tuesday."""
+    return week_start(day, TUE)
 
 
 def epoch_week(epoch: Column) -> Column:

@@ -3,6 +3,7 @@
 from sellby.jobs.clearance import clearance_markdown_job, clearance_review_publish
 from sellby.jobs.daily import daily_markdown_run
 from sellby.jobs.expiry import expiry_control_job, expiry_price_upload, expiry_review_publish
+from sellby.jobs.snapshot import run_input_snapshot
 from sellby.jobs.uploads import promotion_calendar_job, regional_flash_deal_export, regional_price_export
 
 __all__ = [
@@ -15,4 +16,5 @@ __all__ = [
     "promotion_calendar_job",
     "regional_flash_deal_export",
     "regional_price_export",
+    "run_input_snapshot",
 ]

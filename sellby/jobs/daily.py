@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable
 from functools import cache, partial, reduce
@@ -25,6 +26,8 @@ from sellby.sources.sinks import review_partition
 from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 ALL_REGIONS = "ALL"
 
@@ -39,6 +42,7 @@ def _finish(run: Run, output: str, made_from: str, write: Callable[[], object])
     marker = f"{run.out_dir}/{output}/{FINISHED_MARKER}"
     recorded = (files.read(marker) or "").split()
     if len(recorded) == 2 and recorded[1] == made_from:
+        log.info("keeping %s/%s, which this run has finished", run.out_dir, output)
         return recorded[0]
     if recorded:
         files.write(marker, "")

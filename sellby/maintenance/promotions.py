@@ -13,7 +13,7 @@ from sellby.keys import LISTING
 from sellby.operators import offers
 from sellby.operators.catalog import org_time_zones
 from sellby.operators.rows import latest_rows
-from sellby.plans.clearance import ClearancePlan
+from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.sinks import write_table
@@ -96,7 +96,7 @@ def promotion_upsert(
 ) -> DataFrame:
     """Merge the day's regional clearance offers into the stored promotion table, and return the table."""
     tables = Tables.of(spark, data)
-    recommendations = ClearancePlan(tables, as_of, policy.clearance).recommendations
+    recommendations = CondensedClearance(tables, as_of, policy.clearance).recommendations
     calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers)
     exported = offers.mirror_region(calendar, policy.offers.regions)
     return merge_offers(exported, tables, out_dir or scratch_folder(spark, "tables")).read().drop("start_week")

@@ -22,7 +22,7 @@ from sellby.models.response import eventful_days, expected_rate, fit_demand_curv
 from sellby.operators import pricing
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows
-from sellby.plans.clearance import ClearancePlan
+from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.tables import Inputs
 from sellby.workspace import materialize
@@ -89,7 +89,7 @@ def daily_schedule(chosen: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def plannable_batches(plan: ClearancePlan) -> DataFrame:
+def plannable_batches(plan: CondensedClearance) -> DataFrame:
     """The candidates that may be marked down, each with its part of its listing's demand curve.
 
     Batches of one listing share its demand in proportion to the pace that each needs to sell out.
@@ -115,5 +115,5 @@ def optimal_markdown_plan(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     return daily_schedule(choose_discounts(plannable_batches(plan), plan.policy), as_of.run_date)

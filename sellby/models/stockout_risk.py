@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -48,17 +50,28 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-def train_risk_model(featured: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression.
+def count_cases(featured: DataFrame, last_trained: date) -> DataFrame:
+    """The `count` of days with each combination of features and outcome. Later days stay apart, as `held_out`.
 
-    Equal rows are counted into weights first, so the solver iterates over a few thousand rows at most however
-    long the history is. One neutral day of each outcome keeps the fit defined without history.
+    The training days thus shrink to a few thousand rows, however long the history is.
     """
-    neutral = featured.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").cast("boolean").alias("sold_out")
+    held_out = F.when(F.col("sales_day") > F.lit(last_trained), F.struct(*LISTING, "sales_day"))
+    return featured.groupBy(*FEATURES, "sold_out", held_out.alias("held_out")).count()
+
+
+def train_risk_model(cases: DataFrame) -> LogisticRegressionModel:
+    """Fit a logistic regression to counted cases. One neutral day of each outcome keeps it defined without any."""
+    neutral = cases.sparkSession.range(2, numPartitions=1).select(
+        *(F.lit(0.0).alias(name) for name in FEATURES),
+        F.col("id").cast("boolean").alias("sold_out"),
+        F.lit(1).alias("count"),
+    )
+    weighted = (
+        cases.select(neutral.columns)
+        .unionByName(neutral)
+        .groupBy(*FEATURES, F.col("sold_out").cast("double").alias("label"))
+        .agg(F.sum("count").alias("count"))
     )
-    cases = featured.select(neutral.columns).unionByName(neutral)
-    weighted = cases.groupBy(*FEATURES, F.col("sold_out").cast("double").alias("label")).count()
     return LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(_assembled(materialize(weighted)))
 
 
@@ -71,9 +84,10 @@ def stockout_risk_model(
     spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
     """Train and save the model without the last week, then predict each day of that week from those before."""
-    featured = materialize(risk_features(daily_states(listing_calendar(Tables.of(spark, data)))))
-    day, last_trained = F.col("sales_day"), F.lit(as_of.day(-HELD_OUT_DAYS))
+    calendar = listing_calendar(Tables.of(spark, data)).where(F.col("sales_day") <= F.lit(as_of.day()))
+    cases = materialize(count_cases(risk_features(daily_states(calendar)), as_of.day(-HELD_OUT_DAYS)))
+    for_training = F.col("held_out").isNull()
     path = claim_output(spark, out_dir or scratch_folder(spark, "models"), "stockout_risk_model")
-    train_risk_model(featured.where(day <= last_trained)).write().overwrite().save(path)
-    held_out = featured.where((day > last_trained) & (day <= F.lit(as_of.day())))
+    train_risk_model(cases.where(for_training)).write().overwrite().save(path)
+    held_out = cases.where(~for_training).select("held_out.*", "sold_out", *FEATURES)
     return predict_risk(LogisticRegressionModel.load(path), held_out)

@@ -29,9 +29,12 @@ def availability_calendar(
     )
     if first_day is None:
         return calendar
-    # No zone is a day ahead of UTC, so this bound drops nothing wanted, and it reaches the scan.
-    earliest = instant(midnight_epoch(first_day) - 2 * DAY)
-    return calendar.where((F.col("created_at") >= earliest) & (F.col("sales_day") >= F.lit(first_day)))
+    return recent_snapshots(calendar, first_day).where(F.col("sales_day") >= F.lit(first_day))
+
+
+def recent_snapshots(snapshots: DataFrame, first_day: date) -> DataFrame:
+    """The snapshots that could speak for `first_day` or later in any time zone. This filter reaches the scan."""
+    return snapshots.where(F.col("created_at") >= instant(midnight_epoch(first_day) - 2 * DAY))
 
 
 def sales_with_availability(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -45,6 +48,15 @@ def sales_with_availability(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return sales.join(flags, LISTING_DAY, "left").fillna(1, ["snapshots"])
 
 
+def closed_days(calendar: DataFrame) -> DataFrame:
+    """Each listing and `order_day` for which every snapshot says sold out, marked as `closed`."""
+    return (
+        calendar.groupBy(*LISTING, F.col("sales_day").alias("order_day"))
+        .agg(F.bool_and(F.col("available").eqNullSafe(0)).alias("closed"))
+        .where("closed")
+    )
+
+
 def daily_states(calendar: DataFrame) -> DataFrame:
     """`sold_out` per listing and sales day, by its latest snapshot with a flag; the lowest flag on a tie."""
     flag = F.col("available")

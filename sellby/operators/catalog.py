@@ -14,6 +14,8 @@ from sellby.operators.rows import all_of, distinct_rows
 from sellby.policy import Assortment
 
 ACTIVE = "A"
+# What a plan says about sales. It is shown beside a markdown, but does not set it.
+PLAN_FIGURES = ["sold_this_week", "sold_last_week", "daily_rate"]
 
 
 def warehouse_label() -> Column:
@@ -123,7 +125,12 @@ def local_forecasts(forecast: DataFrame) -> DataFrame:
     return forecast.where(F.col("selling_local") == "Y").withColumn("daily_rate", rate)
 
 
-def price_forecast(
+def forecasts_in_force(forecast: DataFrame, as_of: RunClock) -> DataFrame:
+    """The planning rows of the week in which the run falls."""
+    return forecast.where(F.col("week_start") == forecast_week(F.lit(as_of.run_date)))
+
+
+def planned_prices(
     forecast: DataFrame,
     product: DataFrame,
     warehouse_dim: DataFrame,
@@ -131,49 +138,47 @@ def price_forecast(
     scope: Assortment,
     as_of: RunClock,
 ) -> DataFrame:
-    """This week's planned daily sales with list price and cost.
+    """Each distinct plan that a listing has this week, with its list price and cost if it has a price row.
 
-    The org is the price row's, so it is null without one. A listing keeps several rows when its warehouses
-    or revised plans disagree.
+    A listing has several plans when its warehouses or revised figures disagree.
     """
     products = filter_assortment(product, scope).select(
         "sku", "storage_type", labels.category_number(F.col("catalogue_num")).alias("category_num")
     )
-    this_week = local_forecasts(forecast).where(F.col("week_start") == forecast_week(F.lit(as_of.run_date)))
+    prices = list_prices(product_price).select(*LISTING, "price_id", "base_price", "cost", "price_code")
+    this_week = local_forecasts(forecasts_in_force(forecast, as_of))
     in_orgs = this_week.join(warehouse_dim.select("warehouse_id", "org"), "warehouse_id")
     # Repeated plans collapse before the joins on sku, where they would all meet in one task.
-    planned = (
-        distinct_rows(in_orgs, *LISTING, "sold_this_week", "sold_last_week", "daily_rate")
-        .join(products, "sku")
-        .join(list_prices(product_price), LISTING, "left")
-    )
-    return distinct_rows(
-        planned,
-        "sku",
-        F.when(F.col("price_id").isNotNull(), F.col("org")).alias("org"),
-        "base_price",
-        "cost",
-        "price_code",
-        "storage_type",
-        "category_num",
-        "sold_this_week",
-        "sold_last_week",
-        "daily_rate",
-    )
+    return distinct_rows(in_orgs, *LISTING, *PLAN_FIGURES).join(products, "sku").join(prices, LISTING, "left")
+
+
+def price_forecast(planned: DataFrame) -> DataFrame:
+    """Planned prices under the org of their price row. Equal plans without a price are one row with no org."""
+    org = F.when(F.col("price_id").isNotNull(), F.col("org")).alias("org")
+    terms = ["base_price", "cost", "price_code", "storage_type", "category_num"]
+    return distinct_rows(planned, "sku", org, *terms, *PLAN_FIGURES)
+
+
+def newest_costs(cost_history: DataFrame) -> DataFrame:
+    """The rows of the newest day in the whole cost history."""
+    return cost_history.where(F.col("day") == cost_history.agg(F.max("day")).scalar())
 
 
 def inventory_latest_cost(inventory: DataFrame, cost_history: DataFrame) -> DataFrame:
-    """Sellable stock with each distinct average cost of the newest day in the whole cost history.
+    """Sellable stock with each distinct average cost of the newest costing day.
 
     An item that was not costed on that day gets null, never an older cost.
     """
-    costing_day = cost_history.agg(F.max("day")).scalar()
-    costs = distinct_rows(cost_history.where(F.col("day") == costing_day), *STOCK_ITEM, "avg_cost")
-    return inventory.join(costs, STOCK_ITEM, "left")
+    return inventory.join(distinct_rows(newest_costs(cost_history), *STOCK_ITEM, "avg_cost"), STOCK_ITEM, "left")
+
+
+def recent_offers(promotion: DataFrame, as_of: RunClock) -> DataFrame:
+    """The offers that start after the beginning of yesterday."""
+    return promotion.where(F.col("start_epoch") > midnight_epoch(as_of.day(-1)))
 
 
 def previous_discount(promotion: DataFrame, product_price: DataFrame, as_of: RunClock) -> DataFrame:
-    """Each listing's latest offer since the start of yesterday; the deepest, if several start together."""
-    recent = promotion.where(F.col("start_epoch") > midnight_epoch(as_of.day(-1)))
+    """Each listing's latest recent offer; the deepest, if several start together. A listing has one price id."""
     latest = F.max(F.struct("start_epoch", F.col("discount_pct").alias("previous_discount"))).alias("latest")
-    return with_listing(recent, product_price).groupBy(LISTING).agg(latest).select(*LISTING, "latest.*")
+    per_price = recent_offers(promotion, as_of).groupBy("price_id").agg(latest)
+    return with_listing(per_price, product_price).select(*LISTING, "latest.*")

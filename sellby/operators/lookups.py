@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Have `lookup` broadcast in its joins if it has at most `max_rows`. Beyond that, Spark chooses the join."""
+    return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, so that a hot key is shared among tasks.
 

@@ -85,8 +85,11 @@ def expand_slots(recommendations: DataFrame, rules: Sequence[SlotRule], days: Se
     return recommendations.join(F.broadcast(timetable), applies).withColumn("limit_quantity", limit)
 
 
-def clearance_upload(slots: DataFrame, policy: OfferPolicy) -> DataFrame:
-    """Slot offers in upload form. The special price is the floor, which the shop uses on priority 'Y'."""
+def clearance_upload(slots: DataFrame, policy: OfferPolicy, *kept: str) -> DataFrame:
+    """Slot offers in upload form, followed by any `kept` columns.
+
+    The special price is the floor, which the shop uses on priority 'Y'.
+    """
     return slots.withColumns(
         {
             **_offer_columns(policy),
@@ -94,12 +97,12 @@ def clearance_upload(slots: DataFrame, policy: OfferPolicy) -> DataFrame:
             "is_lighting_deal": F.when(F.col("flash"), "Y").otherwise("N"),
             "reason": F.lit(policy.clearance_reason),
         }
-    ).select("slot", *CLEARANCE_UPLOAD_SCHEMA.names)
+    ).select("slot", *CLEARANCE_UPLOAD_SCHEMA.names, *kept)
 
 
-def promotion_calendar(recommendations: DataFrame, day: date, policy: OfferPolicy) -> DataFrame:
-    """All clearance offers of one day."""
-    return clearance_upload(expand_slots(recommendations, policy.slots, [day]), policy)
+def promotion_calendar(recommendations: DataFrame, day: date, policy: OfferPolicy, *kept: str) -> DataFrame:
+    """All clearance offers of one day, with any `kept` columns of their recommendations."""
+    return clearance_upload(expand_slots(recommendations, policy.slots, [day]), policy, *kept)
 
 
 def expiry_offers(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sellby.functions import discounts, prices, risk
 from sellby.keys import LISTING
+from sellby.operators.catalog import PLAN_FIGURES
 from sellby.operators.demand import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS, fill_missing_demand
 from sellby.operators.lookups import join_lookup
-from sellby.operators.rows import keep_positive
+from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.policy import ClearancePolicy, ExpiryPolicy, Restriction
 
 
@@ -52,12 +53,30 @@ def price_expiry_alerts(alerts: DataFrame, policy: ExpiryPolicy) -> DataFrame:
     )
 
 
-def enrich_clearance(pool: DataFrame, priced: DataFrame, costed: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Pair mapped batches with their prices, costs and bookings, and keep those with something to clear."""
-    sellable = keep_positive(costed, "available_qty").withColumnRenamed("warehouse_id", "inventory_id")
-    listings = keep_positive(priced, "base_price").join(bookings, LISTING, "left")
-    paired = join_lookup(join_lookup(pool, sellable, ["sku", "inventory_id"]), listings, LISTING)
-    return with_margin(keep_positive(quantity_to_clear(paired), "qty_to_clear"))
+def _sellable(costed: DataFrame) -> DataFrame:
+    return keep_positive(costed, "available_qty").withColumnRenamed("warehouse_id", "inventory_id")
+
+
+def enrich_clearance(pool: DataFrame, listings: DataFrame, costed: DataFrame) -> DataFrame:
+    """Pair mapped batches with every cost of their sellable stock and every plan of their listing."""
+    with_costs = join_lookup(pool, _sellable(costed), ["sku", "inventory_id"])
+    return with_margin(join_lookup(with_costs, listings, LISTING))
+
+
+def distinct_margins(listings: DataFrame, costed: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """One row per listing, inventory id and margin, with the `copies` of plans and costs that lead to it.
+
+    Margins are whole percents, so few rows remain however many plans and costs disagree. Each row has the
+    highest `effective_cost` among those it stands for.
+    """
+    terms = [column for column in listings.columns if column not in PLAN_FIGURES]
+    counted = listings.groupBy(terms).agg(F.count("*").alias("plans"))
+    in_orgs = _sellable(costed).join(distinct_rows(warehouses, "inventory_id", "org"), "inventory_id")
+    return (
+        with_margin(join_lookup(in_orgs, counted, LISTING))
+        .groupBy(*terms, "inventory_id", "gross_margin")
+        .agg(F.sum("plans").alias("copies"), F.max("effective_cost").alias("effective_cost"))
+    )
 
 
 def quantity_to_clear(batches: DataFrame) -> DataFrame:

@@ -108,13 +108,17 @@ def restrict_to_candidates(df: DataFrame, pool: DataFrame) -> DataFrame:
     return df.join(pool.select("sku").distinct(), "sku", "left_semi")
 
 
+def mapped_warehouses(warehouse_map: DataFrame) -> DataFrame:
+    """The warehouses that have both an `org` to sell in and an `inventory_id` that their stock is kept under."""
+    return warehouse_map.select("warehouse_id", F.col("map_org").alias("org"), "inventory_id").dropna()
+
+
 def map_pool_to_orgs(pool: DataFrame, warehouse_map: DataFrame) -> DataFrame:
-    """Give each batch the `org` it sells in and the `inventory_id` its stock is kept under.
+    """Give each batch its `org` and `inventory_id`.
 
     Batches of an unmapped warehouse drop out; those of a warehouse mapped twice appear twice.
     """
-    mapped = warehouse_map.select("warehouse_id", F.col("map_org").alias("org"), "inventory_id").dropna()
-    return pool.join(mapped, "warehouse_id")
+    return pool.join(mapped_warehouses(warehouse_map), "warehouse_id")
 
 
 def attach_sku_master(batches: DataFrame, warehouses: DataFrame, master: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.dates import days_to_ship
 from sellby.functions.labels import display_label
 from sellby.functions.risk import cover_days
-from sellby.keys import BATCH
+from sellby.keys import BATCH, LISTING
 from sellby.operators import catalog, demand, pricing, stock
-from sellby.operators.rows import distinct_rows
+from sellby.operators.lookups import join_lookup
+from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.plans.stock import STOCK_SOURCES, tracked_batches
 from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
@@ -69,7 +71,7 @@ class ClearancePlan:
     policy: ClearancePolicy = DEFAULT_POLICY.clearance
 
     @classmethod
-    def of(cls, spark: SparkSession, data: Inputs, as_of: RunClock, policy: Policy = DEFAULT_POLICY) -> ClearancePlan:
+    def of(cls, spark: SparkSession, data: Inputs, as_of: RunClock, policy: Policy = DEFAULT_POLICY) -> Self:
         return cls(Tables.of(spark, data), as_of, policy.clearance)
 
     @cached_property
@@ -91,7 +93,7 @@ class ClearancePlan:
     @cached_property
     def prices(self) -> DataFrame:
         sources = self.tables.open("forecast", "product", "warehouse_dim", "product_price")
-        return catalog.price_forecast(*sources, self.policy.assortment, self.as_of)
+        return catalog.planned_prices(*sources, self.policy.assortment, self.as_of)
 
     @cached_property
     def costs(self) -> DataFrame:
@@ -109,9 +111,17 @@ class ClearancePlan:
     def previous(self) -> DataFrame:
         return catalog.previous_discount(*self.tables.open("promotion", "product_price"), self.as_of)
 
+    def _enrich(self, batches: DataFrame, listings: DataFrame) -> DataFrame:
+        return pricing.enrich_clearance(batches, listings, self.costs)
+
     def _candidates_with(self, listings: DataFrame) -> DataFrame:
-        mapped = stock.map_pool_to_orgs(self.pool, self.tables["warehouse_map"])
-        return pricing.enrich_clearance(mapped, listings, self.costs, self.bookings)
+        priced = keep_positive(listings, "base_price").join(self.bookings, LISTING, "left")
+        return (
+            stock.map_pool_to_orgs(self.pool, self.tables["warehouse_map"])
+            .transform(self._enrich, priced)
+            .transform(pricing.quantity_to_clear)
+            .transform(keep_positive, "qty_to_clear")
+        )
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -137,6 +147,20 @@ class ClearancePlan:
             .withColumn("run_date", F.lit(self.as_of.run_date))
         )
 
+
+class CondensedClearance(ClearancePlan):
+    """The same run, for reports that summarize its rows instead of listing them.
+
+    A run lists a batch once for every plan and every cost of its sku. Here the rows of a batch that have the
+    same margin, and so the same discount, are one row with their number in `copies`. They are merged before
+    they meet the batches, so the work does not multiply.
+    """
+
+    def _enrich(self, batches: DataFrame, listings: DataFrame) -> DataFrame:
+        warehouses = stock.mapped_warehouses(self.tables["warehouse_map"])
+        margins = pricing.distinct_margins(listings, self.costs, warehouses)
+        return join_lookup(batches, margins, [*LISTING, "inventory_id"])
+
     def batch_markdowns(self, *columns: str) -> DataFrame:
         """Each recommended batch once, at its highest discount, with `columns` that are fixed per batch."""
         return self.recommendations.groupBy(*BATCH, *columns).agg(F.max("discount").alias("discount"))
@@ -153,7 +177,7 @@ def price_forecast(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """This week's planned daily sales with list price and cost, for the clearance assortment."""
-    return ClearancePlan.of(spark, data, as_of, policy).prices
+    return catalog.price_forecast(ClearancePlan.of(spark, data, as_of, policy).prices)
 
 
 def inventory_latest_cost(
@@ -236,9 +260,12 @@ def forecast_cover(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Days that the planners' rate needs to clear each candidate, against the days left to ship it."""
-    candidates = ClearancePlan.of(spark, data, as_of, policy).candidates
+    plan = ClearancePlan.of(spark, data, as_of, policy)
+    # Neither costs nor the figures behind a rate matter here, so they are kept from multiplying the batches.
+    plan.costs = plan.tables["inventory"].withColumn("avg_cost", F.lit(None))
+    plan.prices = plan.prices.drop("sold_this_week", "sold_last_week").distinct()
     cover = cover_days(F.col("qty_to_clear"), F.col("daily_rate"))
-    return distinct_rows(candidates, *BATCH, "daily_rate", "org", "qty_to_clear", "days_to_ship").withColumns(
+    return distinct_rows(plan.candidates, *BATCH, "daily_rate", "org", "qty_to_clear", "days_to_ship").withColumns(
         {"cover_days": cover, "outlasts_window": cover > F.col("days_to_ship")}
     )
 

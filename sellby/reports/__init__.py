@@ -1,5 +1,6 @@
 """Reports on markdowns, offers, stock and sales. Each takes `(spark, data)`."""
 
+from sellby.reports.backtests import run_rate_backtest, slot_performance
 from sellby.reports.baskets import bundle_partners
 from sellby.reports.markdowns import (
     clearance_funnel,
@@ -16,6 +17,7 @@ from sellby.reports.promotions import (
     promotion_sales,
     promotion_uplift,
 )
+from sellby.reports.purchasing import overbought_receipts, replenishment_limits
 from sellby.reports.sales import forecast_accuracy, hourly_demand_profile, realised_margin, sku_abc_classes
 from sellby.reports.sketches import approx_best_sellers, approx_days_left_quantiles, approx_order_reach
 from sellby.reports.stockouts import lost_sales, rolling_run_rates, stockout_spells
@@ -51,16 +53,20 @@ __all__ = [
     "markdown_path",
     "markdown_policy_comparison",
     "offer_overcommit",
+    "overbought_receipts",
     "overlapping_promotions",
     "price_floor_breaches",
     "promotion_sales",
     "promotion_uplift",
     "realised_margin",
     "recommendation_changes",
+    "replenishment_limits",
     "rolling_run_rates",
+    "run_rate_backtest",
     "shared_location_audit",
     "short_dated_receipts",
     "sku_abc_classes",
+    "slot_performance",
     "stock_age_profile",
     "stock_transfer_plan",
     "stockout_spells",

@@ -16,7 +16,8 @@ from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import LONG_WINDOW_DAYS
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
-from sellby.plans.clearance import ClearancePlan
+from sellby.operators.stock import mapped_warehouses
+from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import in_parallel, materialize
@@ -29,7 +30,7 @@ def recommendation_changes(
     tables = Tables.of(spark, data)
 
     def markdowns(clock: RunClock, age: str) -> DataFrame:
-        batches = ClearancePlan(tables, clock, policy.clearance).batch_markdowns("qty_to_clear")
+        batches = CondensedClearance(tables, clock, policy.clearance).batch_markdowns("qty_to_clear")
         return batches.withColumnsRenamed({"discount": f"{age}_discount", "qty_to_clear": f"{age}_qty"})
 
     old, new = F.col("old_discount"), F.col("new_discount")
@@ -54,17 +55,17 @@ def compare_policies(scored: DataFrame, policies: Mapping[str, ClearancePolicy])
         outcomes.append(
             F.struct(F.lit(name).alias("policy"), offered.alias("discount"), F.lit(policy.discount_cap).alias("cap"))
         )
-    discount = F.col("discount")
-    units = total("qty_to_clear", where=discount.isNotNull())
+    discount, offered_units = F.col("discount"), F.col("qty_to_clear") * F.col("copies")
+    units = total(offered_units, where=discount.isNotNull())
     return (
         scored.where(F.col("previous_discount").isNotNull())
-        .select("org", "qty_to_clear", F.inline(F.array(*outcomes)))
+        .select("org", "qty_to_clear", "copies", F.inline(F.array(*outcomes)))
         .groupBy("policy", "org")
         .agg(
-            F.count(discount).alias("offered_rows"),
+            total("copies", where=discount.isNotNull()).alias("offered_rows"),
             units.alias("units"),
-            F.count_if(discount == F.col("cap")).alias("capped_rows"),
-            F.try_divide(F.sum(discount * F.col("qty_to_clear")), units).alias("mean_discount"),
+            total("copies", where=discount == F.col("cap")).alias("capped_rows"),
+            F.try_divide(F.sum(discount * offered_units), units).alias("mean_discount"),
         )
     )
 
@@ -73,7 +74,7 @@ def markdown_policy_comparison(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Today's escalation rule beside easing fast sellers and beside escalating skus that sold nothing."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     policies = {
         "current": plan.policy,
         "ease_fast_sellers": replace(plan.policy, ease_fast_sellers=True),
@@ -82,7 +83,7 @@ def markdown_policy_comparison(
     return compare_policies(plan.scored, policies)
 
 
-def batch_outcomes(plan: ClearancePlan) -> DataFrame:
+def batch_outcomes(plan: CondensedClearance) -> DataFrame:
     """Every pool batch with its `outcome`: marked down, or the first reason why not."""
     plan.pool, plan.prices = in_parallel(
         plan.tables.spark, lambda: materialize(plan.pool), lambda: materialize(plan.prices)
@@ -93,7 +94,6 @@ def batch_outcomes(plan: ClearancePlan) -> DataFrame:
         return distinct_rows(df, *keys, F.lit(True).alias(name))
 
     best_raw = plan.scored.groupBy(BATCH).agg(F.max(at_least_zero("raw_discount")).alias("best_raw"))
-    mapping = plan.tables["warehouse_map"].dropna().withColumnRenamed("map_org", "org")
     in_stock = keep_positive(plan.tables["inventory"], "available_qty")
     sellable = flag(in_stock, "sellable", "sku", F.col("warehouse_id").alias("inventory_id"))
     outcome = (
@@ -108,7 +108,7 @@ def batch_outcomes(plan: ClearancePlan) -> DataFrame:
     return (
         plan.pool.join(flag(plan.recommendations, "offered", *BATCH), BATCH, "left")
         .join(best_raw, BATCH, "left")
-        .join(mapping, "warehouse_id", "left")
+        .join(mapped_warehouses(plan.tables["warehouse_map"]), "warehouse_id", "left")
         .transform(join_lookup, flag(keep_positive(plan.prices, "base_price"), "priced", *LISTING), LISTING, "left")
         .transform(join_lookup, sellable, ["sku", "inventory_id"], "left")
         .select(*BATCH, "quantity", outcome.alias("outcome"))
@@ -119,7 +119,7 @@ def clearance_funnel(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Per warehouse, how many pool batches were marked down and why the others were not."""
-    outcomes = batch_outcomes(ClearancePlan.of(spark, data, as_of, policy))
+    outcomes = batch_outcomes(CondensedClearance.of(spark, data, as_of, policy))
     return outcomes.groupBy("warehouse_id", "outcome").agg(
         F.count("*").alias("batches"), F.count_distinct("sku").alias("skus"), total("quantity").alias("units")
     )
@@ -129,7 +129,7 @@ def markdown_cost_rollup(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """What today's markdowns give away, by org and department, with subtotals."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     departments = plan.tables["product"].select("sku", department_code(F.col("catalogue_num")).alias("department"))
     list_value = F.col("qty_to_clear") * F.col("base_price")
     level = F.when(F.grouping("org") == 1, "total").when(F.grouping("department") == 1, "org")
@@ -179,6 +179,6 @@ def markdown_path(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Where each of today's markdowns ends up if sales keep their present pace."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     batches = plan.batch_markdowns("qty_to_clear", "days_to_ship", "shelf_life", "units_4d")
     return project_markdowns(batches, plan.policy)

@@ -10,22 +10,30 @@ from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING
 from sellby.operators import offers
 from sellby.operators.rows import keep_positive
-from sellby.plans.clearance import ClearancePlan
+from sellby.plans.clearance import CondensedClearance
 from sellby.plans.expiry import ExpiryPlan, alert_list
-from sellby.plans.offers import promotion_calendar
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.tables import Inputs, Tables
 
 
+def _counted_offers(tables: Tables, as_of: RunClock, policy: Policy) -> DataFrame:
+    """The day's clearance offers. A row stands for its `copies`, and its limit is that of all of them."""
+    recommendations = CondensedClearance(tables, as_of, policy.clearance).recommendations
+    calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers, "copies")
+    return calendar.withColumn("limit_quantity", F.col("limit_quantity") * F.col("copies"))
+
+
 def weekly_offer_plan(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, days: int = 7
 ) -> DataFrame:
     """The slots that today's recommendations would fill on each coming day, given each org's closed days."""
-    recommendations = ClearancePlan.of(spark, data, as_of, policy).recommendations
+    recommendations = CondensedClearance.of(spark, data, as_of, policy).recommendations
     dates = [as_of.shifted(offset).run_date for offset in range(days)]
     slots = offers.expand_slots(recommendations, policy.offers.slots, dates)
     return slots.groupBy("offer_date", "org", "slot", "start_time", "end_time").agg(
-        F.count("*").alias("offers"), F.count_distinct("sku").alias("skus"), F.sum("limit_quantity").alias("units")
+        F.sum("copies").alias("offers"),
+        F.count_distinct("sku").alias("skus"),
+        F.sum(F.col("limit_quantity") * F.col("copies")).alias("units"),
     )
 
 
@@ -36,12 +44,12 @@ def consolidated_offers(
 
     The deepest discount is kept, since the most urgent batch ships first, and the limits are added up.
     """
-    by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum}
-    calendar = promotion_calendar(spark, data, as_of, policy)
+    by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum, "copies": F.sum}
+    calendar = _counted_offers(Tables.of(spark, data), as_of, policy)
     merged = calendar.groupBy([column for column in calendar.columns if column not in by_batch]).agg(
-        *(combine(column).alias(column) for column, combine in by_batch.items()), F.count("*").alias("merged_offers")
+        *(combine(column).alias(column) for column, combine in by_batch.items())
     )
-    return merged.select(*calendar.columns, "merged_offers")
+    return merged.select(calendar.columns).withColumnRenamed("copies", "merged_offers")
 
 
 def check_commitments(
@@ -86,10 +94,9 @@ def offer_overcommit(
 ) -> DataFrame:
     """Find listings whose offers from both jobs exceed the sellable stock or disagree on the discount."""
     tables = Tables.of(spark, data)
-    recommendations = ClearancePlan(tables, as_of, policy.clearance).recommendations
     alerts = alert_list(ExpiryPlan(tables, as_of, policy.expiry).report)
     return check_commitments(
-        offers.promotion_calendar(recommendations, as_of.run_date, policy.offers),
+        _counted_offers(tables, as_of, policy),
         offers.expiry_upload(alerts, as_of.run_date, policy.offers),
         tables["inventory"],
         tables["warehouse_dim"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sellby.operators.demand import filter_order_window
 from sellby.operators.intervals import CROWD, crowded_keys, join_in_force, overlapping_pairs, totals_in_periods
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
-from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.policy import DEFAULT_POLICY, OfferPolicy, Policy
 from sellby.sources.tables import Inputs, Tables, read_table
 from sellby.workspace import materialize
 
@@ -210,8 +212,12 @@ def group_episodes(offers: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
     )
 
 
+def clearance_offers(promotion: DataFrame, policy: OfferPolicy) -> DataFrame:
+    """The promotions uploaded for clearance, whatever the ASCII case and outer spaces of their reason."""
+    return promotion.where(F.col("reason").rlike(rf"(?i)\A *{re.escape(policy.clearance_reason)} *\z"))
+
+
 def markdown_episodes(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Past clearance offers grouped into episodes, showing how far each discount climbed."""
-    is_clearance = F.lower(F.trim("reason")) == policy.offers.clearance_reason.lower()
-    promotion = read_table(spark, data, "promotion")
-    return group_episodes(promotion.where(is_clearance & F.col("discount_pct").isNotNull()))
+    offers = clearance_offers(read_table(spark, data, "promotion"), policy.offers)
+    return group_episodes(offers.where(F.col("discount_pct").isNotNull()))

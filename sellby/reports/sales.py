@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import DAY, HOUR, SNAPSHOT, RunClock
-from sellby.functions.dates import utc_date, wall_clock_seconds
-from sellby.functions.numeric import total
+from sellby.clock import SNAPSHOT, RunClock
+from sellby.functions.dates import hour_of_day, utc_date, wall_clock_seconds, week_start
+from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY, STOCK_ITEM
 from sellby.operators.catalog import home_warehouses, local_forecasts, org_time_zones, zones_in_use
-from sellby.operators.demand import daily_units, filter_order_window, purchases
+from sellby.operators.demand import filter_order_window, purchases
 from sellby.operators.intervals import join_as_of
 from sellby.operators.rows import keep_positive
 from sellby.operators.running import rank_in_large_groups
@@ -23,31 +23,41 @@ ABC_CLASSES = {"A": 80, "B": 95}
 LAST_ABC_CLASS = "C"
 
 
+def weekly_units(lines: DataFrame, weeks: DataFrame) -> DataFrame:
+    """`units` per listing and `week_start`, for weeks that start on the same weekdays as those in `weeks`."""
+    start_weekdays = weeks.agg(F.collect_set(F.weekday("week_start"))).scalar()
+    return (
+        lines.withColumn("start_weekdays", start_weekdays)
+        .withColumn("start_weekday", F.explode("start_weekdays"))
+        .groupBy(*LISTING, week_start(F.col("order_day"), F.col("start_weekday")).alias("week_start"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+
+
 def forecast_accuracy(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """The planners' daily rates against what then sold, per org and finished week."""
     tables = Tables.of(spark, data)
     forecast, warehouse_dim, lines = tables.open("forecast", "warehouse_dim", "order_line")
+    finished = forecast.where(F.col("week_start") <= F.lit(as_of.day(-WEEK_DAYS)))
     plans = (
-        local_forecasts(forecast)
-        .where(F.col("daily_rate").isNotNull() & (F.col("week_start") <= F.lit(as_of.day(-WEEK_DAYS))))
+        local_forecasts(finished)
+        .where(F.col("daily_rate").isNotNull())
         .groupBy(*STOCK_ITEM, "week_start")
         .agg(F.max("daily_rate").alias("daily_rate"))
         .join(warehouse_dim.select("warehouse_id", "org").dropna(), "warehouse_id")
         .groupBy(*LISTING, "week_start")
         .agg((F.sum("daily_rate") * WEEK_DAYS).alias("planned"))
     )
+    sold = weekly_units(filter_order_window(lines, last=as_of.day(-1)), finished)
     actual_units = F.col("actual_units")
     return (
-        plans.withColumn("order_day", F.explode(F.sequence("week_start", F.date_add("week_start", WEEK_DAYS - 1))))
-        .join(daily_units(filter_order_window(lines, last=as_of.day(-1))), LISTING_DAY, "left")
-        .groupBy(*LISTING, "week_start", "planned")
-        .agg(total("units").alias("actual"))
+        plans.join(sold, [*LISTING, "week_start"], "left")
         .groupBy("org", "week_start")
         .agg(
             F.count("*").alias("skus"),
             F.sum("planned").alias("planned_units"),
-            F.sum("actual").alias("actual_units"),
-            F.sum(F.abs(F.col("planned") - F.col("actual"))).alias("absolute_error"),
+            total("units").alias("actual_units"),
+            F.sum(F.abs(F.col("planned") - or_zero("units"))).alias("absolute_error"),
         )
         .withColumn("error_ratio", F.when(actual_units > 0, F.col("absolute_error") / actual_units))
     )
@@ -117,7 +127,7 @@ def hourly_demand_profile(spark: SparkSession, data: Inputs) -> DataFrame:
         .groupBy(
             "org",
             F.weekday(utc_date(local)).cast("bigint").alias("local_weekday"),
-            F.floor(F.pmod(local, F.lit(DAY)) / HOUR).alias("local_hour"),
+            hour_of_day(local).alias("local_hour"),
         )
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"))
         .withColumn("day_share", F.col("units") / F.sum("units").over(Window.partitionBy("org", "local_weekday")))

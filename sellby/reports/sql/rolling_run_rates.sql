@@ -1,12 +1,7 @@
--- uses: paid_daily_units availability_calendar
-WITH closed AS (
-    SELECT sku, org, sales_day AS order_day
-    FROM availability_calendar
-    GROUP BY ALL
-    HAVING bool_and(available IS NOT DISTINCT FROM 0)
-), counted AS (
+-- uses: paid_daily_units closed_days
+WITH counted AS (
     SELECT *, order_day + unnest([1, 2, 3]) AS run_date
-    FROM paid_daily_units ANTI JOIN closed USING (sku, org, order_day)
+    FROM paid_daily_units ANTI JOIN closed_days USING (sku, org, order_day)
 )
 SELECT sku, org, run_date, count(*) AS sales_days, sum(units)::BIGINT AS units,
        sum(units)::DOUBLE / count(*) AS run_rate

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
@@ -56,16 +56,26 @@ def _sellable_batches(tables: Tables, as_of: RunClock) -> DataFrame:
     return batches.select(*BATCH, "org", "cutoff_epoch", "quantity")
 
 
+def recent_pace(lines: DataFrame, as_of: RunClock) -> DataFrame:
+    """Each listing's `units_14d`: its paid units of the last two weeks, net of returns."""
+    recent = filter_order_window(lines, *as_of.history(PACE_DAYS))
+    return recent.groupBy(LISTING).agg(F.sum("quantity").alias("units_14d"))
+
+
+def demand_over(days: Column) -> Column:
+    """The whole units that sell in `days` at the pace of `units_14d`."""
+    return F.floor(F.col("units_14d") * days / PACE_DAYS)
+
+
 def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
     """Every sellable batch with the units it will sell and waste at the pace of the last two weeks."""
     lines = tables["order_line"]
-    recent = filter_order_window(lines, *as_of.history(PACE_DAYS))
-    pace = recent.groupBy(LISTING).agg(F.sum("quantity").alias("units_14d"))
+    pace = recent_pace(lines, as_of)
     return (
         _sellable_batches(tables, as_of)
         .transform(allocate_bookings, delivery_bookings(lines, as_of).join(pace, LISTING, "full"))
         .withColumns({"days_left": days_left(F.col("cutoff_epoch"), as_of), "units_14d": at_least_zero("units_14d")})
-        .withColumn("demand", F.floor(F.col("units_14d") * F.col("days_left") / PACE_DAYS))
+        .withColumn("demand", demand_over(F.col("days_left")))
         .transform(project_waste)
         .select(*BATCH, "org", "days_left", "units_14d", "free_units", "sold_units", "waste_units")
     )

@@ -13,7 +13,7 @@ from sellby.keys import BATCH, STOCK_ITEM
 from sellby.operators import pricing, stock
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
-from sellby.plans.clearance import ClearancePlan
+from sellby.plans.clearance import CondensedClearance
 from sellby.plans.stock import tracked_batches
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.tables import Inputs, Tables
@@ -23,7 +23,7 @@ def price_floor_breaches(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Markdowns that go below their sku's price floor, with the deepest discount that would not."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     base, floor = F.col("base_price"), F.col("floor_price")
     return (
         plan.batch_markdowns("org", "qty_to_clear", "base_price", "floor_price")
@@ -37,7 +37,7 @@ def withheld_markdowns(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Batches that only an exemption or a restriction keeps at full price, with the cost of their stock."""
-    plan = ClearancePlan.of(spark, data, as_of, policy)
+    plan = CondensedClearance.of(spark, data, as_of, policy)
     exemptions = plan.tables["exemptions"].where(F.col("exempt_from") == "clearance")
     reason = F.when(F.col("exempt_from").isNotNull(), "exempt").when(
         pricing.is_restricted(plan.policy.restrictions), "restricted"

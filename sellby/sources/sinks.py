@@ -5,6 +5,7 @@ A rerun replaces that output and touches nothing else in the folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,8 @@ from sellby.sources.csv_files import csv_writer, read_csv
 from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import DATE
 
+log = logging.getLogger(__name__)
+
 # The folder, beside the outputs, that lists which of its neighbours are outputs.
 CLAIMS = "_outputs"
 
@@ -29,6 +32,7 @@ def claim_output(spark: SparkSession, out_dir: str, name: str) -> str:
         if occupied:
             raise FileExistsError(f"{out_dir}/{output} is not an earlier output, so it is not replaced")
         files.make_folder(f"{out_dir}/{CLAIMS}/{output}")
+    log.info("writing %s/%s", out_dir, name)
     return f"{out_dir}/{name}"
 
 

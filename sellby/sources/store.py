@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from sellby.sources.files import ControlFiles
 from sellby.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # A partition that has been appended to this often is rewritten in one piece.
 MAX_APPENDS = 32
 
@@ -107,8 +110,13 @@ class StoredTable:
         self.replace(touched, combine(self.read(touched), changes), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows or replace those with the same keys. A key must always fall in the same partition."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+        """Insert rows or replace those with the same keys, nulls being equal. A key must keep its partition."""
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+
+        def overlaid(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.alias("stored").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+
+        self.merge(rows, overlaid)
 
     def add(self, rows: DataFrame, keys: Sequence[str], load: int, keep: Column | None = None) -> None:
         """Add up a load into all columns other than `keys`. Sums that fail `keep` leave the table."""
@@ -140,6 +148,7 @@ class StoredTable:
         commit = self._commit.successor(kept | written, load)
         self._files.publish(f"{self.path}/commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
         self._commit = commit
+        log.info("commit %d of %s wrote %d partitions", commit.number, self.path, len(written))
 
     def _folder(self, folder: str, value: str) -> str:
         return f"{self.path}/data/{folder}/{self.partition_by}={value}"

@@ -7,9 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellby.operators.lookups import broadcast_if_small
 from sellby.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS, check_schema
 from sellby.workspace import in_parallel
 
+# A shuffle by warehouse or org would leave a whole fact table to a few tasks, and Spark cannot tell the size of a
+# database table. So the warehouses are broadcast, as long as there are no more than this: a few megabytes.
+BROADCAST_WAREHOUSES = 20_000
+
 _SCHEMAS = SOURCE_SCHEMAS | LOOKUP_SCHEMAS
 _LOOKUP_HOMES = {"warehouse_map": "warehouse_dim", "exemptions": "product", "price_floors": "product"}
 
@@ -59,13 +64,16 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = _SCHEMAS[name]
-            if name in _LOOKUP_HOMES:
-                self._opened[name] = self[_LOOKUP_HOMES[name]].select(schema.names).dropna()
-            else:
-                self._opened[name] = check_schema(self._read(name), schema, name)
+            self._opened[name] = self._load(name)
         return self._opened[name]
 
+    def _load(self, name: str) -> DataFrame:
+        schema = _SCHEMAS[name]
+        if name in _LOOKUP_HOMES:
+            return self[_LOOKUP_HOMES[name]].select(schema.names).dropna()
+        rows = check_schema(self._read(name), schema, name)
+        return broadcast_if_small(rows, BROADCAST_WAREHOUSES) if name == "warehouse_dim" else rows
+
 
 # What a query reads: a folder of landed tables, or `Tables` from any source.
 Inputs = str | Tables

@@ -46,18 +46,19 @@ def _condense(states: DataFrame, *keys: str) -> DataFrame:
 def current_states(sightings: DataFrame, earlier_states: DataFrame) -> DataFrame:
     """One state per listing, from its sightings and its state before them.
 
-    An instant is sold out if any sighting at it says so. Instants are condensed to hours before a listing's
-    rows meet, so no task holds all sightings of a busy listing.
+    An instant is sold out if any sighting at it says so. Of the instants on sale, which are nearly all, only the
+    last is kept. The others are condensed to hours before they meet, so no task holds all of a busy listing.
     """
-    at, sold_out = F.col("created_at"), F.bool_or("sold_out")
-    instants = sightings.groupBy(*LISTING, at).agg(
-        F.floor(F.unix_seconds(at) / HOUR).alias("hour"),
-        at.alias("last_seen_at"),
-        F.when(~sold_out, at).alias("last_on_sale_at"),
-        F.when(sold_out, at).alias("sold_out_since"),
+    at, sold_out = F.col("created_at"), F.col("sold_out")
+    hours = (
+        sightings.groupBy(*LISTING, at)
+        .agg(F.bool_or(sold_out).alias("sold_out"))
+        .groupBy(*LISTING, F.when(sold_out, at).alias("sold_out_since"))
+        .agg(F.max(at).alias("last_seen_at"), F.max(F.when(~sold_out, at)).alias("last_on_sale_at"))
+        .withColumn("hour", F.floor(F.unix_seconds("last_seen_at") / HOUR))
+        .transform(_condense, *LISTING, "hour")
     )
-    hours = _condense(instants, *LISTING, "hour").drop("hour")
-    return _condense(hours.unionByName(earlier_states), *LISTING)
+    return _condense(hours.drop("hour").unionByName(earlier_states), *LISTING)
 
 
 def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, batch: int) -> None:

@@ -1,22 +1,26 @@
 """Following tables as their files arrive.
 
-Files may come in any order and hold rows of any age, so a watermark would lose rows. What a stream must
-remember of single rows is therefore appended to stored tables instead of growing in executor state. Every
-step is idempotent or recorded with its batch number, so the batch that Spark replays after a stop counts once.
+Files may come in any order and hold rows of any age, so a watermark would lose rows. Totals are kept in Spark's
+state store. What a stream must remember of single rows would grow there without end, and is appended to stored
+tables instead. Every step is idempotent or recorded with its batch number, so the batch that Spark replays after
+a stop counts once.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import SOURCE_SCHEMAS, check_schema
 from sellby.sources.tables import table_path
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,6 +46,20 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
     return check_schema(stream, declared, name)
 
 
+def run_streams(writers: Mapping[str, DataStreamWriter], out_dir: str, pace: Pace) -> None:
+    """Run named streams side by side, each from where its last run in `out_dir` stopped. A failure stops all."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    running = []
+    try:
+        for name, writer in writers.items():
+            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def follow(
     stream: DataFrame,
     absorb: Callable[[DataFrame, int], None],
@@ -50,11 +68,5 @@ def follow(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch and its number to `absorb`, resuming where the last run in `out_dir` stopped."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(absorb).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Run one stream that hands each micro-batch and its number to `absorb`."""
+    run_streams({name: stream.writeStream.foreachBatch(absorb).outputMode(output_mode)}, out_dir, pace)

@@ -118,7 +118,9 @@ class SelloutTracker:
         spark = self.deals.spark
         is_deal = F.col("promotion_id").isNotNull()
         offers = arrived.where(is_deal).drop(*LISTING).withColumn("week", epoch_week(F.col("start_epoch")))
-        new_deals = with_listing(offers, read_table(spark, self.data_dir, "product_price")).select(DEAL_SCHEMA.names)
+        listed = with_listing(offers, read_table(spark, self.data_dir, "product_price"))
+        # Every use of a micro-batch reads all of it, orders included, so its few deals are taken out once.
+        new_deals = materialize(listed.select(DEAL_SCHEMA.names))
         day = utc_date(F.unix_seconds("ordered_at"))
         new_sales = arrived.where(~is_deal).withColumn("day", day).select(SALE_SCHEMA.names)
         affected = new_deals

@@ -16,14 +16,16 @@ from sellby.maintenance.orders import current_versions, newer_versions, stored_n
 from sellby.operators.demand import filter_order_window
 from sellby.operators.rows import distinct_rows
 from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
-from sellby.sources.sinks import write_table
+from sellby.sources.sinks import claim_output
 from sellby.sources.store import StoredTable
-from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import in_parallel, scratch_folder
+from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed, run_streams
+from sellby.workspace import scratch_folder
 
 LATE_SALE_HOURS = 24
 LATE_FOR_WINDOWS_HOURS = 2
 WINDOW_LENGTH = "3 hours"
+WINDOW_STEP = "1 hour"
+LATE_LINES = "late_order_lines"
 
 SEEN_SCHEMA = schema_of(line_id=BIGINT, loaded_at=TIMESTAMP, load_day=DATE)
 SALES_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, order_day=DATE, row_count=BIGINT, units=BIGINT, late_rows=BIGINT)
@@ -121,33 +123,36 @@ def stream_open_bookings(
 
 
 def sliding_totals(lines: DataFrame) -> DataFrame:
-    """Rows and units per hourly sliding window. Hours are totalled first, so only totals are multiplied."""
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ordered_at") / HOUR) * HOUR)
+    """Rows and units per org, department and sliding window, of a stream or a table."""
     return (
-        lines.groupBy("org", "department", hour.alias("hour"))
+        lines.groupBy(F.window("ordered_at", WINDOW_LENGTH, WINDOW_STEP), "org", "department")
         .agg(F.count("*").alias("row_count"), total("quantity").alias("units"))
-        .groupBy(F.window("hour", WINDOW_LENGTH, "1 hour")["start"].alias("window_start"), "org", "department")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("units").alias("units"))
+        .select(F.col("window.start").alias("window_start"), "org", "department", "row_count", "units")
     )
 
 
-def absorb_windows(windows: StoredTable, out_dir: str, lines: DataFrame, batch: int) -> None:
-    too_late = _loaded_later_than(LATE_FOR_WINDOWS_HOURS)
-    week = epoch_week(F.unix_seconds("window_start"))
-    totals = sliding_totals(lines.where(~too_late)).withColumn("window_week", week)
-    in_parallel(
-        windows.spark,
-        partial(windows.add, totals, ["window_start", "org", "department", "window_week"], batch),
-        partial(write_table, lines.where(too_late), out_dir, f"late_order_lines/batch={batch}"),
-    )
+def store_windows(windows: StoredTable, changed: DataFrame, _batch: int) -> None:
+    """Store the windows whose totals a micro-batch changed. The totals are absolute, so a replay is harmless."""
+    by_week = changed.withColumn("window_week", epoch_week(F.unix_seconds("window_start")))
+    windows.upsert(by_week, ["window_start", "org", "department"])
 
 
 def stream_demand_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the sales pace per org and department in sliding windows. Rows loaded too late are set aside."""
+    """Keep the sales pace per org and department in sliding windows. Rows loaded too late are set aside.
+
+    The state is one total per hour, org and department, however many orders there are.
+    """
     out_dir = out_dir or scratch_folder(spark, "streams")
     windows = StoredTable(spark, f"{out_dir}/demand_windows", WINDOWS_SCHEMA, "window_week")
     paid = filter_order_window(read_feed(spark, data_dir, "order_line", pace))
-    follow(paid, partial(absorb_windows, windows, out_dir), out_dir, "demand_windows", pace)
+    too_late = _loaded_later_than(LATE_FOR_WINDOWS_HOURS)
+    totals = sliding_totals(paid.where(~too_late)).writeStream.outputMode("update")
+    set_aside = paid.where(too_late).writeStream.format("parquet")
+    writers = {
+        "demand_windows": totals.foreachBatch(partial(store_windows, windows)),
+        LATE_LINES: set_aside.option("path", claim_output(spark, out_dir, LATE_LINES)),
+    }
+    run_streams(writers, out_dir, pace)
     return windows.read().drop("window_week")

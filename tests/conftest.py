@@ -20,10 +20,20 @@ settings.load_profile("spark")
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+# The tests run thousands of tiny tasks, whose time goes into compiling code and clearing fresh memory.
+SMALL_DATA = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_DATA)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -21,6 +21,7 @@ DEFINITIONS = {
     "expiry_review_publish": "expiry_review_table",
     "promotion_calendar_job": "promotion_calendar",
     "promotion_upsert": "merged_promotions",
+    "run_input_snapshot": "run_input_sizes",
     "stream_availability_state": "availability_state",
     "stream_clearance_progress": "clearance_progress",
     "stream_daily_sales": "live_daily_sales",

@@ -6,16 +6,16 @@ from dataclasses import replace
 
 import pytest
 
-from sellby import Tables
+from sellby import Tables, plans
 from sellby.clock import SNAPSHOT
-from sellby.jobs import clearance, daily, expiry, promotion_calendar_job, uploads
+from sellby.jobs import clearance, daily, expiry, promotion_calendar_job, run_input_snapshot, uploads
 from sellby.jobs.run import Run
 from sellby.operators.offers import CLEARANCE_UPLOAD_SCHEMA
 from sellby.policy import DEFAULT_POLICY, REGIONS
 from sellby.sources.schemas import SchemaMismatch
 from sellby.sources.sinks import publish_review_table
 from tests.shop import shop
-from tests.support import file_stamps, frame, values
+from tests.support import assert_same_rows, file_stamps, frame, values
 
 WRITTEN = [
     ("clearance_result", "ALL", 1, 1, 100),
@@ -121,3 +121,11 @@ def test_held_uploads_follow_and_other_rules_start_afresh(run, tmp_path):
     assert written(run) == WRITTEN
     daily.run_day(replace(run, policy=DEFAULT_POLICY.overridden({"clearance": {"discount_cap": 15}})))
     assert {line.split(",")[2] for line in csv_lines(tmp_path / "prices" / "region=BA")[1:]} == {"15"}
+
+
+def test_a_run_on_its_snapshot_gives_the_results_of_the_whole_tables(spark, messy_dir, tmp_path):
+    as_of, policy = SNAPSHOT.shifted(-1), DEFAULT_POLICY.overridden({"expiry": {"run_rate_days": 6}})
+    landed = dict(values(run_input_snapshot(spark, messy_dir, str(tmp_path), as_of, policy)))
+    assert landed["order_line"] < Tables.from_folder(spark, messy_dir)["order_line"].count()
+    for query in (plans.expiry_control, plans.clearance_markdown):
+        assert_same_rows(*(query(spark, folder, as_of, policy) for folder in (str(tmp_path), messy_dir)))

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from sellby import plans, reports
+from sellby.sources import tables
+from tests.messy import WAREHOUSES
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|CollectLimit")
 
@@ -39,12 +41,20 @@ def scans(plan, table):
         reports.markdown_path,
     ],
 )
-def test_no_table_is_broadcast_unchecked_and_every_join_has_keys(explained, query):
+def test_no_table_is_broadcast_unchecked_and_every_join_has_keys(explained, monkeypatch, query):
+    monkeypatch.setattr(tables, "BROADCAST_WAREHOUSES", len(WAREHOUSES) - 1)
     plan = explained(query)
     assert not UNSCALABLE.search(plan)
     assert "BroadcastExchange" not in plan
 
 
+@pytest.mark.parametrize("query", [plans.clearance_markdown, plans.expiry_control, reports.hourly_demand_profile])
+def test_no_join_shuffles_by_warehouse_or_org_alone(explained, monkeypatch, query):
+    monkeypatch.setattr(tables, "BROADCAST_WAREHOUSES", len(WAREHOUSES))
+    joins = re.findall(r"(\w+Join)\nLeft keys \[1\]: \[(?:warehouse_id|org)#", explained(query))
+    assert set(joins) == {"BroadcastHashJoin"}
+
+
 def test_clearance_reads_only_recent_paid_orders_and_few_of_their_columns(explained):
     order_scans = scans(explained(plans.clearance_markdown), "order_line")
     assert len(order_scans) == 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sellby import Tables, plans, reports
 from sellby.operators.lookups import join_lookup
 from sellby.reports.promotions import sales_during_offers
+from sellby.sources.sinks import write_table
 from sellby.streaming.flash_deals import find_sellouts
 from tests.shop import EXPIRY, shop
 from tests.support import values
@@ -56,7 +57,7 @@ def test_a_hot_key_is_shared_among_tasks_where_a_plain_join_pins_it(skewed):
 @pytest.mark.parametrize(
     ("query", "batch_joins"), [(plans.clearance_markdown, 4), (plans.expiry_control, 4), (reports.waste_projection, 2)]
 )
-def test_every_join_of_batches_by_sku_is_split(session, skewed, capsys, query, batch_joins):
+def test_every_join_of_batches_by_sku_is_split(session, skewed, capsys, tmp_path, query, batch_joins):
     one_sku = shop(session, product=[{"floor_price": 1.0}])
     places = skewed.withColumn("location_no", F.col("id").cast("string"))
     keys = {
@@ -70,7 +71,9 @@ def test_every_join_of_batches_by_sku_is_split(session, skewed, capsys, query, b
         rows, usual = keys.get(name, session.range(SKUS).toDF("sku")), one_sku[name]
         rest = zip(usual.schema, usual.first() or [None] * len(usual.columns))
         filled = {field.name: F.lit(value).cast(field.dataType) for field, value in rest}
-        return rows.withColumns({column: value for column, value in filled.items() if column not in rows.columns})
+        whole = rows.withColumns({column: value for column, value in filled.items() if column not in rows.columns})
+        # Stored like a real table, or Spark would fold the constant columns out of the join keys.
+        return write_table(whole, str(tmp_path), name)
 
     result = query(session, Tables(session, table))
     assert len(result.collect()) == ROWS
@@ -79,6 +82,19 @@ def test_every_join_of_batches_by_sku_is_split(session, skewed, capsys, query, b
     assert len(re.findall(r"Join\(skew=true\)", final_plan)) == batch_joins
 
 
+def test_reports_do_not_pair_the_batches_of_a_sku_with_all_its_plans_and_costs(spark):
+    """The run that they describe has eight billion rows."""
+    count = 2_000
+    tables = shop(
+        spark,
+        stock_batch=[{"batch_id": n, "expire_epoch": EXPIRY + n} for n in range(count)],
+        forecast=[{"sold_this_week": n} for n in range(count)],
+        cost_history=[{"avg_cost": 6 + n / count} for n in range(count)],
+    )
+    assert values(reports.consolidated_offers(spark, tables), "merged_offers") == [(count**3,)] * 4
+    assert values(reports.clearance_funnel(spark, tables), "outcome", "batches") == [("marked_down", count)]
+
+
 def test_a_crowd_of_offers_on_a_best_seller_is_not_paired_with_its_orders(spark):
     """Each of the 200,000 offers covers up to 100,000 orders, so pairing them would never finish."""
     count, length, number = 200_000, 100_000, F.col("id")

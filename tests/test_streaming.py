@@ -86,10 +86,15 @@ def test_a_retake_can_undo_the_last_sighting_on_sale(spark, tmp_path):
     assert after(3, sighting(4, 0)) == [1, 2]
 
 
-def test_rows_too_late_for_the_windows_are_set_aside(spark, tmp_path):
-    arrive(tmp_path, "order_line", 0, [usual("order_line"), usual("order_line", line_id=2, loaded_at=SNAPSHOT.instant)])
-    assert values(streaming.stream_demand_windows(spark, str(tmp_path), str(tmp_path / "out")), "units") == [(5,)] * 3
-    assert values(spark.read.parquet(str(tmp_path / "out" / "late_order_lines")), "line_id") == [(2,)]
+def test_rows_too_late_for_the_windows_are_set_aside_once(spark, tmp_path):
+    def after(number, *changes):
+        arrive(tmp_path, "order_line", number, [usual("order_line", department=None, **change) for change in changes])
+        windows = streaming.stream_demand_windows(spark, str(tmp_path), str(tmp_path / "out"))
+        late = spark.read.parquet(str(tmp_path / "out" / "late_order_lines"))
+        return values(windows, "units"), values(late, "line_id")
+
+    assert after(0, {}, {"line_id": 2, "loaded_at": SNAPSHOT.instant}) == ([(5,)] * 3, [(2,)])
+    assert after(1, {"line_id": 3}, {"line_id": 4, "loaded_at": SNAPSHOT.instant}) == ([(10,)] * 3, [(2,), (4,)])
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
