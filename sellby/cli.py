@@ -18,6 +18,7 @@ from sellby.clock import RunClock
 from sellby.jobs import clearance, daily, expiry, uploads
 from sellby.jobs.run import Run
 from sellby.maintenance.orders import merge_delivery
+from sellby.maintenance.promotions import merge_offers, stored_promotions
 from sellby.maintenance.sales import apply_sales_load
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.session import build_session
@@ -70,7 +71,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
-    return Run(_tables(spark, args), args.out, _clock(args), args.policy)
+    tables = _tables(spark, args)
+    if args.merged_offers:
+        tables = tables.replacing(promotion=stored_promotions(spark, args.merged_offers))
+    return Run(tables, args.out, _clock(args), args.policy)
 
 
 def _delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -104,6 +108,12 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     prices.groupBy("region").count().orderBy("region").show()
 
 
+def _merge_offers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the regional price uploads in the output folder into the promotion table kept there."""
+    merged = merge_offers(uploads.read_regional_prices(spark, args.out), _tables(spark, args), args.out)
+    merged.read().groupBy("action").count().show()
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the part of every source that a run reads, as an input folder for that run."""
     jobs.run_input_snapshot(spark, _tables(spark, args), args.out, _clock(args), args.policy).show()
@@ -186,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         added = command(name, action)
         _add_input_options(added)
         _add_run_options(added)
+        added.set_defaults(merged_offers=None)
         return added
 
     day = job("daily", _daily)
@@ -193,8 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     control = job("expiry", _expiry)
     control.add_argument("--collapse-booking-days", action="store_true", help="sum bookings over their days")
     control.add_argument("--offer-window", nargs=2, metavar=("START", "END"), help="wall-clock bounds")
-    job("clearance", _clearance)
+    for marking_down in (day, job("clearance", _clearance)):
+        marking_down.add_argument("--merged-offers", help="take previous discounts from the table in this folder")
     _add_run_options(command("uploads", _uploads))
+    _add_input_options(command("merge-offers", _merge_offers))
     job("snapshot", _snapshot)
     job("extract-orders", _extract_orders)
     command("ingest-stock", _ingest_stock).add_argument("path")
@@ -222,7 +235,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(), args)
     except SchemaMismatch as error:
         raise SystemExit(f"schema mismatch in {error}") from error
-    except FileExistsError as error:
+    except (FileExistsError, FileNotFoundError, clearance.UnusableResult) as error:
         raise SystemExit(str(error)) from error
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):

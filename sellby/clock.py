@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, time, timedelta
 
 HOUR = 3_600
 DAY = 86_400
+WEEK_DAYS = 7
 
 # Whole days of order and listing history that the demand reports and models look back.
 HISTORY_DAYS = 35

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.jobs.run import Run, backfill
@@ -41,6 +42,19 @@ REVIEW_COLUMNS = [
     "price_class",
 ]
 
+# What every row of a result satisfies as computed, and must still satisfy after it was edited.
+OFFER_REQUIREMENTS = (
+    "sku IS NOT NULL AND org IS NOT NULL",
+    "discount BETWEEN 0 AND 100",
+    "qty_to_clear > 0",
+    "floor_price IS NOT NULL",
+    "price_priority IN ('Y', 'N')",
+)
+
+
+class UnusableResult(ValueError):
+    """A saved clearance result holds a row that cannot be offered."""
+
 
 def recommend(run: Run) -> DataFrame:
     """The day's markdowns with the columns of both outputs."""
@@ -53,8 +67,16 @@ def write_result(run: Run, recommendations: DataFrame) -> DataFrame:
 
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The result that a clearance run saved in `out_dir`, with any edits made to it since."""
-    return read_csv(spark, f"{out_dir}/{RESULT}", RESULT_SCHEMA)
+    """The result that a clearance run saved in `out_dir`, with any edits made to it since.
+
+    It is refused if an edit has left a row that cannot be offered, before any upload is replaced.
+    """
+    result = read_csv(spark, f"{out_dir}/{RESULT}", RESULT_SCHEMA)
+    broken = F.coalesce(*(F.when(F.expr(f"({rule}) IS NOT TRUE"), rule) for rule in OFFER_REQUIREMENTS))
+    fault = result.withColumn("rule", broken).dropna(subset="rule").first()
+    if fault:
+        raise UnusableResult(f"{out_dir}/{RESULT}: sku {fault.sku} in org {fault.org} breaks '{fault.rule}'")
+    return result
 
 
 def publish_review(run: Run, recommendations: DataFrame) -> DataFrame:

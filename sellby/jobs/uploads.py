@@ -11,6 +11,7 @@ from sellby.jobs.clearance import read_result, recommend
 from sellby.jobs.run import Run
 from sellby.operators import offers
 from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.sources.csv_files import read_csv
 from sellby.sources.sinks import write_regional_csv
 from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel
@@ -26,6 +27,11 @@ def write_regional_prices(run: Run, recommendations: DataFrame) -> DataFrame:
     return write_regional_csv(offers.mirror_region(calendar, rules.regions), run.out_dir, PRICES, rules.regions)
 
 
+def read_regional_prices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The special-price uploads in `out_dir`, each offer with its `region`."""
+    return read_csv(spark, f"{out_dir}/{PRICES}", offers.CLEARANCE_UPLOAD_SCHEMA)
+
+
 def write_regional_flash_deals(run: Run, recommendations: DataFrame) -> DataFrame:
     """Write the day's flash-deal page as one upload per region."""
     rules = run.policy.offers

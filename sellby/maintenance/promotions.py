@@ -15,7 +15,7 @@ from sellby.operators.catalog import org_time_zones
 from sellby.operators.rows import latest_rows
 from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, Policy
-from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
+from sellby.sources.schemas import BIGINT, DATE, DOUBLE, SOURCE_SCHEMAS, STRING, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
 from sellby.sources.tables import Inputs, Tables
@@ -34,6 +34,18 @@ PROMOTION_SCHEMA = schema_of(
 )
 
 
+def promotion_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{out_dir}/promotions", PROMOTION_SCHEMA, "start_week")
+
+
+def stored_promotions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table merged in `out_dir` as the `promotion` input of a later run. Columns it does not keep are null."""
+    table = promotion_table(spark, out_dir)
+    if not table.exists:
+        raise FileNotFoundError(f"no offers have been merged into {table.path}")
+    return table.read().to(SOURCE_SCHEMAS["promotion"])
+
+
 def resolve_offers(exported: DataFrame, product_price: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
     """Add the promotion table's columns to exported offers, and a `rejection` where that is impossible."""
     zone = F.col("time_zone")
@@ -74,7 +86,7 @@ def merge_offers(exported: DataFrame, tables: Tables, out_dir: str) -> StoredTab
     Of several offers for one price and start, the deepest wins, then the largest. `action` tells what the
     last merge that touched a row did to it. Offers that cannot be placed are written aside with the reason.
     """
-    table = StoredTable(tables.spark, f"{out_dir}/promotions", PROMOTION_SCHEMA, "start_week")
+    table = promotion_table(tables.spark, out_dir)
     resolved = materialize(resolve_offers(exported, *tables.open("product_price", "warehouse_dim")))
     accepted = F.col("rejection").isNull()
     winners = _as_stored(latest_rows(resolved.where(accepted), OFFER_KEY, "discount_pct", "limit_quantity"), "inserted")
@@ -96,7 +108,7 @@ def promotion_upsert(
 ) -> DataFrame:
     """Merge the day's regional clearance offers into the stored promotion table, and return the table."""
     tables = Tables.of(spark, data)
-    recommendations = CondensedClearance(tables, as_of, policy.clearance).recommendations
-    calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers)
+    recommendations = CondensedClearance(tables, as_of, policy.clearance).offered
+    calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers, "copies")
     exported = offers.mirror_region(calendar, policy.offers.regions)
     return merge_offers(exported, tables, out_dir or scratch_folder(spark, "tables")).read().drop("start_week")

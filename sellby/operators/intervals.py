@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import HOUR
+from sellby.operators.lookups import broadcast_if_small
 from sellby.operators.running import SlicedOrder, running_totals
 from sellby.workspace import materialize
 
@@ -66,7 +67,7 @@ def crowded_keys(
 ) -> DataFrame | None:
     """The keys for which `join_in_force` would compare an event with over `crowd` periods, if there are any."""
     full_bins = _binned(periods, start, end).groupBy(*keys, "_bits", "_bin").count().where(F.col("count") > crowd)
-    return None if full_bins.isEmpty() else materialize(full_bins.select(*keys).distinct())
+    return None if full_bins.isEmpty() else broadcast_if_small(materialize(full_bins.select(*keys).distinct()))
 
 
 def totals_in_periods(

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many keys takes some tens of megabytes.
+BROADCAST_KEYS = 1_000_000
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_KEYS) -> DataFrame:
     """Have `lookup` broadcast in its joins if it has at most `max_rows`. Beyond that, Spark chooses the join."""
     return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
 

@@ -161,6 +161,12 @@ class CondensedClearance(ClearancePlan):
         margins = pricing.distinct_margins(listings, self.costs, warehouses)
         return join_lookup(batches, margins, [*LISTING, "inventory_id"])
 
+    @cached_property
+    def offered(self) -> DataFrame:
+        """The recommendations as their offers see them. Batches that give equal offers are counted in `copies`."""
+        terms = [*LISTING, "discount", "qty_to_clear", "floor_price", "price_priority", "storage_type"]
+        return self.recommendations.groupBy(terms).agg(F.sum("copies").alias("copies"))
+
     def batch_markdowns(self, *columns: str) -> DataFrame:
         """Each recommended batch once, at its highest discount, with `columns` that are fixed per batch."""
         return self.recommendations.groupBy(*BATCH, *columns).agg(F.max("discount").alias("discount"))

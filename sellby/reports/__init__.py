@@ -29,7 +29,13 @@ from sellby.reports.warehouse import (
     short_dated_receipts,
     stock_age_profile,
 )
-from sellby.reports.waste import booking_allocation, stock_transfer_plan, top_expiry_risks, waste_projection
+from sellby.reports.waste import (
+    booking_allocation,
+    stock_transfer_plan,
+    top_expiry_risks,
+    waste_projection,
+    waste_scenarios,
+)
 from sellby.reports.watchlists import expiry_blind_spots, price_floor_breaches, withheld_markdowns
 
 __all__ = [
@@ -72,6 +78,7 @@ __all__ = [
     "stockout_spells",
     "top_expiry_risks",
     "waste_projection",
+    "waste_scenarios",
     "weekly_offer_plan",
     "withheld_markdowns",
 ]

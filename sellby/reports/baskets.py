@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import bigint, or_zero
 from sellby.operators.demand import purchases
-from sellby.operators.lookups import join_lookup
+from sellby.operators.lookups import broadcast_if_small, join_lookup
 from sellby.operators.rows import distinct_rows, first_per
 from sellby.plans.clearance import ClearancePlan
 from sellby.policy import DEFAULT_POLICY, Policy
@@ -98,4 +98,5 @@ def bundle_partners(
 ) -> DataFrame:
     """For each sku in the clearance pool, the products most often bought with it."""
     plan = ClearancePlan.of(spark, data, as_of, policy)
-    return top_partners(purchases(plan.tables["order_line"]), materialize(distinct_rows(plan.pool, "sku")), top)
+    wanted = broadcast_if_small(materialize(distinct_rows(plan.pool, "sku")))
+    return top_partners(purchases(plan.tables["order_line"]), wanted, top)

@@ -18,7 +18,7 @@ from sellby.sources.tables import Inputs, Tables
 
 def _counted_offers(tables: Tables, as_of: RunClock, policy: Policy) -> DataFrame:
     """The day's clearance offers. A row stands for its `copies`, and its limit is that of all of them."""
-    recommendations = CondensedClearance(tables, as_of, policy.clearance).recommendations
+    recommendations = CondensedClearance(tables, as_of, policy.clearance).offered
     calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers, "copies")
     return calendar.withColumn("limit_quantity", F.col("limit_quantity") * F.col("copies"))
 
@@ -27,7 +27,7 @@ def weekly_offer_plan(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, days: int = 7
 ) -> DataFrame:
     """The slots that today's recommendations would fill on each coming day, given each org's closed days."""
-    recommendations = CondensedClearance.of(spark, data, as_of, policy).recommendations
+    recommendations = CondensedClearance.of(spark, data, as_of, policy).offered
     dates = [as_of.shifted(offset).run_date for offset in range(days)]
     slots = offers.expand_slots(recommendations, policy.offers.slots, dates)
     return slots.groupBy("offer_date", "org", "slot", "start_time", "end_time").agg(

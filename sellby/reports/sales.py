@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import SNAPSHOT, RunClock
+from sellby.clock import SNAPSHOT, WEEK_DAYS, RunClock
 from sellby.functions.dates import hour_of_day, utc_date, wall_clock_seconds, week_start
 from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY, STOCK_ITEM
@@ -16,8 +16,6 @@ from sellby.operators.rows import keep_positive
 from sellby.operators.running import rank_in_large_groups
 from sellby.sources.tables import Inputs, Tables, read_table
 
-WEEK_DAYS = 7
-
 # A sku is in the first class whose percentage of the org's units the better sellers do not reach.
 ABC_CLASSES = {"A": 80, "B": 95}
 LAST_ABC_CLASS = "C"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import SNAPSHOT, RunClock
+from sellby.clock import SNAPSHOT, WEEK_DAYS, RunClock
 from sellby.functions.dates import days_left
-from sellby.functions.numeric import at_least_zero, total, whole
+from sellby.functions.numeric import at_least_zero, or_zero, total, whole
 from sellby.functions.prices import effective_cost
 from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import delivery_bookings, filter_order_window
@@ -35,21 +35,25 @@ def allocate_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:
     return queued.withColumns(allocated).drop("so_far", "booking")
 
 
-def project_waste(allocated: DataFrame) -> DataFrame:
-    """Split each batch's free units into `sold_units` and `waste_units`, given its `demand` until cutoff.
+def waste_under(allocated: DataFrame, **demands: Column) -> DataFrame:
+    """For each named demand until a batch's cutoff, add the units that the batch would waste under that name.
 
     Waste absorbs no demand, so a listing's waste so far is the highest excess of free units over demand at
     any cutoff so far. That makes the batch-by-batch recurrence a running maximum.
     """
-    excess = F.col("free_so_far") - F.col("demand")
-    waste = at_least_zero(excess - at_least_zero("wasted_before"))
-    return (
-        earlier_peaks(allocated, first_expiring_first(), wasted_before=excess)
-        .withColumns({"sold_units": F.col("free_units") - waste, "waste_units": waste})
-        .drop("wasted_before")
+    excesses = {name: F.col("free_so_far") - demand for name, demand in demands.items()}
+    wasted_before = earlier_peaks(allocated, first_expiring_first(), **excesses)
+    return wasted_before.withColumns(
+        {name: at_least_zero(excess - at_least_zero(name)) for name, excess in excesses.items()}
     )
 
 
+def project_waste(allocated: DataFrame) -> DataFrame:
+    """Split each batch's free units into `sold_units` and `waste_units`, given its `demand` until cutoff."""
+    projected = waste_under(allocated, waste_units=F.col("demand"))
+    return projected.withColumn("sold_units", F.col("free_units") - F.col("waste_units"))
+
+
 def _sellable_batches(tables: Tables, as_of: RunClock) -> DataFrame:
     shippable = (F.col("cutoff_epoch") > as_of.epoch) & (F.col("is_active") == 1) & F.col("org").isNotNull()
     batches = keep_positive(tracked_batches(tables), "quantity").where(shippable)
@@ -94,6 +98,36 @@ def waste_projection(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSH
     return projected_batches(Tables.of(spark, data), as_of)
 
 
+def waste_scenarios(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, weeks: int = 5) -> DataFrame:
+    """How sure each batch's waste is: its range and chance if sales repeat the pace of one of the last weeks.
+
+    Waste that occurs at every pace needs a markdown now. Waste that needs a bad week can wait for one.
+    """
+    tables = Tables.of(spark, data)
+    lines, days = tables["order_line"], days_left(F.col("cutoff_epoch"), as_of)
+    first, last = as_of.history(weeks * WEEK_DAYS)
+    weeks_ago = F.floor(F.datediff(F.lit(last), "order_day") / WEEK_DAYS)
+    weekly_units = F.array(*(at_least_zero(total("quantity", where=weeks_ago == week)) for week in range(weeks)))
+    paces = filter_order_window(lines, first, last).groupBy(LISTING).agg(weekly_units.alias("paces"))
+    demands = {f"waste_{week}": F.floor(or_zero(F.col("paces")[week]) * days / WEEK_DAYS) for week in range(weeks)}
+    wastes = [F.col(name) for name in demands]
+    return (
+        _sellable_batches(tables, as_of)
+        .transform(allocate_bookings, delivery_bookings(lines, as_of).join(paces, LISTING, "full"))
+        .transform(waste_under, **demands)
+        .select(
+            *BATCH,
+            "org",
+            days.alias("days_left"),
+            "free_units",
+            F.array_min(F.array(wastes)).alias("least_waste"),
+            (sum(wastes) / weeks).alias("mean_waste"),
+            F.array_max(F.array(wastes)).alias("most_waste"),
+            (sum((waste > 0).cast("int") for waste in wastes) / weeks).alias("waste_chance"),
+        )
+    )
+
+
 def top_expiry_risks(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, top: int = 10) -> DataFrame:
     """For each buyer, the listings whose projected waste costs most."""
     tables = Tables.of(spark, data)

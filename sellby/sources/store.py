@@ -61,6 +61,10 @@ class StoredTable:
         """The stored partition values, as text."""
         return set(self._commit.folders)
 
+    @property
+    def exists(self) -> bool:
+        return self._commit.number > 0
+
     @property
     def is_empty(self) -> bool:
         return not self._commit.folders

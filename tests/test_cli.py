@@ -37,6 +37,21 @@ def test_clearance_with_own_rules_and_lists_then_uploads(spark, data_dir, tmp_pa
     assert deals.read_text() == "product_id,date,quantity,quantity_upper_limit,view_pos\n1,2022-07-31,10,31,99\n"
 
 
+def test_the_next_run_deepens_the_offers_that_were_merged(spark, data_dir, tmp_path):
+    folders = ["--data", data_dir, "--out", str(tmp_path)]
+    (tmp_path / "policy.json").write_text(json.dumps({"clearance": {"escalate_unsold": True}}))
+    next_run = ["--as-of", "2022-07-31T15:00Z", "--policy", str(tmp_path / "policy.json")]
+    with pytest.raises(SystemExit, match="no offers have been merged"):
+        main(["clearance", *folders, *next_run, "--merged-offers", str(tmp_path)])
+
+    main(["clearance", *folders, *AS_OF])
+    assert values(read_result(spark, str(tmp_path)), "discount") == [(25,)]
+    main(["uploads", "--out", str(tmp_path), *AS_OF])
+    main(["merge-offers", *folders])
+    main(["clearance", *folders, *next_run, "--merged-offers", str(tmp_path)])
+    assert values(read_result(spark, str(tmp_path)), "discount") == [(35,)]
+
+
 def test_a_query_is_saved_and_never_guesses_its_instant(spark, data_dir, tmp_path):
     with pytest.raises(SystemExit, match="needs --as-of"):
         main(["query", "trailing_sales", "--data", data_dir])

@@ -89,6 +89,15 @@ def test_the_calendar_can_start_from_a_saved_result_that_was_corrected_by_hand(r
     assert values(calendar, "start_time", "discount_percentage")[0] == ("2022-07-31 12:00:00", 15)
 
 
+def test_a_slip_in_a_hand_edit_leaves_the_uploads_alone(run, tmp_path):
+    daily.run_day(run, hold_uploads=True)
+    (saved,) = (tmp_path / "clearance_result").glob("*.csv")
+    saved.write_text(saved.read_text().replace(",25,", ",250,"))
+    with pytest.raises(clearance.UnusableResult, match="sku 1 in org 1 breaks 'discount BETWEEN"):
+        daily.run_day(run)
+    assert not (tmp_path / "prices").exists()
+
+
 def test_nothing_is_written_if_any_source_is_wrong(run, tmp_path):
     tables = Tables(run.spark, lambda name: run.tables[name].drop("available"))
     with pytest.raises(SchemaMismatch, match="listing_history"):

@@ -54,3 +54,9 @@ def test_stock_that_will_be_wasted_does_not_lower_the_next_order(spark):
         (1, 50, 50, 10.0, 50),
         (2, 0, 0, 0.0, 20),
     ]
+
+
+def test_waste_is_as_likely_as_the_weeks_that_would_cause_it(spark):
+    tables = shop(spark, order_line=[sold(-1, 70), sold(-8, 70), sold(-14, 7), sold(-15, 35), sold(-28, -9)])
+    scenarios = reports.waste_scenarios(spark, tables)
+    assert values(scenarios, "least_waste", "mean_waste", "most_waste", "waste_chance") == [(0, 50, 100, 0.6)]
