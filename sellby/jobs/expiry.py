@@ -29,11 +29,12 @@ def _plan(run: Run) -> ExpiryPlan:
 def write_report(run: Run) -> DataFrame:
     """Write the report, and snapshots of the demand figures that explain its alerts."""
     plan = _plan(run)
-    plan.bookings, plan.sales_with_availability, plan.batches = in_parallel(
+    plan.bookings, plan.sales_with_availability, plan.batches, _ = in_parallel(
         run.spark,
         lambda: write_stage_snapshot(plan.bookings, run.out_dir, "bookings"),
         lambda: write_stage_snapshot(plan.sales_with_availability, run.out_dir, "sales_with_availability"),
         lambda: materialize(plan.batches),
+        lambda: plan.crowded,
     )
     plan.rates = write_stage_snapshot(plan.run_rates, run.out_dir, "run_rates")
     return write_upload_csv(plan.report, run.out_dir, REPORT)

@@ -97,11 +97,8 @@ def plannable_batches(plan: CondensedClearance) -> DataFrame:
     tables = plan.tables
     allowed = pricing.exclude_restricted(plan.candidates, plan.policy.restrictions)
     selling_days = (F.col("days_to_ship") + 1).alias("selling_days")
-    batches = materialize(
-        distinct_rows(allowed, *BATCH, "org", "qty_to_clear", "base_price", selling_days)
-        .transform(pricing.exclude_skus, tables["exemptions"], "clearance")
-        .transform(pricing.attach_price_floor, tables["price_floors"])
-    )
+    candidates = distinct_rows(allowed, *BATCH, "org", "qty_to_clear", "base_price", selling_days)
+    batches = materialize(join_lookup(candidates, plan.offerable.drop("sku_name"), ["sku"]))
     # A listing with neither sales nor discounts still needs its category's curve.
     history = eventful_days(tables, *plan.as_of.history())
     days = history.unionByName(batches.select(LISTING), allowMissingColumns=True).fillna(0, ["units", "discount"])

@@ -11,7 +11,8 @@ from sellby.clock import DAY, HISTORY_DAYS, SNAPSHOT, RunClock, midnight_epoch
 from sellby.functions.numeric import at_least_zero, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import with_listing
-from sellby.operators.demand import daily_units, purchases
+from sellby.operators.days import per_day
+from sellby.operators.demand import line_units, purchases
 from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize
 
@@ -44,8 +45,8 @@ def eventful_days(tables: Tables, first: date, last: date) -> DataFrame:
     """The listing days with `units` or a `discount`. All other days are zeros, and are counted, not stored."""
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     discounts = daily_discounts(promotion, product_price, first, last)
-    both = daily_units(purchases(lines, first, last)).join(discounts, LISTING_DAY, "full")
-    return both.fillna(0, ["units", "discount"])
+    events = line_units(purchases(lines, first, last)).unionByName(discounts, allowMissingColumns=True)
+    return per_day(events, LISTING, "order_day", units=F.sum, discount=F.max).fillna(0, ["units", "discount"])
 
 
 def discount_elasticity(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:

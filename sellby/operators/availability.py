@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellby.clock import DAY, midnight_epoch
 from sellby.functions.dates import instant, local_date
+from sellby.functions.numeric import or_zero
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import org_time_zones, zones_in_use
+from sellby.operators.days import per_day
+from sellby.operators.demand import line_units
+
+# A flag is negative, zero or positive, and only zero means sold out.
+_FLAG_SIGNS = 3
 
 
 def availability_calendar(
@@ -48,21 +54,34 @@ def sales_with_availability(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return sales.join(flags, LISTING_DAY, "left").fillna(1, ["snapshots"])
 
 
-def closed_days(calendar: DataFrame) -> DataFrame:
-    """Each listing and `order_day` for which every snapshot says sold out, marked as `closed`."""
-    return (
-        calendar.groupBy(*LISTING, F.col("sales_day").alias("order_day"))
-        .agg(F.bool_and(F.col("available").eqNullSafe(0)).alias("closed"))
-        .where("closed")
-    )
+def sales_and_closures(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each listing and `order_day` that has `units` or is `closed`, which means that every snapshot says sold out."""
+    closed = F.col("available").eqNullSafe(0).alias("closed")
+    snapshots = calendar.select(*LISTING, F.col("sales_day").alias("order_day"), closed)
+    events = line_units(lines).unionByName(snapshots, allowMissingColumns=True)
+    days = per_day(events, LISTING, "order_day", units=F.sum, closed=F.bool_and).fillna(False, ["closed"])
+    return days.where(F.col("units").isNotNull() | F.col("closed"))
+
+
+def _sightings(calendar: DataFrame, day: str) -> DataFrame:
+    """Each snapshot with a flag as one number, `sighting`, that rises with its time and falls with its flag."""
+    flag = F.col("available")
+    sighting = F.unix_micros("created_at") * _FLAG_SIGNS - F.signum(flag).cast("bigint")
+    return calendar.where(flag.isNotNull()).select(*LISTING, F.col("sales_day").alias(day), sighting.alias("sighting"))
+
+
+def _sighted_sold_out() -> Column:
+    return (F.col("sighting") % _FLAG_SIGNS == 0).alias("sold_out")
 
 
 def daily_states(calendar: DataFrame) -> DataFrame:
     """`sold_out` per listing and sales day, by its latest snapshot with a flag; the lowest flag on a tie."""
-    flag = F.col("available")
-    recency = F.unix_micros("created_at") * 3 - F.signum(flag).cast("bigint")
-    return (
-        calendar.where(flag.isNotNull())
-        .groupBy(*LISTING, "sales_day")
-        .agg(F.max_by(flag == 0, recency).alias("sold_out"))
-    )
+    days = per_day(_sightings(calendar, "sales_day"), LISTING, "sales_day", sighting=F.max)
+    return days.select(*LISTING, "sales_day", _sighted_sold_out())
+
+
+def states_with_sales(calendar: DataFrame, lines: DataFrame) -> DataFrame:
+    """The daily states by `order_day`, each with the `units` of that day's lines. Both facts share one shuffle."""
+    events = _sightings(calendar, "order_day").unionByName(line_units(lines), allowMissingColumns=True)
+    days = per_day(events, LISTING, "order_day", sighting=F.max, units=F.sum).dropna(subset="sighting")
+    return days.select(*LISTING_DAY, _sighted_sold_out(), or_zero("units").alias("units"))

@@ -60,6 +60,11 @@ def filter_assortment(product: DataFrame, scope: Assortment) -> DataFrame:
     return product.where(all_of(conditions))
 
 
+def sku_names(product: DataFrame) -> DataFrame:
+    """Each sku with its `sku_name` in both languages, as the shop displays it."""
+    return product.select("sku", labels.display_label(F.col("name"), "<br>", F.col("name_en")).alias("sku_name"))
+
+
 def list_prices(product_price: DataFrame) -> DataFrame:
     """Price rows whose `base_price` falls back to the current price."""
     return product_price.withColumn("base_price", base_price(F.col("base_price"), F.col("price")))
@@ -177,8 +182,13 @@ def recent_offers(promotion: DataFrame, as_of: RunClock) -> DataFrame:
     return promotion.where(F.col("start_epoch") > midnight_epoch(as_of.day(-1)))
 
 
-def previous_discount(promotion: DataFrame, product_price: DataFrame, as_of: RunClock) -> DataFrame:
-    """Each listing's latest recent offer; the deepest, if several start together. A listing has one price id."""
+def latest_offers(promotion: DataFrame, as_of: RunClock) -> DataFrame:
+    """Per price id, the start and `previous_discount` of its latest recent offer; the deepest, on a tie."""
     latest = F.max(F.struct("start_epoch", F.col("discount_pct").alias("previous_discount"))).alias("latest")
-    per_price = recent_offers(promotion, as_of).groupBy("price_id").agg(latest)
-    return with_listing(per_price, product_price).select(*LISTING, "latest.*")
+    return recent_offers(promotion, as_of).groupBy("price_id").agg(latest).select("price_id", "latest.*")
+
+
+def previous_discount(promotion: DataFrame, product_price: DataFrame, as_of: RunClock) -> DataFrame:
+    """The latest offers by listing. A listing has one price id."""
+    listed = with_listing(latest_offers(promotion, as_of), product_price)
+    return listed.select(*LISTING, "start_epoch", "previous_discount")

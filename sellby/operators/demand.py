@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellby.clock import RunClock
-from sellby.functions.numeric import total
+from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
+from sellby.operators.days import per_day
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import all_of, distinct_rows, keep_positive
 from sellby.policy import Assortment
@@ -53,9 +54,14 @@ def purchases(lines: DataFrame, first: date | None = None, last: date | None = N
     return keep_positive(filter_order_window(lines, first, last), "quantity")
 
 
+def line_units(lines: DataFrame) -> DataFrame:
+    """Each line as its listing, order day and `units`, a null quantity counting 0."""
+    return lines.select(*LISTING_DAY, or_zero("quantity").alias("units"))
+
+
 def daily_units(lines: DataFrame) -> DataFrame:
     """`units` per listing and order day, null quantities counting 0."""
-    return lines.groupBy(LISTING_DAY).agg(total("quantity").alias("units"))
+    return per_day(line_units(lines), LISTING, "order_day", units=F.sum)
 
 
 def daily_sales(lines: DataFrame, as_of: RunClock, scope: Assortment, days: int) -> DataFrame:
@@ -78,23 +84,43 @@ def collapse_booking_days(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _due_lines(lines: DataFrame, as_of: RunClock) -> DataFrame:
+    due = filter_order_window(lines, as_of.day(-1), by="delivery_day")
+    return due.select(*LISTING, F.col("quantity").alias("booking"))
+
+
 def delivery_bookings(lines: DataFrame, as_of: RunClock) -> DataFrame:
     """Units due for delivery from yesterday on, per listing."""
-    booked = filter_order_window(lines, as_of.day(-1), by="delivery_day")
-    return booked.groupBy(LISTING).agg(F.sum("quantity").alias("booking"))
+    return _due_lines(lines, as_of).groupBy(LISTING).agg(F.sum("booking").alias("booking"))
 
 
-def trailing_sales(lines: DataFrame, as_of: RunClock) -> DataFrame:
-    """Units and days with purchases in the short and the long window, for listings sold in the short one."""
+def bookings_and_sales(lines: DataFrame, as_of: RunClock, days: int, *measures: Column) -> DataFrame:
+    """Each listing's delivery `booking` beside `measures` of its sales in the last `days`, in one shuffle.
+
+    The two kinds of line are read apart, so that each scan can skip the files outside its own dates.
+    """
+    sold = filter_order_window(lines, *as_of.history(days)).select(*LISTING_DAY, "quantity")
+    both = sold.unionByName(_due_lines(lines, as_of), allowMissingColumns=True)
+    return both.groupBy(LISTING).agg(F.sum("booking").alias("booking"), *measures)
+
+
+def trailing_measures(as_of: RunClock) -> list[Column]:
+    """Units and days with purchases in the short and the long window; null unless sold in the short one."""
     age = F.datediff(F.lit(as_of.day()), "order_day")
     # One flag per day counts the distinct days without the second shuffle of a distinct count.
     sold_on = [F.max((age == days).cast("bigint")) for days in range(1, LONG_WINDOW_DAYS + 1)]
+    sold_lately = sum(sold_on[:SHORT_WINDOW_DAYS]) > 0
     measures = []
     for days in (SHORT_WINDOW_DAYS, LONG_WINDOW_DAYS):
-        measures.append(total("quantity", where=age <= days).alias(f"units_{days}d"))
-        measures.append(sum(sold_on[:days]).alias(f"days_{days}d"))
-    recent = filter_order_window(lines, as_of.day(-LONG_WINDOW_DAYS), as_of.day(-1))
-    return keep_positive(recent.groupBy(LISTING).agg(*measures), f"days_{SHORT_WINDOW_DAYS}d")
+        measures.append(F.when(sold_lately, total("quantity", where=age <= days)).alias(f"units_{days}d"))
+        measures.append(F.when(sold_lately, sum(sold_on[:days])).alias(f"days_{days}d"))
+    return measures
+
+
+def trailing_sales(lines: DataFrame, as_of: RunClock) -> DataFrame:
+    """The trailing measures of the listings that sold in the short window."""
+    recent = filter_order_window(lines, *as_of.history(LONG_WINDOW_DAYS))
+    return keep_positive(recent.groupBy(LISTING).agg(*trailing_measures(as_of)), f"days_{SHORT_WINDOW_DAYS}d")
 
 
 def fill_missing_demand(df: DataFrame, *columns: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import HOUR
-from sellby.operators.lookups import broadcast_if_small
+from sellby.operators.lookups import broadcast_if_small, join_lookup
+from sellby.operators.rows import spread
 from sellby.operators.running import SlicedOrder, running_totals
 from sellby.workspace import materialize
 
@@ -26,6 +27,7 @@ _AS_OF_BIN_DAYS = 7
 
 # A key is crowded if more of its periods than this share a bin.
 CROWD = 32
+_CROWD_SHARES = 16
 
 
 def _bin_bits(start: Column, end: Column) -> Column:
@@ -92,18 +94,25 @@ def totals_in_periods(
     return so_far.dropna(subset="_period").groupBy("_period").agg(*sums).select("_period.*", "*").drop("_period")
 
 
-def overlapping_pairs(periods: DataFrame, key: str, identity: str, start: str, end: str) -> DataFrame:
+def overlapping_pairs(
+    periods: DataFrame, key: str, identity: str, start: str, end: str, crowd: int = CROWD
+) -> DataFrame:
     """Each two periods of a key that share time, as the structs `earlier` and `later`.
 
-    Two periods overlap exactly if the later one starts while the earlier one is in force.
+    Two periods overlap exactly if the later one starts while the earlier one is in force. The few rows of a
+    crowded key can make very many pairs, so its starts are dealt into shares that each meet all its periods.
     """
     row = F.struct(*periods.columns)
-    earlier, later = F.col("earlier"), F.col("later")
-    starts = periods.where(F.col(start) < F.col(end)).select(key, row.alias("later"))
-    pairs = join_in_force(
-        starts, periods.select(key, row.alias("earlier")), [key], later[start], earlier[start], earlier[end]
-    )
-    return pairs.where((earlier[start] < later[start]) | (earlier[identity] < later[identity]))
+    earlier, later, shares = F.col("earlier"), F.col("later"), F.lit(1)
+    timed = periods.where(F.col(start) < F.col(end))
+    crowded = crowded_keys(timed, [key], F.col(start), F.col(end), crowd)
+    if crowded is not None:
+        flagged = join_lookup(timed, crowded.withColumn("_shares", F.lit(_CROWD_SHARES)), [key], "left")
+        timed, shares = spread(flagged), F.coalesce("_shares", shares)
+    starts = timed.select(key, F.pmod(F.hash(identity), shares).alias("_share"), row.alias("later"))
+    running = timed.select(key, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"), row.alias("earlier"))
+    pairs = join_in_force(starts, running, [key, "_share"], later[start], earlier[start], earlier[end])
+    return pairs.where((earlier[start] < later[start]) | (earlier[identity] < later[identity])).drop("_share")
 
 
 def join_as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:

@@ -85,9 +85,9 @@ def quantity_to_clear(batches: DataFrame) -> DataFrame:
     return booked.withColumn("qty_to_clear", F.col("quantity") - F.col("booking"))
 
 
-def attach_history(listings: DataFrame, sold: DataFrame, previous: DataFrame) -> DataFrame:
-    """Add each listing's trailing sales and previous discount."""
-    joined = listings.join(sold, LISTING, "left").join(previous.drop("start_epoch"), LISTING, "left")
+def attach_history(listings: DataFrame, demand: DataFrame, latest_offers: DataFrame) -> DataFrame:
+    """Add each listing's booking, trailing sales and previous discount."""
+    joined = listings.join(demand, LISTING, "left").join(latest_offers.drop("start_epoch"), "price_id", "left")
     return fill_missing_demand(joined, "units_2d", "units_4d")
 
 
@@ -138,10 +138,10 @@ def exclude_restricted(df: DataFrame, restrictions: Sequence[Restriction]) -> Da
     return df.where(~is_restricted(restrictions))
 
 
-def attach_price_floor(df: DataFrame, floors: DataFrame) -> DataFrame:
-    """Add each sku's `floor_price`: its highest listed minimum, or 0."""
+def attach_price_floor(skus: DataFrame, floors: DataFrame) -> DataFrame:
+    """Add `floor_price` to a table with one row per sku: the sku's highest listed minimum, or 0."""
     highest = floors.groupBy("sku").agg(F.max("floor_price").alias("floor_price"))
-    return join_lookup(df, highest, ["sku"], "left").fillna(0.0, ["floor_price"])
+    return skus.join(highest, "sku", "left").fillna(0.0, ["floor_price"])
 
 
 def price_markdowns(markdowns: DataFrame) -> DataFrame:

@@ -41,10 +41,14 @@ def latest_rows(df: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     return first_per(df, keys, 1, *map(F.desc, version)).drop("rank")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows to all cores before a step that multiplies them. Spark sizes its tasks by their input alone."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def repeat_rows(df: DataFrame, count: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Turn the column `count` back into that many equal rows. A large count is shared among tasks."""
     copies = F.col(count)
     shares = df.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(per_task))))
     numbers = F.sequence(F.lit(1), F.least(copies - F.col("_done"), F.lit(per_task)))
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    return shares.repartition(tasks).withColumn("_copy", F.explode(numbers)).drop(count, "_done", "_copy")
+    return spread(shares).withColumn("_copy", F.explode(numbers)).drop(count, "_done", "_copy")

@@ -2,7 +2,8 @@
 
 A plain window sorts each group in one task. Here a group is cut into slices that follow its order. Every
 slice accumulates on its own, and only its first row meets the group's other slices to learn what they carry
-forward. No task sees more than one slice, or one row per slice, and the input is read once.
+forward. No task sees more than one slice, or one row per slice, and the input is read once. That takes three
+shuffles, so a caller that has checked that no group is large can do without slices and pay for one.
 """
 
 from __future__ import annotations
@@ -18,17 +19,26 @@ from pyspark.sql import functions as F
 from sellby.functions.numeric import or_zero, total
 from sellby.workspace import materialize
 
+# One task sorts a group of up to this many rows in milliseconds.
+LARGE_GROUP_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class SlicedOrder:
     """Rows grouped by `keys` and sorted by `order`.
 
-    `slice_by` must not be null and must never decrease along the order, like the day of an instant.
+    `slice_by` must not be null and must never decrease along the order, like the day of an instant. Without
+    it, each group is sorted whole.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice_by: Column
+    slice_by: Column | None
+
+
+def has_large_groups(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group needs slices. Only the keys are read, and they are counted before their shuffle."""
+    return not df.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS).isEmpty()
 
 
 def running_totals(df: DataFrame, along: SlicedOrder, **values: Column) -> DataFrame:
@@ -41,6 +51,10 @@ def earlier_peaks(df: DataFrame, along: SlicedOrder, **values: Column) -> DataFr
     return _accumulate(df, along, values, F.max, lambda carried, earlier, _: F.greatest(carried, earlier))
 
 
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _accumulate(
     df: DataFrame,
     along: SlicedOrder,
@@ -48,21 +62,22 @@ def _accumulate(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column, Column], Column],
 ) -> DataFrame:
+    if along.slice_by is None:
+        earlier = _earlier_rows(Window.partitionBy(*along.keys).orderBy(*along.order))
+        return df.withColumns(
+            {name: combine(F.lit(None), aggregate(value).over(earlier), value) for name, value in values.items()}
+        )
+
     whole_slice = Window.partitionBy(*along.keys, "_slice")
     in_order = whole_slice.orderBy(*along.order)
-    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
     within = {"_first": F.row_number().over(in_order) == 1}
     for name, value in values.items():
-        within[f"_earlier_{name}"] = aggregate(value).over(earlier_rows)
+        within[f"_earlier_{name}"] = aggregate(value).over(_earlier_rows(in_order))
         within[f"_whole_{name}"] = aggregate(value).over(whole_slice)
 
     # The first rows of all slices share one partition; every other row stays with its slice.
     first = F.col("_first")
-    earlier_slices = (
-        Window.partitionBy(*along.keys, F.when(~first, F.col("_slice")))
-        .orderBy("_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = _earlier_rows(Window.partitionBy(*along.keys, F.when(~first, F.col("_slice"))).orderBy("_slice"))
     across = {
         f"_carried_{name}": aggregate(F.when(first, F.col(f"_whole_{name}"))).over(earlier_slices)
         for name in values
@@ -90,7 +105,7 @@ def rank_in_large_groups(df: DataFrame, key: str, order: Sequence[Column | str],
     sliced = materialize(df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
 
     def before(window: WindowSpec, column: str) -> Column:
-        return or_zero(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+        return or_zero(F.sum(column).over(_earlier_rows(window)))
 
     # One row per group and slice: no more than the number of groups plus the number of partitions.
     group = Window.partitionBy(key)

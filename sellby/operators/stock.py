@@ -13,12 +13,27 @@ from sellby.operators.rows import all_of
 from sellby.operators.running import SlicedOrder, running_totals
 from sellby.policy import StockScope
 
+# What the warehouse system keeps per sku about how long, and how, it may be stored.
+ITEM_LIMITS = ["storage_class", "shelf_life", "outbound_days", "receiving_days", "reminder_days"]
+
 
 def location_units() -> Column:
     """The free and the allocated units of a balance row; unknown if either is."""
     return F.col("quantity") + F.col("allocated_qty")
 
 
+def filter_tracked_stock(stock_batch: DataFrame, product: DataFrame, scope: StockScope) -> DataFrame:
+    """The batch records of products whose shelf life is tracked and that lie in a job's scope, with their limits."""
+    conditions = [F.col("check_shelf_life") == 1]
+    if scope.storage_classes is not None:
+        conditions.append(F.col("storage_class").isin(*scope.storage_classes))
+    if scope.min_category is not None:
+        conditions.append(F.col("category_id") >= scope.min_category)
+    if scope.max_category is not None:
+        conditions.append(F.col("category_id") <= scope.max_category)
+    return stock_batch.join(product.where(all_of(conditions)).select("sku", *ITEM_LIMITS), "sku")
+
+
 def batch_stock(stock_batch: DataFrame, stock_balance: DataFrame, scope: StockScope) -> DataFrame:
     """Each batch record in a sellable location, with the location's `balance`.
 
@@ -31,50 +46,25 @@ def batch_stock(stock_batch: DataFrame, stock_balance: DataFrame, scope: StockSc
 
 
 def batch_quantity(stock: DataFrame) -> DataFrame:
-    """Units per batch over all its records; null if no balance is known."""
-    return stock.groupBy(BATCH).agg(F.sum("balance").alias("quantity"))
-
-
-def describe_batches(batches: DataFrame, product: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
-    """Add the product's limits, the warehouse's zone and org, the shipping cutoff and the expiry date."""
-    items = product.select(
-        "sku",
-        "name",
-        "name_en",
-        "storage_class",
-        "category_id",
-        "check_shelf_life",
-        "shelf_life",
-        "outbound_days",
-        "receiving_days",
-        "reminder_days",
-    )
-    expiry = F.col("expire_epoch")
-    return (
-        batches.join(items, "sku")
-        .join(warehouse_dim.select("warehouse_id", "org", "is_active", "time_zone"), "warehouse_id")
-        .withColumns(
-            {
-                "cutoff_epoch": days_before(expiry, F.col("outbound_days")),
-                "reminder_epoch": days_before(expiry, F.col("reminder_days")),
-                "expiry_date": local_expiry_date(expiry, F.col("time_zone")),
-            }
-        )
-    )
+    """Units per batch over all its tracked records; null if no balance is known.
 
+    The limits are part of the key, so Spark applies a later filter on a batch's dates to its records, before they
+    are joined to the balances.
+    """
+    return stock.groupBy(*BATCH, *ITEM_LIMITS).agg(F.sum("balance").alias("quantity"))
 
-def filter_tracked_stock(batches: DataFrame, scope: StockScope) -> DataFrame:
-    """The described batches whose shelf life is tracked and that lie in a job's scope."""
-    conditions = [F.col("check_shelf_life") == 1]
-    if scope.storage_classes is not None:
-        conditions.append(F.col("storage_class").isin(*scope.storage_classes))
-    if scope.min_category is not None:
-        conditions.append(F.col("category_id") >= scope.min_category)
-    if scope.max_category is not None:
-        conditions.append(F.col("category_id") <= scope.max_category)
-    if scope.active_warehouses_only:
-        conditions.append(F.col("is_active") == 1)
-    return batches.where(all_of(conditions))
+
+def describe_batches(batches: DataFrame, warehouse_dim: DataFrame, scope: StockScope) -> DataFrame:
+    """The batches in a scope's warehouses, with zone, org, reminder instant, shipping cutoff and expiry date."""
+    warehouses = warehouse_dim.where(F.col("is_active") == 1) if scope.active_warehouses_only else warehouse_dim
+    expiry = F.col("expire_epoch")
+    return batches.join(warehouses.select("warehouse_id", "org", "time_zone"), "warehouse_id").withColumns(
+        {
+            "cutoff_epoch": days_before(expiry, F.col("outbound_days")),
+            "reminder_epoch": days_before(expiry, F.col("reminder_days")),
+            "expiry_date": local_expiry_date(expiry, F.col("time_zone")),
+        }
+    )
 
 
 def filter_shippable(batches: DataFrame, as_of: RunClock) -> DataFrame:
@@ -137,20 +127,21 @@ def attach_sku_master(batches: DataFrame, warehouses: DataFrame, master: DataFra
     )
 
 
-def running_net_stock(stock: DataFrame) -> DataFrame:
+def running_net_stock(stock: DataFrame, crowded: bool = True) -> DataFrame:
     """Add `running_total`: quantity less booking, accumulated per item from the earliest expiry.
 
-    It is unknown from the first unknown quantity on. A row without an org stands alone.
+    It is unknown from the first unknown quantity on. A row without an org stands alone. `crowded` says that a sku
+    may have too many batches for one task.
     """
     net = F.col("quantity") - F.col("booking")
-    by_expiry = SlicedOrder(
-        STOCK_ITEM, ["expire_epoch", "inventory_warehouse_id", "booking_day"], epoch_day(F.col("expire_epoch"))
-    )
+    by_day = epoch_day(F.col("expire_epoch")) if crowded else None
+    by_expiry = SlicedOrder(STOCK_ITEM, ["expire_epoch", "inventory_warehouse_id", "booking_day"], by_day)
     summed = running_totals(stock, by_expiry, net_units=net, unknown_rows=net.isNull().cast("int"))
     running_total = F.when(F.col("org").isNull(), net).when(F.col("unknown_rows") == 0, F.col("net_units"))
     return summed.withColumn("running_total", running_total).drop("net_units", "unknown_rows")
 
 
-def first_expiring_first() -> SlicedOrder:
-    """The order in which a listing's batches are sold."""
-    return SlicedOrder(LISTING, ["cutoff_epoch", "warehouse_id"], epoch_day(F.col("cutoff_epoch")))
+def first_expiring_first(crowded: bool = True) -> SlicedOrder:
+    """The order in which a listing's batches are sold, cut into days if a sku may be `crowded` with batches."""
+    by_day = epoch_day(F.col("cutoff_epoch")) if crowded else None
+    return SlicedOrder(LISTING, ["cutoff_epoch", "warehouse_id"], by_day)

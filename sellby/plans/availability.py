@@ -7,9 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellby.keys import LISTING_DAY
 from sellby.operators import availability
-from sellby.operators.demand import daily_units
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.tables import Inputs, Tables
 
@@ -24,8 +22,7 @@ def listing_calendar(
 def observed_days(tables: Tables, lines: DataFrame, first: date, last: date) -> DataFrame:
     """Each listing and `order_day` of a span whose state is known, with `sold_out` and the lines' `units`."""
     calendar = listing_calendar(tables, first).where(F.col("sales_day") <= F.lit(last))
-    states = availability.daily_states(calendar).withColumnRenamed("sales_day", "order_day")
-    return states.join(daily_units(lines), LISTING_DAY, "left").fillna(0, ["units"])
+    return availability.states_with_sales(calendar, lines)
 
 
 def availability_calendar(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:

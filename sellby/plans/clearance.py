@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.dates import days_to_ship
-from sellby.functions.labels import display_label
 from sellby.functions.risk import cover_days
 from sellby.keys import BATCH, LISTING
 from sellby.operators import catalog, demand, pricing, stock
@@ -79,7 +78,6 @@ class ClearancePlan:
         """Batches that have entered their reminder window and can still be shipped."""
         return stock.filter_reminder_window(tracked_batches(self.tables, self.policy.stock), self.as_of).select(
             *BATCH,
-            display_label(F.col("name"), "<br>", F.col("name_en")).alias("sku_name"),
             "storage_class",
             "quantity",
             "shelf_life",
@@ -90,6 +88,17 @@ class ClearancePlan:
             days_to_ship(F.col("cutoff_epoch"), self.as_of).alias("days_to_ship"),
         )
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """Names can be long, so they are joined last and are not carried through the shuffles before."""
+        return catalog.sku_names(self.tables["product"])
+
+    @cached_property
+    def offerable(self) -> DataFrame:
+        """The skus that are not exempt from clearance, with their name and price floor."""
+        allowed = pricing.exclude_skus(self.names, self.tables["exemptions"], "clearance")
+        return pricing.attach_price_floor(allowed, self.tables["price_floors"])
+
     @cached_property
     def prices(self) -> DataFrame:
         sources = self.tables.open("forecast", "product", "warehouse_dim", "product_price")
@@ -115,10 +124,9 @@ class ClearancePlan:
         return pricing.enrich_clearance(batches, listings, self.costs)
 
     def _candidates_with(self, listings: DataFrame) -> DataFrame:
-        priced = keep_positive(listings, "base_price").join(self.bookings, LISTING, "left")
         return (
             stock.map_pool_to_orgs(self.pool, self.tables["warehouse_map"])
-            .transform(self._enrich, priced)
+            .transform(self._enrich, keep_positive(listings, "base_price"))
             .transform(pricing.quantity_to_clear)
             .transform(keep_positive, "qty_to_clear")
         )
@@ -126,13 +134,16 @@ class ClearancePlan:
     @cached_property
     def candidates(self) -> DataFrame:
         """Pool batches that are priced, sellable and not wholly booked."""
-        return self._candidates_with(self.prices)
+        return self._candidates_with(self.prices.join(self.bookings, LISTING, "left"))
 
     @cached_property
     def scored(self) -> DataFrame:
         """Every candidate with its raw discount. All that is known of a listing meets its batches in one join."""
         self.tables.open(*CLEARANCE_SOURCES)
-        listings = pricing.attach_history(self.prices, self.sales, self.previous)
+        measures = demand.trailing_measures(self.as_of)
+        orders = demand.bookings_and_sales(self.tables["order_line"], self.as_of, demand.LONG_WINDOW_DAYS, *measures)
+        offers = catalog.latest_offers(self.tables["promotion"], self.as_of)
+        listings = pricing.attach_history(self.prices, orders, offers)
         return pricing.score_markdowns(self._candidates_with(listings), self.policy)
 
     @cached_property
@@ -141,8 +152,7 @@ class ClearancePlan:
         return (
             pricing.finalize_discount(self.scored, self.policy)
             .transform(pricing.exclude_restricted, self.policy.restrictions)
-            .transform(pricing.exclude_skus, self.tables["exemptions"], "clearance")
-            .transform(pricing.attach_price_floor, self.tables["price_floors"])
+            .transform(join_lookup, self.offerable, ["sku"])
             .transform(pricing.price_markdowns)
             .withColumn("run_date", F.lit(self.as_of.run_date))
         )
@@ -176,7 +186,8 @@ def clearance_pool(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Batches that have entered their reminder window and can still be shipped."""
-    return ClearancePlan.of(spark, data, as_of, policy).pool
+    plan = ClearancePlan.of(spark, data, as_of, policy)
+    return plan.pool.join(plan.names, "sku").select(*BATCH, "sku_name", *plan.pool.drop(*BATCH).columns)
 
 
 def price_forecast(
@@ -213,7 +224,8 @@ def clearance_candidates(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Pool batches with their org, price, cost and bookings, where something is left to clear."""
-    return ClearancePlan.of(spark, data, as_of, policy).candidates.select(
+    plan = ClearancePlan.of(spark, data, as_of, policy)
+    return plan.candidates.join(plan.names, "sku").select(
         *_LISTED_BATCH,
         "sku_name",
         "expiry_date",

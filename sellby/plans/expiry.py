@@ -16,7 +16,7 @@ from sellby.keys import BATCH, LISTING
 from sellby.operators import availability, catalog, demand, pricing, stock
 from sellby.operators.rows import distinct_rows, keep_positive, repeat_rows
 from sellby.plans.availability import listing_calendar
-from sellby.plans.stock import STOCK_SOURCES, tracked_batches
+from sellby.plans.stock import STOCK_SOURCES, has_crowded_skus, tracked_batches
 from sellby.policy import DEFAULT_POLICY, ExpiryPolicy, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.tables import Inputs, Tables
@@ -115,6 +115,10 @@ class ExpiryPlan:
             )
         )
 
+    @cached_property
+    def crowded(self) -> bool:
+        return has_crowded_skus(self.tables)
+
     @cached_property
     def master(self) -> DataFrame:
         sources = self.tables.open("inventory", "product", "warehouse_dim", "product_price")
@@ -170,7 +174,7 @@ class ExpiryPlan:
         self.tables.open(*EXPIRY_SOURCES)
         return (
             demand.attach_demand(self.listed_stock, self.rates, self.bookings)
-            .transform(stock.running_net_stock)
+            .transform(stock.running_net_stock, self.crowded)
             .transform(pricing.raise_expiry_alerts, self.policy)
             .transform(pricing.price_expiry_alerts, self.policy)
         )
@@ -253,7 +257,7 @@ def running_net_stock(
 ) -> DataFrame:
     """Chilled stock net of bookings, accumulated from the earliest expiry."""
     plan = ExpiryPlan.of(spark, data, as_of, policy)
-    return stock.running_net_stock(demand.attach_bookings(plan.listed_stock, plan.bookings)).select(
+    return stock.running_net_stock(demand.attach_bookings(plan.listed_stock, plan.bookings), plan.crowded).select(
         *_SCORED_ROW, "org", "physical_warehouse", "quantity", "available_qty", "booking", "running_total"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellby.keys import BATCH, LOCATION
 from sellby.operators import stock
+from sellby.operators.running import has_large_groups
 from sellby.policy import StockScope
 from sellby.sources.tables import Inputs, Tables, read_table
 
@@ -18,13 +19,18 @@ def tracked_batches(tables: Tables, scope: StockScope = ALL_TRACKED_STOCK) -> Da
     """Every batch in `scope` with its quantity, limits and dates."""
     stock_batch, stock_balance, product, warehouse_dim = tables.open(*STOCK_SOURCES)
     return (
-        stock.batch_stock(stock_batch, stock_balance, scope)
+        stock.filter_tracked_stock(stock_batch, product, scope)
+        .transform(stock.batch_stock, stock_balance, scope)
         .transform(stock.batch_quantity)
-        .transform(stock.describe_batches, product, warehouse_dim)
-        .transform(stock.filter_tracked_stock, scope)
+        .transform(stock.describe_batches, warehouse_dim, scope)
     )
 
 
+def has_crowded_skus(tables: Tables) -> bool:
+    """Whether a sku has so many batch records that its running totals must be shared among tasks."""
+    return has_large_groups(tables["stock_batch"], ["sku"])
+
+
 def batch_stock(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where each batch lies: its sellable locations with the balance that each contributes."""
     records = stock.batch_stock(*Tables.of(spark, data).open("stock_batch", "stock_balance"), ALL_TRACKED_STOCK)

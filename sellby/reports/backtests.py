@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from sellby.clock import HOUR, SNAPSHOT, RunClock
 from sellby.functions.dates import hour_of_day, wall_clock_seconds
 from sellby.functions.numeric import at_least_zero, total
-from sellby.keys import LISTING, LISTING_DAY
-from sellby.operators.availability import closed_days
+from sellby.keys import LISTING
+from sellby.operators.availability import sales_and_closures
 from sellby.operators.catalog import org_time_zones, with_listing
-from sellby.operators.demand import daily_units, filter_order_window
+from sellby.operators.demand import filter_order_window
 from sellby.operators.rows import keep_positive
 from sellby.plans.availability import listing_calendar
 from sellby.policy import DEFAULT_POLICY, Policy
@@ -23,18 +23,17 @@ from sellby.sources.tables import Inputs, Tables
 SCORED_DAYS = 28
 
 
-def rates_beside_outcomes(sales: DataFrame, closed: DataFrame, rate_days: int) -> DataFrame:
+def rates_beside_outcomes(days: DataFrame, rate_days: int) -> DataFrame:
     """Each run rate that a listing had on a `run_date`, with the `actual` units of that day.
 
     `calendar_rate` is the alternative in which days on sale without orders count in the divisor too. Days that
     were sold out neither enter a rate nor test one.
     """
-    age, is_closed = F.col("age"), F.col("closed").isNotNull()
+    age, is_closed = F.col("age"), F.col("closed")
     counted = (age > 0) & ~is_closed
     units = total("units", where=counted)
     return (
-        sales.join(closed, LISTING_DAY, "full")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(rate_days))))
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(rate_days))))
         .groupBy(*LISTING, F.date_add("order_day", age).alias("run_date"))
         .agg(
             F.count_if(counted).alias("sales_days"),
@@ -59,14 +58,14 @@ def run_rate_backtest(
     tables, rules = Tables.of(spark, data), policy.expiry
     first, last = as_of.history(SCORED_DAYS)
     since = first - timedelta(days=rules.run_rate_days)
-    sales = daily_units(filter_order_window(tables["order_line"], since, last))
-    closed = closed_days(listing_calendar(tables, since, rules.snapshots_after))
+    lines = filter_order_window(tables["order_line"], since, last)
+    days = sales_and_closures(lines, listing_calendar(tables, since, rules.snapshots_after))
     actual, scores = F.col("actual"), []
     for rate in ("run_rate", "calendar_rate"):
         scores.append(F.when(F.sum(actual) > 0, F.sum(rate) / F.sum(actual)).alias(f"{rate}_bias"))
         scores.append(F.avg(F.abs(F.col(rate) - actual)).alias(f"{rate}_error"))
     return (
-        rates_beside_outcomes(sales, closed, rules.run_rate_days)
+        rates_beside_outcomes(days, rules.run_rate_days)
         .where(F.col("run_date").between(first, last))
         .groupBy("org", "sales_days")
         .agg(F.count("*").alias("predictions"), F.sum(actual).alias("actual_units"), *scores)

@@ -1,8 +1,9 @@
 """Products that are bought together, to place a clearance offer beside its usual companions.
 
-The counts are exact for orders of any size. In an ordinary order, each wanted sku meets the order's other
-skus. A bulk order would make that quadratic, so it is never paired up: it becomes one bit in a mask per sku,
-and the bulk orders that two skus share are the bits they have in common.
+The counts are exact for orders of any size. An ordinary order is sent, as one basket, to each wanted sku in it.
+There the partners are counted and cut to the best few, so that pairs of skus are not shuffled. A bulk order would
+make this quadratic, so it is never paired up: it becomes one bit in a mask per sku, and the bulk orders that two
+skus share are the bits they have in common.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import bigint, or_zero
+from sellby.functions.numeric import bigint, or_zero, total
 from sellby.operators.demand import purchases
 from sellby.operators.lookups import broadcast_if_small, join_lookup
 from sellby.operators.rows import distinct_rows, first_per
@@ -22,6 +23,8 @@ from sellby.workspace import materialize
 
 BULK_ORDER_LINES = 1_000
 MASK_BITS = 63
+# The baskets of a sku with more lines than this are divided among tasks, whose counts are added up afterwards.
+LINES_PER_SHARE = 20_000
 
 _PAIR = ["sku", "partner_sku"]
 
@@ -30,6 +33,11 @@ def _as_partners(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({"sku": "partner_sku", "mask": "partner_mask"})
 
 
+def _best_first() -> list[Column]:
+    """The order of a sku's partners. It shares all its orders with itself, so that pair leads the list."""
+    return [F.col("sku") != F.col("partner_sku"), -F.col("shared_orders"), F.col("partner_sku")]
+
+
 def _bulk_in_common() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
 
@@ -59,21 +67,43 @@ def _bulk_contenders(masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame
     return join_lookup(wanted_masks, best, ["mask"]).select(_PAIR).unionByName(with_itself)
 
 
-def _shared_orders(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int) -> DataFrame:
-    """The `shared_orders` of each wanted sku with itself and with every partner that could be in its `top`."""
+def _count_baskets(lines: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
+    """Partial counts of `shared_orders`. Where one task knows a sku's whole count, only its best pairs are kept."""
+    baskets = lines.repartition("order_id").groupBy("order_id").agg(F.collect_set("sku").alias("basket"))
+    is_whole = (F.col("shares") == 1) & ~F.col("in_bulk")
+    # Counts that are not whole all tie, so the rank limit keeps every one of them.
+    standing = Window.partitionBy("sku", "share").orderBy(*(F.when(F.col("whole"), key) for key in _best_first()))
+    return (
+        baskets.withColumn("sku", F.explode("basket"))
+        .join(wanted, "sku")
+        .select("sku", F.pmod(F.xxhash64("order_id"), "shares").alias("share"), is_whole.alias("whole"), "basket")
+        .repartition("sku", "share")
+        .sortWithinPartitions("sku")
+        .withColumn("partner_sku", F.explode("basket"))
+        .groupBy(*_PAIR, "share", "whole")
+        .agg(F.count("*").alias("shared_orders"))
+        .withColumn("rank", F.rank().over(standing))
+        .where(F.col("rank") <= top + 1)
+        .select(*_PAIR, "shared_orders")
+    )
+
+
+def _shared_orders(lines: DataFrame, skus: DataFrame, top: int, bulk_size: int) -> DataFrame:
+    """The `shared_orders` of each of the `skus` with itself and with every partner that could be in its `top`."""
     bulk = _bulk_orders(lines, bulk_size)
     in_bulk = F.col("order_id").isin(bulk)
-    # Without the bulk orders no order is hot, so one shuffle by order serves both the distinct and the join.
-    baskets = lines.where(~in_bulk).select("order_id", "sku").dropna().repartition("order_id").distinct()
-    meetings = baskets.join(wanted, "sku", "left_semi").join(_as_partners(baskets), "order_id")
+    shares = F.ceil(F.count("*") / LINES_PER_SHARE).alias("shares")
+    sold = lines.groupBy("sku").agg(shares, F.bool_or(in_bulk).alias("in_bulk"))
+    wanted = broadcast_if_small(materialize(sold.join(skus, "sku", "left_semi")))
+    counts = _count_baskets(lines.where(~in_bulk), wanted, top)
     if not bulk:
-        return meetings.groupBy(_PAIR).agg(F.count("*").alias("shared_orders"))
+        return counts.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
     bit = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
     masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.bit_or(bit).alias("mask")))
     return (
-        meetings.unionByName(_bulk_contenders(masks, wanted, top), allowMissingColumns=True)
+        counts.unionByName(_bulk_contenders(masks, wanted, top), allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(F.count("order_id").alias("ordinary_orders"))
+        .agg(total("shared_orders").alias("ordinary_orders"))
         .transform(join_lookup, masks, ["sku"], "left")
         .transform(join_lookup, _as_partners(masks), ["partner_sku"], "left")
         .select(*_PAIR, (F.col("ordinary_orders") + or_zero(_bulk_in_common())).alias("shared_orders"))
@@ -83,10 +113,8 @@ def _shared_orders(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int
 def top_partners(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int = BULK_ORDER_LINES) -> DataFrame:
     """For each `wanted` sku, the `top` skus that share most orders with it. A sku counts once per order."""
     shared, is_other = F.col("shared_orders"), F.col("sku") != F.col("partner_sku")
-    # A sku shares all its orders with itself, so that pair leads its list and is the base of the confidence.
-    pairs = _shared_orders(lines, wanted, top, bulk_size)
     return (
-        first_per(pairs, ["sku"], top + 1, is_other, shared.desc(), "partner_sku")
+        first_per(_shared_orders(lines, wanted, top, bulk_size), ["sku"], top + 1, *_best_first())
         .withColumn("confidence", shared / F.max(shared).over(Window.partitionBy("sku")))
         .where(is_other)
         .select("sku", (F.col("rank") - 1).alias("partner_rank"), "partner_sku", shared, "confidence")
@@ -98,5 +126,4 @@ def bundle_partners(
 ) -> DataFrame:
     """For each sku in the clearance pool, the products most often bought with it."""
     plan = ClearancePlan.of(spark, data, as_of, policy)
-    wanted = broadcast_if_small(materialize(distinct_rows(plan.pool, "sku")))
-    return top_partners(purchases(plan.tables["order_line"]), wanted, top)
+    return top_partners(purchases(plan.tables["order_line"]), distinct_rows(plan.pool, "sku"), top)

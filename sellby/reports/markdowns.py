@@ -15,6 +15,7 @@ from sellby.functions.numeric import at_least_zero, bigint, total
 from sellby.keys import BATCH, LISTING
 from sellby.operators.demand import LONG_WINDOW_DAYS
 from sellby.operators.lookups import join_lookup
+from sellby.operators.pricing import is_restricted
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.operators.stock import mapped_warehouses
 from sellby.plans.clearance import CondensedClearance
@@ -88,26 +89,28 @@ def batch_outcomes(plan: CondensedClearance) -> DataFrame:
     plan.pool, plan.prices = in_parallel(
         plan.tables.spark, lambda: materialize(plan.pool), lambda: materialize(plan.prices)
     )
-    plan.scored = materialize(plan.scored)
 
     def flag(df: DataFrame, name: str, *keys: Column | str) -> DataFrame:
         return distinct_rows(df, *keys, F.lit(True).alias(name))
 
-    best_raw = plan.scored.groupBy(BATCH).agg(F.max(at_least_zero("raw_discount")).alias("best_raw"))
+    verdicts = plan.scored.groupBy(BATCH).agg(
+        F.bool_or(at_least_zero("raw_discount") > 0).alias("discounted"),
+        F.bool_or(is_restricted(plan.policy.restrictions)).alias("restricted"),
+    )
     in_stock = keep_positive(plan.tables["inventory"], "available_qty")
     sellable = flag(in_stock, "sellable", "sku", F.col("warehouse_id").alias("inventory_id"))
     outcome = (
-        F.when(F.col("offered"), "marked_down")
-        .when(F.col("best_raw") > 0, "excluded")
-        .when(F.col("best_raw").isNotNull(), "no_discount")
+        F.when(F.col("discounted") & F.col("offerable") & ~F.col("restricted"), "marked_down")
+        .when(F.col("discounted"), "excluded")
+        .when(~F.col("discounted"), "no_discount")
         .when(F.col("org").isNull(), "unmapped")
         .when(F.col("priced").isNull(), "no_price")
         .when(F.col("sellable").isNull(), "not_sellable")
         .otherwise("nothing_to_clear")
     )
     return (
-        plan.pool.join(flag(plan.recommendations, "offered", *BATCH), BATCH, "left")
-        .join(best_raw, BATCH, "left")
+        plan.pool.join(verdicts, BATCH, "left")
+        .transform(join_lookup, plan.offerable.select("sku", F.lit(True).alias("offerable")), ["sku"], "left")
         .join(mapped_warehouses(plan.tables["warehouse_map"]), "warehouse_id", "left")
         .transform(join_lookup, flag(keep_positive(plan.prices, "base_price"), "priced", *LISTING), LISTING, "left")
         .transform(join_lookup, sellable, ["sku", "inventory_id"], "left")

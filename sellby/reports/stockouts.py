@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import at_least_zero, total
-from sellby.keys import LISTING, LISTING_DAY
-from sellby.operators.availability import closed_days, daily_states
-from sellby.operators.demand import daily_units, filter_order_window
+from sellby.keys import LISTING
+from sellby.operators.availability import daily_states, sales_and_closures
+from sellby.operators.demand import filter_order_window
 from sellby.plans.availability import listing_calendar, observed_days
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.tables import Inputs, Tables
@@ -20,11 +20,11 @@ def rolling_run_rates(
 ) -> DataFrame:
     """The three-day run rate of every listing as it stood on every past run date."""
     tables = Tables.of(spark, data)
-    closed = closed_days(listing_calendar(tables, since=policy.expiry.snapshots_after))
+    calendar = listing_calendar(tables, since=policy.expiry.snapshots_after)
     served = F.sequence(F.date_add("order_day", 1), F.date_add("order_day", policy.expiry.run_rate_days))
     return (
-        daily_units(filter_order_window(tables["order_line"], last=as_of.day(-1)))
-        .join(closed, LISTING_DAY, "left_anti")
+        sales_and_closures(filter_order_window(tables["order_line"], last=as_of.day(-1)), calendar)
+        .where(~F.col("closed"))
         .withColumn("run_date", F.explode(served))
         .where(F.col("run_date") <= F.lit(as_of.day()))
         .groupBy(*LISTING, "run_date")

@@ -11,7 +11,7 @@ from sellby.functions.numeric import at_least_zero, total
 from sellby.keys import BATCH, LOCATION, STOCK_ITEM
 from sellby.operators.running import rank_in_large_groups
 from sellby.operators.stock import location_units
-from sellby.plans.clearance import clearance_pool
+from sellby.plans.clearance import ClearancePlan
 from sellby.plans.stock import tracked_batches
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.sinks import write_ordered_csv
@@ -31,7 +31,7 @@ def clearance_pick_list(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Write the clearance pool as one numbered work list per warehouse, most urgent cutoff first."""
-    pool = clearance_pool(spark, data, as_of, policy).select(*BATCH, "cutoff_epoch", "quantity")
+    pool = ClearancePlan.of(spark, data, as_of, policy).pool.select(*BATCH, "cutoff_epoch", "quantity")
     numbered = rank_in_large_groups(pool, "warehouse_id", ["cutoff_epoch", "sku"], "quantity").select(
         *pool.columns,
         "position",

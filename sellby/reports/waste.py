@@ -10,53 +10,56 @@ from sellby.functions.dates import days_left
 from sellby.functions.numeric import at_least_zero, or_zero, total, whole
 from sellby.functions.prices import effective_cost
 from sellby.keys import BATCH, LISTING
-from sellby.operators.demand import delivery_bookings, filter_order_window
+from sellby.operators.demand import bookings_and_sales, delivery_bookings, filter_order_window
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import first_per, keep_positive
 from sellby.operators.running import earlier_peaks, running_totals
 from sellby.operators.stock import first_expiring_first
-from sellby.plans.stock import tracked_batches
+from sellby.plans.stock import has_crowded_skus, tracked_batches
+from sellby.policy import StockScope
 from sellby.sources.tables import Inputs, Tables
 
+ACTIVE_STOCK = StockScope(active_warehouses_only=True)
 PACE_DAYS = 14
 TRANSFER_DAYS = 3
 
 
-def allocate_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:
+def allocate_bookings(batches: DataFrame, bookings: DataFrame, crowded: bool = True) -> DataFrame:
     """Serve each listing's booking from its batches in selling order.
 
     Adds `booked_units`, `free_units`, and `free_so_far`: the free units up to and including the batch.
     """
     quantity = F.col("quantity")
-    queued = running_totals(join_lookup(batches, bookings, LISTING, "left"), first_expiring_first(), so_far=quantity)
+    booked = join_lookup(batches, bookings, LISTING, "left")
+    queued = running_totals(booked, first_expiring_first(crowded), so_far=quantity)
     free_so_far = at_least_zero(F.col("so_far") - at_least_zero("booking"))
     free = F.least(quantity, free_so_far)
     allocated = {"booked_units": quantity - free, "free_units": free, "free_so_far": free_so_far}
     return queued.withColumns(allocated).drop("so_far", "booking")
 
 
-def waste_under(allocated: DataFrame, **demands: Column) -> DataFrame:
+def waste_under(allocated: DataFrame, crowded: bool, **demands: Column) -> DataFrame:
     """For each named demand until a batch's cutoff, add the units that the batch would waste under that name.
 
     Waste absorbs no demand, so a listing's waste so far is the highest excess of free units over demand at
     any cutoff so far. That makes the batch-by-batch recurrence a running maximum.
     """
     excesses = {name: F.col("free_so_far") - demand for name, demand in demands.items()}
-    wasted_before = earlier_peaks(allocated, first_expiring_first(), **excesses)
+    wasted_before = earlier_peaks(allocated, first_expiring_first(crowded), **excesses)
     return wasted_before.withColumns(
         {name: at_least_zero(excess - at_least_zero(name)) for name, excess in excesses.items()}
     )
 
 
-def project_waste(allocated: DataFrame) -> DataFrame:
+def project_waste(allocated: DataFrame, crowded: bool = True) -> DataFrame:
     """Split each batch's free units into `sold_units` and `waste_units`, given its `demand` until cutoff."""
-    projected = waste_under(allocated, waste_units=F.col("demand"))
+    projected = waste_under(allocated, crowded, waste_units=F.col("demand"))
     return projected.withColumn("sold_units", F.col("free_units") - F.col("waste_units"))
 
 
 def _sellable_batches(tables: Tables, as_of: RunClock) -> DataFrame:
-    shippable = (F.col("cutoff_epoch") > as_of.epoch) & (F.col("is_active") == 1) & F.col("org").isNotNull()
-    batches = keep_positive(tracked_batches(tables), "quantity").where(shippable)
+    shippable = (F.col("cutoff_epoch") > as_of.epoch) & F.col("org").isNotNull()
+    batches = keep_positive(tracked_batches(tables, ACTIVE_STOCK), "quantity").where(shippable)
     return batches.select(*BATCH, "org", "cutoff_epoch", "quantity")
 
 
@@ -73,14 +76,13 @@ def demand_over(days: Column) -> Column:
 
 def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
     """Every sellable batch with the units it will sell and waste at the pace of the last two weeks."""
-    lines = tables["order_line"]
-    pace = recent_pace(lines, as_of)
+    batches, crowded = _sellable_batches(tables, as_of), has_crowded_skus(tables)
+    orders = bookings_and_sales(tables["order_line"], as_of, PACE_DAYS, F.sum("quantity").alias("units_14d"))
     return (
-        _sellable_batches(tables, as_of)
-        .transform(allocate_bookings, delivery_bookings(lines, as_of).join(pace, LISTING, "full"))
+        allocate_bookings(batches, orders, crowded)
         .withColumns({"days_left": days_left(F.col("cutoff_epoch"), as_of), "units_14d": at_least_zero("units_14d")})
         .withColumn("demand", demand_over(F.col("days_left")))
-        .transform(project_waste)
+        .transform(project_waste, crowded)
         .select(*BATCH, "org", "days_left", "units_14d", "free_units", "sold_units", "waste_units")
     )
 
@@ -89,7 +91,7 @@ def booking_allocation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAP
     """Each org's bookings spread over its batches, instead of charging every batch the whole booking."""
     tables = Tables.of(spark, data)
     batches = _sellable_batches(tables, as_of)
-    allocated = allocate_bookings(batches, delivery_bookings(tables["order_line"], as_of))
+    allocated = allocate_bookings(batches, delivery_bookings(tables["order_line"], as_of), has_crowded_skus(tables))
     return allocated.select(*batches.columns, "booked_units", "free_units")
 
 
@@ -104,17 +106,16 @@ def waste_scenarios(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHO
     Waste that occurs at every pace needs a markdown now. Waste that needs a bad week can wait for one.
     """
     tables = Tables.of(spark, data)
-    lines, days = tables["order_line"], days_left(F.col("cutoff_epoch"), as_of)
-    first, last = as_of.history(weeks * WEEK_DAYS)
-    weeks_ago = F.floor(F.datediff(F.lit(last), "order_day") / WEEK_DAYS)
+    batches, crowded = _sellable_batches(tables, as_of), has_crowded_skus(tables)
+    days = days_left(F.col("cutoff_epoch"), as_of)
+    weeks_ago = F.floor(F.datediff(F.lit(as_of.day(-1)), "order_day") / WEEK_DAYS)
     weekly_units = F.array(*(at_least_zero(total("quantity", where=weeks_ago == week)) for week in range(weeks)))
-    paces = filter_order_window(lines, first, last).groupBy(LISTING).agg(weekly_units.alias("paces"))
+    orders = bookings_and_sales(tables["order_line"], as_of, weeks * WEEK_DAYS, weekly_units.alias("paces"))
     demands = {f"waste_{week}": F.floor(or_zero(F.col("paces")[week]) * days / WEEK_DAYS) for week in range(weeks)}
     wastes = [F.col(name) for name in demands]
     return (
-        _sellable_batches(tables, as_of)
-        .transform(allocate_bookings, delivery_bookings(lines, as_of).join(paces, LISTING, "full"))
-        .transform(waste_under, **demands)
+        allocate_bookings(batches, orders, crowded)
+        .transform(waste_under, crowded, **demands)
         .select(
             *BATCH,
             "org",

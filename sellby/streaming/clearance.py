@@ -15,6 +15,7 @@ from sellby.operators.rows import keep_positive
 from sellby.operators.running import running_totals
 from sellby.operators.stock import first_expiring_first
 from sellby.plans.clearance import ClearancePlan
+from sellby.plans.stock import has_crowded_skus
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, schema_of
 from sellby.sources.store import StoredTable
@@ -32,11 +33,11 @@ PROGRESS_SCHEMA = schema_of(
 )
 
 
-def queued_batches(pool: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
+def queued_batches(pool: DataFrame, warehouse_dim: DataFrame, crowded: bool = True) -> DataFrame:
     """Pool batches by the org they are cleared in, with the sales (`emptied_at`) that use each one up."""
     orgs = warehouse_dim.select("warehouse_id", F.col("map_org").alias("org")).dropna()
     batches = keep_positive(pool, "quantity").join(orgs, "warehouse_id")
-    queued = running_totals(batches, first_expiring_first(), emptied_at=F.col("quantity"))
+    queued = running_totals(batches, first_expiring_first(crowded), emptied_at=F.col("quantity"))
     return queued.select(*LISTING, "cutoff_epoch", "emptied_at")
 
 
@@ -69,7 +70,7 @@ def stream_clearance_progress(
     name = f"clearance_progress/{as_of.day()}"
     progress = StoredTable(spark, f"{out_dir}/{name}", PROGRESS_SCHEMA, "org")
     plan = ClearancePlan.of(spark, data_dir, as_of, policy)
-    batches = materialize(queued_batches(plan.pool, plan.tables["warehouse_dim"]))
+    batches = materialize(queued_batches(plan.pool, plan.tables["warehouse_dim"], has_crowded_skus(plan.tables)))
     if progress.is_empty:
         progress.replace((), pool_progress(batches.withColumn("sold_units", bigint(0))))
 

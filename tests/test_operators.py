@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sellby.clock import DAY
+from sellby.operators.days import per_day
 from sellby.operators.intervals import join_as_of, join_in_force, overlapping_pairs, totals_in_periods
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import repeat_rows
-from sellby.operators.running import SlicedOrder, earlier_peaks, rank_in_large_groups, running_totals
+from sellby.operators.running import SlicedOrder, earlier_peaks, has_large_groups, rank_in_large_groups, running_totals
 from sellby.reports.baskets import top_partners
 from sellby.reports.promotions import sales_during_offers
 from sellby.reports.waste import allocate_bookings, match_transfers, project_waste
@@ -28,10 +29,11 @@ lengths = st.sampled_from([-5, 0, 1, 7, 600, DAY, 400 * DAY, 2**62])
 periods = st.lists(st.tuples(st.integers(0, 1), st.integers(-700, 700), lengths), min_size=8, max_size=30)
 
 
+@pytest.mark.parametrize("sliced", [True, False])
 @given(keyed_values)
-def test_sliced_running_values_equal_a_plain_pass(spread_spark, pairs):
+def test_running_values_equal_a_plain_pass(spread_spark, sliced, pairs):
     rows = [(place, key, value) for place, (key, value) in enumerate(pairs)]
-    along = SlicedOrder(["key"], ["place"], F.floor(F.col("place") / 5))
+    along = SlicedOrder(["key"], ["place"], F.floor(F.col("place") / 5) if sliced else None)
     df = running_totals(frame(spread_spark, "place int, key int, value int", rows), along, total=F.col("value"))
     expected = []
     for place, key, value in rows:
@@ -48,6 +50,22 @@ def test_a_single_group_is_accumulated_by_several_tasks(spread_spark):
     assert max(count for _, count in values(per_task)) < 15_000
 
 
+def test_only_a_group_over_ten_thousand_rows_calls_for_slices(spark):
+    def in_groups_of(rows):
+        return spark.range(30_000).withColumn("key", F.floor(F.col("id") / rows))
+
+    assert not has_large_groups(in_groups_of(10_000), ["key"])
+    assert has_large_groups(in_groups_of(10_001), ["key"])
+
+
+@given(st.lists(st.tuples(st.integers(-15, 15), st.none() | st.integers(-9, 9), st.none() | st.booleans())))
+def test_days_that_travel_in_weeks_equal_grouping_by_day(spread_spark, drawn):
+    rows = [(n % 2, date(1970, 1, 1) + timedelta(days=offset), *rest) for n, (offset, *rest) in enumerate(drawn * 3)]
+    events = frame(spread_spark, "key int, day date, units long, closed boolean", rows)
+    grouped = events.groupBy("key", "day").agg(F.sum("units"), F.bool_and("closed")).dropna(thresh=3)
+    assert values(per_day(events, ["key"], "day", units=F.sum, closed=F.bool_and)) == values(grouped)
+
+
 @given(keyed_values)
 def test_ranks_in_large_groups_equal_a_plain_sort(spread_spark, pairs):
     rows = sorted((key, place, weight) for place, (key, weight) in enumerate(pairs))
@@ -167,11 +185,12 @@ def test_sellouts_are_exact_however_many_listings_count_as_crowded(spread_spark,
     assert values(found, "promotion_id", "units", F.col("sold_out_at").cast("double"), "units_after") == expected
 
 
+@pytest.mark.parametrize("crowd", [1, 999])
 @given(periods)
-def test_overlapping_periods_are_found_once(spread_spark, drawn):
+def test_overlapping_periods_are_found_once(spread_spark, crowd, drawn):
     rows = [(number, key, start, start + length) for number, (key, start, length) in enumerate(drawn)]
     df = frame(spread_spark, "number int, key int, start long, end long", rows)
-    found = values(overlapping_pairs(df, "key", "number", "start", "end"), "earlier.number", "later.number")
+    found = values(overlapping_pairs(df, "key", "number", "start", "end", crowd), "earlier.number", "later.number")
     expected = [[a[0], b[0]] for a, b in combinations(rows, 2) if a[1] == b[1] and max(a[2], b[2]) < min(a[3], b[3])]
     assert sorted(map(sorted, found)) == expected
 
@@ -222,9 +241,11 @@ def test_transfers_equal_moving_unit_by_unit(spread_spark, balances):
     assert values(moves, "from_org", "to_org", "units") == expected
 
 
+@pytest.mark.parametrize("share", [3, 999])
 @given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=3, max_size=10), st.sampled_from([0, 3, 99]))
 @example([{number % 5, number % 7, 14 - number % 3} for number in range(70)], 1)
-def test_partners_are_exact_however_many_orders_count_as_bulk(spark, orders, bulk_size):
+def test_partners_are_exact_however_many_orders_count_as_bulk(spark, monkeypatch, share, orders, bulk_size):
+    monkeypatch.setattr("sellby.reports.baskets.LINES_PER_SHARE", share)
     wanted = range(0, 15, 2)
     together = Counter(pair for order in orders for pair in permutations(order, 2))
     expected = []

@@ -7,13 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sellby import Tables, plans, reports
+from sellby import Tables, plans, reports, streaming
+from sellby.definitions import definition_sql
+from sellby.operators import running
+from sellby.operators.intervals import overlapping_pairs
 from sellby.operators.lookups import join_lookup
 from sellby.reports.promotions import sales_during_offers
 from sellby.sources.sinks import write_table
 from sellby.streaming.flash_deals import find_sellouts
 from tests.shop import EXPIRY, shop
-from tests.support import values
+from tests.support import assert_same_rows, run_sql, values
 
 ROWS = 30_000
 SKUS = 500
@@ -82,6 +85,29 @@ def test_every_join_of_batches_by_sku_is_split(session, skewed, capsys, tmp_path
     assert len(re.findall(r"Join\(skew=true\)", final_plan)) == batch_joins
 
 
+@pytest.mark.parametrize(
+    ("query", "definition"),
+    [
+        (plans.expiry_control, "expiry_report"),
+        (reports.waste_projection, "waste_projection"),
+        (reports.waste_scenarios, "waste_scenarios"),
+        (streaming.stream_clearance_progress, "clearance_progress"),
+    ],
+)
+def test_results_are_the_same_when_batches_are_accumulated_in_slices(spark, messy_dir, monkeypatch, query, definition):
+    monkeypatch.setattr(running, "LARGE_GROUP_ROWS", 0)
+    assert_same_rows(query(spark, messy_dir), run_sql(messy_dir, definition_sql(definition)))
+
+
+def test_the_overlaps_of_one_price_are_found_by_several_tasks(session):
+    number = F.col("id")
+    periods = session.range(600).withColumns({"key": F.floor(number / 1e9), "start": number, "end": number + 9_000})
+    pairs = overlapping_pairs(periods, "key", "id", "start", "end")
+    per_task = [count for _, count in values(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600 * 599 // 2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_reports_do_not_pair_the_batches_of_a_sku_with_all_its_plans_and_costs(spark):
     """The run that they describe has eight billion rows."""
     count = 2_000
