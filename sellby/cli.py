@@ -17,6 +17,7 @@ from sellby import jobs, maintenance, models, plans, reports, streaming
 from sellby.clock import RunClock
 from sellby.jobs import clearance, daily, expiry, uploads
 from sellby.jobs.run import Run
+from sellby.maintenance.freshness import FRESH
 from sellby.maintenance.orders import merge_delivery
 from sellby.maintenance.promotions import merge_offers, stored_promotions
 from sellby.maintenance.sales import apply_sales_load
@@ -36,6 +37,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for package in (jobs, plans, reports, models, maintenance, streaming)
     for name in package.__all__
 }
+_COMMON_PARAMETERS = {"spark", "data", "data_dir", "as_of", "out_dir", "policy", "pace"}
 
 
 def _clock(args: argparse.Namespace) -> RunClock:
@@ -56,6 +58,20 @@ def _policy(path: str) -> Policy:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a setting like top=5") from error
+
+
+def _own_settings(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The defaults of a query's parameters that have no option of their own."""
+    parameters = inspect.signature(query).parameters
+    return {name: parameter.default for name, parameter in parameters.items() if name not in _COMMON_PARAMETERS}
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.databases:
         tables = database.database_tables(spark, json.loads(Path(args.databases).read_text()))
@@ -81,10 +97,25 @@ def _delivery(spark: SparkSession, path: str) -> DataFrame:
     return check_schema(spark.read.parquet(path), SOURCE_SCHEMAS["order_line"], path)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the sources before a run, and fail if a load is late or a rule is broken too often."""
+    tables = _tables(spark, args)
+    faults = write_table(maintenance.source_validation(spark, tables, args.out), args.out, "source_checks/rules")
+    loads = write_table(maintenance.source_freshness(spark, tables, _clock(args)), args.out, "source_checks/loads")
+    faults.show(truncate=False)
+    loads.show(truncate=False)
+    broken = faults.where(faults.rows_failed > faults.rows_checked * args.max_fault_share).select("table_name", "rule")
+    late = loads.where(loads.verdict != FRESH).select("table_name", "verdict")
+    # At most one row per rule and one per table.
+    complaints = sorted(f"{table}: {fault}" for table, fault in broken.union(late).collect())
+    if complaints:
+        raise SystemExit(f"the sources are not fit for a run ({', '.join(complaints)})")
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run expiry control, clearance and the regional uploads, or finish a run that stopped."""
     run = _run(spark, args)
-    daily.run_day(run, args.hold_uploads)
+    daily.run_day(run, args.hold_uploads, args.afresh)
     if not args.hold_uploads:
         daily.summarize_outputs(run).orderBy("output", "region").show(1_000)
 
@@ -127,7 +158,8 @@ def _extract_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_stock(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the warehouse system's CSV export of batches, setting unreadable records aside."""
-    ingest_outcomes(ingest_stock_export(spark, args.path, args.out)).groupBy("outcome").count().show()
+    ingested = ingest_stock_export(spark, args.path, args.out, line_breaks=not args.no_line_breaks)
+    ingest_outcomes(ingested).groupBy("outcome").count().show()
 
 
 def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,7 +182,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} takes no --policy")
     if "data_dir" in takes and (not args.data or args.warehouse_map or args.exemptions or args.price_floors):
         raise SystemExit(f"{args.name} follows arriving files, so its only input is --data")
+    if unknown := sorted(dict(args.settings).keys() - _own_settings(query).keys()):
+        raise SystemExit(f"{args.name} has no setting {', '.join(unknown)}")
     options = {
+        **dict(args.settings),
         "data": _tables(spark, args),
         "data_dir": args.data,
         "as_of": args.as_of and _clock(args),
@@ -185,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sellby", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
+    describe = commands.add_parser("describe", help="Say what a query returns, and which settings it has.")
+    describe.add_argument("name", choices=QUERIES, metavar="name")
 
     def command(name: str, action: Callable, needs_out: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -199,8 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(merged_offers=None)
         return added
 
+    check = job("check", _check)
+    check.add_argument("--max-fault-share", type=float, default=0.1, help="share of a table that may break a rule")
     day = job("daily", _daily)
     day.add_argument("--hold-uploads", action="store_true", help="stop before the regional uploads")
+    day.add_argument("--afresh", action="store_true", help="redo finished outputs too, and any edits made to them")
     control = job("expiry", _expiry)
     control.add_argument("--collapse-booking-days", action="store_true", help="sum bookings over their days")
     control.add_argument("--offer-window", nargs=2, metavar=("START", "END"), help="wall-clock bounds")
@@ -210,13 +250,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_input_options(command("merge-offers", _merge_offers))
     job("snapshot", _snapshot)
     job("extract-orders", _extract_orders)
-    command("ingest-stock", _ingest_stock).add_argument("path")
+    ingest = command("ingest-stock", _ingest_stock)
+    ingest.add_argument("path")
+    ingest.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so files can be split")
     for delivery in (command("merge-orders", _merge_orders), command("load-sales", _load_sales)):
         delivery.add_argument("path")
         delivery.add_argument("--number", type=int, required=True, help="the delivery's number, from 0")
     query = command("query", _query, needs_out=False)
     query.add_argument("name", choices=QUERIES, metavar="name")
     _add_input_options(query)
+    query.add_argument("--set", dest="settings", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     query.add_argument("--interval", help="keep a stream running, with this pause between batches")
     query.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     _add_run_options(query, needs_instant=False)
@@ -229,6 +272,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    if args.command == "describe":
+        print(inspect.getdoc(QUERIES[args.name]))
+        for name, default in _own_settings(QUERIES[args.name]).items():
+            print(f"  --set {name}={json.dumps(default, separators=(',', ':'))}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sellby").setLevel(logging.INFO)
     try:

@@ -32,20 +32,29 @@ FINISHED_MARKER = "_FINISHED"
 ALL_REGIONS = "ALL"
 
 
+def _marker(run: Run, output: str) -> str:
+    return f"{run.out_dir}/{output}/{FINISHED_MARKER}"
+
+
+def _reopen(run: Run, output: str) -> None:
+    """Stop counting `output` as finished."""
+    files = ControlFiles(run.spark)
+    if files.is_file(_marker(run, output)):
+        files.write(_marker(run, output), "")
+
+
 def _finish(run: Run, output: str, made_from: str, write: Callable[[], object]) -> str:
     """Write `output` unless it is already finished, and return the id of that version of it.
 
     A marker, written last, names what the output was made from. So an output is redone if it was left
     half-written, if it belongs to another run, or if the output it was derived from has been redone.
     """
-    files = ControlFiles(run.spark)
-    marker = f"{run.out_dir}/{output}/{FINISHED_MARKER}"
+    files, marker = ControlFiles(run.spark), _marker(run, output)
     recorded = (files.read(marker) or "").split()
     if len(recorded) == 2 and recorded[1] == made_from:
         log.info("keeping %s/%s, which this run has finished", run.out_dir, output)
         return recorded[0]
-    if recorded:
-        files.write(marker, "")
+    _reopen(run, output)
     write()
     version = uuid.uuid4().hex
     files.write(marker, f"{version} {made_from}")
@@ -78,12 +87,16 @@ def _finish_clearance(run: Run, hold_uploads: bool) -> None:
     in_parallel(run.spark, *(partial(_finish, run, name, version, write) for name, write in steps.items()))
 
 
-def run_day(run: Run, hold_uploads: bool = False) -> None:
+def run_day(run: Run, hold_uploads: bool = False, afresh: bool = False) -> None:
     """Check every source, then write the outputs that this run has not finished yet.
 
     `hold_uploads` stops before the regional files, so that the clearance result can be approved first.
+    `afresh` redoes the finished outputs too, as is needed after a source was corrected.
     """
     run.tables.open(*{*EXPIRY_SOURCES, *CLEARANCE_SOURCES})
+    if afresh:
+        _reopen(run, expiry.REPORT)
+        _reopen(run, clearance.RESULT)
     in_parallel(run.spark, partial(_finish_expiry, run), partial(_finish_clearance, run, hold_uploads))
 
 

@@ -1,11 +1,13 @@
 """Source checks, and tables that are kept up to date one delivery at a time."""
 
 from sellby.maintenance.costs import cost_history_periods
+from sellby.maintenance.freshness import source_freshness
 from sellby.maintenance.promotions import promotion_upsert
 from sellby.maintenance.validation import source_validation
 
 __all__ = [
     "cost_history_periods",
     "promotion_upsert",
+    "source_freshness",
     "source_validation",
 ]

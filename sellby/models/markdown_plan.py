@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import HISTORY_DAYS, SNAPSHOT, RunClock
-from sellby.functions.discounts import deepest_discount
+from sellby.functions.discounts import deepest_discount, offered_discount
 from sellby.functions.numeric import at_least_zero
 from sellby.functions.prices import promo_price
 from sellby.keys import BATCH, LISTING
 from sellby.models.response import eventful_days, expected_rate, fit_demand_curves
 from sellby.operators import pricing
 from sellby.operators.lookups import join_lookup
-from sellby.operators.rows import distinct_rows
 from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.tables import Inputs
@@ -42,6 +41,12 @@ def _sold_after(days: Column, switch_day: Column) -> Column:
     return F.least(demand, F.col("qty_to_clear"))
 
 
+def _revenue(switch_day: Column) -> Column:
+    """What a batch fetches by its cutoff when the discount deepens after `switch_day` days."""
+    early, sold = _sold_after(switch_day, switch_day), _sold_after(F.col("selling_days"), switch_day)
+    return early * _price(F.col("low")) + (sold - early) * _price(F.col("high"))
+
+
 def choose_discounts(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
     """Add the `low` and `high` discount, their daily rates, and the `switch_day` between them.
 
@@ -55,9 +60,7 @@ def choose_discounts(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
 
     def option(switch_day: Column) -> Column:
         switch_day = F.least(at_least_zero(switch_day), days)
-        early = _sold_after(switch_day, switch_day)
-        revenue = early * _price(low) + (_sold_after(days, switch_day) - early) * _price(high)
-        return F.struct(revenue.alias("revenue"), switch_day.alias("switch_day"))
+        return F.struct(_revenue(switch_day).alias("revenue"), switch_day.alias("switch_day"))
 
     # Revenue is linear in the switch day on either side of the one that just sells out.
     just_sells_out = F.try_divide(days * F.col("high_rate") - quantity, F.col("high_rate") - F.col("low_rate"))
@@ -90,14 +93,15 @@ def daily_schedule(chosen: DataFrame, first_day: date) -> DataFrame:
 
 
 def plannable_batches(plan: CondensedClearance) -> DataFrame:
-    """The candidates that may be marked down, each with its part of its listing's demand curve.
+    """The candidates that may be marked down, each with its `rule_discount` and its part of a demand curve.
 
     Batches of one listing share its demand in proportion to the pace that each needs to sell out.
     """
     tables = plan.tables
-    allowed = pricing.exclude_restricted(plan.candidates, plan.policy.restrictions)
+    allowed = pricing.exclude_restricted(plan.scored, plan.policy.restrictions)
     selling_days = (F.col("days_to_ship") + 1).alias("selling_days")
-    candidates = distinct_rows(allowed, *BATCH, "org", "qty_to_clear", "base_price", selling_days)
+    by_rule = offered_discount(at_least_zero(F.max("raw_discount")), plan.policy).alias("rule_discount")
+    candidates = allowed.groupBy(*BATCH, "org", "qty_to_clear", "base_price", selling_days).agg(by_rule)
     batches = materialize(join_lookup(candidates, plan.offerable.drop("sku_name"), ["sku"]))
     # A listing with neither sales nor discounts still needs its category's curve.
     history = eventful_days(tables, *plan.as_of.history())
@@ -114,3 +118,43 @@ def optimal_markdown_plan(
     """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap."""
     plan = CondensedClearance.of(spark, data, as_of, policy)
     return daily_schedule(choose_discounts(plannable_batches(plan), plan.policy), as_of.run_date)
+
+
+def compare_strategies(chosen: DataFrame) -> DataFrame:
+    """Per org, what its batches are expected to sell and fetch at full price, at the rule's discount and as planned."""
+    days, quantity, switch_day = F.col("selling_days"), F.col("qty_to_clear"), F.col("switch_day")
+
+    def outcome(strategy: str, units: Column, revenue: Column) -> Column:
+        return F.struct(F.lit(strategy).alias("strategy"), units.alias("units"), revenue.alias("revenue"))
+
+    def held(strategy: str, discount: Column) -> Column:
+        units = F.least(_rate(discount) * days, quantity)
+        return outcome(strategy, units, units * _price(discount))
+
+    outcomes = F.array(
+        held("full_price", F.lit(0)),
+        held("todays_markdown", F.least("rule_discount", "deepest")),
+        outcome("planned", _sold_after(days, switch_day), _revenue(switch_day)),
+    )
+    return (
+        chosen.select("org", quantity, F.inline(outcomes))
+        .groupBy("org", "strategy")
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("units").alias("expected_units"),
+            F.sum(quantity - F.col("units")).alias("expected_waste"),
+            F.sum("revenue").alias("expected_revenue"),
+        )
+    )
+
+
+def markdown_plan_gain(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """What the planned discounts would earn and waste, beside full price and beside holding today's markdowns.
+
+    One row per org and strategy, to decide whether the plan is worth a trial. All three are valued on the fitted
+    demand curves and within the price floors, so the gain is an estimate that is only as good as those curves.
+    """
+    plan = CondensedClearance.of(spark, data, as_of, policy)
+    return compare_strategies(choose_discounts(plannable_batches(plan), plan.policy))

@@ -2,6 +2,7 @@
 
 from sellby.reports.backtests import run_rate_backtest, slot_performance
 from sellby.reports.baskets import bundle_partners
+from sellby.reports.budget import markdown_budget_plan
 from sellby.reports.markdowns import (
     clearance_funnel,
     markdown_cost_rollup,
@@ -54,6 +55,7 @@ __all__ = [
     "hourly_demand_profile",
     "inventory_reconciliation",
     "lost_sales",
+    "markdown_budget_plan",
     "markdown_cost_rollup",
     "markdown_episodes",
     "markdown_path",

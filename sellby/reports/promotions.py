@@ -91,10 +91,13 @@ def sales_during_offers(offers: DataFrame, lines: DataFrame, crowd: int = CROWD)
     if crowded is None:
         parts = _pair_orders(terms, lines)
     else:
-        undivided = materialize(_undivided_orders(join_lookup(lines, crowded, LISTING)))
+        in_crowds = join_lookup(lines, crowded, LISTING).groupBy(*LISTING, "order_id", "second")
+        totalled = materialize(in_crowds.agg(F.sum("quantity").alias("quantity")))
+        undivided = _undivided_orders(totalled)
+        divided = join_lookup(totalled, undivided, [*LISTING, "order_id"], "left_anti")
+        others = join_lookup(lines, crowded, LISTING, "left_anti").select(divided.columns)
         counted = _count_orders(join_lookup(terms, crowded, LISTING), undivided)
-        paired = _pair_orders(terms, join_lookup(lines, undivided, [*LISTING, "order_id"], "left_anti"))
-        parts = paired.unionByName(counted, allowMissingColumns=True)
+        parts = _pair_orders(terms, others.unionByName(divided)).unionByName(counted, allowMissingColumns=True)
     measures = ["orders", "units", "large_orders"]
     sales = parts.groupBy(_TERMS).agg(*(F.sum(name).alias(name) for name in measures))
     return join_lookup(offers, sales, _TERMS, "left").fillna(0, measures).drop("order_limit")

@@ -45,14 +45,16 @@ def _reason() -> Column:
     return F.coalesce(F.when(F.col("raw_record").isNotNull(), MALFORMED), *unreadable)
 
 
-def ingest_stock_export(spark: SparkSession, export_path: str, out_dir: str) -> Ingested:
+def ingest_stock_export(spark: SparkSession, export_path: str, out_dir: str, line_breaks: bool = True) -> Ingested:
     """Load an export as `<out_dir>/stock_batch.parquet`.
 
     A record with an unreadable number or the wrong number of fields goes to a quarantine as it came, with
-    the reason. An empty number is a valid null.
+    the reason. An empty number is a valid null. While a field may hold `line_breaks`, each file is read by one
+    task; without them, a large file is split.
     """
     as_text = schema_of(**dict.fromkeys([*EXPORT_COLUMNS, "raw_record"], STRING))
-    export = read_csv(spark, export_path, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_record")
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
+    export = read_csv(spark, export_path, as_text, multiLine=line_breaks, **lenient)
     records = materialize(export.withColumn("reason", _reason()))
     readable = F.col("reason").isNull()
     typed = conform_columns(records.where(readable), SOURCE_SCHEMAS["stock_batch"], EXPORT_COLUMNS)

@@ -101,8 +101,9 @@ def find_sellouts(deals: DataFrame, sales: DataFrame, crowd: int = CROWD) -> Dat
     if crowded is None:
         sold_out = _sellouts_by_deal(terms, sales)
     else:
-        in_crowds = _sellouts_by_listing(join_lookup(terms, crowded, LISTING), join_lookup(sales, crowded, LISTING))
-        sold_out = in_crowds.unionByName(_sellouts_by_deal(join_lookup(terms, crowded, LISTING, "left_anti"), sales))
+        in_crowds = (join_lookup(rows, crowded, LISTING) for rows in (terms, sales))
+        others = (join_lookup(rows, crowded, LISTING, "left_anti") for rows in (terms, sales))
+        sold_out = _sellouts_by_listing(*in_crowds).unionByName(_sellouts_by_deal(*others))
     return join_lookup(deals, sold_out, _TERMS)
 
 

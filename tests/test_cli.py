@@ -7,10 +7,11 @@ import json
 import pytest
 
 from sellby.cli import QUERIES, main
+from sellby.clock import DAY, SNAPSHOT
 from sellby.jobs.clearance import read_result
 from sellby.maintenance.orders import order_history
 from sellby.maintenance.sales import daily_sales_table
-from tests.shop import shop_rows
+from tests.shop import NOW, shop_rows
 from tests.support import values, write_tables
 
 AS_OF = ["--as-of", "2022-07-30T15:00Z"]
@@ -78,3 +79,24 @@ def test_a_report_follows_the_same_rules_and_lists_as_the_jobs(spark, data_dir,
 def test_a_stream_needs_a_folder(spark):
     with pytest.raises(SystemExit, match="its only input is --data"):
         main(["query", "stream_daily_sales", "--catalog", "shop"])
+
+
+def test_a_query_describes_and_takes_its_own_settings(spark, data_dir, tmp_path, capsys):
+    main(["describe", "clearance_pool_outlook"])
+    assert capsys.readouterr().out.endswith("--set runs=30\n")
+    outlook = ["query", "clearance_pool_outlook", "--data", data_dir, "--out", str(tmp_path), *AS_OF]
+    with pytest.raises(SystemExit, match="has no setting days"):
+        main([*outlook, "--set", "days=2"])
+    main([*outlook, "--set", "runs=2"])
+    assert spark.read.parquet(str(tmp_path / "results" / "clearance_pool_outlook")).count() == 2
+
+
+def test_the_check_fails_on_a_late_load_or_a_common_fault(spark, tmp_path):
+    def check(name, **changes):
+        yesterday = {"listing_history": [{"day": SNAPSHOT.day(-1)}], "inbound_item": [{"received_epoch": NOW - DAY}]}
+        folder = write_tables(tmp_path / name, **shop_rows(promotion=[{}], **yesterday, **changes))
+        main(["check", "--data", folder, "--out", str(tmp_path), *AS_OF])
+
+    check("fit", order_line=[{"order_day": SNAPSHOT.day(-1)}])
+    with pytest.raises(SystemExit, match=r"\(order_line: missing, stock_batch: no_expiry\)"):
+        check("unfit", stock_batch=[{"expire_epoch": 0}])

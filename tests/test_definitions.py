@@ -37,6 +37,7 @@ ESTIMATES = {
     "demand_forecast_model",
     "demand_pattern_clusters",
     "markdown_cannibalisation",
+    "markdown_plan_gain",
     "optimal_markdown_plan",
     "stockout_adjusted_demand",
     "stockout_risk_model",

@@ -132,6 +132,14 @@ def test_held_uploads_follow_and_other_rules_start_afresh(run, tmp_path):
     assert {line.split(",")[2] for line in csv_lines(tmp_path / "prices" / "region=BA")[1:]} == {"15"}
 
 
+def test_a_corrected_source_reaches_every_output_only_when_the_day_is_run_afresh(run):
+    daily.run_day(replace(run, tables=shop(run.spark, stock_batch=[])))
+    daily.run_day(run)
+    assert written(run) == []
+    daily.run_day(run, afresh=True)
+    assert written(run) == WRITTEN
+
+
 def test_a_run_on_its_snapshot_gives_the_results_of_the_whole_tables(spark, messy_dir, tmp_path):
     as_of, policy = SNAPSHOT.shifted(-1), DEFAULT_POLICY.overridden({"expiry": {"run_rate_days": 6}})
     landed = dict(values(run_input_snapshot(spark, messy_dir, str(tmp_path), as_of, policy)))

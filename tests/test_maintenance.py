@@ -7,7 +7,7 @@ import json
 import pytest
 
 from sellby.clock import SNAPSHOT
-from sellby.maintenance import orders, promotion_upsert, source_validation
+from sellby.maintenance import orders, promotion_upsert, source_freshness, source_validation
 from sellby.maintenance.costs import daily_costs, fold_periods, merge_cost_snapshots
 from sellby.maintenance.orders import LINE_SCHEMA, merge_delivery, order_history
 from sellby.maintenance.sales import apply_sales_load
@@ -16,7 +16,7 @@ from sellby.sources import store
 from sellby.sources.files import ControlFiles
 from sellby.sources.tables import read_table
 from tests.messy import messy_tables
-from tests.shop import shop_rows, usual
+from tests.shop import shop, shop_rows, usual
 from tests.support import assert_same_rows, file_stamps, source, values, write_tables
 
 LINES = messy_tables(seed=2)["order_line"]
@@ -126,3 +126,11 @@ def test_validation_writes_the_offending_keys(spark, tmp_path):
         ("order_line", "repeated_key", {"line_id": 1}, 2),
         ("order_line", "unknown_sku", {"sku": 9}, 3),
     ]
+
+
+@pytest.mark.parametrize(("yesterday", "newest", "verdict"), [(2, -1, "fresh"), (1, -1, "thin"), (0, -2, "missing")])
+def test_a_load_is_judged_by_the_median_of_the_four_weeks_before(spark, yesterday, newest, verdict):
+    sizes = {-30: 99, -29: 4, -3: 50, -2: 1, -1: yesterday, 0: 9}
+    lines = [{"order_day": SNAPSHOT.day(offset)} for offset, size in sizes.items() for _ in range(size)]
+    loads = source_freshness(spark, shop(spark, order_line=lines)).where("table_name = 'order_line'")
+    assert values(loads, "newest_day", "usual_rows", "verdict") == [(SNAPSHOT.day(newest), 4, verdict)]

@@ -18,6 +18,7 @@ from sellby.models.markdown_plan import choose_discounts, daily_schedule
 from sellby.models.response import fit_demand_curves
 from sellby.models.stockout_risk import FEATURES, risk_features
 from sellby.policy import DEFAULT_POLICY
+from tests.shop import shop
 from tests.support import assert_same_rows, frame, run_sql, sample_dir, values
 
 FIRST, LAST = SNAPSHOT.history()
@@ -171,6 +172,22 @@ def test_every_plannable_batch_gets_each_of_its_days_within_its_floor(spark, mes
     assert plan.discount.isin(range(0, 80, 5)).all() and (plan.units_left >= 0).all()
 
 
+def test_the_gain_adds_up_the_daily_plans_and_no_held_price_beats_them(spark, messy_dir):
+    gain = models.markdown_plan_gain(spark, messy_dir).toPandas().set_index(["strategy", "org"]).sort_index()
+    days = models.optimal_markdown_plan(spark, messy_dir).toPandas()
+    measures = ["expected_units", "expected_revenue"]
+    np.testing.assert_allclose(gain.loc["planned"][measures], days.groupby("org")[measures].sum())
+    for held in ("full_price", "todays_markdown"):
+        assert (gain.loc[held].expected_revenue <= gain.loc["planned"].expected_revenue * (1 + 1e-9)).all()
+
+
+@pytest.mark.parametrize(("floor", "price"), [(None, 7.5), (8.4, 8.5)])
+def test_a_markdown_that_sells_nothing_extra_only_gives_money_away(spark, floor, price):
+    tables = shop(spark, product=[{"floor_price": floor}], order_line=[{"quantity": 70}])
+    found = values(models.markdown_plan_gain(spark, tables), "strategy", "expected_waste", "expected_revenue")
+    assert found == [("full_price", 78, 220), ("planned", 78, 220), ("todays_markdown", 78, 22 * price)]
+
+
 def test_cannibalisation_recovers_planted_effects(spark):
     random = np.random.default_rng(2)
     planted = {"rivals": (-0.4, -0.2), **{f"calm{number}": (0.0, 0.0) for number in range(9)}}

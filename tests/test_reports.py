@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from sellby import reports
 from sellby.clock import DAY, HOUR, SNAPSHOT
-from tests.shop import NOW, shop
+from tests.shop import EXPIRY, NOW, shop
 from tests.support import values
 
 
@@ -60,3 +60,15 @@ def test_waste_is_as_likely_as_the_weeks_that_would_cause_it(spark):
     tables = shop(spark, order_line=[sold(-1, 70), sold(-8, 70), sold(-14, 7), sold(-15, 35), sold(-28, -9)])
     scenarios = reports.waste_scenarios(spark, tables)
     assert values(scenarios, "least_waste", "mean_waste", "most_waste", "waste_chance") == [(0, 50, 100, 0.6)]
+
+
+def test_a_budget_goes_to_the_batches_that_would_be_wasted(spark):
+    batches = [{"batch_id": n, "expire_epoch": EXPIRY + n} for n in range(3)]
+    tables = shop(spark, stock_batch=batches, order_line=[sold(-2, 210)])
+
+    def plan(share):
+        budgeted = reports.markdown_budget_plan(spark, tables, budget_share=share)
+        return values(budgeted, "priority", "units_at_risk", "payback", "cumulative_cents", "funded")
+
+    assert plan(0.5) == [(1, 100, 3, 25_000, True), (2, 50, 1.5, 50_000, False), (3, 0, 0, 75_000, False)]
+    assert [funded for *_, funded in plan(1)] == [True, True, False]

@@ -118,6 +118,16 @@ def test_unreadable_stock_records_are_set_aside_as_they_came(spark, tmp_path):
     assert Tables.from_folder(spark, str(tmp_path))["stock_batch"].count() == 2
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_large_stock_export_is_split_if_no_field_spans_lines(spark, tmp_path, line_breaks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    export = text_file(tmp_path, EXPORT_HEADER + "".join(f'{n},7,101,"A,1",3,0\n' for n in range(400)))
+    loaded = ingest_stock_export(session, export, str(tmp_path), line_breaks).loaded
+    assert values(loaded, "batch_id", "location_no") == [(n, "A,1") for n in range(400)]
+    assert (len(loaded.inputFiles()) == 1) == line_breaks
+
+
 def test_a_stock_export_with_other_columns_is_refused(spark, tmp_path):
     swapped = EXPORT_HEADER.replace("rec_id,ITEM_NUMBER", "ITEM_NUMBER,rec_id")
     with pytest.raises(Exception, match="CSV header does not conform"):
