@@ -99,7 +99,11 @@ def clearance_markdown_job(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Run clearance and return discount, prices and priority for every batch to mark down."""
+    """Run clearance and return discount, prices and priority for every batch to mark down.
+
+    Writes `clearance_result` as CSV, which the regional uploads are made from, and the run date's part of
+    `clearance_review`. A `price_class` of 'change' marks a price below the sku's floor.
+    """
     return run_clearance(Run.of(spark, data, out_dir, as_of, policy))
 
 

@@ -136,7 +136,11 @@ def daily_markdown_run(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Run the day up to the clearance result, resume it for the regional uploads, and summarize the files."""
+    """Run the day up to the clearance result, resume it for the regional uploads, and summarize the files.
+
+    One row per output and region, with the rows, products and units found in its files. Outputs that are not regional
+    stand under 'ALL'.
+    """
     run = Run.of(spark, data, out_dir, as_of, policy)
     run_day(run, hold_uploads=True)
     run_day(run)

@@ -70,7 +70,11 @@ def expiry_control_job(
     policy: Policy = DEFAULT_POLICY,
     collapse_booking_days: bool = False,
 ) -> DataFrame:
-    """Run expiry control and return the report of chilled batches that need a discount."""
+    """Run expiry control and return the report of chilled batches that need a discount.
+
+    Writes `expiry_report` and `expiry_upload` as CSV, the run date's part of `expiry_review`, and the demand figures
+    behind the alerts under `stages`. `collapse_booking_days` lists a batch once instead of once per booking day.
+    """
     if collapse_booking_days:
         policy = policy.overridden({"expiry": {"collapse_booking_days": True}})
     return run_expiry_control(Run.of(spark, data, out_dir, as_of, policy))

@@ -71,7 +71,10 @@ def regional_price_export(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Compute the day's markdowns and write only the regions' special-price uploads."""
+    """Compute the day's markdowns and write only the regions' special-price uploads.
+
+    Returns the offers as read back from `prices/region=<name>`. An org that serves no region is not exported.
+    """
     run = Run.of(spark, data, out_dir, as_of, policy)
     return write_regional_prices(run, recommend(run))
 
@@ -83,6 +86,9 @@ def regional_flash_deal_export(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Compute the day's markdowns and write only the regions' flash-deal uploads."""
+    """Compute the day's markdowns and write only the regions' flash-deal uploads.
+
+    Returns the deals as read back from `flash_deals/region=<name>`: one per recommendation and region of its org.
+    """
     run = Run.of(spark, data, out_dir, as_of, policy)
     return write_regional_flash_deals(run, recommend(run))

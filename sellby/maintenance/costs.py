@@ -79,7 +79,11 @@ def merge_cost_snapshots(cost_history: DataFrame, out_dir: str, before: date | N
 def cost_history_periods(
     spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
-    """Store the periods of the settled cost history, merge the last few days into them, and return all."""
+    """Store the periods of the settled cost history, merge the last few days into them, and return all.
+
+    A period lasts while an item's daily cost stays the same. `valid_to` is the first day of the next period, or null
+    for the current one, and `snapshot_days` counts the days on which the cost was recorded.
+    """
     cost_history = read_table(spark, data, "cost_history")
     out_dir = out_dir or scratch_folder(spark, "tables")
     merge_cost_snapshots(cost_history, out_dir, before=as_of.day(-RECENT_DAYS))

@@ -106,7 +106,10 @@ def promotion_upsert(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Merge the day's regional clearance offers into the stored promotion table, and return the table."""
+    """Merge the day's regional clearance offers into the stored promotion table, and return the table.
+
+    One row per price id and start. Tomorrow's run can take its previous discounts from this table.
+    """
     tables = Tables.of(spark, data)
     recommendations = CondensedClearance(tables, as_of, policy.clearance).offered
     calendar = offers.promotion_calendar(recommendations, as_of.run_date, policy.offers, "copies")

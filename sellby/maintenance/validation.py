@@ -92,7 +92,11 @@ def summarize_faults(tables: Tables, faults: DataFrame, rules: Sequence[Rule] =
 
 
 def source_validation(spark: SparkSession, data: Inputs, out_dir: str | None = None) -> DataFrame:
-    """Check the schema and the content of all sources, write the offending keys, and return counts per rule."""
+    """Check the schema and the content of all sources, write the offending keys, and return counts per rule.
+
+    An unknown key drops rows at a join, a repeated key multiplies them, and a missing limit, cost or expiry keeps a
+    batch from being priced. The keys to correct are in `source_faults`.
+    """
     tables = Tables.of(spark, data)
     tables.open(*SOURCE_SCHEMAS)
     faults = write_table(find_faults(tables), out_dir or scratch_folder(spark, "validation"), "source_faults")

@@ -2,12 +2,13 @@
 
 On the days that a listing is on sale at full price, its units are modelled as
 
-    level of the listing x busyness of the org's day x (1 + peer_effect * peers + after_effect * after)
+    level of the listing on that weekday x busyness of the org's day x (1 + peer_effect * peers + after_effect * after)
 
 where `peers` is the share of the category's other listings in the org that are marked down that day, and
 `after` is 1 within a few days after a markdown of its own. Both effects are estimated per category from the
-variation within listings, by least squares weighted for Poisson counts. Negative effects are losses. Offers
-are not placed at random, so the effects are associations, to be read with their standard errors.
+variation within a listing's weekday, by least squares weighted for Poisson counts. Offers bunch on some weekdays,
+so a single level per listing would mistake a best seller's weekly rhythm for their effect. Negative effects are
+losses. Offers are not placed at random, so the effects are associations, to be read with their standard errors.
 """
 
 from __future__ import annotations
@@ -61,12 +62,14 @@ def exposed_days(open_days: DataFrame, marked_days: DataFrame, product: DataFram
     )
     marked = F.col("marked")
     # The window holds one row per day of a listing.
-    usual_units = F.avg(F.when(~marked, F.col("units"))).over(Window.partitionBy(LISTING))
+    listing = Window.partitionBy(LISTING)
+    usual_units = F.avg(F.when(~marked, F.col("units"))).over(listing)
+    is_first_day = F.col("order_day") == F.min("order_day").over(listing)
     days = materialize(
         open_days.join(markdowns, LISTING_DAY, "left")
         .join(product.select("sku", "catalogue_num").dropna(), "sku")
         .withColumns({"marked": lag.eqNullSafe(0), "after": or_zero((lag > 0).cast("int"))})
-        .withColumn("usual_units", usual_units)
+        .withColumns({"usual_units": usual_units, "is_first_day": is_first_day})
     )
     org_day = Window.partitionBy("org", "order_day")
     shelves = (
@@ -96,6 +99,7 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
         return level * (full_price(weight * a * b) - centring)
 
     moments = {
+        "listings": F.count_if("is_first_day"),
         "markdown_days": F.count_if(marked),
         "gained": F.sum(F.when(marked, units)) - level * F.sum(F.when(marked, weight)),
         "peer_base": level * full_price(weight * peers),
@@ -110,10 +114,10 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
         "freedom": F.when(level > 0, F.count_if(~marked) - 1),
     }
     categories = (
-        days.groupBy(*LISTING, "catalogue_num")
+        days.groupBy(*LISTING, "catalogue_num", F.weekday("order_day"))
         .agg(*(moment.alias(name) for name, moment in moments.items()))
         .rollup("catalogue_num")
-        .agg(F.count("*").alias("listings"), *(total(name).alias(name) for name in moments))
+        .agg(*(total(name).alias(name) for name in moments))
         .fillna(ALL_CATEGORIES, ["catalogue_num"])
     )
     pp, pa, aa = F.col("pp") + RIDGE, F.col("pa"), F.col("aa") + RIDGE
@@ -139,7 +143,11 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
 
 
 def markdown_cannibalisation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Per category, the extra units that markdowns sold and how many of them were only moved from elsewhere."""
+    """Per category, the extra units that markdowns sold and how many of them were only moved from elsewhere.
+
+    `net_units` are the `extra_units` less those taken from full-price listings of the category and from the listing's
+    own next days. The category 'ALL' pools the evidence of all.
+    """
     tables = Tables.of(spark, data)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)

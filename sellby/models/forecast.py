@@ -68,7 +68,11 @@ def predict_demand(model: DataFrame, tables: Tables, first: date, last: date) ->
 def demand_forecast_model(
     spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
-    """Train and save the model without the last week, then score that week beside 'same as a week before'."""
+    """Train and save the model without the last week, then score that week beside 'same as a week before'.
+
+    One row per listing and held-out day, with actual, baseline and predicted units. The saved `demand_model` is what
+    makes the predictions.
+    """
     tables = Tables.of(spark, data)
     first, last = as_of.history(WEEK.days)
     trained = train_demand_model(tables, last - WEEK)

@@ -115,7 +115,11 @@ def plannable_batches(plan: CondensedClearance) -> DataFrame:
 def optimal_markdown_plan(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap."""
+    """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap.
+
+    One row per batch and `plan_date`, with the units and revenue expected that day. `units_left` on the last day is
+    the expected waste.
+    """
     plan = CondensedClearance.of(spark, data, as_of, policy)
     return daily_schedule(choose_discounts(plannable_batches(plan), plan.policy), as_of.run_date)
 

@@ -55,6 +55,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 def demand_pattern_clusters(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, clusters: int = 4
 ) -> DataFrame:
-    """Cluster the skus by their weekly sales rhythm over the last five weeks."""
+    """Cluster the skus by their weekly sales rhythm over the last five weeks.
+
+    One row per sku that sold enough to have a rhythm. A large `distance` marks a sku that its cluster fits badly.
+    """
     lines = purchases(read_table(spark, data, "order_line"), *as_of.history())
     return cluster_profiles(weekday_profiles(lines), clusters)

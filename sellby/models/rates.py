@@ -56,7 +56,11 @@ def croston_rates(daily: DataFrame, first_day: date, alpha: float = SMOOTHING) -
 
 
 def intermittent_demand_rates(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """A smoothed daily rate that also serves slow sellers, whose run rate is missing or too high."""
+    """A smoothed daily rate that also serves slow sellers, whose run rate is missing or too high.
+
+    One row per listing with net sales on some day of the last five weeks. `daily_rate` is the usual size of a day's
+    demand over the usual days between two such days.
+    """
     first, last = as_of.history()
     lines = filter_order_window(read_table(spark, data, "order_line"), first, last)
     return croston_rates(daily_units(lines), first)
@@ -96,7 +100,11 @@ def fit_demand_levels(cells: DataFrame, first: date, last: date, iterations: int
 
 
 def stockout_adjusted_demand(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Each listing's normal daily demand, from its days on sale and apart from busy and quiet days."""
+    """Each listing's normal daily demand, from its days on sale and apart from busy and quiet days.
+
+    One row per listing seen on sale in the last five weeks. A plain mean would understate a listing that was sold out
+    on its org's busiest days; `demand_level` does not.
+    """
     tables = Tables.of(spark, data)
     first, last = as_of.history()
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)

@@ -83,7 +83,10 @@ def predict_risk(model: LogisticRegressionModel, featured: DataFrame) -> DataFra
 def stockout_risk_model(
     spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
 ) -> DataFrame:
-    """Train and save the model without the last week, then predict each day of that week from those before."""
+    """Train and save the model without the last week, then predict each day of that week from those before.
+
+    One row per listing and day of that week with a known state: the predicted `risk` beside the real `sold_out`.
+    """
     calendar = listing_calendar(Tables.of(spark, data)).where(F.col("sales_day") <= F.lit(as_of.day()))
     cases = materialize(count_cases(risk_features(daily_states(calendar)), as_of.day(-HELD_OUT_DAYS)))
     for_training = F.col("held_out").isNull()

@@ -26,5 +26,9 @@ def observed_days(tables: Tables, lines: DataFrame, first: date, last: date) ->
 
 
 def availability_calendar(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every nightly listing snapshot with the local sales day it speaks for."""
+    """Every nightly listing snapshot with the local sales day it speaks for.
+
+    A snapshot taken on an evening says whether the listing could be ordered the next day, in its org's zone. Repeats
+    and disagreeing retakes all stay. An org without a warehouse has no zone and is left out.
+    """
     return listing_calendar(Tables.of(spark, data), since=policy.expiry.snapshots_after)

@@ -185,7 +185,10 @@ class CondensedClearance(ClearancePlan):
 def clearance_pool(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Batches that have entered their reminder window and can still be shipped."""
+    """Batches that have entered their reminder window and can still be shipped.
+
+    One row per batch in an active warehouse. `days_to_ship` counts UTC calendar days, and is 0 on the last one.
+    """
     plan = ClearancePlan.of(spark, data, as_of, policy)
     return plan.pool.join(plan.names, "sku").select(*BATCH, "sku_name", *plan.pool.drop(*BATCH).columns)
 
@@ -193,25 +196,37 @@ def clearance_pool(
 def price_forecast(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """This week's planned daily sales with list price and cost, for the clearance assortment."""
+    """This week's planned daily sales with list price and cost, for the clearance assortment.
+
+    A listing has a row for each distinct plan. Clearance prices only the listings that have one.
+    """
     return catalog.price_forecast(ClearancePlan.of(spark, data, as_of, policy).prices)
 
 
 def inventory_latest_cost(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Sellable stock of the skus in the pool, with the average cost of the newest costing day."""
+    """Sellable stock of the skus in the pool, with the average cost of the newest costing day.
+
+    One row per sku, warehouse and distinct cost on that day. An item that was not costed then has a null cost.
+    """
     plan = ClearancePlan.of(spark, data, as_of, policy)
     return stock.restrict_to_candidates(plan.costs, plan.pool)
 
 
 def trailing_sales(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Units sold and days with purchases over the last two and the last four days."""
+    """Units sold and days with purchases over the last two and the last four days.
+
+    One row per listing with a paid line in the last two days. Today is unfinished and is left out.
+    """
     return ClearancePlan.of(spark, data, as_of).sales
 
 
 def previous_discounts(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """The discount each listing last had, which is all that clearance remembers between runs."""
+    """The discount each listing last had, which is all that clearance remembers between runs.
+
+    One row per listing with an offer that starts after the beginning of yesterday, whatever its reason.
+    """
     return ClearancePlan.of(spark, data, as_of).previous
 
 
@@ -223,7 +238,11 @@ def delivery_bookings(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPS
 def clearance_candidates(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Pool batches with their org, price, cost and bookings, where something is left to clear."""
+    """Pool batches with their org, price, cost and bookings, where something is left to clear.
+
+    A batch has a row for every plan of its listing and every cost of its sellable stock. `qty_to_clear` is its
+    quantity less the listing's whole booking, and `gross_margin` is in percent of the base price.
+    """
     plan = ClearancePlan.of(spark, data, as_of, policy)
     return plan.candidates.join(plan.names, "sku").select(
         *_LISTED_BATCH,
@@ -250,7 +269,11 @@ def clearance_candidates(
 def first_markdowns(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Opening discounts of batches without a recent one: margin is given up as the window runs out."""
+    """Opening discounts of batches without a recent one: margin is given up as the window runs out.
+
+    One row per candidate. `window_fraction` is the share of the reminder window that is left. `raw_discount` is not
+    yet capped, and is offered only if it is positive.
+    """
     scored = ClearancePlan.of(spark, data, as_of, policy).scored
     return scored.where(F.col("previous_discount").isNull()).select(
         *_LISTED_BATCH, "days_to_ship", "qty_to_clear", "gross_margin", "window_fraction", "raw_discount"
@@ -260,7 +283,11 @@ def first_markdowns(
 def escalated_markdowns(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Previous discounts, deepened step by step where projected sell-through lags."""
+    """Previous discounts, deepened step by step where projected sell-through lags.
+
+    One row per candidate that had a recent offer. `window_days` says which trailing window gave the pace. Without a
+    sale in the last two days there is no `sell_through`, and `raw_discount` is 0, which ends the markdown.
+    """
     scored = ClearancePlan.of(spark, data, as_of, policy).scored
     return scored.where(F.col("previous_discount").isNotNull()).select(
         *_LISTED_BATCH,
@@ -277,7 +304,10 @@ def escalated_markdowns(
 def forecast_cover(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Days that the planners' rate needs to clear each candidate, against the days left to ship it."""
+    """Days that the planners' rate needs to clear each candidate, against the days left to ship it.
+
+    One row per batch and distinct planned rate. A rate of 0 gives no `cover_days`.
+    """
     plan = ClearancePlan.of(spark, data, as_of, policy)
     # Neither costs nor the figures behind a rate matter here, so they are kept from multiplying the batches.
     plan.costs = plan.tables["inventory"].withColumn("avg_cost", F.lit(None))

@@ -207,7 +207,10 @@ def alert_list(report: DataFrame) -> DataFrame:
 def expiry_batches(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Chilled batches that can still ship and were not restocked lately, with the days left to ship them."""
+    """Chilled batches that can still ship and were not restocked lately, with the days left to ship them.
+
+    One row per batch. `days_left` counts whole 24-hour periods, and `last_ship_date` is local to the warehouse.
+    """
     return ExpiryPlan.of(spark, data, as_of, policy).batches
 
 
@@ -226,14 +229,20 @@ def daily_sales(
 def sales_with_availability(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Recent daily sales of chilled goods, once for each snapshot that says whether the sku was on sale."""
+    """Recent daily sales of chilled goods, once for each snapshot that says whether the sku was on sale.
+
+    `available` is 0 for sold out, and null for a day that no snapshot speaks for.
+    """
     return repeat_rows(ExpiryPlan.of(spark, data, as_of, policy).sales_with_availability, "snapshots")
 
 
 def daily_bookings(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Units of chilled goods ordered since yesterday, which count as already committed."""
+    """Units of chilled goods ordered since yesterday, which count as already committed.
+
+    One row per listing and order day, pre-orders included.
+    """
     return ExpiryPlan.of(spark, data, as_of, policy).bookings
 
 
@@ -248,14 +257,22 @@ def demand_observations(
 def run_rates(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Mean daily sales of the chilled listings in stock, leaving out sold-out days."""
+    """Mean daily sales of the chilled listings in stock, leaving out sold-out days.
+
+    One row per listing that has a watched batch and sellable stock. Only days with orders are `observations`, so the
+    rate flatters slow sellers; `run_rate_backtest` shows by how much.
+    """
     return ExpiryPlan.of(spark, data, as_of, policy).run_rates
 
 
 def running_net_stock(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Chilled stock net of bookings, accumulated from the earliest expiry."""
+    """Chilled stock net of bookings, accumulated from the earliest expiry.
+
+    A batch has a row for each warehouse of its org that lists the sku and for each day with bookings. `running_total`
+    is what expiry control asks to clear when a sku has no demand.
+    """
     plan = ExpiryPlan.of(spark, data, as_of, policy)
     return stock.running_net_stock(demand.attach_bookings(plan.listed_stock, plan.bookings), plan.crowded).select(
         *_SCORED_ROW, "org", "physical_warehouse", "quantity", "available_qty", "booking", "running_total"
@@ -265,7 +282,11 @@ def running_net_stock(
 def expiry_alerts(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Days of inventory against days left to ship, and how many units must be cleared."""
+    """Days of inventory against days left to ship, and how many units must be cleared.
+
+    `doi` is the days that the stock lasts at the run rate. The alert is 'Y' if that exceeds `days_left`, 'N' if not,
+    and 'N/A' without a rate. The rows are those of `running_net_stock`.
+    """
     scored = ExpiryPlan.of(spark, data, as_of, policy).scored
     return scored.select(*_SCORED_ROW, "org", "days_left", "run_rate", "doi", "alert", "amount_to_clear")
 
@@ -273,7 +294,11 @@ def expiry_alerts(
 def expiry_discounts(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The margin-aware discount of every chilled batch, before exemptions."""
+    """The margin-aware discount of every chilled batch, before exemptions.
+
+    A batch at risk gives up margin in step with its age and its surplus. One without demand gets a flat discount by
+    its margin, and a safe one gets 0.
+    """
     scored = ExpiryPlan.of(spark, data, as_of, policy).scored
     return scored.select(*_SCORED_ROW, "alert", "effective_cost", "gross_margin", "discount", "promo_price")
 

@@ -32,18 +32,28 @@ def has_crowded_skus(tables: Tables) -> bool:
 
 
 def batch_stock(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Where each batch lies: its sellable locations with the balance that each contributes."""
+    """Where each batch lies: its sellable locations with the balance that each contributes.
+
+    One row per location and expiry. `records` above 1 means that the batch counts the balance that many times.
+    """
     records = stock.batch_stock(*Tables.of(spark, data).open("stock_batch", "stock_balance"), ALL_TRACKED_STOCK)
     per_location = records.groupBy(*LOCATION, "expire_epoch")
     return per_location.agg(F.count("*").alias("records"), F.max("balance").alias("balance"))
 
 
 def batch_quantities(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Units on hand per batch of stock whose shelf life is tracked."""
+    """Units on hand per batch of stock whose shelf life is tracked.
+
+    One row per sku, warehouse and expiry instant, with its shipping cutoff and its expiry date at the warehouse. A
+    batch whose locations have no balance row is absent.
+    """
     batches = tracked_batches(Tables.of(spark, data))
     return batches.select(*BATCH, "quantity", "cutoff_epoch", "expiry_date")
 
 
 def latest_receipt(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The last-entered receipt of each sku in each warehouse."""
+    """The last-entered receipt of each sku in each warehouse.
+
+    Expiry control uses its UTC date to leave freshly restocked items alone. Entry order decides, not receipt time.
+    """
     return stock.latest_receipt(read_table(spark, data, "inbound_item"))

@@ -124,6 +124,10 @@ def top_partners(lines: DataFrame, wanted: DataFrame, top: int, bulk_size: int =
 def bundle_partners(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, top: int = 3
 ) -> DataFrame:
-    """For each sku in the clearance pool, the products most often bought with it."""
+    """For each sku in the clearance pool, the products most often bought with it.
+
+    Up to `top` rows per sku, ranked by `shared_orders` and then by the lower sku. `confidence` is the share of the
+    sku's orders that also hold the partner.
+    """
     plan = ClearancePlan.of(spark, data, as_of, policy)
     return top_partners(purchases(plan.tables["order_line"]), distinct_rows(plan.pool, "sku"), top)

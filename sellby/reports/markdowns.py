@@ -27,7 +27,11 @@ from sellby.workspace import in_parallel, materialize
 def recommendation_changes(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """What changed for each batch since the previous day's run, so that only the changes need approval."""
+    """What changed for each batch since the previous day's run, so that only the changes need approval.
+
+    Both runs are computed from today's tables. A batch is 'added', 'dropped', 'deeper', 'eased' or the 'same', by its
+    highest discount in each.
+    """
     tables = Tables.of(spark, data)
 
     def markdowns(clock: RunClock, age: str) -> DataFrame:
@@ -74,7 +78,11 @@ def compare_policies(scored: DataFrame, policies: Mapping[str, ClearancePolicy])
 def markdown_policy_comparison(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Today's escalation rule beside easing fast sellers and beside escalating skus that sold nothing."""
+    """Today's escalation rule beside easing fast sellers and beside escalating skus that sold nothing.
+
+    One row per policy and org, before exemptions: the rows and units that would be offered, how many rows reach the
+    cap, and the mean discount per unit.
+    """
     plan = CondensedClearance.of(spark, data, as_of, policy)
     policies = {
         "current": plan.policy,
@@ -121,7 +129,11 @@ def batch_outcomes(plan: CondensedClearance) -> DataFrame:
 def clearance_funnel(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Per warehouse, how many pool batches were marked down and why the others were not."""
+    """Per warehouse, how many pool batches were marked down and why the others were not.
+
+    In the order of the checks, a batch is 'unmapped', has 'no_price', is 'not_sellable', has 'nothing_to_clear' after
+    bookings, earns 'no_discount', is 'excluded' by an exemption or restriction, or is 'marked_down'.
+    """
     outcomes = batch_outcomes(CondensedClearance.of(spark, data, as_of, policy))
     return outcomes.groupBy("warehouse_id", "outcome").agg(
         F.count("*").alias("batches"), F.count_distinct("sku").alias("skus"), total("quantity").alias("units")
@@ -131,7 +143,11 @@ def clearance_funnel(
 def markdown_cost_rollup(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """What today's markdowns give away, by org and department, with subtotals."""
+    """What today's markdowns give away, by org and department, with subtotals.
+
+    A batch counts once, at its highest discount. `list_value` is its units to clear at the base price and
+    `markdown_value` the discount on them. `level` tells 'department' rows from 'org' subtotals and the 'total'.
+    """
     plan = CondensedClearance.of(spark, data, as_of, policy)
     departments = plan.tables["product"].select("sku", department_code(F.col("catalogue_num")).alias("department"))
     list_value = F.col("qty_to_clear") * F.col("base_price")
@@ -181,7 +197,11 @@ def project_markdowns(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
 def markdown_path(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Where each of today's markdowns ends up if sales keep their present pace."""
+    """Where each of today's markdowns ends up if sales keep their present pace.
+
+    One row per batch. `runs` counts the daily runs until it sells out or passes its cutoff, and `capped_run` is the
+    first of them that reaches the discount cap, today being 0.
+    """
     plan = CondensedClearance.of(spark, data, as_of, policy)
     batches = plan.batch_markdowns("qty_to_clear", "days_to_ship", "shelf_life", "units_4d")
     return project_markdowns(batches, plan.policy)

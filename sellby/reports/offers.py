@@ -26,7 +26,10 @@ def _counted_offers(tables: Tables, as_of: RunClock, policy: Policy) -> DataFram
 def weekly_offer_plan(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY, days: int = 7
 ) -> DataFrame:
-    """The slots that today's recommendations would fill on each coming day, given each org's closed days."""
+    """The slots that today's recommendations would fill on each coming day, given each org's closed days.
+
+    One row per date, org and slot, with the number of offers and skus and the sum of their limits.
+    """
     recommendations = CondensedClearance.of(spark, data, as_of, policy).offered
     dates = [as_of.shifted(offset).run_date for offset in range(days)]
     slots = offers.expand_slots(recommendations, policy.offers.slots, dates)
@@ -92,7 +95,11 @@ def check_commitments(
 def offer_overcommit(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Find listings whose offers from both jobs exceed the sellable stock or disagree on the discount."""
+    """Find listings whose offers from both jobs exceed the sellable stock or disagree on the discount.
+
+    One row per listing on offer. It is `overcommitted` if its limits add up to more than its org can sell. The
+    discounts conflict where `low_discount` and `high_discount` differ.
+    """
     tables = Tables.of(spark, data)
     alerts = alert_list(ExpiryPlan(tables, as_of, policy.expiry).report)
     return check_commitments(

@@ -38,7 +38,10 @@ def charm_prices(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def overlapping_promotions(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Offers that are in force for one price at the same time, and whether their discounts conflict."""
+    """Offers that are in force for one price at the same time, and whether their discounts conflict.
+
+    One row per pair that shares at least a second, the lower promotion id first. An offer without an end is ignored.
+    """
     promotion = read_table(spark, data, "promotion")
     offers = promotion.select("promotion_id", "price_id", "start_epoch", "end_epoch", "discount_pct")
     ids = ("earlier.promotion_id", "later.promotion_id")
@@ -104,7 +107,11 @@ def sales_during_offers(offers: DataFrame, lines: DataFrame, crowd: int = CROWD)
 
 
 def promotion_sales(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Sales made during each offer, checked against its quantity limit and its limit per order."""
+    """Sales made during each offer, checked against its quantity limit and its limit per order.
+
+    One row per promotion with a known price. A paid line counts for every offer in force when it was ordered.
+    `large_orders` took more than the limit per order, and `units_over_limit` were sold beyond the offer's own limit.
+    """
     tables = Tables.of(spark, data)
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     limit = F.col("limit_quantity")
@@ -158,7 +165,11 @@ def split_sales_by_offer(offers: DataFrame, lines: DataFrame, opens: int, closes
 def promotion_uplift(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, days: int = HISTORY_DAYS - 1
 ) -> DataFrame:
-    """Each listing's sales pace while discounted over its pace at full price, in the last `days` UTC days."""
+    """Each listing's sales pace while discounted over its pace at full price, in the last `days` UTC days.
+
+    One row per listing that was discounted in that time. Overlapping offers count once. An `uplift` of 2 means twice
+    the units per second; it is null if nothing sold at full price.
+    """
     tables = Tables.of(spark, data)
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     opens, closes = midnight_epoch(as_of.day(-days)), midnight_epoch(as_of.day())
@@ -221,6 +232,10 @@ def clearance_offers(promotion: DataFrame, policy: OfferPolicy) -> DataFrame:
 
 
 def markdown_episodes(spark: SparkSession, data: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Past clearance offers grouped into episodes, showing how far each discount climbed."""
+    """Past clearance offers grouped into episodes, showing how far each discount climbed.
+
+    One row per price id and run of offers that start at most 36 hours apart. Offers with one start are one slot, at
+    their deepest discount. `raises` and `cuts` count the changes from slot to slot.
+    """
     offers = clearance_offers(read_table(spark, data, "promotion"), policy.offers)
     return group_episodes(offers.where(F.col("discount_pct").isNotNull()))

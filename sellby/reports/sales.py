@@ -33,7 +33,11 @@ def weekly_units(lines: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def forecast_accuracy(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """The planners' daily rates against what then sold, per org and finished week."""
+    """The planners' daily rates against what then sold, per org and finished week.
+
+    Only planned skus count, each at its highest rate per warehouse. `absolute_error` adds up the misses sku by sku,
+    and `error_ratio` relates it to the units sold.
+    """
     tables = Tables.of(spark, data)
     forecast, warehouse_dim, lines = tables.open("forecast", "warehouse_dim", "order_line")
     finished = forecast.where(F.col("week_start") <= F.lit(as_of.day(-WEEK_DAYS)))
@@ -73,7 +77,11 @@ def with_cost_in_force(sales: DataFrame, cost_history: DataFrame, warehouse_dim:
 
 
 def realised_margin(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Revenue and cost of goods per org, department and day, with the units sold below cost."""
+    """Revenue and cost of goods per org, department and day, with the units sold below cost.
+
+    A sale is costed at the average cost then in force at its org's home warehouse. Sales without one are counted as
+    `uncosted_units` and left out of both revenue and cost, so that the two stay comparable.
+    """
     tables = Tables.of(spark, data)
     lines, cost_history, warehouse_dim = tables.open("order_line", "cost_history", "warehouse_dim")
     sales = (
@@ -97,7 +105,11 @@ def realised_margin(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def sku_abc_classes(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each org's skus as fast (A), medium (B) or slow (C) movers by their share of the units sold."""
+    """Each org's skus as fast (A), medium (B) or slow (C) movers by their share of the units sold.
+
+    One row per listing with net sales. From the best seller down, class A covers the first 80% of the org's units and
+    class B the next 15%. A sku that straddles a boundary belongs to the better class.
+    """
     lines = filter_order_window(read_table(spark, data, "order_line"))
     sold = keep_positive(lines.groupBy("org", "sku").agg(total("quantity").alias("units")), "units")
     cumulative, org_units = F.col("cumulative"), F.col("group_total")
@@ -114,7 +126,10 @@ def sku_abc_classes(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def hourly_demand_profile(spark: SparkSession, data: Inputs) -> DataFrame:
-    """When each org's customers order, by local weekday (Monday is 0) and hour, to size the offer slots."""
+    """When each org's customers order, by local weekday (Monday is 0) and hour, to size the offer slots.
+
+    `day_share` is the hour's part of the units that the org sells on that weekday.
+    """
     lines, warehouse_dim = Tables.of(spark, data).open("order_line", "warehouse_dim")
     wall_clock = wall_clock_seconds(F.col("ordered_at"), F.col("time_zone"), zones_in_use(warehouse_dim))
     local = F.col("local_seconds")

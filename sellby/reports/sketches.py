@@ -45,14 +45,21 @@ def trailing_reach(sketches: DataFrame, days: int) -> DataFrame:
 
 
 def approx_order_reach(spark: SparkSession, data: Inputs, out_dir: str | None = None, days: int = 7) -> DataFrame:
-    """Store daily sketches, and estimate from them the distinct orders and skus of each trailing week."""
+    """Store daily sketches, and estimate from them the distinct orders and skus of each trailing week.
+
+    One row per org, department and order day, for the `days` that end on it. `row_count` is exact and the estimates
+    have a standard error under 1%. The sketches in `reach_sketches` can be merged for any other period.
+    """
     sketches = daily_reach_sketches(filter_order_window(read_table(spark, data, "order_line")))
     stored = write_table(sketches, out_dir or scratch_folder(spark, "reports"), "reach_sketches")
     return trailing_reach(stored, days)
 
 
 def approx_days_left_quantiles(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """The spread of days left to ship over all dated batch records, per warehouse and storage class."""
+    """The spread of days left to ship over all dated batch records, per warehouse and storage class.
+
+    `p10`, `p50` and `p90` are fractional days, negative past the cutoff. Each is off by at most 0.1% in rank.
+    """
     stock_batch, product = Tables.of(spark, data).open("stock_batch", "product")
     limits = product.select("sku", "storage_class", "outbound_days").dropna(subset="outbound_days")
     days_left = (days_before(F.col("expire_epoch"), F.col("outbound_days")) - as_of.epoch) / DAY
@@ -70,7 +77,10 @@ def approx_days_left_quantiles(spark: SparkSession, data: Inputs, as_of: RunCloc
 
 
 def approx_best_sellers(spark: SparkSession, data: Inputs, min_share: float = 0.004) -> DataFrame:
-    """The skus on at least about `min_share` of their org's order lines, where a markdown costs most."""
+    """The skus on at least about `min_share` of their org's order lines, where a markdown costs most.
+
+    `approx_rows` estimates the sku's paid lines, and `org_rows` is the org's exact number.
+    """
     most = math.ceil(2 / min_share)
     frequent = F.call_function("approx_top_k", F.col("sku"), F.lit(most), F.lit(max(TRACKED_SKUS, most)))
     return (

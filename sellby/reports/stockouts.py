@@ -18,7 +18,11 @@ from sellby.sources.tables import Inputs, Tables
 def rolling_run_rates(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The three-day run rate of every listing as it stood on every past run date."""
+    """The three-day run rate of every listing as it stood on every past run date.
+
+    One row per listing and run date with sales to go by, in all departments. A day is left out if it had no orders or
+    if every snapshot of it says sold out.
+    """
     tables = Tables.of(spark, data)
     calendar = listing_calendar(tables, since=policy.expiry.snapshots_after)
     served = F.sequence(F.date_add("order_day", 1), F.date_add("order_day", policy.expiry.run_rate_days))
@@ -55,12 +59,19 @@ def sold_out_spells(states: DataFrame) -> DataFrame:
 
 
 def stockout_spells(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Every unbroken run of sold-out days, and whether the listing was seen back on sale the day after."""
+    """Every unbroken run of sold-out days, and whether the listing was seen back on sale the day after.
+
+    A day's state is that of its latest snapshot. A day without one ends a spell, which is then not `recovered`.
+    """
     return sold_out_spells(daily_states(listing_calendar(Tables.of(spark, data))))
 
 
 def lost_sales(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """The units each listing lost on sold-out days, judged by what it sells on the other days."""
+    """The units each listing lost on sold-out days, judged by what it sells on the other days.
+
+    One row per listing that was sold out in the last five weeks. What it sold on those days all the same is deducted.
+    `lost_units` is null for a listing that was never seen on sale.
+    """
     tables = Tables.of(spark, data)
     first, last = as_of.history()
     sold_out, open_days = F.col("sold_out"), F.col("open_days")

@@ -30,7 +30,11 @@ def clearance_pick_list(
     as_of: RunClock = SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Write the clearance pool as one numbered work list per warehouse, most urgent cutoff first."""
+    """Write the clearance pool as one numbered work list per warehouse, most urgent cutoff first.
+
+    `position` runs through all warehouses. `warehouse_position` and `cumulative_units` start again in each, so that a
+    shift can be given the first so many units.
+    """
     pool = ClearancePlan.of(spark, data, as_of, policy).pool.select(*BATCH, "cutoff_epoch", "quantity")
     numbered = rank_in_large_groups(pool, "warehouse_id", ["cutoff_epoch", "sku"], "quantity").select(
         *pool.columns,
@@ -68,7 +72,10 @@ def clearance_pool_outlook(
 
 
 def stock_age_profile(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Units per warehouse and storage class by time left to ship, including stock past its cutoff."""
+    """Units per warehouse and storage class by time left to ship, including stock past its cutoff.
+
+    Each batch's units stand in one column: undated, expired, past the shipping cutoff, or a band of whole days left.
+    """
     expiry, cutoff = F.col("expire_epoch"), F.col("cutoff_epoch")
     bands = {
         "undated_units": (expiry == 0) | cutoff.isNull(),
@@ -89,7 +96,11 @@ def stock_age_profile(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPS
 
 
 def inventory_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Commerce's sellable stock beside the warehouse system's free units, with the kind of difference."""
+    """Commerce's sellable stock beside the warehouse system's free units, with the kind of difference.
+
+    One row per sku and warehouse in either system. Stock is 'oversold' if commerce offers more than the warehouse
+    holds, and 'hidden' if it offers less.
+    """
     inventory, stock_balance = Tables.of(spark, data).open("inventory", "stock_balance")
     balances = stock_balance.groupBy(STOCK_ITEM).agg(total("quantity").alias("balance_qty"))
     difference = F.col("available_qty") - F.col("balance_qty")
@@ -106,7 +117,10 @@ def inventory_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def shared_location_audit(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Locations whose balance the jobs count several times or miss, as they hold several records or none."""
+    """Locations whose balance the jobs count several times or miss, as they hold several records or none.
+
+    `miscounted_units` is what the batch quantities overstate, or understate where it is negative.
+    """
     stock_batch, stock_balance = Tables.of(spark, data).open("stock_batch", "stock_balance")
     records = stock_batch.groupBy(LOCATION).agg(
         F.count("*").alias("batch_rows"), F.count_distinct("expire_epoch").alias("expiries")
@@ -122,7 +136,11 @@ def shared_location_audit(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def short_dated_receipts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Per warehouse and week, the receipts accepted with less life left than the receiving limit allows."""
+    """Per warehouse and week, the receipts accepted with less life left than the receiving limit allows.
+
+    Weeks start on Tuesday. A line's life is the whole days from receipt to expiry, and `median_life` is exact. Lines
+    without both dates, or of a product without a limit, are left out.
+    """
     inbound_item, product = Tables.of(spark, data).open("inbound_item", "product")
     expiry, received = F.col("expire_epoch"), F.col("received_epoch")
     life = F.floor((expiry - received) / DAY)

@@ -88,7 +88,10 @@ def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
 
 
 def booking_allocation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Each org's bookings spread over its batches, instead of charging every batch the whole booking."""
+    """Each org's bookings spread over its batches, instead of charging every batch the whole booking.
+
+    One row per sellable batch. The batch with the earliest cutoff is booked first; `free_units` are what is left.
+    """
     tables = Tables.of(spark, data)
     batches = _sellable_batches(tables, as_of)
     allocated = allocate_bookings(batches, delivery_bookings(tables["order_line"], as_of), has_crowded_skus(tables))
@@ -96,7 +99,11 @@ def booking_allocation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAP
 
 
 def waste_projection(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """The units of each batch that will miss their cutoff when older batches sell first."""
+    """The units of each batch that will miss their cutoff when older batches sell first.
+
+    One row per sellable batch. Its listing is taken to go on selling as in the last two weeks (`units_14d`), and the
+    batch's unbooked units are split into `sold_units` and `waste_units`.
+    """
     return projected_batches(Tables.of(spark, data), as_of)
 
 
@@ -130,7 +137,10 @@ def waste_scenarios(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHO
 
 
 def top_expiry_risks(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, top: int = 10) -> DataFrame:
-    """For each buyer, the listings whose projected waste costs most."""
+    """For each buyer, the listings whose projected waste costs most.
+
+    Up to `top` rows per buyer. `first_days_left` is the time until the listing's first batch with waste is lost.
+    """
     tables = Tables.of(spark, data)
     unit_cents = whole(effective_cost(F.col("cost"), F.col("avg_cost")) * 100)
     risks = (
@@ -176,7 +186,11 @@ def match_transfers(listings: DataFrame) -> DataFrame:
 
 
 def stock_transfer_plan(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Moves of stock that one org would waste to orgs that are short of it, as an alternative to a markdown."""
+    """Moves of stock that one org would waste to orgs that are short of it, as an alternative to a markdown.
+
+    One row per sku, giving org and taking org. An org gives waste that has at least three days left. One without any
+    waste takes what it lacks of two weeks' sales.
+    """
     shortfall = F.max("units_14d") - F.sum("free_units")
     listings = waste_projection(spark, data, as_of).groupBy(LISTING)
     return match_transfers(

@@ -78,7 +78,11 @@ def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, ba
 def stream_availability_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one row per listing that says whether it is sold out, and since when."""
+    """Keep one row per listing that says whether it is sold out, and since when.
+
+    The state goes by the time a snapshot was taken, not by when it arrives. If two at one instant disagree, sold out
+    wins.
+    """
     out_dir = out_dir or scratch_folder(spark, "streams")
     states = StoredTable(spark, f"{out_dir}/availability", STATE_SCHEMA, "org")
     snapshots = read_feed(spark, data_dir, "listing_history", pace).dropna(subset="available")

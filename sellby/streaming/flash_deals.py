@@ -152,7 +152,11 @@ class SelloutTracker:
 def stream_flash_deal_sellout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of the flash deals that sold out, with the instant and the units ordered after it."""
+    """Keep a table of the flash deals that sold out, with the instant and the units ordered after it.
+
+    One row per deal whose paid units reached its limit. `units_after` shows the demand that a higher limit would have
+    served.
+    """
     out_dir = out_dir or scratch_folder(spark, "streams")
     tracker = SelloutTracker(
         deals=StoredTable(spark, f"{out_dir}/flash_sellouts_deals", DEAL_SCHEMA, "week"),

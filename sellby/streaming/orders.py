@@ -75,7 +75,10 @@ def absorb_sales(sales: StoredTable, seen: StoredTable, lines: DataFrame, batch:
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily sales current, dropping redelivered rows and taking in late ones however late they are."""
+    """Keep daily sales current, dropping redelivered rows and taking in late ones however late they are.
+
+    One row per listing and order day. `late_rows` counts the rows loaded more than a day after they were ordered.
+    """
     out_dir = out_dir or scratch_folder(spark, "streams")
     sales = StoredTable(spark, f"{out_dir}/live_sales", SALES_SCHEMA, "order_day")
     seen = StoredTable(spark, f"{out_dir}/live_sales_seen", SEEN_SCHEMA, "load_day")
@@ -112,7 +115,11 @@ def stream_open_bookings(
     as_of: RunClock = SNAPSHOT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the units due from yesterday on current, per delivery day, as lines are corrected and cancelled."""
+    """Keep the units due from yesterday on current, per delivery day, as lines are corrected and cancelled.
+
+    A line counts in its last-loaded version, whichever arrives first. A listing's day leaves the table when its last
+    open line is withdrawn.
+    """
     out_dir = out_dir or scratch_folder(spark, "streams")
     bookings = StoredTable(spark, f"{out_dir}/open_bookings", BOOKINGS_SCHEMA, "delivery_day")
     known = StoredTable(spark, f"{out_dir}/open_bookings_versions", VERSIONS_SCHEMA, "load_day")

@@ -17,7 +17,7 @@ from sellby.models.forecast import train_demand_model
 from sellby.models.markdown_plan import choose_discounts, daily_schedule
 from sellby.models.response import fit_demand_curves
 from sellby.models.stockout_risk import FEATURES, risk_features
-from sellby.policy import DEFAULT_POLICY
+from sellby.policy import DEFAULT_POLICY, FRI
 from tests.shop import shop
 from tests.support import assert_same_rows, frame, run_sql, sample_dir, values
 
@@ -211,3 +211,20 @@ def test_cannibalisation_recovers_planted_effects(spark):
     rivals = found["rivals"]
     assert rivals.units_from_peers > 0 and rivals.units_from_later_days > 0
     assert 0 < rivals.net_units < rivals.extra_units
+
+
+def test_a_quiet_weekday_on_which_rivals_are_often_marked_down_is_not_cannibalisation(spark):
+    random = np.random.default_rng(3)
+    sales, offers = [], []
+    for org, day in product(range(6), DAYS):
+        on_friday = day.weekday() == FRI
+        sales += [(0, org, day, 50 if on_friday else 100), (1, org, day, 10), (2, org, day, 10_000)]
+        offers += [(1, org, day)] if random.random() < (0.7 if on_friday else 0.1) else []
+    days = exposed_days(
+        frame(spark, "sku long, org long, order_day date, units long", sales),
+        frame(spark, "sku long, org long, order_day date", offers),
+        frame(spark, "sku long, catalogue_num string", [(0, "rivals"), (1, "rivals"), (2, "other")]),
+    )
+    rivals = estimate_cannibalisation(days).where("catalogue_num = 'rivals'").first()
+    assert (rivals.listings, rivals.markdown_days) == (12, len(offers))
+    assert rivals.peer_effect == pytest.approx(0, abs=0.01)
