@@ -13,6 +13,7 @@ from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import with_listing
 from sellby.operators.days import per_day
 from sellby.operators.demand import line_units, purchases
+from sellby.operators.lookups import join_lookup
 from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize
 
@@ -111,7 +112,8 @@ def fit_demand_curves(days: DataFrame, product: DataFrame, day_count: int) -> Da
         .agg(F.max_by("point", F.struct("belief", -response)).alias("point"))
     )
     level = F.greatest(units, F.lit(PRIOR_UNITS)) / F.col("exposures")[F.col("point")]
-    return listings.join(best, "catalogue_num").select(*LISTING, level.alias("level"), response.alias("response"))
+    fitted = join_lookup(listings, best, ["catalogue_num"])
+    return fitted.select(*LISTING, level.alias("level"), response.alias("response"))
 
 
 def expected_rate(discount: Column) -> Column:

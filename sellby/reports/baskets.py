@@ -70,19 +70,20 @@ def _bulk_contenders(masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame
 def _count_baskets(lines: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
     """Partial counts of `shared_orders`. Where one task knows a sku's whole count, only its best pairs are kept."""
     baskets = lines.repartition("order_id").groupBy("order_id").agg(F.collect_set("sku").alias("basket"))
-    is_whole = (F.col("shares") == 1) & ~F.col("in_bulk")
-    # Counts that are not whole all tie, so the rank limit keeps every one of them.
-    standing = Window.partitionBy("sku", "share").orderBy(*(F.when(F.col("whole"), key) for key in _best_first()))
+    in_parts = (F.col("shares") > 1) | F.col("in_bulk")
+    share = F.when(in_parts, F.pmod(F.xxhash64("order_id"), "shares")).alias("share")
+    # The counts of a share are only parts. They all tie, so the rank limit keeps every one of them.
+    order = [F.when(F.col("share").isNull(), key) for key in _best_first()]
     return (
         baskets.withColumn("sku", F.explode("basket"))
         .join(wanted, "sku")
-        .select("sku", F.pmod(F.xxhash64("order_id"), "shares").alias("share"), is_whole.alias("whole"), "basket")
+        .select("sku", share, "basket")
         .repartition("sku", "share")
         .sortWithinPartitions("sku")
         .withColumn("partner_sku", F.explode("basket"))
-        .groupBy(*_PAIR, "share", "whole")
+        .groupBy(*_PAIR, "share")
         .agg(F.count("*").alias("shared_orders"))
-        .withColumn("rank", F.rank().over(standing))
+        .withColumn("rank", F.rank().over(Window.partitionBy("sku", "share").orderBy(order)))
         .where(F.col("rank") <= top + 1)
         .select(*_PAIR, "shared_orders")
     )
