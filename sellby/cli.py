@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -51,6 +51,13 @@ def _instant(text: str) -> RunClock:
         raise argparse.ArgumentTypeError(f"{text!r} is not an instant like 2022-07-30T15:00Z") from error
 
 
+def _wall_clock(text: str) -> str:
+    try:
+        return str(datetime.strptime(text, "%Y-%m-%d %H:%M:%S"))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a time like '2022-07-30 00:01:00'") from error
+
+
 def _policy(path: str) -> Policy:
     try:
         return DEFAULT_POLICY.overridden(json.loads(Path(path).read_text()))
@@ -122,6 +129,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _expiry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the expiry report, its price upload and its review table."""
+    if args.offer_window and args.offer_window[0] >= args.offer_window[1]:
+        raise SystemExit("the offer window must end after it starts")
     if args.collapse_booking_days:
         args.policy = args.policy.overridden({"expiry": {"collapse_booking_days": True}})
     expiry.run_expiry_control(_run(spark, args), args.offer_window).groupBy("alert").count().show()
@@ -243,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--afresh", action="store_true", help="redo finished outputs too, and any edits made to them")
     control = job("expiry", _expiry)
     control.add_argument("--collapse-booking-days", action="store_true", help="sum bookings over their days")
-    control.add_argument("--offer-window", nargs=2, metavar=("START", "END"), help="wall-clock bounds")
+    control.add_argument("--offer-window", type=_wall_clock, nargs=2, metavar=("START", "END"), help="in local time")
     for marking_down in (day, job("clearance", _clearance)):
         marking_down.add_argument("--merged-offers", help="take previous discounts from the table in this folder")
     _add_run_options(command("uploads", _uploads))

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPIES_PER_TASK = 1_000_000
+COPIES_PER_TASK = 100_000
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, is_dataclass, replace
 from types import UnionType
@@ -62,6 +63,10 @@ class ExpiryPolicy:
     # Sum bookings over their order days, so that orders on two days do not list a batch twice.
     collapse_booking_days: bool = False
 
+    def __post_init__(self) -> None:
+        if self.discount_multiple <= 0 or self.run_rate_days <= 0:
+            raise ValueError("discount_multiple and run_rate_days must be positive")
+
 
 @dataclass(frozen=True)
 class SalesWindow:
@@ -102,6 +107,8 @@ class ClearancePolicy:
     def __post_init__(self) -> None:
         if self.discount_multiple <= 0 or self.discount_cap % self.discount_multiple:
             raise ValueError("discount_cap must be a multiple of discount_multiple, or snapping could exceed it")
+        if not 0 <= self.discount_cap <= 100:
+            raise ValueError("discount_cap must be from 0 to 100")
 
 
 class SlotRule(NamedTuple):
@@ -182,6 +189,19 @@ class OfferPolicy:
     flash_extra_units: int = 1
     flash_view_position: int = 99
 
+    def __post_init__(self) -> None:
+        # These values reach the upload files and their folder names as they are.
+        slot_bounds = [bound for rule in self.slots for bound in (rule.start, rule.end)]
+        for bound in (self.expiry_start, self.expiry_end, *slot_bounds):
+            if not re.fullmatch(r"([01][0-9]|2[0-3])(:[0-5][0-9]){2}", bound):
+                raise ValueError(f"{bound!r} is not a time like 09:30:00")
+        for rule in self.slots:
+            if rule.share < 0 or rule.extra_units < 0 or not set(rule.weekdays) <= set(EVERY_DAY):
+                raise ValueError(f"slot {rule.slot} needs weekdays from 0 to 6 and a limit that is not negative")
+        for region in self.regions:
+            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_-]*", region.name):
+                raise ValueError(f"{region.name!r} cannot name a region's folder")
+
 
 @dataclass(frozen=True)
 class Policy:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import at_least_zero, total
+from sellby.functions.numeric import at_least_zero, or_zero, total
 from sellby.keys import LISTING
 from sellby.operators.availability import daily_states, sales_and_closures
 from sellby.operators.demand import filter_order_window
@@ -15,6 +15,32 @@ from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.tables import Inputs, Tables
 
 
+def trailing_rates(sales: DataFrame, rate_days: int) -> DataFrame:
+    """The mean daily `units` of each listing over its sales days among the `rate_days` before each `run_date`.
+
+    A sales day answers for the run dates up to the next one, so nothing is regrouped. A window holds one row per day.
+    """
+    by_day, ahead = Window.partitionBy(LISTING).orderBy("order_day"), F.col("ahead")
+    neighbours = {"days_served": F.least(F.datediff(F.lead("order_day").over(by_day), "order_day"), F.lit(rate_days))}
+    counted = [F.col("units")]
+    for back in range(1, rate_days):
+        neighbours[f"age_{back}"] = F.datediff("order_day", F.lag("order_day", back).over(by_day))
+        neighbours[f"units_{back}"] = F.lag("units", back).over(by_day)
+        counted.append(F.when(F.col(f"age_{back}") + ahead <= rate_days, F.col(f"units_{back}")))
+    sales_days, units = sum(day.isNotNull().cast("bigint") for day in counted), sum(map(or_zero, counted))
+    return (
+        sales.withColumns(neighbours)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), "days_served")))
+        .select(
+            *LISTING,
+            F.date_add("order_day", ahead).alias("run_date"),
+            sales_days.alias("sales_days"),
+            units.alias("units"),
+            (units / sales_days).alias("run_rate"),
+        )
+    )
+
+
 def rolling_run_rates(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -25,16 +51,9 @@ def rolling_run_rates(
     """
     tables = Tables.of(spark, data)
     calendar = listing_calendar(tables, since=policy.expiry.snapshots_after)
-    served = F.sequence(F.date_add("order_day", 1), F.date_add("order_day", policy.expiry.run_rate_days))
-    return (
-        sales_and_closures(filter_order_window(tables["order_line"], last=as_of.day(-1)), calendar)
-        .where(~F.col("closed"))
-        .withColumn("run_date", F.explode(served))
-        .where(F.col("run_date") <= F.lit(as_of.day()))
-        .groupBy(*LISTING, "run_date")
-        .agg(F.count("*").alias("sales_days"), F.sum("units").alias("units"))
-        .withColumn("run_rate", F.col("units") / F.col("sales_days"))
-    )
+    days = sales_and_closures(filter_order_window(tables["order_line"], last=as_of.day(-1)), calendar)
+    rates = trailing_rates(days.where(~F.col("closed")), policy.expiry.run_rate_days)
+    return rates.where(F.col("run_date") <= F.lit(as_of.day()))
 
 
 def sold_out_spells(states: DataFrame) -> DataFrame:

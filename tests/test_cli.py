@@ -100,3 +100,11 @@ def test_the_check_fails_on_a_late_load_or_a_common_fault(spark, tmp_path):
     check("fit", order_line=[{"order_day": SNAPSHOT.day(-1)}])
     with pytest.raises(SystemExit, match=r"\(order_line: missing, stock_batch: no_expiry\)"):
         check("unfit", stock_batch=[{"expire_epoch": 0}])
+
+
+@pytest.mark.parametrize("end", ["tomorrow", "2022-07-30 07:00:00"])
+def test_an_unusable_offer_window_writes_nothing(data_dir, tmp_path, end):
+    window = ["--offer-window", "2022-07-30 08:00:00", end]
+    with pytest.raises(SystemExit):
+        main(["expiry", "--data", data_dir, "--out", str(tmp_path / "out"), *AS_OF, *window])
+    assert not (tmp_path / "out").exists()

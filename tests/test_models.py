@@ -104,6 +104,14 @@ def test_stockout_risk_beats_the_base_rate_on_held_out_days(spark, scale):
     assert ((week.risk - week.sold_out) ** 2).mean() <= 0.9 * ((base_rate - week.sold_out) ** 2).mean()
 
 
+def test_every_held_out_state_gets_a_risk_even_without_a_product_or_a_history(spark, messy_dir):
+    states = defined(messy_dir, "daily_states")
+    held_out = states[states.sales_day.between(SNAPSHOT.day(-6), SNAPSHOT.day())]
+    week = models.stockout_risk_model(spark, messy_dir).toPandas()
+    assert len(week) == len(held_out) == len(week.merge(held_out))
+    assert week.risk.between(0, 1).all()
+
+
 def test_risk_features_do_not_see_the_day_itself_or_later_ones(spark):
     rows = [(sku, 1, day, n % 3 == 0 if n < 20 else sku == 1) for sku in (1, 2) for n, day in enumerate(DAYS)]
     featured = risk_features(frame(spark, "sku long, org long, sales_day date, sold_out boolean", rows))
@@ -111,8 +119,9 @@ def test_risk_features_do_not_see_the_day_itself_or_later_ones(spark):
     assert first == second
 
 
-def test_clusters_fit_better_than_grouping_by_peak_day(spark):
-    data_dir = sample_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_clusters_fit_better_than_grouping_by_peak_day(spark, messy_dir, tables):
+    data_dir = messy_dir if tables == "messy" else sample_dir("sf0.01")
     sold = defined(data_dir, "paid_daily_units")
     sold = sold[sold.order_day.between(FIRST, LAST)]
     weekdays = sold.order_day.map(lambda day: day.weekday())

@@ -20,6 +20,7 @@ from sellby.operators.rows import repeat_rows
 from sellby.operators.running import SlicedOrder, earlier_peaks, has_large_groups, rank_in_large_groups, running_totals
 from sellby.reports.baskets import top_partners
 from sellby.reports.promotions import sales_during_offers
+from sellby.reports.stockouts import trailing_rates
 from sellby.reports.waste import allocate_bookings, match_transfers, project_waste
 from sellby.streaming.flash_deals import find_sellouts
 from tests.support import frame, values
@@ -66,6 +67,16 @@ def test_days_that_travel_in_weeks_equal_grouping_by_day(spread_spark, drawn):
     assert values(per_day(events, ["key"], "day", units=F.sum, closed=F.bool_and)) == values(grouped)
 
 
+@given(st.dictionaries(st.integers(0, 25), st.integers(-9, 9), min_size=5), st.sampled_from([1, 3, 7]))
+def test_trailing_rates_equal_looking_back_from_every_date(spread_spark, sold, rate_days):
+    dates = [date(2022, 7, 1) + timedelta(days=offset) for offset in range(40)]
+    windows = [[units for day, units in sold.items() if 0 < run - day <= rate_days] for run in range(len(dates))]
+    rows = [(1, 1, dates[day], units) for day, units in sold.items()]
+    sales = frame(spread_spark, "sku int, org int, order_day date, units int", rows)
+    expected = [(run_date, len(window), sum(window)) for run_date, window in zip(dates, windows) if window]
+    assert values(trailing_rates(sales, rate_days), "run_date", "sales_days", "units") == expected
+
+
 @given(keyed_values)
 def test_ranks_in_large_groups_equal_a_plain_sort(spread_spark, pairs):
     rows = sorted((key, place, weight) for place, (key, weight) in enumerate(pairs))

@@ -37,6 +37,7 @@ def test_overrides_reach_nested_rules_and_tables():
         ({"cap": 60}, "ClearancePolicy has no setting cap"),
         ({"discount_cap": "sixty"}, "discount_cap cannot be 'sixty'"),
         ({"discount_cap": 33}, "must be a multiple"),
+        ({"discount_cap": 750}, "from 0 to 100"),
     ],
 )
 def test_unusable_settings_are_refused(settings, complaint):
@@ -44,6 +45,20 @@ def test_unusable_settings_are_refused(settings, complaint):
         DEFAULT_POLICY.overridden({"clearance": settings})
 
 
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [
+        ({"slots": [["main", None, "9:30:00", "12:00:00", True, 0.3, 1]]}, "not a time"),
+        ({"expiry_end": "24:00:00"}, "not a time"),
+        ({"slots": [["main", None, "09:30:00", "12:00:00", True, 0.3, 1, [1, 7]]]}, "weekdays from 0 to 6"),
+        ({"regions": [["NY/MA", 7, 7]]}, "cannot name a region"),
+    ],
+)
+def test_settings_that_would_garble_an_upload_are_refused(settings, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        DEFAULT_POLICY.overridden({"offers": settings})
+
+
 def cluster_session(folder):
     session = Mock()
     session.conf.get.return_value = folder
