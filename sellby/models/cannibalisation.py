@@ -54,21 +54,20 @@ def markdown_days(offers: DataFrame, warehouse_dim: DataFrame, first: date, last
 
 def exposed_days(open_days: DataFrame, marked_days: DataFrame, product: DataFrame) -> DataFrame:
     """Add `marked`, `after`, `peers` and the day's `busyness` to the days on which listings were on sale."""
-    lag = F.col("lag")
-    markdowns = (
-        marked_days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(AFTER_DAYS))))
-        .groupBy(*LISTING, F.date_add("order_day", lag).alias("order_day"))
-        .agg(F.min(lag).alias("lag"))
-    )
-    marked = F.col("marked")
-    # The window holds one row per day of a listing.
+    markdowns = marked_days.distinct().withColumn("marked_on", F.col("order_day"))
+    marked, lag = F.col("marked"), F.col("lag")
+    # The window holds at most two rows per day of a listing.
     listing = Window.partitionBy(LISTING)
     usual_units = F.avg(F.when(~marked, F.col("units"))).over(listing)
     is_first_day = F.col("order_day") == F.min("order_day").over(listing)
     days = materialize(
-        open_days.join(markdowns, LISTING_DAY, "left")
+        open_days.select(*LISTING_DAY, "units")
+        .unionByName(markdowns, allowMissingColumns=True)
         .join(product.select("sku", "catalogue_num").dropna(), "sku")
-        .withColumns({"marked": lag.eqNullSafe(0), "after": or_zero((lag > 0).cast("int"))})
+        .withColumn("lag", F.datediff("order_day", F.max("marked_on").over(listing.orderBy("order_day"))))
+        .where(F.col("marked_on").isNull())
+        .withColumns({"marked": lag.eqNullSafe(0), "after": or_zero(lag.between(1, AFTER_DAYS).cast("int"))})
+        .drop("marked_on", "lag")
         .withColumns({"usual_units": usual_units, "is_first_day": is_first_day})
     )
     org_day = Window.partitionBy("org", "order_day")

@@ -92,17 +92,16 @@ def daily_schedule(chosen: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def plannable_batches(plan: CondensedClearance) -> DataFrame:
-    """The candidates that may be marked down, each with its `rule_discount` and its part of a demand curve.
+def plannable_batches(plan: CondensedClearance, candidates: DataFrame, *measures: Column) -> DataFrame:
+    """Each batch that may be marked down, with `measures` of its `candidates` and its part of a demand curve.
 
     Batches of one listing share its demand in proportion to the pace that each needs to sell out.
     """
     tables = plan.tables
-    allowed = pricing.exclude_restricted(plan.scored, plan.policy.restrictions)
-    selling_days = (F.col("days_to_ship") + 1).alias("selling_days")
-    by_rule = offered_discount(at_least_zero(F.max("raw_discount")), plan.policy).alias("rule_discount")
-    candidates = allowed.groupBy(*BATCH, "org", "qty_to_clear", "base_price", selling_days).agg(by_rule)
-    batches = materialize(join_lookup(candidates, plan.offerable.drop("sku_name"), ["sku"]))
+    allowed = pricing.exclude_restricted(candidates, plan.policy.restrictions)
+    selling_days = (F.max("days_to_ship") + 1).alias("selling_days")
+    per_batch = allowed.groupBy(*BATCH, "org", "qty_to_clear", "base_price").agg(selling_days, *measures)
+    batches = materialize(join_lookup(per_batch, plan.offerable.drop("sku_name"), ["sku"]))
     # A listing with neither sales nor discounts still needs its category's curve.
     history = eventful_days(tables, *plan.as_of.history())
     days = history.unionByName(batches.select(LISTING), allowMissingColumns=True).fillna(0, ["units", "discount"])
@@ -121,7 +120,7 @@ def optimal_markdown_plan(
     the expected waste.
     """
     plan = CondensedClearance.of(spark, data, as_of, policy)
-    return daily_schedule(choose_discounts(plannable_batches(plan), plan.policy), as_of.run_date)
+    return daily_schedule(choose_discounts(plannable_batches(plan, plan.candidates), plan.policy), as_of.run_date)
 
 
 def compare_strategies(chosen: DataFrame) -> DataFrame:
@@ -161,4 +160,5 @@ def markdown_plan_gain(
     demand curves and within the price floors, so the gain is an estimate that is only as good as those curves.
     """
     plan = CondensedClearance.of(spark, data, as_of, policy)
-    return compare_strategies(choose_discounts(plannable_batches(plan), plan.policy))
+    by_rule = offered_discount(at_least_zero(F.max("raw_discount")), plan.policy).alias("rule_discount")
+    return compare_strategies(choose_discounts(plannable_batches(plan, plan.scored, by_rule), plan.policy))

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage, and a pricing plan has dozens of stages.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
