@@ -109,14 +109,24 @@ class ClearancePlan:
         return catalog.inventory_latest_cost(*self.tables.open("inventory", "cost_history"))
 
     @cached_property
+    def orders(self) -> DataFrame:
+        """Each listing's booking and trailing sales."""
+        measures = demand.trailing_measures(self.as_of)
+        return demand.bookings_and_sales(self.tables["order_line"], self.as_of, demand.LONG_WINDOW_DAYS, *measures)
+
+    @cached_property
+    def latest_offers(self) -> DataFrame:
+        return catalog.latest_offers(self.tables["promotion"], self.as_of)
+
+    @property
     def bookings(self) -> DataFrame:
         return demand.delivery_bookings(self.tables["order_line"], self.as_of)
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         return demand.trailing_sales(self.tables["order_line"], self.as_of)
 
-    @cached_property
+    @property
     def previous(self) -> DataFrame:
         return catalog.previous_discount(*self.tables.open("promotion", "product_price"), self.as_of)
 
@@ -140,10 +150,7 @@ class ClearancePlan:
     def scored(self) -> DataFrame:
         """Every candidate with its raw discount. All that is known of a listing meets its batches in one join."""
         self.tables.open(*CLEARANCE_SOURCES)
-        measures = demand.trailing_measures(self.as_of)
-        orders = demand.bookings_and_sales(self.tables["order_line"], self.as_of, demand.LONG_WINDOW_DAYS, *measures)
-        offers = catalog.latest_offers(self.tables["promotion"], self.as_of)
-        listings = pricing.attach_history(self.prices, orders, offers)
+        listings = pricing.attach_history(self.prices, self.orders, self.latest_offers)
         return pricing.score_markdowns(self._candidates_with(listings), self.policy)
 
     @cached_property

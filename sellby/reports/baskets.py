@@ -69,6 +69,7 @@ def _bulk_contenders(masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame
 
 def _count_baskets(lines: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
     """Partial counts of `shared_orders`. Where one task knows a sku's whole count, only its best pairs are kept."""
+    # Without the bulk orders no order is hot, so its lines are gathered after the shuffle, in one step.
     baskets = lines.repartition("order_id").groupBy("order_id").agg(F.collect_set("sku").alias("basket"))
     in_parts = (F.col("shares") > 1) | F.col("in_bulk")
     share = F.when(in_parts, F.pmod(F.xxhash64("order_id"), "shares")).alias("share")

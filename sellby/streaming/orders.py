@@ -15,6 +15,7 @@ from sellby.keys import LISTING, LISTING_DAY
 from sellby.maintenance.orders import current_versions, newer_versions, stored_near
 from sellby.operators.demand import filter_order_window
 from sellby.operators.rows import distinct_rows
+from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from sellby.sources.sinks import claim_output
 from sellby.sources.store import StoredTable
@@ -108,6 +109,15 @@ def absorb_bookings(bookings: StoredTable, known: StoredTable, due_from: date, l
     known.append(lines, batch)
 
 
+def _advance_due_day(spark: SparkSession, folder: str, due_from: date) -> None:
+    """Record the first delivery day that is kept current. Earlier days go stale, so it can never move back."""
+    files = ControlFiles(spark)
+    latest = max(map(date.fromisoformat, files.names(folder)), default=due_from)
+    if due_from < latest:
+        raise ValueError(f"bookings are current only from {latest}; use a new output folder to go back to {due_from}")
+    files.make_folder(f"{folder}/{due_from}")
+
+
 def stream_open_bookings(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +135,7 @@ def stream_open_bookings(
     known = StoredTable(spark, f"{out_dir}/open_bookings_versions", VERSIONS_SCHEMA, "load_day")
     due_from = as_of.day(-1)
     lines = _with_load_day(read_feed(spark, data_dir, "order_line", pace)).select(VERSIONS_SCHEMA.names)
+    _advance_due_day(spark, f"{bookings.path}/due_from", due_from)
     follow(lines, partial(absorb_bookings, bookings, known, due_from), out_dir, "open_bookings", pace)
     return bookings.read().where(F.col("delivery_day") >= F.lit(due_from))
 

@@ -97,6 +97,18 @@ def test_rows_too_late_for_the_windows_are_set_aside_once(spark, tmp_path):
     assert after(1, {"line_id": 3}, {"line_id": 4, "loaded_at": SNAPSHOT.instant}) == ([(10,)] * 3, [(2,), (4,)])
 
 
+def test_open_bookings_move_forward_in_time_but_never_back(spark, tmp_path):
+    def due_days(offset):
+        bookings = streaming.stream_open_bookings(spark, str(tmp_path), str(tmp_path / "out"), SNAPSHOT.shifted(offset))
+        return [(day - SNAPSHOT.day()).days for (day,) in values(bookings, "delivery_day")]
+
+    lines = [usual("order_line", line_id=offset, delivery_day=SNAPSHOT.day(offset)) for offset in (-2, -1, 0)]
+    arrive(tmp_path, "order_line", 0, lines)
+    assert (due_days(0), due_days(1)) == ([-1, 0], [0])
+    with pytest.raises(ValueError, match="current only from 2022-07-30"):
+        due_days(-1)
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "order_line.parquet").mkdir()
     assert streaming.stream_daily_sales(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
