@@ -12,7 +12,7 @@ from sellby.llm.arrays import changes, offsets_of, run_sizes, sort_keys
 # A rule costs three numbers, so it pays from its fourth use on.
 MIN_USES = 4
 # Compression ends with the first pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
+MIN_GAIN = 0.05
 
 
 @dataclass(frozen=True)

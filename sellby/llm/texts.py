@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
-from sellby.llm.arrays import bounded_slices, hash_spans, offsets_of
+from sellby.llm.arrays import bounded_slices, hash_spans, offsets_of, spread
 
 # A word is a run of ASCII letters and digits and of characters beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+_STOPS = bytes(byte in b".,;:!?" for byte in range(256))
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
@@ -97,6 +100,11 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def before_stops(data: np.ndarray) -> np.ndarray:
+    """For each byte but the last, whether it ends an ASCII word that punctuation such as a comma follows."""
+    return byte_mask(data[:-1], _ALPHANUMERIC) & byte_mask(data[1:], _STOPS)
+
+
 def cut_chunks(data: np.ndarray, bounds: np.ndarray, cut_after: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut flat texts after each byte but the last that `cut_after` marks: the chunks, and each text's first chunk."""
     opens = np.zeros(len(data) + 1, bool)
@@ -107,26 +115,47 @@ def cut_chunks(data: np.ndarray, bounds: np.ndarray, cut_after: np.ndarray) -> t
 
 
 class ChunkCache:
-    """Remembers what `compute` gave for each chunk of text, and starts afresh once that fills `max_bytes`."""
+    """Remembers the 32-bit integers that `compute` gives for each chunk, by a 128-bit hash of the chunk.
+
+    `compute` returns the integers of some chunks end to end, and how many each has. The cache starts afresh once it
+    fills `max_bytes`.
+    """
 
-    _ENTRY_BYTES = 120
+    _ENTRY = np.dtype([("check", np.uint64), ("start", np.uint32), ("size", np.uint32)])
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 128 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[ArrayLike, ArrayLike]], max_bytes: int = 96 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._clear()
 
     def integers(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The results of all chunks end to end, read as 32-bit integers, and their offsets."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
+        """The integers of all chunks end to end, and their offsets."""
+        if len(self._pool) + self._keys.nbytes + self._entries.nbytes > self._max_bytes:
+            self._clear()
         unique, which = distinct(chunks)
-        keys = unique.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, keys))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([keys[place] for place in missing]), strict=True):
-            results[place] = self._known[keys[place]] = result
-            self._bytes += len(keys[place]) + len(result) + self._ENTRY_BYTES
-        data, offsets = flat(pa.array(results, pa.large_binary()).take(which))
-        return data.view(np.int32), offsets // 4
+        entries = self._entries_of(unique)
+        sizes = entries["size"].astype(np.int64)
+        values = np.frombuffer(self._pool, np.int32)[spread(entries["start"], sizes)]
+        data, offsets = flat(binaries(values, offsets_of(sizes)).take(which))
+        return data.view(np.int32), offsets >> 2
+
+    def _entries_of(self, chunks: pa.Array) -> np.ndarray:
+        data, bounds = flat(chunks)
+        keys, checks = (hash_spans(data, bounds[:-1], bounds[1:], seed) for seed in (0, 1))
+        order = np.argsort(keys)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._keys, keys[order])
+        entries = self._entries.take(places)
+        new = order[((self._keys[places] != keys) | (entries["check"] != checks))[order]]
+        if len(new):
+            values, sizes = self._compute(chunks.take(new).to_numpy(zero_copy_only=False).tolist())
+            entries["check"][new], entries["size"][new] = checks[new], sizes
+            entries["start"][new] = len(self._pool) // 4 + offsets_of(sizes)[:-1]
+            self._pool += np.asarray(values, np.int32).tobytes()
+            self._keys = np.insert(self._keys, places[new], keys[new])
+            self._entries = np.insert(self._entries, places[new], entries[new])
+        return entries
+
+    def _clear(self) -> None:
+        self._keys, self._entries = np.array([np.iinfo(np.uint64).max]), np.zeros(1, self._ENTRY)
+        self._pool = bytearray()

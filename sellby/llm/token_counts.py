@@ -10,11 +10,9 @@ of the prefix before it, and the count there is that prefix's count plus one. No
 from __future__ import annotations
 
 import json
-import math
 import re
-from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
@@ -28,15 +26,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 from sellby.llm.arrays import offsets_of
 from sellby.llm.documents import valid_text
 from sellby.llm.tasks import Columns, with_computed
-from sellby.llm.texts import ChunkCache, byte_mask, cut_chunks, flat, lists, text_blocks
+from sellby.llm.texts import ChunkCache, before_stops, byte_mask, cut_chunks, flat, lists, text_blocks
 
 _BLOCK_BYTES = 2 << 20
 _BREAKS = bytes(byte in b" \n\r\t" for byte in range(256))
-_STOPS = bytes(byte in b".,;:!?" for byte in range(256))
 _VISIBLE = bytes(32 < byte < 127 for byte in range(256))
-_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 # First bytes of the two-byte characters from U+00C0 on, none of which is white space.
 _ACCENT_LEADS = bytes(0xC3 <= byte <= 0xDF for byte in range(256))
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_NEVER = 1 << 29
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | Path, text_col: str = "text") -> DataFrame:
@@ -93,8 +91,7 @@ class PrefixCounter:
         data, bounds = flat(texts)
         solid = byte_mask(data, _VISIBLE)
         solid[1:] |= byte_mask(data[:-1], _ACCENT_LEADS)
-        word_ends = byte_mask(data[:-1], _ALPHANUMERIC) & byte_mask(data[1:], _STOPS)
-        chunks, firsts = cut_chunks(data, bounds, solid[:-1] & byte_mask(data[1:], _BREAKS) | word_ends)
+        chunks, firsts = cut_chunks(data, bounds, solid[:-1] & byte_mask(data[1:], _BREAKS) | before_stops(data))
         counts, offsets = self._cache.integers(chunks)
         before = offsets_of(counts[offsets[1:] - 1])
         before = before[:-1] - np.repeat(before[firsts[:-1]], np.diff(firsts))
@@ -102,12 +99,18 @@ class PrefixCounter:
 
     @cached_property
     def _cache(self) -> ChunkCache:
-        return ChunkCache(lambda chunks: [array("i", self._chunk_counts(chunk.decode())).tobytes() for chunk in chunks])
+        return ChunkCache(self._solve)
 
     @cached_property
     def _program(self) -> _MergeProgram:
         return _MergeProgram(self._merges)
 
+    def _solve(self, chunks: list[bytes]) -> tuple[list[int], list[int]]:
+        texts, counts = [chunk.decode() for chunk in chunks], []
+        for text in texts:
+            counts += self._program.counts(text) if _LATIN_WORD.fullmatch(text) else self._chunk_counts(text)
+        return counts, list(map(len, texts))
+
     def _chunk_counts(self, chunk: str) -> list[int]:
         counts, previous, before_previous, before = [], "", 0, 0
         for word, own in self._words(chunk):
@@ -126,54 +129,56 @@ class PrefixCounter:
         for part in self._special_pattern.split(text):
             if part in self._specials:
                 yield part, [1] * len(part)
-                continue
-            for symbols, (start, end) in self._splitter.pre_tokenize_str(part):
-                word, counts = part[start:end], self._program.counts(symbols)
-                if len(word) == len(symbols):
-                    yield word, counts[1:]
-                else:
-                    yield word, [counts[end] for end in accumulate(map(len, map(str.encode, word)))]
+            else:
+                words = (part[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(part))
+                yield from ((word, self._program.counts(word)) for word in words)
 
 
 class _MergeProgram:
-    """Tokens are numbered by the merge that makes them, and single bytes below zero."""
+    """Tokens are numbered in the order in which they come about: first the 256 bytes, then merge by merge."""
 
     def __init__(self, merges: list[tuple[str, str]]):
-        numbers = {symbol: ~place for place, symbol in enumerate(ByteLevel.alphabet())}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._merged: dict[tuple[int, int], int] = {}
-        for number, (left, right) in enumerate(merges):
+        # Printable bytes stand for themselves in a tokenizer file, and the others for U+0100 and on, in order.
+        printable = {symbol: ord(symbol) for symbol in ByteLevel.alphabet() if ord(symbol) < 256}
+        hidden = sorted(set(range(256)) - set(printable.values()))
+        bytes_of = printable | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+        numbers = dict(bytes_of)
+        self._lefts, self._rights = list(range(256)), list(range(256))
+        self._merged: list[dict[int, int]] = [{} for _ in range(256)]
+        for pair in merges:
+            left, right = map(numbers.get, pair)
             # A merge never happens if an earlier one always reaches across its two parts.
-            if left in numbers and right in numbers and self._stay_apart(numbers[left], numbers[right]):
-                self._parts[number] = numbers[left], numbers[right]
-                self._merged[self._parts[number]] = numbers[left + right] = number
-        self._tokens = ahocorasick.Automaton()
+            if left is not None and right is not None and self._stay_apart(left, right):
+                self._merged[left][right] = numbers["".join(pair)] = len(self._merged)
+                self._merged.append({})
+                self._lefts.append(left)
+                self._rights.append(right)
+        self._tokens, as_bytes = ahocorasick.Automaton(), str.maketrans(bytes_of)
         for token, number in numbers.items():
-            self._tokens.add_word(token, (number, len(token)))
+            self._tokens.add_word(token.translate(as_bytes), (number, len(token)))
         self._tokens.make_automaton()
-        self._fits = lru_cache(maxsize=1 << 17)(self._stay_apart)
 
-    def counts(self, symbols: str) -> list[int]:
-        """The token count after 0, 1, 2, … bytes of one word."""
-        counts, last_tokens, solved, fits = [0], [0], 0, self._fits
-        for end, (token, size) in self._tokens.iter(symbols):
+    def counts(self, word: str) -> list[int]:
+        """The token count after each character of one word."""
+        counts, last_tokens, solved, fits = [0], [0], 0, self._stay_apart
+        for end, (token, size) in self._tokens.iter(word.encode().decode("latin-1")):
             if end == solved and (size > end or fits(last_tokens[-size], token)):
                 counts.append(counts[-size] + 1)
                 last_tokens.append(token)
                 solved += 1
-        return counts
+        return counts[1:] if word.isascii() else [counts[end] for end in accumulate(map(len, map(str.encode, word)))]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens encode as themselves: undo their merges, latest first, and see if one across precedes."""
-        deadline = math.inf
-        while self._merged.get((left, right), math.inf) >= deadline:
-            if max(left, right) < 0:
+        deadline = _NEVER
+        while self._merged[left].get(right, _NEVER) >= deadline:
+            if left < 256 and right < 256:
                 return True
             if left > right:
-                deadline, left = left, self._parts[left][1]
+                deadline, left = left, self._rights[left]
             else:
                 # Of two equal merges the leftmost goes first, and that is the one across the border.
-                deadline, right = right + 1, self._parts[right][0]
+                deadline, right = right + 1, self._lefts[right]
         return False
 
 

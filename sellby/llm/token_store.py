@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellby.llm.arrays import offsets_of
+from sellby.llm.arrays import offsets_of, spread
 from sellby.llm.documents import valid_text
 from sellby.llm.grammar import Grammar
 from sellby.llm.scratch import LARGE_ROWS, releasing_shuffles
 from sellby.llm.tasks import Columns, map_blocks
-from sellby.llm.texts import ChunkCache, binaries, byte_mask, cut_chunks, flat, lists, text_blocks
+from sellby.llm.texts import ChunkCache, before_stops, binaries, cut_chunks, flat, lists, text_blocks
 from sellby.operators.lookups import broadcast_if_small
 
 SHARD_BYTES = 2 << 20
@@ -41,9 +42,6 @@ _SHARDS = (
 )
 _PARTS = "part int, base long"
 _ENCODED_AT_ONCE = 256
-_BREAKS = bytes(byte in b" \n" for byte in range(256))
-_STOPS = bytes(byte in b".,;:!?" for byte in range(256))
-_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 # The pattern of tokenizers that keep contractions, letters, digits and punctuation apart and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -143,12 +141,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         if not self._by_words:
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            ids = pa.array(encoded, pa.large_list(pa.int32()))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+            ids, sizes = self._encode_apart(texts.to_pylist())
+            return ids, offsets_of(sizes)
         data, bounds = flat(texts)
-        word_ends = byte_mask(data[:-1], _ALPHANUMERIC) & byte_mask(data[1:], _STOPS)
-        chunks, firsts = cut_chunks(data, bounds, byte_mask(data[1:], _BREAKS) | word_ends)
+        chunks, firsts = cut_chunks(data, bounds, (data[1:] == ord(" ")) | (data[1:] == ord("\n")) | before_stops(data))
         ids, offsets = self._cache.integers(chunks)
         return ids, offsets[firsts]
 
@@ -163,13 +159,30 @@ class Encoder:
     def _cache(self) -> ChunkCache:
         return ChunkCache(self._encode_words)
 
-    def _encode_words(self, chunks: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(chunks), _ENCODED_AT_ONCE):
-            words = [chunk.lstrip(b" \n").decode() for chunk in chunks[first : first + _ENCODED_AT_ONCE]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            ends = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(ends, ends[1:]))
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        ending = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ending)
+
+    def _encode_words(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = np.array([chunk.lstrip(b" \n").decode() for chunk in chunks], object)
+        plain = np.fromiter(map(str.isalpha, words), bool)
+        groups = np.array_split(words[plain], len(words) // _ENCODED_AT_ONCE + 1)
+        ids, sizes = map(np.concatenate, zip(self._encode_apart(words[~plain]), *map(self._encode_joined, groups)))
+        places = np.argsort(np.argsort(plain, kind="stable"))
+        return ids[spread(offsets_of(sizes)[places], sizes[places])], sizes[places]
+
+    def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, which is faster, if the word ends among the ids then tell them apart."""
+        ids, _ = self._encode_apart([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts end to end, and how many each has."""
+        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
 
 
 def _works_word_by_word(settings: dict) -> bool:
@@ -182,6 +195,7 @@ def _works_word_by_word(settings: dict) -> bool:
     return (
         all(step in local for step in normalizer.get("normalizers", [normalizer]))
         and first == by_pattern
+        and bool(settings["model"].get("end_of_word_suffix"))
         and all(step["type"] == "ByteLevel" for step in others)
         and not any(token["single_word"] or re.search(r"[\s.,;:!?]", token["content"]) for token in specials)
     )
