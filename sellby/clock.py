@@ -12,7 +12,7 @@ HOUR = 3_600
 DAY = 86_400
 WEEK_DAYS = 7
 
-# Whole days of order and listing history that the demand reports and models look back.
+# The five weeks that the reports on recent demand cover.
 HISTORY_DAYS = 35
 
 

@@ -23,7 +23,7 @@ from sellby.functions.dates import local_date
 from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.catalog import org_time_zones, with_listing
-from sellby.operators.demand import purchases
+from sellby.operators.demand import history_span, purchases
 from sellby.plans.availability import observed_days
 from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize
@@ -141,14 +141,17 @@ def estimate_cannibalisation(days: DataFrame) -> DataFrame:
     )
 
 
-def markdown_cannibalisation(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
+def markdown_cannibalisation(
+    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, history_days: int | None = None
+) -> DataFrame:
     """Per category, the extra units that markdowns sold and how many of them were only moved from elsewhere.
 
     `net_units` are the `extra_units` less those taken from full-price listings of the category and from the listing's
-    own next days. The category 'ALL' pools the evidence of all.
+    own next days. The category 'ALL' pools the evidence of all. The whole history counts, or only its latest
+    `history_days`.
     """
     tables = Tables.of(spark, data)
-    first, last = as_of.history()
+    first, last = history_span(tables["order_line"], as_of.day(-1), history_days)
     days = observed_days(tables, purchases(tables["order_line"], first, last), first, last)
     offers = with_listing(*tables.open("promotion", "product_price"))
     marked_days = markdown_days(offers, tables["warehouse_dim"], first - timedelta(days=AFTER_DAYS), last)

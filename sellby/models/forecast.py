@@ -5,6 +5,7 @@ The trained model is a table with one row per listing, so it is fitted, saved an
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.models.response import daily_discounts, eventful_days, expected_rate, fit_demand_curves
-from sellby.operators.demand import purchases
+from sellby.operators.demand import history_span, purchases
 from sellby.operators.rows import distinct_rows
 from sellby.policy import EVERY_DAY
 from sellby.sources.sinks import write_table
@@ -22,13 +23,15 @@ from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import materialize, scratch_folder
 
 WEEK = timedelta(days=7)
-TRAINING_WEEKS = 4
 # A sku's weekly rhythm counts as much as that of all skus once it has sold this many units.
 RHYTHM_PRIOR_UNITS = 100
 
 
-def weekday_factors(days: DataFrame) -> DataFrame:
-    """Per sku, seven `weekday_factors` from Monday on that average 1. `days` must cover whole weeks."""
+def weekday_factors(days: DataFrame, first: date, day_count: int) -> DataFrame:
+    """Per sku, seven `weekday_factors` from Monday on that average 1. A weekday that occurs more often counts less."""
+    occurrences = Counter((first + timedelta(days=offset)).weekday() for offset in range(day_count))
+    weights = F.lit([day_count / WEEK.days / max(occurrences[weekday], 1) for weekday in EVERY_DAY])
+    days = days.withColumn("units", F.col("units") * weights[F.weekday("order_day")])
     sold = F.array(*(total("units", where=F.weekday("order_day") == weekday) for weekday in EVERY_DAY))
     all_skus = days.agg(F.struct(sold.alias("sold"), total("units").alias("units"))).scalar()
 
@@ -40,15 +43,19 @@ def weekday_factors(days: DataFrame) -> DataFrame:
     return skus.select("sku", F.zip_with("sold", "overall.sold", factor).alias("weekday_factors"))
 
 
-def train_demand_model(tables: Tables, last_day: date) -> DataFrame:
-    """Fit the weeks up to `last_day` for every listing ever bought by then. One dormant since has level 0."""
-    day_count = TRAINING_WEEKS * WEEK.days
-    days = materialize(eventful_days(tables, last_day - timedelta(days=day_count - 1), last_day))
+def train_demand_model(tables: Tables, last_day: date, history_days: int | None = None) -> DataFrame:
+    """Fit all days up to `last_day`, or the latest `history_days`, for every listing ever bought by then.
+
+    A listing that was dormant on all of those days has level 0.
+    """
+    first, _ = history_span(tables["order_line"], last_day, history_days)
+    day_count = (last_day - first).days + 1
+    days = materialize(eventful_days(tables, first, last_day))
     curves = fit_demand_curves(days, tables["product"], day_count)
     return (
         distinct_rows(purchases(tables["order_line"], last=last_day), *LISTING)
         .join(curves, LISTING, "left")
-        .join(weekday_factors(days), "sku", "left")
+        .join(weekday_factors(days, first, day_count), "sku", "left")
         .fillna(0.0, ["level", "response"])
     )
 
@@ -66,16 +73,20 @@ def predict_demand(model: DataFrame, tables: Tables, first: date, last: date) ->
 
 
 def demand_forecast_model(
-    spark: SparkSession, data: Inputs, out_dir: str | None = None, as_of: RunClock = SNAPSHOT
+    spark: SparkSession,
+    data: Inputs,
+    out_dir: str | None = None,
+    as_of: RunClock = SNAPSHOT,
+    history_days: int | None = None,
 ) -> DataFrame:
     """Train and save the model without the last week, then score that week beside 'same as a week before'.
 
     One row per listing and held-out day, with actual, baseline and predicted units. The saved `demand_model` is what
-    makes the predictions.
+    makes the predictions. It learns from the whole history, or from only the `history_days` before that week.
     """
     tables = Tables.of(spark, data)
     first, last = as_of.history(WEEK.days)
-    trained = train_demand_model(tables, last - WEEK)
+    trained = train_demand_model(tables, last - WEEK, history_days)
     model = write_table(trained, out_dir or scratch_folder(spark, "models"), "demand_model")
 
     held_out = F.col("order_day") >= F.lit(first)

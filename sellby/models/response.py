@@ -21,7 +21,7 @@ from sellby.workspace import materialize
 SAMPLED_AT = DAY - 1_800
 
 # The responses that are tried, and how far a category's is expected to lie from the overall one.
-RESPONSE_GRID = tuple(step / 4 for step in range(25))
+RESPONSE_GRID = (*(step / 4 for step in range(24)), 6.0, 7.0, 8.0, 9.0, 10.0, 12.0, 15.0)
 RESPONSE_SPREAD = 1.0
 # Units credited to a listing without sales, so that it gets a small rate instead of none.
 PRIOR_UNITS = 0.5
@@ -82,7 +82,8 @@ def fit_demand_curves(days: DataFrame, product: DataFrame, day_count: int) -> Da
 
     Each listing has its own `level` and shares its category's `response`. With the levels profiled out, the
     likelihood of every response on a grid is a sum over listings, so one pass replaces an iterative solver.
-    A category with little evidence is drawn to the response of all categories together.
+    A category with little evidence is drawn to the response of all categories together. `response_clipped` marks
+    a fit at an end of the grid: discounts that sold nothing extra, or that did more than any response tried.
     """
     discount, units, exposure = F.col("discount"), F.col("units"), F.col("exposure")
     # What the days are worth in full-price days, under each response.
@@ -113,7 +114,8 @@ def fit_demand_curves(days: DataFrame, product: DataFrame, day_count: int) -> Da
     )
     level = F.greatest(units, F.lit(PRIOR_UNITS)) / F.col("exposures")[F.col("point")]
     fitted = join_lookup(listings, best, ["catalogue_num"])
-    return fitted.select(*LISTING, level.alias("level"), response.alias("response"))
+    clipped = response.isin(RESPONSE_GRID[0], RESPONSE_GRID[-1]).alias("response_clipped")
+    return fitted.select(*LISTING, level.alias("level"), response.alias("response"), clipped)
 
 
 def expected_rate(discount: Column) -> Column:

@@ -6,7 +6,7 @@ Rows count as they are stored, repeated rows and all versions of a line included
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,17 @@ def purchases(lines: DataFrame, first: date | None = None, last: date | None = N
     return keep_positive(filter_order_window(lines, first, last), "quantity")
 
 
+def first_order_day(lines: DataFrame) -> date | None:
+    """The day on which the history of paid orders begins."""
+    return filter_order_window(lines).agg(F.min("order_day")).first()[0]
+
+
+def history_span(lines: DataFrame, last: date, days: int | None = None) -> tuple[date, date]:
+    """The first and last day of the whole order history up to `last`, or of at most its latest `days`."""
+    first = min(first_order_day(lines) or last, last)
+    return first if days is None else max(first, last - timedelta(days=days - 1)), last
+
+
 def line_units(lines: DataFrame) -> DataFrame:
     """Each line as its listing, order day and `units`, a null quantity counting 0."""
     return lines.select(*LISTING_DAY, or_zero("quantity").alias("units"))

@@ -13,15 +13,13 @@ from sellby.functions.numeric import at_least_zero, total
 from sellby.keys import LISTING
 from sellby.operators.availability import sales_and_closures
 from sellby.operators.catalog import org_time_zones, with_listing
-from sellby.operators.demand import filter_order_window
+from sellby.operators.demand import filter_order_window, history_span
 from sellby.operators.rows import keep_positive
 from sellby.plans.availability import listing_calendar
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.reports.promotions import clearance_offers, sales_during_offers
 from sellby.sources.tables import Inputs, Tables
 
-SCORED_DAYS = 28
-
 
 def rates_beside_outcomes(days: DataFrame, rate_days: int) -> DataFrame:
     """Each run rate that a listing had on a `run_date`, with the `actual` units of that day.
@@ -48,15 +46,20 @@ def rates_beside_outcomes(days: DataFrame, rate_days: int) -> DataFrame:
 
 
 def run_rate_backtest(
-    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data: Inputs,
+    as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
+    history_days: int | None = None,
 ) -> DataFrame:
-    """How well the run rate predicted each day of the last four weeks, per org and number of days behind it.
+    """How well the run rate predicted each day of the order history, per org and number of days behind it.
 
     The run rate ignores days without orders, so it overstates slow sellers and hides their expiry risk. A `bias`
     of 2 means that it predicted twice the units that sold. The errors are mean absolute errors in units.
+    `history_days` scores only that many of the latest days.
     """
     tables, rules = Tables.of(spark, data), policy.expiry
-    first, last = as_of.history(SCORED_DAYS)
+    first, last = history_span(tables["order_line"], as_of.day(-1), history_days)
     since = first - timedelta(days=rules.run_rate_days)
     lines = filter_order_window(tables["order_line"], since, last)
     days = sales_and_closures(lines, listing_calendar(tables, since, rules.snapshots_after))

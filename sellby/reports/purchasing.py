@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import DAY, SNAPSHOT, RunClock, midnight_epoch
+from sellby.clock import DAY, SNAPSHOT, RunClock
 from sellby.functions.dates import days_before, utc_date
-from sellby.functions.numeric import at_least_zero, or_zero
+from sellby.functions.numeric import at_least_zero, or_zero, total
 from sellby.functions.prices import effective_cost
 from sellby.keys import LISTING
-from sellby.operators.demand import daily_units, filter_order_window
+from sellby.operators.demand import daily_units, filter_order_window, first_order_day
+from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import keep_positive
 from sellby.reports.waste import PACE_DAYS, demand_over, projected_batches, recent_pace
 from sellby.sources.tables import Inputs, Tables
 
-RECEIPT_DAYS = 21
-
 
 def dated_deliveries(inbound_item: DataFrame, product: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
     """`received_units` per listing, UTC `received_date` and whole `selling_days` from receipt to cutoff."""
@@ -46,24 +43,29 @@ def with_pace_at_receipt(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def overbought_receipts(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
-    """Deliveries of the last three weeks that the pace known at their receipt could not sell before their cutoff.
+    """All deliveries so far that the pace known at their receipt could not sell before their cutoff.
 
     Each is judged as if it were the listing's only stock, so `excess_units` is the least that was bought too much.
+    A delivery with less than two weeks of order history before it cannot be judged. It is listed without
+    `pace_known`, and with null for its pace and excess.
     """
     tables = Tables.of(spark, data)
     inbound_item, product, warehouse_dim, product_price, lines = tables.open(
         "inbound_item", "product", "warehouse_dim", "product_price", "order_line"
     )
-    first, last = as_of.history(RECEIPT_DAYS)
-    recent = inbound_item.where(F.col("received_epoch").between(midnight_epoch(first), as_of.epoch))
-    sales = daily_units(filter_order_window(lines, first - timedelta(days=PACE_DAYS), last))
+    received = inbound_item.where(F.col("received_epoch") <= as_of.epoch)
+    sales = daily_units(filter_order_window(lines, last=as_of.day(-1)))
+    history_days = F.datediff("received_date", F.lit(first_order_day(lines)))
+    known, excess = F.col("pace_known"), F.col("excess_units")
     unit_costs = product_price.select(*LISTING, effective_cost(F.col("cost"), F.col("avg_cost")).alias("unit_cost"))
     return (
-        with_pace_at_receipt(dated_deliveries(recent, product, warehouse_dim), sales)
+        with_pace_at_receipt(dated_deliveries(received, product, warehouse_dim), sales)
+        .withColumn("pace_known", or_zero(history_days) >= PACE_DAYS)
+        .withColumn("units_14d", F.when(known, F.col("units_14d")))
         .withColumn("excess_units", F.col("received_units") - demand_over(F.col("selling_days")))
-        .transform(keep_positive, "excess_units")
+        .where(~known | (excess > 0))
         .join(unit_costs, LISTING, "left")
-        .withColumn("excess_cost", F.col("excess_units") * F.col("unit_cost"))
+        .withColumn("excess_cost", excess * F.col("unit_cost"))
         .drop("unit_cost")
     )
 
@@ -71,19 +73,26 @@ def overbought_receipts(spark: SparkSession, data: Inputs, as_of: RunClock = SNA
 def replenishment_limits(spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT) -> DataFrame:
     """Per listing with stock or sales, the most fresh units that could arrive today and all sell in time.
 
-    That is the demand over a fresh unit's selling days, less the stock on hand that will meet part of it.
+    Fresh units sell before any stock with a later cutoff and so delay it. The limit is the least demand that is left
+    unmet at their own cutoff and at every later one: one unit more would add to the listing's waste.
     """
     tables = Tables.of(spark, data)
-    on_hand = projected_batches(tables, as_of).groupBy(LISTING).agg(
-        F.sum("sold_units").alias("usable_units"), F.sum("waste_units").alias("waste_units")
-    )
     lives = (
         tables["product"]
         .where(F.col("check_shelf_life") == 1)
         .select("sku", "buyer_id", (F.col("shelf_life") - F.col("outbound_days")).alias("selling_days"))
         .transform(keep_positive, "selling_days")
     )
+    sells_later = F.col("days_left") > F.col("selling_days")
+    batches = join_lookup(projected_batches(tables, as_of, "free_so_far", "demand"), lives, ["sku"])
+    on_hand = batches.groupBy(LISTING).agg(
+        F.sum("sold_units").alias("usable_units"),
+        F.sum("waste_units").alias("waste_units"),
+        total("sold_units", where=~sells_later).alias("sold_earlier"),
+        (F.min(F.when(sells_later, F.col("demand") - F.col("free_so_far"))) + F.sum("waste_units")).alias("later_room"),
+    )
     usable = or_zero("usable_units")
+    room = F.least(demand_over(F.col("selling_days")) - or_zero("sold_earlier"), "later_room")
     return (
         on_hand.join(recent_pace(tables["order_line"], as_of), LISTING, "full")
         .join(lives, "sku")
@@ -96,6 +105,6 @@ def replenishment_limits(spark: SparkSession, data: Inputs, as_of: RunClock = SN
             usable.alias("usable_units"),
             or_zero("waste_units").alias("waste_units"),
             F.try_divide(usable * PACE_DAYS, "units_14d").alias("cover_days"),
-            at_least_zero(demand_over(F.col("selling_days")) - usable).alias("max_order_units"),
+            at_least_zero(room).alias("max_order_units"),
         )
     )

@@ -7,7 +7,7 @@ WITH scored AS (
     FROM rolling_run_rates r
     LEFT JOIN paid_daily_units d ON d.sku = r.sku AND d.org = r.org AND d.order_day = r.run_date
     ANTI JOIN closed_days x ON x.sku = r.sku AND x.org = r.org AND x.order_day = r.run_date
-    WHERE r.run_date BETWEEN $today - 28 AND $today - 1
+    WHERE r.run_date < $today
 )
 SELECT org, sales_days, count(*) AS predictions, sum(actual)::BIGINT AS actual_units,
        CASE WHEN actual_units > 0 THEN sum(run_rate) / actual_units END AS run_rate_bias,

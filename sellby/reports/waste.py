@@ -74,7 +74,7 @@ def demand_over(days: Column) -> Column:
     return F.floor(F.col("units_14d") * days / PACE_DAYS)
 
 
-def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
+def projected_batches(tables: Tables, as_of: RunClock, *kept: str) -> DataFrame:
     """Every sellable batch with the units it will sell and waste at the pace of the last two weeks."""
     batches, crowded = _sellable_batches(tables, as_of), has_crowded_skus(tables)
     orders = bookings_and_sales(tables["order_line"], as_of, PACE_DAYS, F.sum("quantity").alias("units_14d"))
@@ -83,7 +83,7 @@ def projected_batches(tables: Tables, as_of: RunClock) -> DataFrame:
         .withColumns({"days_left": days_left(F.col("cutoff_epoch"), as_of), "units_14d": at_least_zero("units_14d")})
         .withColumn("demand", demand_over(F.col("days_left")))
         .transform(project_waste, crowded)
-        .select(*BATCH, "org", "days_left", "units_14d", "free_units", "sold_units", "waste_units")
+        .select(*BATCH, "org", "days_left", "units_14d", "free_units", "sold_units", "waste_units", *kept)
     )
 
 
