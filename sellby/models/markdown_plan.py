@@ -1,31 +1,41 @@
-"""The discount for each remaining day that recovers most money from a clearance batch.
+"""The discount for each remaining day that recovers most money from a listing's clearance batches.
 
-Stock left at the cutoff is worth nothing and its cost is sunk, so the plan maximizes revenue. On a fitted
-demand curve the best price is constant (Gallego and van Ryzin, 1994): the one that just sells out, unless a
-higher one earns more while leaving waste. Discounts come in multiples, so the plan starts on the multiple
-below that ideal and deepens to the one above on the best day. This is closed-form arithmetic per batch.
+A listing has one price a day and sells the earliest cutoff first. Stock left at its cutoff is worth nothing and its
+cost is sunk, so the plan maximizes revenue. On a fitted demand curve the best pace is the steadiest one that meets
+every cutoff (after Gallego and van Ryzin, 1994), unless a higher price earns more while leaving waste. Each day's
+price therefore follows the cutoff at which cumulative stock presses hardest on the days left. Discounts come in
+multiples, so a few ways of rounding that ideal are played through and the best one is kept.
+
+A listing is planned inside one row, which has an entry per calendar day at most. Its batches stay separate rows.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import HISTORY_DAYS, SNAPSHOT, RunClock
+from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.discounts import deepest_discount, offered_discount
 from sellby.functions.numeric import at_least_zero
 from sellby.functions.prices import promo_price
 from sellby.keys import BATCH, LISTING
 from sellby.models.response import eventful_days, expected_rate, fit_demand_curves
 from sellby.operators import pricing
+from sellby.operators.demand import history_span
 from sellby.operators.lookups import join_lookup
+from sellby.operators.running import SlicedOrder, running_totals
 from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, ClearancePolicy, Policy
 from sellby.sources.tables import Inputs
 from sellby.workspace import materialize
 
+# The ideal discount is rounded up to the next multiple once it is within this share of a step from it.
+ROUNDINGS = (0.0, 0.5, 0.999)
+# A day sells the units from `start` to `end` of the queue that the listing's batches form.
+_SCHEDULE = "array<struct<discount: bigint, start: double, end: double>>"
+
 
 def _price(discount: Column) -> Column:
     return promo_price(F.col("base_price"), discount)
@@ -35,130 +45,171 @@ def _rate(discount: Column) -> Column:
     return expected_rate(discount / 100)
 
 
-def _sold_after(days: Column, switch_day: Column) -> Column:
-    """Units sold in the first `days` days when the discount deepens after `switch_day` days."""
-    demand = F.col("low_rate") * F.least(days, switch_day) + F.col("high_rate") * at_least_zero(days - switch_day)
-    return F.least(demand, F.col("qty_to_clear"))
+def _selling_out(day: Column, gone: Column, rounding: Column, policy: ClearancePolicy) -> Column:
+    """The rounded discount whose pace meets all cutoffs after `day`, once that many units have left the queue."""
+    ahead = F.filter("cutoffs", lambda cutoff: cutoff["selling_days"] > day)
+    pace = F.array_max(F.transform(ahead, lambda cutoff: (cutoff["units"] - gone) / (cutoff["selling_days"] - day)))
+    ideal = at_least_zero(F.try_divide(F.log(pace / F.col("level")), F.col("response"))) * 100
+    return F.floor(ideal / policy.discount_multiple + rounding) * policy.discount_multiple
 
 
-def _revenue(switch_day: Column) -> Column:
-    """What a batch fetches by its cutoff when the discount deepens after `switch_day` days."""
-    early, sold = _sold_after(switch_day, switch_day), _sold_after(F.col("selling_days"), switch_day)
-    return early * _price(F.col("low")) + (sold - early) * _price(F.col("high"))
+def _schedule(lowest: Column, highest: Column, rounding: Column, policy: ClearancePolicy) -> Column:
+    """Play a listing's days through, each at the discount between `lowest` and `highest` that its stock calls for."""
 
+    def next_day(days: Column, day: Column) -> Column:
+        expired = F.array_max(F.filter("cutoffs", lambda cutoff: cutoff["selling_days"] <= day)["units"])
+        gone = F.greatest(F.try_element_at(days, F.lit(-1))["end"], expired, F.lit(0.0))
 
-def choose_discounts(batches: DataFrame, policy: ClearancePolicy) -> DataFrame:
-    """Add the `low` and `high` discount, their daily rates, and the `switch_day` between them.
+        def sell(discount: Column) -> Column:
+            end = F.least(gone + _rate(discount), "stock")
+            return F.struct(discount.alias("discount"), gone.alias("start"), end.alias("end"))
 
-    `batches` need `selling_days`, `qty_to_clear`, `base_price`, `floor_price`, `level` and `response`.
-    """
-    days, quantity, response = F.col("selling_days"), F.col("qty_to_clear"), F.col("response")
-    low, high, multiple = F.col("low"), F.col("high"), policy.discount_multiple
-    sells_out = F.try_divide(F.log(F.try_divide(quantity, days * F.col("level"))), response)
-    earns_most = 1 - F.try_divide(F.lit(1), response)
-    below_ideal = F.floor(at_least_zero(F.least(sells_out, earns_most)) * 100 / multiple) * multiple
-
-    def option(switch_day: Column) -> Column:
-        switch_day = F.least(at_least_zero(switch_day), days)
-        return F.struct(_revenue(switch_day).alias("revenue"), switch_day.alias("switch_day"))
-
-    # Revenue is linear in the switch day on either side of the one that just sells out.
-    just_sells_out = F.try_divide(days * F.col("high_rate") - quantity, F.col("high_rate") - F.col("low_rate"))
-    options = F.array(F.lit(0), F.floor(just_sells_out), F.ceil(just_sells_out), days)
+        discount = F.greatest(lowest, F.least(_selling_out(day, gone, rounding, policy), highest))
+        return F.concat(days, F.transform(F.array(discount), sell))
+
+    last_day = F.array_max(F.col("cutoffs")["selling_days"]) - 1
+    return F.aggregate(F.sequence(F.lit(0), last_day), F.array().cast(_SCHEDULE), next_day)
+
+
+def _units(schedule: Column) -> Column:
+    return F.aggregate(schedule, F.lit(0.0), lambda sold, day: sold + (day["end"] - day["start"]))
+
+
+def _revenue(schedule: Column) -> Column:
+    takings = F.transform(schedule, lambda day: (day["end"] - day["start"]) * _price(day["discount"]))
+    return F.aggregate(takings, F.lit(0.0), lambda earned, taken: earned + taken)
+
+
+def choose_schedules(listings: DataFrame, policy: ClearancePolicy) -> DataFrame:
+    """Add the `schedule` that earns most to `queued_listings` that have a `level` and a `response`."""
+    allowed = F.sequence(F.lit(0), F.col("deepest"), F.lit(policy.discount_multiple))
+    by_takings = F.transform(allowed, lambda offer: F.struct(-_rate(offer) * _price(offer), offer.alias("discount")))
+    most = F.col("earns_most")
+
+    def rule(lowest: Column, highest: Column, rounding: float) -> Column:
+        return F.struct(lowest.cast("bigint").alias("lowest"), highest.alias("highest"), F.lit(rounding).alias("up"))
+
+    # Holding the first day's discount can earn more than deepening it for the last few units.
+    held = [F.least(_selling_out(F.lit(0), F.lit(0), F.lit(up), policy), most) for up in (0.0, 1.0)]
+    rules = F.array(*(rule(F.lit(0), most, up) for up in ROUNDINGS), *(rule(offer, offer, 0.0) for offer in held))
+    played = F.transform(rules, lambda terms: _schedule(terms["lowest"], terms["highest"], terms["up"], policy))
+    best = F.array_min(F.transform(played, lambda days: F.struct(-_revenue(days), days.alias("days"))))
     return (
-        batches.withColumn("deepest", deepest_discount(F.col("base_price"), F.col("floor_price"), policy))
-        .withColumn("low", F.least(below_ideal, "deepest"))
-        .withColumn("high", F.least(low + multiple, "deepest"))
-        .withColumns({"low_rate": _rate(low), "high_rate": _rate(high)})
-        .withColumn("switch_day", F.array_max(F.transform(options, option))["switch_day"])
+        listings.withColumn("deepest", deepest_discount(F.col("base_price"), F.col("floor_price"), policy))
+        .withColumn("earns_most", F.array_min(by_takings)["discount"])
+        # As the output of a generator, the schedule is computed once however often it is used.
+        .withColumn("schedule", F.explode(F.array(best["days"])))
     )
 
 
-def daily_schedule(chosen: DataFrame, first_day: date) -> DataFrame:
-    """One row per batch and remaining day, with its price and what it is expected to sell."""
-    day, switch_day = F.col("day"), F.col("switch_day")
-    discount = F.when(day < switch_day, F.col("low")).otherwise(F.col("high"))
-    sold = _sold_after(day + 1, switch_day)
-    units = sold - _sold_after(day, switch_day)
-    return chosen.withColumn("day", F.explode(F.sequence(F.lit(0), F.col("selling_days") - 1))).select(
-        *BATCH,
-        "org",
-        F.date_add(F.lit(first_day), day.cast("int")).alias("plan_date"),
-        discount.alias("discount"),
-        _price(discount).alias("promo_price"),
-        units.alias("expected_units"),
-        (units * _price(discount)).alias("expected_revenue"),
-        (F.col("qty_to_clear") - sold).alias("units_left"),
+def queued_listings(batches: DataFrame, *figures: str) -> DataFrame:
+    """Per listing its `stock`, the highest of each of the `figures`, and its `cutoffs` with the units due by each."""
+    highest = [F.max(name).alias(name) for name in ("base_price", "floor_price", *figures)]
+    cutoffs = F.collect_list(F.struct("selling_days", "units")).alias("cutoffs")
+    return (
+        batches.groupBy(*LISTING, "selling_days")
+        .agg(F.sum("qty_to_clear").alias("units"), *highest)
+        .withColumn("units", F.sum("units").over(Window.partitionBy(LISTING).orderBy("selling_days")))
+        .groupBy(LISTING)
+        .agg(cutoffs, F.max("units").alias("stock"), *highest)
     )
 
 
-def plannable_batches(plan: CondensedClearance, candidates: DataFrame, *measures: Column) -> DataFrame:
-    """Each batch that may be marked down, with `measures` of its `candidates` and its part of a demand curve.
+def daily_schedule(batches: DataFrame, chosen: DataFrame, first_day: date) -> DataFrame:
+    """One row per batch and remaining day, with its listing's price and the batch's part of that day's sales."""
+    quantity, discount = F.col("qty_to_clear"), F.col("today.discount")
+    in_queue = SlicedOrder(LISTING, ["selling_days", "expire_epoch", "warehouse_id"], F.col("selling_days"))
+    terms = batches.select(*BATCH, "org", "selling_days", "qty_to_clear", "base_price")
+    queued = running_totals(terms, in_queue, emptied_at=quantity)
 
-    Batches of one listing share its demand in proportion to the pace that each needs to sell out.
-    """
-    tables = plan.tables
+    def left_at(place: str) -> Column:
+        return F.least(at_least_zero(F.col("emptied_at") - F.col(place)), quantity)
+
+    units = left_at("today.start") - left_at("today.end")
+    return (
+        join_lookup(queued, chosen.select(*LISTING, "schedule", "response_clipped"), LISTING)
+        .select("*", F.posexplode(F.slice("schedule", 1, F.col("selling_days"))).alias("day", "today"))
+        .select(
+            *BATCH,
+            "org",
+            F.date_add(F.lit(first_day), "day").alias("plan_date"),
+            discount.alias("discount"),
+            _price(discount).alias("promo_price"),
+            units.alias("expected_units"),
+            (units * _price(discount)).alias("expected_revenue"),
+            left_at("today.end").alias("units_left"),
+            "response_clipped",
+        )
+    )
+
+
+def plannable_batches(plan: CondensedClearance, candidates: DataFrame, *measures: Column) -> DataFrame:
+    """Each batch that may be marked down, with `measures` of its `candidates`."""
     allowed = pricing.exclude_restricted(candidates, plan.policy.restrictions)
     selling_days = (F.max("days_to_ship") + 1).alias("selling_days")
     per_batch = allowed.groupBy(*BATCH, "org", "qty_to_clear", "base_price").agg(selling_days, *measures)
-    batches = materialize(join_lookup(per_batch, plan.offerable.drop("sku_name"), ["sku"]))
+    return materialize(join_lookup(per_batch, plan.offerable.drop("sku_name"), ["sku"]))
+
+
+def _planned(plan: CondensedClearance, listings: DataFrame, history_days: int | None) -> DataFrame:
+    first, last = history_span(plan.tables["order_line"], plan.as_of.day(-1), history_days)
     # A listing with neither sales nor discounts still needs its category's curve.
-    history = eventful_days(tables, *plan.as_of.history())
-    days = history.unionByName(batches.select(LISTING), allowMissingColumns=True).fillna(0, ["units", "discount"])
-    pace = F.col("qty_to_clear") / F.col("selling_days")
-    paces = batches.groupBy(LISTING).agg(F.sum(pace).alias("listing_pace"))
-    listings = paces.join(fit_demand_curves(days, tables["product"], HISTORY_DAYS), LISTING)
-    return join_lookup(batches, listings, LISTING).withColumn("level", F.col("level") * pace / F.col("listing_pace"))
+    days = eventful_days(plan.tables, first, last).unionByName(listings.select(LISTING), allowMissingColumns=True)
+    curves = fit_demand_curves(days.fillna(0, ["units", "discount"]), plan.tables["product"], (last - first).days + 1)
+    return choose_schedules(listings.join(curves, LISTING), plan.policy)
 
 
 def optimal_markdown_plan(
-    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data: Inputs,
+    as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
+    history_days: int | None = None,
 ) -> DataFrame:
     """Each clearance batch's discount for every day up to its cutoff, within its price floor and the cap.
 
-    One row per batch and `plan_date`, with the units and revenue expected that day. `units_left` on the last day is
-    the expected waste.
+    One row per batch and `plan_date`, with the units and revenue expected that day. The batches of a listing share
+    each day's discount. `units_left` on the last day is the expected waste. Demand is learned from the whole
+    history, or from only its latest `history_days`.
     """
     plan = CondensedClearance.of(spark, data, as_of, policy)
-    return daily_schedule(choose_discounts(plannable_batches(plan, plan.candidates), plan.policy), as_of.run_date)
-
+    batches = plannable_batches(plan, plan.candidates)
+    return daily_schedule(batches, _planned(plan, queued_listings(batches), history_days), as_of.run_date)
 
-def compare_strategies(chosen: DataFrame) -> DataFrame:
-    """Per org, what its batches are expected to sell and fetch at full price, at the rule's discount and as planned."""
-    days, quantity, switch_day = F.col("selling_days"), F.col("qty_to_clear"), F.col("switch_day")
 
-    def outcome(strategy: str, units: Column, revenue: Column) -> Column:
-        return F.struct(F.lit(strategy).alias("strategy"), units.alias("units"), revenue.alias("revenue"))
-
-    def held(strategy: str, discount: Column) -> Column:
-        units = F.least(_rate(discount) * days, quantity)
-        return outcome(strategy, units, units * _price(discount))
-
-    outcomes = F.array(
-        held("full_price", F.lit(0)),
-        held("todays_markdown", F.least("rule_discount", "deepest")),
-        outcome("planned", _sold_after(days, switch_day), _revenue(switch_day)),
-    )
+def compare_strategies(chosen: DataFrame, policy: ClearancePolicy) -> DataFrame:
+    """Per org, what its stock is expected to sell and fetch at full price, at the rule's discount and as planned."""
+    held = {"full_price": F.lit(0), "todays_markdown": F.least("rule_discount", "deepest")}
+    schedules = {name: _schedule(discount, discount, F.lit(0), policy) for name, discount in held.items()}
+    schedules["planned"] = F.col("schedule")
+    outcomes = [F.struct(F.lit(name).alias("strategy"), days.alias("days")) for name, days in schedules.items()]
+    units = _units(F.col("days"))
     return (
-        chosen.select("org", quantity, F.inline(outcomes))
+        chosen.select("org", "stock", "base_price", F.inline(F.array(outcomes)))
         .groupBy("org", "strategy")
         .agg(
-            F.count("*").alias("batches"),
-            F.sum("units").alias("expected_units"),
-            F.sum(quantity - F.col("units")).alias("expected_waste"),
-            F.sum("revenue").alias("expected_revenue"),
+            F.count("*").alias("listings"),
+            F.sum(units).alias("expected_units"),
+            F.sum(at_least_zero(F.col("stock") - units)).alias("expected_waste"),
+            F.sum(_revenue(F.col("days"))).alias("expected_revenue"),
         )
     )
 
 
 def markdown_plan_gain(
-    spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data: Inputs,
+    as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
+    history_days: int | None = None,
 ) -> DataFrame:
     """What the planned discounts would earn and waste, beside full price and beside holding today's markdowns.
 
-    One row per org and strategy, to decide whether the plan is worth a trial. All three are valued on the fitted
-    demand curves and within the price floors, so the gain is an estimate that is only as good as those curves.
+    One row per org and strategy, to decide whether the plan is worth a trial. Today's markdown of a listing is the
+    deepest of its batches'. All three are valued on the fitted demand curves and within the price floors, so the gain
+    is an estimate that is only as good as those curves. `history_days` is that of `optimal_markdown_plan`.
     """
     plan = CondensedClearance.of(spark, data, as_of, policy)
     by_rule = offered_discount(at_least_zero(F.max("raw_discount")), plan.policy).alias("rule_discount")
-    return compare_strategies(choose_discounts(plannable_batches(plan, plan.scored, by_rule), plan.policy))
+    listings = queued_listings(plannable_batches(plan, plan.scored, by_rule), "rule_discount")
+    return compare_strategies(_planned(plan, listings, history_days), plan.policy)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from sellby.clock import SNAPSHOT
 from sellby.definitions import definition_sql
 from sellby.models.cannibalisation import AFTER_DAYS, estimate_cannibalisation, exposed_days
 from sellby.models.forecast import train_demand_model
-from sellby.models.markdown_plan import choose_discounts, daily_schedule
+from sellby.models.markdown_plan import choose_schedules, daily_schedule, queued_listings
 from sellby.models.response import fit_demand_curves
 from sellby.models.stockout_risk import FEATURES, risk_features
 from sellby.policy import DEFAULT_POLICY, FRI
@@ -140,30 +140,62 @@ def test_clusters_fit_better_than_grouping_by_peak_day(spark, messy_dir, tables)
     assert found.distance.sum() < distances(found.peak_weekday.map([0, 0, 1, 1, 2, 3, 3].__getitem__)).sum()
 
 
-def test_markdown_plans_earn_what_the_best_of_all_schedules_earns(spark):
-    cases = list(product((1, 4), (3, 11, 30, 500), (0.0, 0.75, 2.0, 6.0), (0.0, 7.2, 11.0)))
-    columns = "sku long, warehouse_id long, expire_epoch long, org long, base_price double, level double"
+def planned(spark, listings, level=2.0):
+    """The plans of listings given as their batches' (days, units), their response and their floor."""
     batches = frame(
         spark,
-        f"{columns}, selling_days long, qty_to_clear long, response double, floor_price double",
-        [(sku, 1, 0, 1, 10.0, 2.0, *case) for sku, case in enumerate(cases)],
+        "sku long, selling_days long, qty_to_clear long, response double, floor_price double",
+        [(sku, *batch, *terms) for sku, (own, *terms) in enumerate(listings) for batch in own],
     )
-    planned = daily_schedule(choose_discounts(batches, DEFAULT_POLICY.clearance), FIRST).toPandas()
+    fixed = {"warehouse_id": 1, "org": 1, "base_price": 10.0, "level": level, "response_clipped": False}
+    batches = batches.select("*", *(F.lit(value).alias(name) for name, value in fixed.items()))
+    batches = batches.withColumn("expire_epoch", F.col("selling_days"))
+    queued = queued_listings(batches, "level", "response", "response_clipped")
+    return daily_schedule(batches, choose_schedules(queued, DEFAULT_POLICY.clearance), FIRST).toPandas()
+
 
-    def revenue(schedule, left, response):
-        earned = 0
-        for discount in schedule:
-            sold = min(left, 2 * np.exp(response * discount / 100))
-            left, earned = left - sold, earned + sold * (10 - discount / 10)
+def test_markdown_plans_earn_what_the_best_of_all_schedules_earns(spark):
+    lone = [[batch] for batch in product((1, 4), (3, 11, 30, 500))]
+    pairs = [[(days, first), (4, second)] for days, first, second in product((1, 3), (3, 14, 200), (2, 9, 40))]
+    triples = [list(zip((1, 2, 4), units)) for units in product((2, 12), (3, 25), (5, 60))]
+    cases = list(product(lone + pairs + triples, (0.0, 0.75, 2.0, 6.0), (0.0, 7.2, 11.0)))
+    plans = planned(spark, cases)
+
+    def revenues(schedules, batches, response):
+        left, earned = {days: np.full(len(schedules), float(units)) for days, units in batches}, 0
+        for day, discounts in enumerate(np.transpose(schedules)):
+            demand = 2 * np.exp(response * discounts / 100)
+            for days in (days for days in left if days > day):
+                sold = np.minimum(left[days], demand)
+                left[days], demand, earned = left[days] - sold, demand - sold, earned + sold * (10 - discounts / 10)
         return earned
 
-    for sku, (days, quantity, response, floor) in enumerate(cases):
+    for (batches, response, floor), (_, plan) in zip(cases, plans.groupby("sku"), strict=True):
         allowed = [discount for discount in range(0, 80, 5) if discount == 0 or 10 - discount / 10 >= floor]
-        best = max(revenue(schedule, quantity, response) for schedule in combinations_with_replacement(allowed, days))
-        plan = planned[planned.sku == sku].sort_values("plan_date")
-        assert len(plan) == days and set(plan.discount) <= set(allowed)
-        assert plan.expected_revenue.sum() == pytest.approx(revenue(plan.discount, quantity, response))
-        assert plan.expected_revenue.sum() == pytest.approx(best, rel=0.01)
+        days = batches[-1][0]
+        best = revenues(np.stack(np.meshgrid(*[allowed] * days), -1).reshape(-1, days), batches, response).max()
+        schedule = plan[["plan_date", "discount"]].drop_duplicates().sort_values("plan_date").discount.tolist()
+        assert len(schedule) == days and set(schedule) <= set(allowed)
+        assert plan.expected_revenue.sum() == pytest.approx(revenues([schedule], batches, response)[0])
+        assert plan.expected_revenue.sum() == pytest.approx(best, rel=0.01), (batches, response, floor, schedule)
+
+
+def test_a_batch_inherits_the_demand_of_one_that_has_passed_its_cutoff(spark):
+    plan = planned(spark, [([(1, 100), (20, 100)], 2.0, 0.0)], level=10.0)
+    later = plan[plan.expire_epoch == 20].sort_values("plan_date")
+    assert later.discount.tolist() == [50] + [0] * 19
+    assert (later.expected_revenue.sum(), later.units_left.iloc[-1]) == (1_000, 0)
+
+
+def test_old_orders_reach_the_models_unless_a_window_is_asked_for(spark):
+    old = SNAPSHOT.shifted(-120)
+    on_sale = {"day": SNAPSHOT.day(), "created_at": old.shifted(-1).instant}
+    tables = shop(spark, order_line=[{"order_day": old.day(), "quantity": 240}], listing_history=[on_sale])
+    for history_days, level in ((None, 2), (30, 0)):
+        assert values(train_demand_model(tables, LAST, history_days), "level") == [(level,)]
+        assert models.markdown_cannibalisation(spark, tables, history_days=history_days).isEmpty() == (not level)
+    plan = models.optimal_markdown_plan(spark, tables)
+    assert set(values(plan, "expected_units", "response_clipped")) == {(2, True)}
 
 
 def test_every_plannable_batch_gets_each_of_its_days_within_its_floor(spark, messy_dir):
@@ -179,6 +211,7 @@ def test_every_plannable_batch_gets_each_of_its_days_within_its_floor(spark, mes
     assert len(plan) == (allowed.days_to_ship + 1).sum()
     assert ((plan.promo_price >= plan.floor_price) | (plan.discount == 0)).all()
     assert plan.discount.isin(range(0, 80, 5)).all() and (plan.units_left >= 0).all()
+    assert (plan.groupby(["sku", "org", "plan_date"]).promo_price.nunique() == 1).all()
 
 
 def test_the_gain_adds_up_the_daily_plans_and_no_held_price_beats_them(spark, messy_dir):
