@@ -22,16 +22,18 @@ def location_units() -> Column:
     return F.col("quantity") + F.col("allocated_qty")
 
 
+def tracking_conditions(scope: StockScope) -> tuple[Column, Column, Column]:
+    """Whether a product's shelf life is checked, and whether its storage class and its category are in `scope`."""
+    always, category = F.lit(True), F.col("category_id")
+    in_class = always if scope.storage_classes is None else F.col("storage_class").isin(*scope.storage_classes)
+    from_least = always if scope.min_category is None else category >= scope.min_category
+    to_greatest = always if scope.max_category is None else category <= scope.max_category
+    return F.col("check_shelf_life") == 1, in_class, from_least & to_greatest
+
+
 def filter_tracked_stock(stock_batch: DataFrame, product: DataFrame, scope: StockScope) -> DataFrame:
     """The batch records of products whose shelf life is tracked and that lie in a job's scope, with their limits."""
-    conditions = [F.col("check_shelf_life") == 1]
-    if scope.storage_classes is not None:
-        conditions.append(F.col("storage_class").isin(*scope.storage_classes))
-    if scope.min_category is not None:
-        conditions.append(F.col("category_id") >= scope.min_category)
-    if scope.max_category is not None:
-        conditions.append(F.col("category_id") <= scope.max_category)
-    return stock_batch.join(product.where(all_of(conditions)).select("sku", *ITEM_LIMITS), "sku")
+    return stock_batch.join(product.where(all_of(tracking_conditions(scope))).select("sku", *ITEM_LIMITS), "sku")
 
 
 def batch_stock(stock_batch: DataFrame, stock_balance: DataFrame, scope: StockScope) -> DataFrame:

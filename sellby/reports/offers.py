@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
 from sellby.functions.numeric import or_zero, total
+from sellby.functions.prices import price_floor_priority, promo_price
 from sellby.keys import LISTING
 from sellby.operators import offers
 from sellby.operators.rows import keep_positive
@@ -45,14 +46,18 @@ def consolidated_offers(
 ) -> DataFrame:
     """The calendar with one offer per listing and slot, where several batches would give conflicting ones.
 
-    The deepest discount is kept, since the most urgent batch ships first, and the limits are added up.
+    Each batch counts once, however many plans and costs list it. The deepest discount is kept, since the most urgent
+    batch ships first, and the batches' limits are added up.
     """
-    by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum, "copies": F.sum}
-    calendar = _counted_offers(Tables.of(spark, data), as_of, policy)
+    by_batch = {"discount_percentage": F.max, "price_priority": F.max, "limit_quantity": F.sum, "expire_epoch": F.count}
+    plan = CondensedClearance.of(spark, data, as_of, policy)
+    batches = plan.batch_markdowns("org", "qty_to_clear", "base_price", "floor_price", "storage_type")
+    priority = price_floor_priority(promo_price(F.col("base_price"), F.col("discount")), F.col("floor_price"))
+    calendar = offers.promotion_calendar(batches.withColumns(priority), as_of.run_date, policy.offers, "expire_epoch")
     merged = calendar.groupBy([column for column in calendar.columns if column not in by_batch]).agg(
         *(combine(column).alias(column) for column, combine in by_batch.items())
     )
-    return merged.select(calendar.columns).withColumnRenamed("copies", "merged_offers")
+    return merged.select(calendar.columns).withColumnRenamed("expire_epoch", "merged_offers")
 
 
 def check_commitments(

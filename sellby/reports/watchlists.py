@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.dates import days_left
+from sellby.functions.dates import days_before, days_left
 from sellby.functions.discounts import deepest_discount
 from sellby.functions.prices import promo_price
-from sellby.keys import BATCH, STOCK_ITEM
+from sellby.keys import BATCH, LOCATION, STOCK_ITEM
 from sellby.operators import pricing, stock
 from sellby.operators.lookups import join_lookup
-from sellby.operators.rows import distinct_rows, keep_positive
+from sellby.operators.rows import distinct_rows
 from sellby.plans.clearance import CondensedClearance
-from sellby.plans.stock import tracked_batches
-from sellby.policy import DEFAULT_POLICY, Policy
+from sellby.plans.stock import STOCK_SOURCES
+from sellby.policy import DEFAULT_POLICY, Policy, StockScope
 from sellby.sources.tables import Inputs, Tables
 
 
@@ -55,22 +55,56 @@ def withheld_markdowns(
     )
 
 
+def _batches_anywhere(records: DataFrame, stock_balance: DataFrame, scope: StockScope) -> DataFrame:
+    """Every batch, with whether it has a record in a `sellable` location and whether such a record is `counted`."""
+    sellable = F.col("location_type").isin(*scope.location_types)
+    balances = stock_balance.groupBy(LOCATION).agg(F.sum(stock.location_units()).alias("balance"))
+    return (
+        join_lookup(records, balances.withColumn("has_balance", F.lit(True)), LOCATION, "left")
+        .groupBy(BATCH)
+        .agg(
+            F.sum("balance").alias("quantity"),
+            F.bool_or(sellable).alias("sellable"),
+            F.bool_or(sellable & F.col("has_balance")).alias("counted"),
+        )
+    )
+
+
 def expiry_blind_spots(
     spark: SparkSession, data: Inputs, as_of: RunClock = SNAPSHOT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Chilled stock that expiry control does not watch, and why. A fresh delivery hides older batches too."""
+    """Stock that commerce or the warehouse system calls chilled and that expiry control does not watch, and why.
+
+    One row per batch, unless its locations are known to hold nothing. `reason` is the first of the job's conditions
+    that it fails. `quantity` covers all its locations. A fresh delivery hides older batches too.
+    """
     tables, rules = Tables.of(spark, data), policy.expiry
-    expiry, cutoff, received = F.col("expire_epoch"), F.col("cutoff_epoch"), F.col("received_date")
+    stock_batch, stock_balance, product, warehouse_dim = tables.open(*STOCK_SOURCES)
+    expiry, received = F.col("expire_epoch"), F.col("received_date")
+    cutoff = days_before(expiry, F.col("outbound_days"))
+    is_checked, in_class, in_category = stock.tracking_conditions(rules.stock)
     dated = (expiry != 0) & cutoff.isNotNull()
-    reason = (
-        F.when(~dated, "undated")
-        .when(F.least(expiry, cutoff) <= as_of.epoch, "unshippable")
-        .when(received.isNull(), "no_receipt")
-        .when(received >= F.lit(as_of.day(-rules.settling_days)), "recently_restocked")
-    )
+    conditions = {
+        "shelf_life_unchecked": is_checked,
+        "other_storage_class": in_class,
+        "other_category": in_category,
+        "unknown_warehouse": F.col("time_zone").isNotNull(),
+        "inactive_warehouse": (F.col("is_active") == 1) | F.lit(not rules.stock.active_warehouses_only),
+        "unsellable_location": F.col("sellable"),
+        "no_balance": F.col("counted"),
+        "undated": dated,
+        "unshippable": F.least(expiry, cutoff) > as_of.epoch,
+        "no_receipt": received.isNotNull(),
+        "recently_restocked": received < F.lit(as_of.day(-rules.settling_days)),
+    }
+    reason = F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in conditions.items()))
+    chilled = product.where(in_class | (F.col("storage_type") == rules.assortment.storage_type))
     receipts = stock.latest_receipt(tables["inbound_item"]).select(*STOCK_ITEM, "received_date")
     return (
-        keep_positive(tracked_batches(tables, rules.stock), "quantity")
+        _batches_anywhere(stock_batch.join(chilled, "sku", "left_semi"), stock_balance, rules.stock)
+        .where(F.col("quantity").isNull() | (F.col("quantity") > 0))
+        .transform(join_lookup, chilled, ["sku"])
+        .join(warehouse_dim.select("warehouse_id", "time_zone", "is_active"), "warehouse_id", "left")
         .transform(join_lookup, receipts, STOCK_ITEM, "left")
         .withColumns({"days_left": F.when(dated, days_left(cutoff, as_of)), "reason": reason})
         .dropna(subset="reason")

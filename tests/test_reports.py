@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from sellby import reports
+import pytest
+
+from sellby import plans, reports
 from sellby.clock import DAY, HOUR, SNAPSHOT
 from tests.shop import EXPIRY, NOW, shop
 from tests.support import values
@@ -15,10 +17,11 @@ def sold(day, quantity):
 
 
 def test_the_run_rate_triples_a_seller_of_every_third_day(spark):
-    tables = shop(spark, order_line=[sold(day, 6) for day in range(-31, 0, 3)], listing_history=[])
+    tables = shop(spark, order_line=[sold(day, 6) for day in range(-121, 0, 3)], listing_history=[])
     (scores,) = reports.run_rate_backtest(spark, tables).collect()
-    assert (scores.sales_days, scores.predictions, scores.actual_units) == (1, 28, 60)
-    assert (scores.run_rate_bias, scores.calendar_rate_bias) == (28 * 6 / 60, 28 * 2 / 60)
+    assert (scores.sales_days, scores.predictions, scores.actual_units) == (1, 120, 240)
+    assert (scores.run_rate_bias, scores.calendar_rate_bias) == (3, 1)
+    assert values(reports.run_rate_backtest(spark, tables, history_days=28), "predictions") == [(28,)]
 
 
 def test_a_sold_out_day_neither_tests_a_rate_nor_dilutes_one(spark):
@@ -47,6 +50,68 @@ def test_a_delivery_is_judged_by_the_two_weeks_before_it(spark):
     assert values(found, "received_units", "units_14d", "excess_units", "excess_cost") == [(110, 70, 60, 360.0)]
 
 
+def test_every_delivery_is_judged_that_has_two_weeks_of_orders_before_it(spark):
+    receipts = [{"received_epoch": NOW + day * DAY, "expire_epoch": NOW + (day + 12) * DAY} for day in (-107, -106)]
+    found = reports.overbought_receipts(spark, shop(spark, inbound_item=receipts, order_line=[sold(-120, 70)]))
+    assert values(found, "received_date", "pace_known", "excess_units") == [
+        (SNAPSHOT.day(-107), False, None),
+        (SNAPSHOT.day(-106), True, 50),
+    ]
+
+
+def stocked(batches):
+    """Batches given as their days left and their units."""
+    places = [({"location_no": str(days)}, NOW + (days + 2) * DAY + HOUR, units) for days, units in batches]
+    return {
+        "stock_batch": [{**place, "expire_epoch": expiry} for place, expiry, _ in places],
+        "stock_balance": [{**place, "quantity": units} for place, _, units in places],
+    }
+
+
+@pytest.mark.parametrize("batches", [[(400, 100)], [(4, 50), (20, 10), (30, 90)], [(2, 5), (25, 200), (90, 1)]])
+def test_the_order_limit_adds_no_waste_and_one_unit_more_does(spark, batches):
+    def waste(fresh_units):
+        left = sorted(days for days, units in [*batches, (20, fresh_units)] for _ in range(units))
+        wasted = 0
+        for day in range(401):
+            wasted += left.count(day)
+            left = [days for days in left if days > day][5:]
+        return wasted
+
+    tables = shop(spark, order_line=[sold(-2, 70)], **stocked(batches))
+    limit = reports.replenishment_limits(spark, tables).first().max_order_units
+    assert waste(0) == waste(limit) < waste(limit + 1)
+
+
+def test_revised_plans_and_costs_change_no_consolidated_limit(spark):
+    revised = {"forecast": [{"sold_this_week": n} for n in range(4)], "cost_history": [{}, {"avg_cost": 7.0}]}
+    offers = reports.consolidated_offers(spark, shop(spark, **revised))
+    found = values(offers, "limit_quantity", "discount_percentage", "merged_offers")
+    assert found == [(limit, 25, 1) for limit in (11, 21, 31, 40)]
+
+
+def test_each_chilled_batch_is_either_watched_or_reported_with_its_reason(spark):
+    cases = {
+        "watched": {},
+        "shelf_life_unchecked": {"product": {"check_shelf_life": None}},
+        "other_storage_class": {"product": {"storage_class": 1}},
+        "other_category": {"product": {"category_id": 1400, "storage_type": "N"}},
+        "unknown_warehouse": {"stock_batch": {"warehouse_id": 9}},
+        "unsellable_location": {"stock_batch": {"location_type": 1}},
+        "no_balance": {"stock_balance": {"location_no": "a"}},
+        "undated": {"stock_batch": {"expire_epoch": 0}},
+        "unshippable": {"stock_batch": {"expire_epoch": NOW + 2 * DAY}},
+        "no_receipt": {"inbound_item": {"warehouse_id": None}},
+        "recently_restocked": {"inbound_item": {"received_epoch": NOW - 4 * DAY}},
+        "dry": {"product": {"storage_class": 1, "storage_type": "N"}},
+    }
+    names = ("product", "stock_batch", "stock_balance", "inbound_item")
+    rows = {name: [{"sku": sku, **case.get(name, {})} for sku, case in enumerate(cases.values())] for name in names}
+    tables = shop(spark, **rows)
+    assert values(plans.expiry_batches(spark, tables), "sku") == [(0,)]
+    assert values(reports.expiry_blind_spots(spark, tables), "sku", "reason") == list(enumerate(cases))[1:-1]
+
+
 def test_stock_that_will_be_wasted_does_not_lower_the_next_order(spark):
     tables = shop(spark, order_line=[sold(-2, 70), {**sold(-2, 14), "org": 2}])
     limits = reports.replenishment_limits(spark, tables)

@@ -117,7 +117,7 @@ def test_reports_do_not_pair_the_batches_of_a_sku_with_all_its_plans_and_costs(s
         forecast=[{"sold_this_week": n} for n in range(count)],
         cost_history=[{"avg_cost": 6 + n / count} for n in range(count)],
     )
-    assert values(reports.consolidated_offers(spark, tables), "merged_offers") == [(count**3,)] * 4
+    assert values(reports.consolidated_offers(spark, tables), "merged_offers") == [(count,)] * 4
     assert values(reports.clearance_funnel(spark, tables), "outcome", "batches") == [("marked_down", count)]
 
 
