@@ -60,9 +60,9 @@ def filter_assortment(product: DataFrame, scope: Assortment) -> DataFrame:
     return product.where(all_of(conditions))
 
 
-def sku_names(product: DataFrame) -> DataFrame:
-    """Each sku with its `sku_name` in both languages, as the shop displays it."""
-    return product.select("sku", labels.display_label(F.col("name"), "<br>", F.col("name_en")).alias("sku_name"))
+def sku_names(product: DataFrame, *kept: str) -> DataFrame:
+    """Each sku with its `sku_name` in both languages, as the shop displays it, and any `kept` columns."""
+    return product.select("sku", labels.display_label(F.col("name"), "<br>", F.col("name_en")).alias("sku_name"), *kept)
 
 
 def list_prices(product_price: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ class SlicedOrder:
     slice_by: Column | None
 
 
-def has_large_groups(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group needs slices. Only the keys are read, and they are counted before their shuffle."""
-    return not df.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS).isEmpty()
+def large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that need slices. Only the keys are read, and they are counted before their shuffle."""
+    return df.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS).select(*keys)
 
 
 def running_totals(df: DataFrame, along: SlicedOrder, **values: Column) -> DataFrame:

@@ -117,7 +117,7 @@ class ExpiryPlan:
 
     @cached_property
     def crowded(self) -> bool:
-        return has_crowded_skus(self.tables)
+        return has_crowded_skus(self.tables, self.policy.stock)
 
     @cached_property
     def master(self) -> DataFrame:

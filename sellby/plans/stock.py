@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellby.keys import BATCH, LOCATION
 from sellby.operators import stock
-from sellby.operators.running import has_large_groups
+from sellby.operators.running import large_groups
 from sellby.policy import StockScope
 from sellby.sources.tables import Inputs, Tables, read_table
 
@@ -26,9 +26,10 @@ def tracked_batches(tables: Tables, scope: StockScope = ALL_TRACKED_STOCK) -> Da
     )
 
 
-def has_crowded_skus(tables: Tables) -> bool:
-    """Whether a sku has so many batch records that its running totals must be shared among tasks."""
-    return has_large_groups(tables["stock_batch"], ["sku"])
+def has_crowded_skus(tables: Tables, scope: StockScope = ALL_TRACKED_STOCK) -> bool:
+    """Whether a sku in `scope` has so many batch records that its running totals must be shared among tasks."""
+    crowded = large_groups(tables["stock_batch"], ["sku"])
+    return not crowded.isEmpty() and not stock.filter_tracked_stock(crowded, tables["product"], scope).isEmpty()
 
 
 def batch_stock(spark: SparkSession, data: Inputs) -> DataFrame:

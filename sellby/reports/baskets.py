@@ -1,9 +1,9 @@
 """Products that are bought together, to place a clearance offer beside its usual companions.
 
 The counts are exact for orders of any size. An ordinary order is sent, as one basket, to each wanted sku in it.
-There the partners are counted and cut to the best few, so that pairs of skus are not shuffled. A bulk order would
-make this quadratic, so it is never paired up: it becomes one bit in a mask per sku, and the bulk orders that two
-skus share are the bits they have in common.
+There the partners are counted and cut to the best few, so that pairs of skus are not shuffled. Bulk orders, however
+many there are, first shrink: skus that are in just the same ones (their `mask`) are interchangeable, and a few stand
+for all. What is left of a bulk order is cut into baskets of ordinary size and counted in the same way.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import bigint, or_zero, total
+from sellby.functions.numeric import or_zero, total
 from sellby.operators.demand import purchases
 from sellby.operators.lookups import broadcast_if_small, join_lookup
 from sellby.operators.rows import distinct_rows, first_per
@@ -22,7 +22,6 @@ from sellby.sources.tables import Inputs
 from sellby.workspace import materialize
 
 BULK_ORDER_LINES = 1_000
-MASK_BITS = 63
 # The baskets of a sku with more lines than this are divided among tasks, whose counts are added up afterwards.
 LINES_PER_SHARE = 20_000
 
@@ -38,47 +37,15 @@ def _best_first() -> list[Column]:
     return [F.col("sku") != F.col("partner_sku"), -F.col("shared_orders"), F.col("partner_sku")]
 
 
-def _bulk_in_common() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+def _count_partners(baskets: DataFrame, top: int) -> DataFrame:
+    """Partial counts of `shared_orders`, from each `basket` of a sku and the `share` of the sku's work that it is in.
 
-
-def _bulk_orders(lines: DataFrame, bulk_size: int) -> list[int]:
-    """The largest orders over `bulk_size` lines, as many as a mask has bits. Any others count as ordinary."""
-    sizes = lines.groupBy("order_id").count().where(F.col("count") > bulk_size)
-    return [row.order_id for row in sizes.orderBy(F.desc("count"), "order_id").take(MASK_BITS)]
-
-
-def _bulk_contenders(masks: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
-    """Each wanted sku of a bulk order with itself, and with the partners that could rank on bulk orders alone.
-
-    Skus with equal masks are interchangeable there and ties go to the lower sku, so only the first few of
-    each mask can rank. One more than `top` is kept because a sku is not its own partner.
+    Where the share is null, one task knows the sku's whole count and keeps only its best pairs.
     """
-
-    def per_order(df: DataFrame, mask: str) -> DataFrame:
-        bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get(mask, bit) == 1)
-        return df.withColumn("bit", F.explode(bits))
-
-    wanted_masks = masks.join(wanted, "sku", "left_semi")
-    lowest = first_per(_as_partners(masks), ["partner_mask"], top + 1, "partner_sku")
-    met = per_order(distinct_rows(wanted_masks, "mask"), "mask").join(per_order(lowest, "partner_mask"), "bit")
-    best = first_per(met.drop("bit", "rank").distinct(), ["mask"], top + 1, _bulk_in_common().desc(), "partner_sku")
-    with_itself = wanted_masks.select("sku", F.col("sku").alias("partner_sku"))
-    return join_lookup(wanted_masks, best, ["mask"]).select(_PAIR).unionByName(with_itself)
-
-
-def _count_baskets(lines: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
-    """Partial counts of `shared_orders`. Where one task knows a sku's whole count, only its best pairs are kept."""
-    # Without the bulk orders no order is hot, so its lines are gathered after the shuffle, in one step.
-    baskets = lines.repartition("order_id").groupBy("order_id").agg(F.collect_set("sku").alias("basket"))
-    in_parts = (F.col("shares") > 1) | F.col("in_bulk")
-    share = F.when(in_parts, F.pmod(F.xxhash64("order_id"), "shares")).alias("share")
     # The counts of a share are only parts. They all tie, so the rank limit keeps every one of them.
     order = [F.when(F.col("share").isNull(), key) for key in _best_first()]
     return (
-        baskets.withColumn("sku", F.explode("basket"))
-        .join(wanted, "sku")
-        .select("sku", share, "basket")
+        baskets.select("sku", "share", "basket")
         .repartition("sku", "share")
         .sortWithinPartitions("sku")
         .withColumn("partner_sku", F.explode("basket"))
@@ -90,25 +57,58 @@ def _count_baskets(lines: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _share(in_parts: Column) -> Column:
+    return F.when(in_parts, F.pmod(F.xxhash64("order_id"), "shares"))
+
+
+def _bulk_contenders(masks: DataFrame, blocks: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
+    """Each wanted sku of a bulk order with itself, and with the partners that could rank on bulk orders alone.
+
+    Ties go to the lower sku, so only the first few of each mask can rank. One more than `top` is kept because a sku
+    is not its own partner. One wanted sku of each mask searches for all of them.
+    """
+    order_id = F.explode("mask").alias("order_id")
+    lowest = first_per(masks, ["mask"], top + 1, "sku").select("sku", order_id)
+    block = F.pmod(F.xxhash64("sku"), "blocks").alias("block")
+    baskets = join_lookup(lowest, blocks, ["order_id"]).groupBy("order_id", block).agg(F.collect_list("sku"))
+    wanted_masks = masks.join(wanted, "sku", "left_semi")
+    leaders = wanted_masks.groupBy("mask").agg(F.min("sku").alias("sku"))
+    searching = leaders.select("sku", F.ceil(F.size("mask") / LINES_PER_SHARE).alias("shares"), order_id)
+    met = join_lookup(searching, baskets.toDF("order_id", "block", "basket"), ["order_id"])
+    counts = _count_partners(met.withColumn("share", _share(F.col("shares") > 1)), top + 1)
+    totals = counts.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
+    best = first_per(totals, ["sku"], top + 2, *_best_first()).join(leaders, "sku").select("mask", "partner_sku")
+    with_itself = wanted_masks.select("sku", F.col("sku").alias("partner_sku"))
+    return join_lookup(wanted_masks, best, ["mask"]).select(_PAIR).unionByName(with_itself)
+
+
 def _shared_orders(lines: DataFrame, skus: DataFrame, top: int, bulk_size: int) -> DataFrame:
     """The `shared_orders` of each of the `skus` with itself and with every partner that could be in its `top`."""
-    bulk = _bulk_orders(lines, bulk_size)
-    in_bulk = F.col("order_id").isin(bulk)
+    sizes = lines.groupBy("order_id").agg(F.ceil(F.count("*") / max(bulk_size, 1)).alias("blocks"))
+    blocks = materialize(sizes.where(F.col("blocks") > 1))
+    any_bulk = not blocks.isEmpty()
+    in_bulk = F.col("blocks").isNotNull() if any_bulk else F.lit(False)
+    if any_bulk:
+        lines = join_lookup(lines, broadcast_if_small(blocks), ["order_id"], "left")
     shares = F.ceil(F.count("*") / LINES_PER_SHARE).alias("shares")
     sold = lines.groupBy("sku").agg(shares, F.bool_or(in_bulk).alias("in_bulk"))
     wanted = broadcast_if_small(materialize(sold.join(skus, "sku", "left_semi")))
-    counts = _count_baskets(lines.where(~in_bulk), wanted, top)
-    if not bulk:
+    # Without the bulk orders no order is hot, so its lines are gathered after the shuffle, in one step.
+    orders = lines.where(~in_bulk).repartition("order_id").groupBy("order_id")
+    baskets = orders.agg(F.collect_set("sku").alias("basket")).withColumn("sku", F.explode("basket"))
+    share = _share((F.col("shares") > 1) | F.col("in_bulk"))
+    counts = _count_partners(baskets.join(wanted, "sku").withColumn("share", share), top)
+    if not any_bulk:
         return counts.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
-    bit = F.coalesce(*(F.when(F.col("order_id") == order, bigint(1 << n)) for n, order in enumerate(bulk)))
-    masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.bit_or(bit).alias("mask")))
+    masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.sort_array(F.collect_set("order_id")).alias("mask")))
+    bulk_in_common = F.array_size(F.array_intersect("mask", "partner_mask"))
     return (
-        counts.unionByName(_bulk_contenders(masks, wanted, top), allowMissingColumns=True)
+        counts.unionByName(_bulk_contenders(masks, blocks, wanted, top), allowMissingColumns=True)
         .groupBy(_PAIR)
         .agg(total("shared_orders").alias("ordinary_orders"))
         .transform(join_lookup, masks, ["sku"], "left")
         .transform(join_lookup, _as_partners(masks), ["partner_sku"], "left")
-        .select(*_PAIR, (F.col("ordinary_orders") + or_zero(_bulk_in_common())).alias("shared_orders"))
+        .select(*_PAIR, (F.col("ordinary_orders") + or_zero(bulk_in_common)).alias("shared_orders"))
     )
 
 

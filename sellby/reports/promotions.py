@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import distinct_rows, keep_positive
 from sellby.policy import DEFAULT_POLICY, OfferPolicy, Policy
 from sellby.sources.tables import Inputs, Tables, read_table
-from sellby.workspace import materialize
+from sellby.workspace import in_parallel, materialize
 
 NO_ORDER_LIMIT = 2**63 - 1
 EPISODE_GAP = 36 * HOUR
+# The last second that a timestamp can hold.
+_LAST_EPOCH = 2**63 // 1_000_000
 
 # Offers that agree in these columns have the same sales.
 _TERMS = [*LISTING, "start_epoch", "end_epoch", "order_limit"]
@@ -81,16 +84,24 @@ def _count_orders(terms: DataFrame, orders: DataFrame) -> DataFrame:
     return totals_in_periods(events, terms, keys, F.col("second"), F.col("start_epoch"), F.col("end_epoch"), **values)
 
 
+def _within_offer_span(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """The lines ordered between the earliest start and the latest end. The bounds reach the scan."""
+    bounds = offers.agg(F.min("start_epoch"), F.max("end_epoch")).first()
+    opens, closes = (instant(max(-_LAST_EPOCH, min(epoch or 0, _LAST_EPOCH))) for epoch in bounds)
+    return lines.where(F.col("ordered_at").between(opens, closes))
+
+
 def sales_during_offers(offers: DataFrame, lines: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Add the `orders`, `units` and `large_orders` of each offer.
 
     Lines are paired with the few offers in force. On a listing with a `crowd` of offers that would multiply
     them, so there only the rare order that was placed over several seconds is paired, and the rest is counted.
     """
-    offers = offers.withColumn("order_limit", F.coalesce("max_order_quantity", F.lit(NO_ORDER_LIMIT)))
-    lines = lines.withColumn("second", F.unix_seconds("ordered_at"))
+    offers = materialize(offers.withColumn("order_limit", F.coalesce("max_order_quantity", F.lit(NO_ORDER_LIMIT))))
     terms = distinct_rows(offers, *_TERMS)
-    crowded = crowded_keys(offers, LISTING, F.col("start_epoch"), F.col("end_epoch"), crowd)
+    find_crowded = partial(crowded_keys, offers, LISTING, F.col("start_epoch"), F.col("end_epoch"), crowd)
+    lines, crowded = in_parallel(offers.sparkSession, partial(_within_offer_span, lines, offers), find_crowded)
+    lines = lines.withColumn("second", F.unix_seconds("ordered_at"))
     if crowded is None:
         parts = _pair_orders(terms, lines)
     else:
@@ -116,7 +127,8 @@ def promotion_sales(spark: SparkSession, data: Inputs) -> DataFrame:
     promotion, product_price, lines = tables.open("promotion", "product_price", "order_line")
     limit = F.col("limit_quantity")
     over_limit = F.when(limit.isNotNull(), at_least_zero(F.col("units") - limit))
-    return sales_during_offers(with_listing(promotion, product_price), filter_order_window(lines)).select(
+    offers = with_listing(promotion.drop("discount_pct", "is_flash", "reason"), product_price)
+    return sales_during_offers(offers, filter_order_window(lines)).select(
         "promotion_id", *LISTING, "orders", "units", "large_orders", over_limit.alias("units_over_limit")
     )
 

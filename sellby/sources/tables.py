@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellby.operators.lookups import broadcast_if_small
 from sellby.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS, check_schema
@@ -62,6 +64,27 @@ class Tables:
         in_parallel(self.spark, *(partial(self.__getitem__, name) for name in waiting))
         return [self[name] for name in names]
 
+    def is_given(self, name: str) -> bool:
+        """Whether a table or lookup was handed in, in place of the source's own."""
+        return name in self._given
+
+    def fingerprint(self, *names: str) -> str:
+        """A checksum that changes with the named tables and with whatever was handed in.
+
+        A table in files is known by their names, sizes and times. Any other is read in full.
+        """
+        marks, files = [], set()
+        for name in sorted({*names, *self._given}):
+            own_files = [] if self.is_given(name) else self[name].inputFiles()
+            files.update(map(unquote, own_files))
+            if not own_files:
+                marks.append(self[name].select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"), {"timeZone": "UTC"}))))
+        if files:
+            listing = self.spark.read.format("binaryFile").load(sorted(files))
+            marks.append(listing.select(F.xxhash64("path", "length", "modificationTime")))
+        every_mark = reduce(DataFrame.union, marks).toDF("mark")
+        return f"{len(self._given)}:{every_mark.agg(F.sum(F.col('mark').cast('decimal(38)'))).first()[0]}"
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._load(name)

@@ -17,7 +17,7 @@ from sellby.operators.days import per_day
 from sellby.operators.intervals import join_as_of, join_in_force, overlapping_pairs, totals_in_periods
 from sellby.operators.lookups import join_lookup
 from sellby.operators.rows import repeat_rows
-from sellby.operators.running import SlicedOrder, earlier_peaks, has_large_groups, rank_in_large_groups, running_totals
+from sellby.operators.running import SlicedOrder, earlier_peaks, large_groups, rank_in_large_groups, running_totals
 from sellby.reports.baskets import top_partners
 from sellby.reports.promotions import sales_during_offers
 from sellby.reports.stockouts import trailing_rates
@@ -55,8 +55,8 @@ def test_only_a_group_over_ten_thousand_rows_calls_for_slices(spark):
     def in_groups_of(rows):
         return spark.range(30_000).withColumn("key", F.floor(F.col("id") / rows))
 
-    assert not has_large_groups(in_groups_of(10_000), ["key"])
-    assert has_large_groups(in_groups_of(10_001), ["key"])
+    assert large_groups(in_groups_of(10_000), ["key"]).isEmpty()
+    assert not large_groups(in_groups_of(10_001), ["key"]).isEmpty()
 
 
 @given(st.lists(st.tuples(st.integers(-15, 15), st.none() | st.integers(-9, 9), st.none() | st.booleans())))
@@ -273,3 +273,13 @@ def test_an_order_of_every_sku_is_not_paired_up(spark):
     baskets = skus.withColumn("order_id", F.floor(F.col("sku") / 1e9))
     found = top_partners(baskets, skus, 3)
     assert values(found.groupBy("partner_sku").count()) == [(0, 199_999), (1, 199_999), (2, 199_999), (3, 3)]
+
+
+def test_hundreds_of_bulk_orders_are_not_paired_up_either(spark):
+    """Order n holds the skus below 50 * (n + 21), which makes nine billion pairs."""
+    skus_of = F.explode(F.sequence(F.lit(0), 50 * (F.col("order_id") + 21) - 1))
+    baskets = spark.range(200).toDF("order_id").withColumn("sku", skus_of)
+    found = top_partners(baskets, spark.range(3, 11_000).toDF("sku"), 3)
+    orders = F.least(F.lit(200), 220 - F.floor(F.col("sku") / 50))
+    right = (F.col("partner_sku") == F.col("partner_rank") - 1) & (F.col("shared_orders") == orders)
+    assert values(found.groupBy(right).count()) == [(True, 3 * 10_997)]

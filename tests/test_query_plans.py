@@ -77,3 +77,14 @@ def test_the_calendar_adds_no_shuffle(explained):
 
 def test_top_lists_are_cut_before_the_shuffle(explained):
     assert re.search(r"row_number\(\), 10, Partial", explained(reports.top_expiry_risks))
+
+
+def test_names_exemptions_and_floors_come_from_one_scan_of_the_products(explained):
+    assert len(scans(explained(plans.clearance_markdown), "product")) == 3
+
+
+def test_offer_sales_read_the_offers_once_and_only_the_orders_of_their_time(explained):
+    plan = explained(reports.promotion_sales)
+    assert not scans(plan, "promotion") and not scans(plan, "product_price")
+    for scan in scans(plan, "order_line"):
+        assert "GreaterThanOrEqual(ordered_at" in scan and "LessThanOrEqual(ordered_at" in scan
