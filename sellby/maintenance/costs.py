@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from sellby.clock import SNAPSHOT, RunClock
-from sellby.functions.numeric import bigint
+from sellby.clock import SNAPSHOT, WEEK_DAYS, RunClock
+from sellby.functions.dates import forecast_week
 from sellby.keys import STOCK_ITEM
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from sellby.sources.store import StoredTable
 from sellby.sources.tables import Inputs, read_table
-from sellby.workspace import scratch_folder
+from sellby.workspace import materialize, scratch_folder
 
 OPEN = "open"
 RECENT_DAYS = 3
 
-# `closed_in` names the merge that ended a period, so a merge rewrites the open periods and nothing else.
+# `closed_in` is the week in which a period ended, so a merge of new days rewrites the open periods and nothing else.
+# `days` has the period's snapshot days, by which a late row can split it.
 PERIOD_SCHEMA = schema_of(
     sku=BIGINT,
     warehouse_id=BIGINT,
@@ -26,53 +28,62 @@ PERIOD_SCHEMA = schema_of(
     valid_to=DATE,
     avg_cost=DOUBLE,
     snapshot_days=BIGINT,
-    last_day=DATE,
+    days=ArrayType(DATE),
     closed_in=STRING,
 )
 
 
 def daily_costs(cost_history: DataFrame) -> DataFrame:
-    """Each day's highest cost as a period of one day."""
-    return (
-        cost_history.dropna(subset="avg_cost")
-        .groupBy(*STOCK_ITEM, F.col("day").alias("valid_from"))
-        .agg(F.max("avg_cost").alias("avg_cost"), bigint(1).alias("snapshot_days"), F.max("day").alias("last_day"))
-    )
+    """Each item's highest cost on each day."""
+    return cost_history.dropna(subset="avg_cost").groupBy(*STOCK_ITEM, "day").agg(F.max("avg_cost").alias("avg_cost"))
 
 
-def fold_periods(periods: DataFrame) -> DataFrame:
-    """Join neighbouring periods of equal cost and set `valid_to`. A window holds at most one row per day."""
-    in_order = Window.partitionBy(STOCK_ITEM).orderBy("valid_from")
+def fold_periods(days: DataFrame) -> DataFrame:
+    """Join neighbouring days of equal cost into periods. A window holds at most one row per day."""
+    by_day = Window.partitionBy(STOCK_ITEM).orderBy("day")
     return (
-        periods.withColumn("changed", ~F.col("avg_cost").eqNullSafe(F.lag("avg_cost").over(in_order)))
-        .withColumn("period", F.count_if("changed").over(in_order))
+        days.withColumn("changed", ~F.col("avg_cost").eqNullSafe(F.lag("avg_cost").over(by_day)))
+        .withColumn("period", F.count_if("changed").over(by_day))
         .groupBy(*STOCK_ITEM, "period")
         .agg(
-            F.min("valid_from").alias("valid_from"),
+            F.min("day").alias("valid_from"),
             F.max("avg_cost").alias("avg_cost"),
-            F.sum("snapshot_days").alias("snapshot_days"),
-            F.max("last_day").alias("last_day"),
+            F.count("*").alias("snapshot_days"),
+            F.sort_array(F.collect_list("day")).alias("days"),
         )
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(STOCK_ITEM).orderBy("valid_from")))
         .drop("period")
     )
 
 
-def merge_cost_snapshots(cost_history: DataFrame, out_dir: str, before: date | None = None) -> StoredTable:
-    """Bring the stored periods up to date with the days after the last one merged, optionally `before` a day.
+def _affected_periods(table: StoredTable, days: DataFrame) -> DataFrame:
+    """The stored periods that have not ended before the earliest of their item's new `days`."""
+    if table.is_empty:
+        return table.read()
+    earliest = materialize(days.groupBy(STOCK_ITEM).agg(F.min("day").alias("earliest")))
+    week_before = str((earliest.agg(F.min("earliest")).first()[0] or date.max) - timedelta(days=WEEK_DAYS))
+    recent = table.read([closed_in for closed_in in table.partitions if closed_in == OPEN or closed_in > week_before])
+    reached = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest"))
+    return materialize(recent.join(earliest, STOCK_ITEM).where(reached))
+
+
+def merge_cost_snapshots(snapshots: DataFrame, out_dir: str, before: date | None = None) -> StoredTable:
+    """Merge cost snapshots, optionally only those `before` a day, into the stored periods.
 
-    A day is merged once. To take in corrections of earlier days, build the table anew in another folder.
+    They may be of any day, and may have been merged already. Each item is folded anew from the period that its
+    earliest snapshot falls in, so the table always equals one pass over all that was merged.
     """
-    table = StoredTable(cost_history.sparkSession, f"{out_dir}/cost_periods", PERIOD_SCHEMA, "closed_in")
-    still_open = table.read([OPEN])
-    merged_until = None if table.is_empty else still_open.agg(F.max("last_day")).first()[0]
-    snapshots = cost_history if before is None else cost_history.where(F.col("day") < F.lit(before))
-    if merged_until is not None:
-        snapshots = snapshots.where(F.col("day") > F.lit(merged_until))
-    days = daily_costs(snapshots)
-    closed_in = F.when(F.col("valid_to").isNull(), OPEN).otherwise(f"after-{merged_until or 'start'}")
-    periods = fold_periods(days.unionByName(still_open.select(days.columns)))
-    table.replace([OPEN], periods.withColumn("closed_in", closed_in))
+    table = StoredTable(snapshots.sparkSession, f"{out_dir}/cost_periods", PERIOD_SCHEMA, "closed_in")
+    days = snapshots.select(*STOCK_ITEM, "day", "avg_cost").dropna(subset="avg_cost")
+    if before is not None:
+        days = days.where(F.col("day") < F.lit(before))
+    affected = _affected_periods(table, days)
+    touched = table.partitions_of(affected)
+    known_days = affected.select(*STOCK_ITEM, F.explode("days").alias("day"), "avg_cost")
+    closed_in = F.coalesce(forecast_week(F.col("valid_to")).cast("string"), F.lit(OPEN))
+    periods = fold_periods(daily_costs(days.unionByName(known_days))).withColumn("closed_in", closed_in)
+    unchanged = table.read(touched).join(affected, [*STOCK_ITEM, "valid_from"], "left_anti")
+    table.replace(touched, unchanged.unionByName(periods))
     return table
 
 
@@ -86,5 +97,7 @@ def cost_history_periods(
     """
     cost_history = read_table(spark, data, "cost_history")
     out_dir = out_dir or scratch_folder(spark, "tables")
-    merge_cost_snapshots(cost_history, out_dir, before=as_of.day(-RECENT_DAYS))
-    return merge_cost_snapshots(cost_history, out_dir).read().drop("last_day", "closed_in")
+    settled_until = as_of.day(-RECENT_DAYS)
+    merge_cost_snapshots(cost_history, out_dir, before=settled_until)
+    recent = cost_history.where(F.col("day") >= F.lit(settled_until))
+    return merge_cost_snapshots(recent, out_dir).read().drop("days", "closed_in")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellby.operators.rows import latest_rows
-from sellby.sources.schemas import SOURCE_SCHEMAS
+from sellby.operators.lookups import broadcast_if_small
+from sellby.operators.rows import distinct_rows, latest_rows
+from sellby.sources.schemas import BIGINT, SOURCE_SCHEMAS, STRING, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
 from sellby.workspace import in_parallel, materialize
@@ -19,6 +20,9 @@ LINE_SCHEMA = StructType([SOURCE_SCHEMAS["order_line"][name] for name in _KEPT])
 
 # Up to this many line ids, some 30 MB as a hash table, are broadcast so that stored rows need no shuffle.
 BROADCAST_LINES = 1_000_000
+# Lines are looked up in blocks of 2 ** BLOCK_BITS neighbouring ids.
+BLOCK_BITS = 12
+_INDEX_SCHEMA = schema_of(block=BIGINT, held_in=STRING, whole=STRING)
 
 
 def order_history(spark: SparkSession, out_dir: str) -> StoredTable:
@@ -30,15 +34,32 @@ def current_versions(lines: DataFrame) -> DataFrame:
     return latest_rows(lines, ["line_id"], "loaded_at")
 
 
+def _block() -> Column:
+    return F.shiftright("line_id", BLOCK_BITS)
+
+
+def _block_index(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, f"{table.path}/block_index", _INDEX_SCHEMA, "whole")
+
+
+def index_blocks(table: StoredTable, lines: DataFrame) -> None:
+    """Note which partitions get which blocks of ids. Do so before storing `lines`: an entry too many is harmless."""
+    held_in = F.col(table.partition_by).cast("string").alias("held_in")
+    _block_index(table).replace((), distinct_rows(lines, _block().alias("block"), held_in, F.lit("all").alias("whole")))
+
+
 def stored_near(table: StoredTable, lines: DataFrame) -> DataFrame:
-    """Stored rows that include every version of `lines`. Where ids grow with time, most files are skipped."""
+    """Stored rows that include every version of `lines`. Only the partitions that hold their blocks are read."""
     if table.is_empty:
         return table.read()
-    count, lowest, highest = lines.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
-    in_range = table.read().where(F.col("line_id").between(lowest, highest))
-    if count > BROADCAST_LINES:
-        return in_range
-    return in_range.join(F.broadcast(lines.select("line_id")), "line_id", "left_semi")
+    if not _block_index(table).exists:
+        index_blocks(table, table.read())
+    blocks = broadcast_if_small(materialize(lines.groupBy(_block().alias("block")).count()))
+    entries = _block_index(table).read().join(blocks, "block", "left_semi")
+    stored = table.read([row.held_in for row in distinct_rows(entries, "held_in").collect()])
+    if (blocks.agg(F.sum("count")).first()[0] or 0) > BROADCAST_LINES:
+        return stored.join(blocks, _block() == F.col("block"), "left_semi")
+    return stored.join(F.broadcast(lines.select("line_id")), "line_id", "left_semi")
 
 
 def newer_versions(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,6 +73,7 @@ def newer_versions(lines: DataFrame, stored: DataFrame) -> DataFrame:
 def _store_versions(history: StoredTable, lines: DataFrame) -> None:
     """Commit the newer versions among `lines`. Only the days that held a corrected line are rewritten."""
     if history.is_empty:
+        index_blocks(history, lines)
         history.replace((), current_versions(lines))
         return
     stored = stored_near(history, lines).select("line_id", "order_day", "loaded_at")
@@ -65,6 +87,7 @@ def _store_versions(history: StoredTable, lines: DataFrame) -> None:
     if sum(corrections.values()) <= BROADCAST_LINES:
         corrected = F.broadcast(corrected)
     unchanged = history.read(corrections).join(corrected, "line_id", "left_anti")
+    index_blocks(history, versions)
     history.replace(corrections, unchanged.unionByName(versions.drop("replaced")))
 
 

@@ -12,7 +12,7 @@ from sellby.functions.dates import epoch_week, wall_clock_to_epoch
 from sellby.keys import LISTING
 from sellby.operators import offers
 from sellby.operators.catalog import org_time_zones
-from sellby.operators.rows import latest_rows
+from sellby.operators.rows import all_of, latest_rows
 from sellby.plans.clearance import CondensedClearance
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, DATE, DOUBLE, SOURCE_SCHEMAS, STRING, schema_of
@@ -21,6 +21,7 @@ from sellby.sources.store import StoredTable
 from sellby.sources.tables import Inputs, Tables
 from sellby.workspace import in_parallel, materialize, scratch_folder
 
+KEPT = "kept"
 OFFER_KEY = ["price_id", "start_epoch"]
 PROMOTION_SCHEMA = schema_of(
     price_id=BIGINT,
@@ -80,8 +81,23 @@ def _overlay(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return both.select(*key, F.coalesce(merged, new, old).alias("row")).select(*key, "row.*")
 
 
+def _source_news(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source rows whose key is not stored, or is stored as the source had it earlier. Merged offers stand."""
+    same_key = [F.col(f"source.{key}") == F.col(f"stored.{key}") for key in OFFER_KEY]
+    same_row = all_of(F.col(f"source.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in source.columns)
+    settled = (F.col("stored.action") != KEPT) | same_row
+    return source.alias("source").join(stored.alias("stored"), [*same_key, settled], "left_anti")
+
+
+def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Take in the source's rows among `changes`, and then the offers."""
+    from_source = F.col("action") == KEPT
+    news = changes.where(from_source)
+    return _overlay(stored.join(news, OFFER_KEY, "left_anti").unionByName(news), changes.where(~from_source))
+
+
 def merge_offers(exported: DataFrame, tables: Tables, out_dir: str) -> StoredTable:
-    """Merge exported offers into the stored promotions, which start as a copy of the source table.
+    """Merge exported offers into the stored promotions, after taking in what is new in the source table.
 
     Of several offers for one price and start, the deepest wins, then the largest. `action` tells what the
     last merge that touched a row did to it. Offers that cannot be placed are written aside with the reason.
@@ -90,11 +106,11 @@ def merge_offers(exported: DataFrame, tables: Tables, out_dir: str) -> StoredTab
     resolved = materialize(resolve_offers(exported, *tables.open("product_price", "warehouse_dim")))
     accepted = F.col("rejection").isNull()
     winners = _as_stored(latest_rows(resolved.where(accepted), OFFER_KEY, "discount_pct", "limit_quantity"), "inserted")
+    source = _as_stored(latest_rows(tables["promotion"], OFFER_KEY, "promotion_id"), KEPT)
     if table.is_empty:
-        source = _as_stored(latest_rows(tables["promotion"], OFFER_KEY, "promotion_id"), "kept")
         merge = partial(table.replace, (), _overlay(source, winners))
     else:
-        merge = partial(table.merge, winners, _overlay)
+        merge = partial(table.merge, _source_news(source, table.read()).unionByName(winners), _apply_changes)
     in_parallel(tables.spark, merge, partial(write_table, resolved.where(~accepted), out_dir, "rejected_offers"))
     return table
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from sellby.clock import HOUR
 from sellby.keys import LISTING
 from sellby.operators.lookups import join_lookup
+from sellby.operators.rows import distinct_rows
 from sellby.sources.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema_of
-from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
+from sellby.streaming.buckets import BUCKET, with_bucket
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
-from sellby.workspace import scratch_folder
+from sellby.workspace import materialize, scratch_folder
 
-JOURNAL = "availability_journal"
+JOURNAL_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, created_at=TIMESTAMP, sold_out=BOOLEAN, bucket=BIGINT)
 STATE_SCHEMA = schema_of(
     sku=BIGINT,
     org=BIGINT,
@@ -24,6 +25,7 @@ STATE_SCHEMA = schema_of(
     last_seen_at=TIMESTAMP,
     last_on_sale_at=TIMESTAMP,
     sold_out_since=TIMESTAMP,
+    bucket=BIGINT,
 )
 
 
@@ -61,18 +63,28 @@ def current_states(sightings: DataFrame, earlier_states: DataFrame) -> DataFrame
     return _condense(hours.drop("hour").unionByName(earlier_states), *LISTING)
 
 
-def absorb_sightings(states: StoredTable, out_dir: str, sightings: DataFrame, batch: int) -> None:
-    """Advance the stored states. Only a listing with a sighting out of order is rebuilt from the journal."""
-    sightings = write_table(sightings, out_dir, f"{JOURNAL}/batch={batch}")
-    orgs = set() if states.is_empty else states.partitions_of(sightings)
-    stored = states.read(orgs)
-    earliest = sightings.groupBy(LISTING).agg(F.min("created_at").alias("earliest"))
-    out_of_order = earliest.join(stored, LISTING).where(F.col("earliest") <= F.col("last_seen_at"))
-    if orgs and not out_of_order.isEmpty():
-        journal = states.spark.read.schema(sightings.schema).parquet(f"{out_dir}/{JOURNAL}").drop("batch")
-        sightings = sightings.unionByName(join_lookup(journal, out_of_order, LISTING, "left_semi"))
-        stored = stored.join(out_of_order, LISTING, "left_anti")
-    states.replace(orgs, current_states(sightings, stored))
+def absorb_sightings(states: StoredTable, journal: StoredTable, sightings: DataFrame, batch: int) -> None:
+    """Advance the states in the buckets that have sightings.
+
+    Repeats and most late sightings are judged by the state alone. A listing is rebuilt from its bucket of the journal
+    only if its last instant on sale is retaken as sold out, or if it turns out to have been on sale within its spell.
+    """
+    if not journal.has_applied(batch):
+        journal.replace((), sightings, batch)
+    buckets = set() if states.is_empty else states.partitions_of(sightings)
+    stored = states.read(buckets).drop(BUCKET)
+    if buckets:
+        at, sold_out = F.col("created_at"), F.col("sold_out")
+        on_sale_at, since, seen_at = map(F.col, ("last_on_sale_at", "sold_out_since", "last_seen_at"))
+        no_news = (at < on_sale_at) | (~sold_out & at.isin(on_sale_at, since, seen_at))
+        upsets = F.when(sold_out, at == on_sale_at).otherwise(at.between(since, seen_at))
+        compared = join_lookup(sightings, stored.drop("sold_out"), LISTING, "left")
+        sightings = materialize(compared.where(~no_news.eqNullSafe(True)))
+        upset = distinct_rows(sightings.where(upsets), *LISTING, BUCKET)
+        history = join_lookup(journal.read(journal.partitions_of(upset)), upset, LISTING, "left_semi")
+        sightings = sightings.select(history.columns).unionByName(history)
+        stored = stored.join(upset, LISTING, "left_anti")
+    states.replace(buckets, with_bucket(current_states(sightings, stored)))
 
 
 def stream_availability_state(
@@ -84,8 +96,9 @@ def stream_availability_state(
     wins.
     """
     out_dir = out_dir or scratch_folder(spark, "streams")
-    states = StoredTable(spark, f"{out_dir}/availability", STATE_SCHEMA, "org")
+    states = StoredTable(spark, f"{out_dir}/availability", STATE_SCHEMA, BUCKET)
+    journal = StoredTable(spark, f"{out_dir}/availability_journal", JOURNAL_SCHEMA, BUCKET)
     snapshots = read_feed(spark, data_dir, "listing_history", pace).dropna(subset="available")
     sightings = snapshots.select(*LISTING, "created_at", (F.col("available") == 0).alias("sold_out"))
-    follow(sightings, partial(absorb_sightings, states, out_dir), out_dir, "availability", pace)
-    return states.read()
+    follow(with_bucket(sightings), partial(absorb_sightings, states, journal), out_dir, "availability", pace)
+    return states.read().drop(BUCKET)

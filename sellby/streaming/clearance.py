@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from sellby.plans.stock import has_crowded_skus
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.schemas import BIGINT, schema_of
 from sellby.sources.store import StoredTable
+from sellby.streaming.buckets import BUCKET, with_bucket
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 from sellby.workspace import materialize, scratch_folder
 
@@ -30,7 +33,9 @@ PROGRESS_SCHEMA = schema_of(
     remaining_units=BIGINT,
     cleared_batches=BIGINT,
     next_cutoff_epoch=BIGINT,
+    bucket=BIGINT,
 )
+QUEUE_SCHEMA = schema_of(sku=BIGINT, org=BIGINT, cutoff_epoch=BIGINT, emptied_at=BIGINT, bucket=BIGINT)
 
 
 def queued_batches(pool: DataFrame, warehouse_dim: DataFrame, crowded: bool = True) -> DataFrame:
@@ -54,6 +59,14 @@ def pool_progress(batches: DataFrame) -> DataFrame:
     )
 
 
+def absorb_totals(progress: StoredTable, queues: StoredTable, changed_totals: DataFrame, _batch: int) -> None:
+    """Update the listings whose sales changed. Only their buckets are read, and only those in the pool rewritten."""
+    # Spark keeps the new state only if the batch is read once and to its end, which a join may not do.
+    totals = materialize(changed_totals)
+    batches = queues.read(queues.partitions_of(with_bucket(totals)))
+    progress.upsert(with_bucket(pool_progress(join_lookup(batches, totals, LISTING))), LISTING)
+
+
 def stream_clearance_progress(
     spark: SparkSession,
     data_dir: str,
@@ -68,18 +81,15 @@ def stream_clearance_progress(
     """
     out_dir = out_dir or scratch_folder(spark, "streams")
     name = f"clearance_progress/{as_of.day()}"
-    progress = StoredTable(spark, f"{out_dir}/{name}", PROGRESS_SCHEMA, "org")
+    progress = StoredTable(spark, f"{out_dir}/{name}", PROGRESS_SCHEMA, BUCKET)
     plan = ClearancePlan.of(spark, data_dir, as_of, policy)
-    batches = materialize(queued_batches(plan.pool, plan.tables["warehouse_dim"], has_crowded_skus(plan.tables)))
+    queues = StoredTable(spark, scratch_folder(spark, "queues"), QUEUE_SCHEMA, BUCKET)
+    batches = queued_batches(plan.pool, plan.tables["warehouse_dim"], has_crowded_skus(plan.tables))
+    queues.replace((), with_bucket(batches))
     if progress.is_empty:
-        progress.replace((), pool_progress(batches.withColumn("sold_units", bigint(0))))
-
-    def absorb(changed_totals: DataFrame, _batch: int) -> None:
-        # Spark keeps the new state only if the batch is read once and to its end, which a join may not do.
-        progress.upsert(pool_progress(join_lookup(batches, materialize(changed_totals), LISTING)), LISTING)
-
+        progress.replace((), with_bucket(pool_progress(queues.read().withColumn("sold_units", bigint(0)))))
     since = instant(midnight_epoch(as_of.day(-1)))
     orders = purchases(read_feed(spark, data_dir, "order_line", pace)).where(F.col("ordered_at") >= since)
     totals = orders.groupBy(LISTING).agg(F.sum("quantity").alias("sold_units"))
-    follow(totals, absorb, out_dir, name, pace, output_mode="update")
-    return progress.read()
+    follow(totals, partial(absorb_totals, progress, queues), out_dir, name, pace, output_mode="update")
+    return progress.read().drop(BUCKET)

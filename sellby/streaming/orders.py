@@ -12,7 +12,7 @@ from sellby.clock import HOUR, SNAPSHOT, RunClock
 from sellby.functions.dates import epoch_week, utc_date
 from sellby.functions.numeric import bigint, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.maintenance.orders import current_versions, newer_versions, stored_near
+from sellby.maintenance.orders import current_versions, index_blocks, newer_versions, stored_near
 from sellby.operators.demand import filter_order_window
 from sellby.operators.rows import distinct_rows
 from sellby.sources.files import ControlFiles
@@ -20,7 +20,7 @@ from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from sellby.sources.sinks import claim_output
 from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import CATCH_UP, Pace, follow, read_feed, run_streams
-from sellby.workspace import scratch_folder
+from sellby.workspace import materialize, scratch_folder
 
 LATE_SALE_HOURS = 24
 LATE_FOR_WINDOWS_HOURS = 2
@@ -90,7 +90,7 @@ def stream_daily_sales(
 
 
 def absorb_bookings(bookings: StoredTable, known: StoredTable, due_from: date, lines: DataFrame, batch: int) -> None:
-    """Book each newer version of a line and withdraw the version it replaces.
+    """Book each newer version of a line and withdraw the version it replaces. No other row is kept.
 
     The bookings are committed before the versions are, so a replay finds the same changes.
     """
@@ -99,14 +99,15 @@ def absorb_bookings(bookings: StoredTable, known: StoredTable, due_from: date, l
         return F.struct(version.alias("line"), bigint(sign).alias("sign"))
 
     key = [*LISTING, "delivery_day"]
-    versions = newer_versions(lines, current_versions(stored_near(known, lines)))
+    versions = materialize(newer_versions(lines, current_versions(stored_near(known, lines))))
     both = F.array(signed(F.struct(*VERSIONS_SCHEMA.names), 1), signed(F.col("replaced"), -1))
     entries = versions.select(F.inline(both)).select("line.*", "sign")
     changes = filter_order_window(entries, due_from, by="delivery_day").select(
         *key, F.col("sign").alias("open_lines"), (F.col("sign") * or_zero("quantity")).alias("booking")
     )
     bookings.add(changes, key, batch, keep=F.col("open_lines") > 0)
-    known.append(lines, batch)
+    index_blocks(known, versions)
+    known.append(versions, batch)
 
 
 def _advance_due_day(spark: SparkSession, folder: str, due_from: date) -> None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from sellby.clock import SNAPSHOT
 from sellby.maintenance import orders, promotion_upsert, source_freshness, source_validation
 from sellby.maintenance.costs import daily_costs, fold_periods, merge_cost_snapshots
-from sellby.maintenance.orders import LINE_SCHEMA, merge_delivery, order_history
+from sellby.maintenance.orders import LINE_SCHEMA, merge_delivery, order_history, stored_near
 from sellby.maintenance.sales import apply_sales_load
 from sellby.operators.demand import daily_units, filter_order_window
 from sellby.sources import store
@@ -53,6 +54,17 @@ def test_a_line_that_moves_to_another_day_leaves_the_old_one(spark, tmp_path):
     assert [folder.rsplit("/")[-1] for folder in history.superseded_folders()] == ["order_day=2022-07-28"]
 
 
+def test_an_old_correction_reads_and_rewrites_only_the_days_that_hold_its_neighbours(spark, tmp_path):
+    stored = [{"line_id": day << orders.BLOCK_BITS, "order_day": SNAPSHOT.day(day - 12)} for day in range(10)]
+    history = merge_delivery(lines_of(spark, *stored), str(tmp_path), 0)
+    delivery = lines_of(spark, {**stored[0], "quantity": 9, "loaded_at": SNAPSHOT.instant}, stored[9])
+    read = {path.split("/")[-2] for path in stored_near(history, delivery).inputFiles()}
+    assert read == {"order_day=2022-07-18", "order_day=2022-07-27"}
+    history = merge_delivery(delivery, str(tmp_path), 1)
+    assert [folder.rsplit("/")[-1] for folder in history.superseded_folders()] == ["order_day=2022-07-18"]
+    assert values(history.read(), "quantity") == [(5,)] * 9 + [(9,)]
+
+
 def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path, monkeypatch):
     merge_delivery(lines_of(spark, {}), str(tmp_path), 0)
     correction = lines_of(spark, {"quantity": 9, "loaded_at": SNAPSHOT.instant})
@@ -103,10 +115,27 @@ def test_cost_periods_do_not_depend_on_where_the_merges_fall(spark, messy_dir, t
     costs = read_table(spark, messy_dir, "cost_history")
     for before in (SNAPSHOT.day(-99), SNAPSHOT.day(-4), SNAPSHOT.day(-4), SNAPSHOT.day(-1), None, None):
         table = merge_cost_snapshots(costs, str(tmp_path), before)
-    in_one_pass = fold_periods(daily_costs(costs))
+    in_one_pass = fold_periods(daily_costs(costs)).drop("days")
     assert_same_rows(table.read().select(in_one_pass.columns), in_one_pass)
 
 
+def test_late_cost_rows_give_the_periods_of_one_pass(spark, messy_dir, tmp_path):
+    costs = read_table(spark, messy_dir, "cost_history")
+    delivery = F.pmod(F.xxhash64(*costs.columns), F.lit(3))
+    for number in range(3):
+        table = merge_cost_snapshots(costs.where(delivery == number), str(tmp_path))
+    in_one_pass = fold_periods(daily_costs(costs))
+    assert_same_rows(*(periods.select(in_one_pass.columns).drop("days") for periods in (table.read(), in_one_pass)))
+
+
+def test_later_merges_take_in_new_and_revised_promotions(spark, tmp_path):
+    first = [{"start_epoch": 0}]
+    promotion_upsert(spark, shop(spark, promotion=first), str(tmp_path))
+    later = [*first, {"promotion_id": 2, "start_epoch": 0, "discount_pct": 30.0}, {"promotion_id": 3, "start_epoch": 9}]
+    merged = values(promotion_upsert(spark, shop(spark, promotion=later), str(tmp_path)), "action", "discount_pct")
+    assert merged == [("kept", 20), ("kept", 30)] + [("updated", 25)] * 4
+
+
 def test_merging_offers_again_changes_no_offer_and_rejects_are_explained(spark, tmp_path):
     in_new_york = {"warehouse_dim": [{"org": 7, "map_org": 7}], "product_price": [{"org": 7}]}
     data_dir = write_tables(tmp_path / "in", **shop_rows(promotion=[{"start_epoch": 0}], **in_new_york))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,9 +15,10 @@ from sellby.clock import SNAPSHOT
 from sellby.definitions import definition_sql
 from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import SchemaMismatch
+from sellby.sources.store import StoredTable
 from sellby.streaming.feeds import Pace
 from tests.messy import messy_tables
-from tests.shop import usual
+from tests.shop import shop_rows, usual
 from tests.support import arrow_table, assert_same_rows, run_sql, values
 
 TABLES = messy_tables(seed=3)
@@ -35,9 +37,9 @@ def arrive(data_dir: Path, name: str, number: int, rows) -> None:
     ("stream", "definition", "commits_per_batch"),
     [
         (streaming.stream_daily_sales, "live_daily_sales", 2),
-        (streaming.stream_open_bookings, "open_bookings", 2),
+        (streaming.stream_open_bookings, "open_bookings", 3),
         (streaming.stream_demand_windows, "demand_windows", 1),
-        (streaming.stream_availability_state, "availability_state", 1),
+        (streaming.stream_availability_state, "availability_state", 2),
         (streaming.stream_flash_deal_sellout, "flash_deal_sellouts", 2),
         (streaming.stream_clearance_progress, "clearance_progress", 1),
     ],
@@ -58,9 +60,10 @@ def test_shuffled_files_and_stops_lose_and_double_nothing(
 
     publish = ControlFiles.publish
 
-    def commit_and_stop(*arguments):
-        publish(*arguments)
-        raise RuntimeError("stopped")
+    def commit_and_stop(files, path, text):
+        publish(files, path, text)
+        if path.startswith(str(tmp_path)):
+            raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
         patch.setattr(ControlFiles, "publish", commit_and_stop)
@@ -86,6 +89,43 @@ def test_a_retake_can_undo_the_last_sighting_on_sale(spark, tmp_path):
     assert after(3, sighting(4, 0)) == [1, 2]
 
 
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions that have been read of each stored table, by the name of its folder."""
+    read, seen = StoredTable.read, defaultdict(set)
+
+    def recording(table, partitions=None):
+        seen[Path(table.path).name].update(partitions or ())
+        return read(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    return seen
+
+
+def test_a_small_batch_of_sightings_touches_only_its_buckets(spark, tmp_path, partitions_read):
+    def sighting(sku, day, available):
+        return usual("listing_history", sku=sku, created_at=SNAPSHOT.shifted(day).instant, available=available)
+
+    def after(number, *sightings):
+        arrive(tmp_path, "listing_history", number, sightings)
+        return streaming.stream_availability_state(spark, str(tmp_path), str(tmp_path / "out"))
+
+    after(0, *(sighting(sku, day, 1) for sku in range(30) for day in (1, 2)))
+    repeat, old_correction, retake = sighting(1, 2, 1), sighting(2, 1, 0), sighting(3, 2, 0)
+    assert values(after(1, repeat, old_correction, retake).where("sold_out"), "sku") == [(3,)]
+    assert (len(partitions_read["availability"]), len(partitions_read["availability_journal"])) == (3, 1)
+
+
+def test_an_order_touches_only_its_bucket_of_the_clearance_pool(spark, tmp_path, partitions_read):
+    skus = [{"sku": sku} for sku in range(30)]
+    for name, rows in shop_rows(product=skus, stock_batch=skus, stock_balance=skus).items():
+        arrive(tmp_path, name, 0, rows)
+    arrive(tmp_path, "order_line", 1, [usual("order_line", ordered_at=SNAPSHOT.instant)])
+    progress = streaming.stream_clearance_progress(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values(progress.groupBy("sold_units").count()) == [(0, 29), (5, 1)]
+    assert [len(partitions) for partitions in partitions_read.values()] == [1, 1]
+
+
 def test_rows_too_late_for_the_windows_are_set_aside_once(spark, tmp_path):
     def after(number, *changes):
         arrive(tmp_path, "order_line", number, [usual("order_line", department=None, **change) for change in changes])
