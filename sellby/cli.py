@@ -122,7 +122,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run expiry control, clearance and the regional uploads, or finish a run that stopped."""
     run = _run(spark, args)
-    daily.run_day(run, args.hold_uploads, args.afresh)
+    daily.run_day(run, args.hold_uploads, args.afresh, args.keep_finished)
     if not args.hold_uploads:
         daily.summarize_outputs(run).orderBy("output", "region").show(1_000)
 
@@ -250,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     day = job("daily", _daily)
     day.add_argument("--hold-uploads", action="store_true", help="stop before the regional uploads")
     day.add_argument("--afresh", action="store_true", help="redo finished outputs too, and any edits made to them")
+    day.add_argument("--keep-finished", action="store_true", help="finish the day although its inputs have changed")
     control = job("expiry", _expiry)
     control.add_argument("--collapse-booking-days", action="store_true", help="sum bookings over their days")
     control.add_argument("--offer-window", type=_wall_clock, nargs=2, metavar=("START", "END"), help="in local time")
@@ -292,7 +293,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(), args)
     except SchemaMismatch as error:
         raise SystemExit(f"schema mismatch in {error}") from error
-    except (FileExistsError, FileNotFoundError, clearance.UnusableResult) as error:
+    except (FileExistsError, FileNotFoundError, clearance.UnusableResult, daily.ChangedInputs) as error:
         raise SystemExit(str(error)) from error
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):

@@ -69,9 +69,10 @@ def write_result(run: Run, recommendations: DataFrame) -> DataFrame:
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The result that a clearance run saved in `out_dir`, with any edits made to it since.
 
-    It is refused if an edit has left a row that cannot be offered, before any upload is replaced.
+    It is refused if an edit has left a row that cannot be offered, before any upload is replaced. The files are
+    parsed once, so all uploads get the rows that were checked.
     """
-    result = read_csv(spark, f"{out_dir}/{RESULT}", RESULT_SCHEMA)
+    result = materialize(read_csv(spark, f"{out_dir}/{RESULT}", RESULT_SCHEMA))
     broken = F.coalesce(*(F.when(F.expr(f"({rule}) IS NOT TRUE"), rule) for rule in OFFER_REQUIREMENTS))
     fault = result.withColumn("rule", broken).dropna(subset="rule").first()
     if fault:

@@ -32,6 +32,10 @@ FINISHED_MARKER = "_FINISHED"
 ALL_REGIONS = "ALL"
 
 
+class ChangedInputs(ValueError):
+    """A day was begun on other sources or lists than it is to be finished on."""
+
+
 def _marker(run: Run, output: str) -> str:
     return f"{run.out_dir}/{output}/{FINISHED_MARKER}"
 
@@ -65,8 +69,23 @@ def _run_id(run: Run) -> str:
     return hashlib.sha256(repr((run.as_of.epoch, run.as_of.run_date, run.policy)).encode()).hexdigest()
 
 
-def _finish_expiry(run: Run) -> None:
-    version = _finish(run, expiry.REPORT, _run_id(run), partial(expiry.write_report, run))
+def _agreed_identity(run: Run, inputs: str, keep_finished: bool) -> str:
+    """What the day's outputs are made from. Those that this run has finished must have had the same `inputs`."""
+    files, identity = ControlFiles(run.spark), f"{_run_id(run)}/{inputs}"
+    for output in (expiry.REPORT, clearance.RESULT):
+        made_from = (files.read(_marker(run, output)) or "").rpartition(" ")[2]
+        if made_from != identity and made_from.startswith(_run_id(run)):
+            if keep_finished:
+                return made_from
+            raise ChangedInputs(
+                f"{run.out_dir}/{output} was made from other sources or lists: either run the day afresh, "
+                "which discards hand edits, or ask to keep the finished outputs"
+            )
+    return identity
+
+
+def _finish_expiry(run: Run, identity: str) -> None:
+    version = _finish(run, expiry.REPORT, identity, partial(expiry.write_report, run))
     report = expiry.read_report(run.spark, run.out_dir)
     steps = {
         expiry.UPLOAD: partial(expiry.write_upload, run, report),
@@ -75,9 +94,9 @@ def _finish_expiry(run: Run) -> None:
     in_parallel(run.spark, *(partial(_finish, run, name, version, write) for name, write in steps.items()))
 
 
-def _finish_clearance(run: Run, hold_uploads: bool) -> None:
+def _finish_clearance(run: Run, identity: str, hold_uploads: bool) -> None:
     recommendations = cache(lambda: materialize(clearance.recommend(run)))
-    version = _finish(run, clearance.RESULT, _run_id(run), lambda: clearance.write_result(run, recommendations()))
+    version = _finish(run, clearance.RESULT, identity, lambda: clearance.write_result(run, recommendations()))
     review = review_partition(clearance.REVIEW, run.as_of.run_date)
     steps = {review: lambda: clearance.publish_review(run, recommendations())}
     if not hold_uploads:
@@ -87,17 +106,21 @@ def _finish_clearance(run: Run, hold_uploads: bool) -> None:
     in_parallel(run.spark, *(partial(_finish, run, name, version, write) for name, write in steps.items()))
 
 
-def run_day(run: Run, hold_uploads: bool = False, afresh: bool = False) -> None:
+def run_day(run: Run, hold_uploads: bool = False, afresh: bool = False, keep_finished: bool = False) -> None:
     """Check every source, then write the outputs that this run has not finished yet.
 
     `hold_uploads` stops before the regional files, so that the clearance result can be approved first.
-    `afresh` redoes the finished outputs too, as is needed after a source was corrected.
+    If a source or list has changed since outputs were finished, the run is refused before it writes anything.
+    Then `afresh` redoes all outputs, and `keep_finished` completes the day from those that are there.
     """
-    run.tables.open(*{*EXPIRY_SOURCES, *CLEARANCE_SOURCES})
+    sources = {*EXPIRY_SOURCES, *CLEARANCE_SOURCES}
+    run.tables.open(*sources)
     if afresh:
         _reopen(run, expiry.REPORT)
         _reopen(run, clearance.RESULT)
-    in_parallel(run.spark, partial(_finish_expiry, run), partial(_finish_clearance, run, hold_uploads))
+    identity = _agreed_identity(run, run.tables.fingerprint(*sources), keep_finished)
+    jobs = partial(_finish_expiry, run, identity), partial(_finish_clearance, run, identity, hold_uploads)
+    in_parallel(run.spark, *jobs)
 
 
 def summarize_outputs(run: Run) -> DataFrame:

@@ -14,8 +14,8 @@ from sellby.operators.offers import CLEARANCE_UPLOAD_SCHEMA
 from sellby.policy import DEFAULT_POLICY, REGIONS
 from sellby.sources.schemas import SchemaMismatch
 from sellby.sources.sinks import publish_review_table
-from tests.shop import shop
-from tests.support import assert_same_rows, file_stamps, frame, values
+from tests.shop import shop, shop_rows
+from tests.support import assert_same_rows, file_stamps, frame, values, write_tables
 
 WRITTEN = [
     ("clearance_result", "ALL", 1, 1, 100),
@@ -134,12 +134,34 @@ def test_held_uploads_follow_and_other_rules_start_afresh(run, tmp_path):
 
 def test_a_corrected_source_reaches_every_output_only_when_the_day_is_run_afresh(run):
     daily.run_day(replace(run, tables=shop(run.spark, stock_batch=[])))
-    daily.run_day(run)
+    with pytest.raises(daily.ChangedInputs):
+        daily.run_day(run)
+    daily.run_day(run, keep_finished=True)
     assert written(run) == []
     daily.run_day(run, afresh=True)
     assert written(run) == WRITTEN
 
 
+def test_a_restart_keeps_hand_edits_but_another_list_or_file_is_no_restart(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path / "in put", **shop_rows()), tmp_path / "out"
+
+    def run_day(hold_uploads=False, **lists):
+        daily.run_day(Run(Tables.from_folder(spark, data_dir).replacing(**lists), str(out), SNAPSHOT), hold_uploads)
+
+    run_day(hold_uploads=True)
+    (saved,) = (out / "clearance_result").glob("*.csv")
+    saved.write_text(saved.read_text().replace(",25,", ",15,"))
+    before = file_stamps(out)
+    with pytest.raises(daily.ChangedInputs):
+        run_day(exemptions=frame(spark, "sku long, exempt_from string", [(1, "clearance")]))
+    assert file_stamps(out) == before
+    run_day()
+    assert {line.split(",")[2] for line in csv_lines(out / "prices" / "region=BA")[1:]} == {"15"}
+    write_tables(tmp_path / "in put", **shop_rows(product=[{"exempt_from": "clearance"}]))
+    with pytest.raises(daily.ChangedInputs):
+        run_day()
+
+
 def test_a_run_on_its_snapshot_gives_the_results_of_the_whole_tables(spark, messy_dir, tmp_path):
     as_of, policy = SNAPSHOT.shifted(-1), DEFAULT_POLICY.overridden({"expiry": {"run_rate_days": 6}})
     landed = dict(values(run_input_snapshot(spark, messy_dir, str(tmp_path), as_of, policy)))
