@@ -159,7 +159,8 @@ def check_schema(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     if faults:
         raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
     if list(found.items()) == [(field.name, field.dataType) for field in schema]:
-        return df
+        doubles = [field.name for field in schema if field.dataType == DOUBLE]
+        return df.withColumns({name: conformed(F.col(name), DOUBLE, DOUBLE) for name in doubles}) if doubles else df
     return conform_columns(df, schema)
 
 

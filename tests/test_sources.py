@@ -8,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import example, given
 from hypothesis import strategies as st
 
@@ -157,3 +158,17 @@ def test_an_order_extract_lands_each_needed_row_once(spark, tmp_path, connection
     assert_same_rows(Tables.from_folder(spark, str(tmp_path))["order_line"], landed)
     totals = values(database.control_totals(landed), "row_count", "lines", "null_quantities", "units")
     assert totals == [(1, 1, 0, 5), (1, 1, 0, 5), (3, 2, 1, 10)]
+
+
+def test_recent_rows_are_read_evenly_although_ids_grow_with_time(spark):
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    url = f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"
+    spark.range(0, 40_000, 8).selectExpr("nullif(id, 39992) AS LINE_ID", "id DIV 4000 AS AGE").write.jdbc(url, "lines")
+    recent = database.read_sql_source(spark, url, "lines", split_by="line_id").where("AGE = 9")
+    sizes = [size for _, size in values(recent.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 500 and max(sizes) < 1.2 * 500 / 8
+
+
+def test_nan_is_null_in_a_table_that_has_just_the_declared_columns(spark):
+    costs = source(spark, "cost_history", [usual("cost_history", avg_cost=float("nan"))])
+    assert values(Tables(spark, lambda _: costs)["cost_history"], "avg_cost") == [(None,)]
