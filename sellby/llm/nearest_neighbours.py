@@ -3,7 +3,7 @@
 One more coordinate lifts all vectors onto a sphere, on which a higher inner product is a shorter distance.
 
 1. Vectors and queries go to the cell of their nearest pivot, and neighbouring cells of queries form a group.
-2. Each cell is summarized by its members nearest to the pivot. These bound every query's k-th distance.
+2. Each cell is summarized by its size and its members nearest to the pivot. These bound every query's k-th distance.
 3. By the triangle inequality and the bisecting planes, a group can need only one ring of each cell, often none.
 4. A vector is copied just to the groups whose ring it is in, and each group is solved in tiles of bounded size.
 
@@ -28,12 +28,14 @@ from sellby.llm.tasks import Columns, map_blocks, map_groups, with_computed
 from sellby.llm.texts import list_sizes, lists
 from sellby.workspace import materialize
 
-# Summaries and rings are broadcast: k + 1 vectors per pivot, and two numbers per pair of pivots at most.
+# Summaries and rings are broadcast: so many vectors per pivot, and two numbers per pair of pivots at most.
 MAX_PIVOTS = 1024
+MAX_WITNESSES = 16
 TILE_ROWS = 4096
 _CELLS_AT_ONCE = 1 << 21
 # More than rounding can shift a distance on the unit sphere.
 _TOLERANCE = 1e-6
+_TILE = ["query_block", "data_block"]
 _FOUND = "query long, query_id long, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
@@ -85,10 +87,9 @@ def top_k_neighbours(
     data, queries = _assigned(rows, cells, as_queries=False), _assigned(rows.filter("asks"), cells, as_queries=True)
 
     plan = spark.sparkContext.broadcast(_plan_groups(data, queries, cells, k, tile_rows))
-    data_blocks = math.ceil(n_rows / tile_rows)
-    tiled = _tiled_data(data, plan, data_blocks).unionByName(_tiled_queries(queries, plan, data_blocks))
+    tiled = _tiled_data(data, plan).unionByName(_tiled_queries(queries, plan.value))
     solve = partial(_solve_tile, sphere=sphere, k=k)
-    found = map_groups(tiled, ["query_block", "data_block"], solve, _FOUND)
+    found = map_groups(tiled, _TILE, solve, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
@@ -122,10 +123,11 @@ class _Cells:
 
 @dataclass(frozen=True)
 class _Plan:
-    """The group of each cell's queries, each group's blocks of queries, and the ring that it needs of each cell."""
+    """The group of each cell's queries, into how many blocks each group is cut, and its ring of each cell."""
 
     groups: np.ndarray
-    blocks: np.ndarray
+    query_blocks: np.ndarray
+    data_blocks: np.ndarray
     inner: np.ndarray
     outer: np.ndarray
 
@@ -152,14 +154,12 @@ def _assigned(rows: DataFrame, cells: Broadcast[_Cells], as_queries: bool) -> Da
 
 def _plan_groups(data: DataFrame, queries: DataFrame, cells: Broadcast[_Cells], k: int, tile_rows: int) -> _Plan:
     context, pivots = data.sparkSession.sparkContext, cells.value.pivots
-    load = np.zeros(len(pivots), np.int64)
-    for cell, count in queries.groupBy("cell").count().collect():
-        load[cell] = count
+    sizes, load = _cell_sizes(data, len(pivots)), _cell_sizes(queries, len(pivots))
     # Small groups have tight bounds, but each may need a copy of all data.
     groups = _group_cells(pivots, load, min(tile_rows, math.ceil(load.sum() / 4)))
     # One of a query's k + 1 nearest may be itself.
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "row"))
-    nearest = data.select("vector", place.alias("place")).filter(F.col("place") <= k + 1).toArrow()
+    nearest = data.select("vector", place.alias("place")).filter(F.col("place") <= min(k + 1, MAX_WITNESSES)).toArrow()
     witnesses = context.broadcast(cells.value.sphere.points(nearest["vector"].combine_chunks()))
 
     def rings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -175,10 +175,17 @@ def _plan_groups(data: DataFrame, queries: DataFrame, cells: Broadcast[_Cells],
     found = map_blocks(queries, rings, "group int, cell int, inner double, outer double")
     bounds = found.groupBy("group", "cell").agg(F.min("inner"), F.max("outer")).toArrow()
     group, cell, low, high = (column.to_numpy() for column in bounds.columns)
-    blocks = np.ceil(np.bincount(groups, load) / tile_rows).astype(np.int64)
-    inner, outer = np.full((2, len(blocks), len(pivots)), np.inf)
+    inner, outer = np.full((2, groups.max() + 1, len(pivots)), np.inf)
     inner[group, cell], outer[group, cell] = low, high
-    return _Plan(groups, blocks, inner, outer)
+    blocks = np.ceil(np.array([np.bincount(groups, load), np.isfinite(inner) @ sizes]) / tile_rows).astype(np.int64)
+    return _Plan(groups, *blocks, inner, outer)
+
+
+def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
+    sizes = np.zeros(cells, np.int64)
+    for cell, count in rows.groupBy("cell").count().collect():
+        sizes[cell] = count
+    return sizes
 
 
 def _group_cells(pivots: np.ndarray, load: np.ndarray, group_size: int) -> np.ndarray:
@@ -203,27 +210,30 @@ def _query_rings(points: np.ndarray, pivots: np.ndarray, witnesses: np.ndarray,
     return np.where(reachable, to_pivots - reach, np.inf), np.where(reachable, to_pivots + reach, -np.inf)
 
 
-def _tiled_data(data: DataFrame, plan: Broadcast[_Plan], data_blocks: int) -> DataFrame:
+def _tiled_data(data: DataFrame, plan: Broadcast[_Plan]) -> DataFrame:
+    """Each vector once for every block of queries that may need it."""
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        inner, outer, blocks = plan.value.inner.T, plan.value.outer.T, plan.value.blocks
+        inner, outer, blocks = plan.value.inner.T, plan.value.outer.T, plan.value.query_blocks
         for batch in _slices(batches, len(blocks) + blocks.sum()):
             cell, distance = batch["cell"].to_numpy(), batch["distance"].to_numpy()[:, None]
             needed = (inner[cell] <= distance) & (distance <= outer[cell])
-            groups = np.nonzero(needed)[1]
-            yield [lists(spread(offsets_of(blocks)[groups], blocks[groups]), offsets_of(needed @ blocks))]
-
-    routed = with_computed(data, route, "blocks array<long>", cell=F.col("cell"), distance=F.col("distance"))
-    data_block = F.pmod(F.xxhash64("row"), F.lit(data_blocks)).alias("data_block")
-    return routed.select(
-        "row", "id", "vector", F.lit(False).alias("asks"), F.explode("blocks").alias("query_block"), data_block
-    )
-
-
-def _tiled_queries(queries: DataFrame, plan: Broadcast[_Plan], data_blocks: int) -> DataFrame:
-    groups, blocks = plan.value.groups, plan.value.blocks
-    first, count = (F.lit(values[groups])[F.col("cell")] for values in (offsets_of(blocks), blocks))
-    query_block = (first + F.pmod(F.xxhash64("row"), count)).alias("query_block")
-    data_block = F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))).alias("data_block")
+            rows, groups = np.nonzero(needed)
+            data_blocks = np.repeat(batch["hash"].to_numpy()[rows] % plan.value.data_blocks[groups], blocks[groups])
+            tiles = pa.StructArray.from_arrays([spread(offsets_of(blocks)[groups], blocks[groups]), data_blocks], _TILE)
+            yield [lists(tiles, offsets_of(needed @ blocks))]
+
+    inputs = {"cell": F.col("cell"), "distance": F.col("distance"), "hash": F.xxhash64("row")}
+    routed = with_computed(data, route, "tiles array<struct<query_block: long, data_block: long>>", **inputs)
+    return routed.select("row", "id", "vector", F.lit(False).alias("asks"), F.inline("tiles"))
+
+
+def _tiled_queries(queries: DataFrame, plan: _Plan) -> DataFrame:
+    """Each query once for every block of the data that its group needs."""
+    per_group = offsets_of(plan.query_blocks), plan.query_blocks, plan.data_blocks
+    first, query_blocks, data_blocks = (F.lit(values[plan.groups])[F.col("cell")] for values in per_group)
+    query_block = (first + F.pmod(F.xxhash64("row"), query_blocks)).alias("query_block")
+    data_block = F.explode(F.sequence(F.lit(0), data_blocks - 1)).alias("data_block")
     return queries.select("row", "id", "vector", "asks", query_block, data_block)
 
 
