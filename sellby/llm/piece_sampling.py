@@ -122,13 +122,13 @@ class PieceModel:
             filled = np.diff(bounds) > 0
             data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + offsets_of(filled)
         chunks, firsts = cut_chunks(data, bounds, ~self.inner_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]])
-        ids = np.full(len(data), -1, np.int32)
-        if len(chunks):
-            unique, which = distinct(chunks)
-            weights = smoothing * self.log_probabilities
-            weights[self.byte_ids] = _BYTE_WEIGHT
-            streams = np.repeat(seeds - bounds[:-1].view(np.uint64) * GOLDEN, np.diff(firsts))
-            _Lattice(self, unique, weights).sample(which, flat(chunks)[1][1:], streams, ids)
+        ids, chunk_bounds = np.full(len(data), -1, np.int32), flat(chunks)[1]
+        weights = smoothing * self.log_probabilities
+        weights[self.byte_ids] = _BYTE_WEIGHT
+        streams = np.repeat(seeds - bounds[:-1].view(np.uint64) * GOLDEN, np.diff(firsts))
+        for part in bounded_slices(np.diff(chunk_bounds), _BLOCK_BYTES):
+            unique, which = distinct(chunks[part])
+            _Lattice(self, unique, weights).sample(which, chunk_bounds[1:][part], streams[part], ids)
         places = np.flatnonzero(ids >= 0)
         offsets = pa.array(np.searchsorted(places, bounds), pa.int32())
         return pa.ListArray.from_arrays(offsets, ids[places], mask=texts.is_null())
