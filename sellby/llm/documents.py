@@ -1,7 +1,7 @@
 """How operators identify a document, so that results find their way back to it.
 
-Ids may be null or repeated, so a document is known by its id and a hash of its text. Rows equal in both get the
-same result. Documents are ordered by id, null last, and then by that hash.
+Ids are integers that may be null or repeated, so a document is known by its id and a hash of its text. Rows equal in
+both get the same result. Documents are ordered by id, null last, and then by that hash.
 """
 
 from __future__ import annotations

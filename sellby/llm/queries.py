@@ -127,3 +127,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        language_id,
+        line_dedup,
+        near_duplicates,
+        suffix_array_dedup,
+        benchmark_contamination,
+        token_counts,
+        sampled_pieces,
+        token_store,
+        nearest_neighbours,
+    )
+}

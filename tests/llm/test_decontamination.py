@@ -40,7 +40,8 @@ def by_brute_force(text: str | None, items: list[tuple], window: int, slop: int)
 @pytest.mark.parametrize(("slop", "query_bytes"), [(0, 1 << 20), (2, 400)])
 def test_matches_are_those_of_brute_force(spread_spark, slop, query_bytes):
     long_item, common = prose(1, 40), prose(2, 30, vocabulary=4)
-    items = [(9, long_item), (10, long_item), (10, "Short, É item"), (None, "no name"), (4, None), (5, "?"), (6, common)]
+    items = [(9, long_item), (10, long_item), (10, "Short, É item"), (6, common)]
+    items += [(None, "no name"), (4, None), (5, "?")]
     halves = long_item.split(" ")[:5], long_item.split(" ")[5:10]
     texts = [
         *(" ".join(half) for half in halves * 3),
@@ -59,7 +60,8 @@ def test_matches_are_those_of_brute_force(spread_spark, slop, query_bytes):
 
 
 def test_a_stored_index_tells_exact_from_nearby_matches(spark, tmp_path):
-    docs = documents(spark, [(1, "red green blue; then red or green, blue"), (2, "blue green red"), (3, "red green")], 1)
+    rows = [(1, "red green blue; then red or green, blue"), (2, "blue green red"), (3, "red green")]
+    docs = documents(spark, rows, partitions=1)
     PhraseIndex.build(docs, f"{tmp_path}/index")
     index, items = PhraseIndex(spark, f"{tmp_path}/index"), frame(spark, ITEMS, [(7, "red green blue")])
     found = values(flag_contamination(docs, items, slop=1, index=index), "doc_id", "matches")

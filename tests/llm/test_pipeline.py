@@ -11,22 +11,10 @@ from sellby.llm.piece_sampling import decode_pieces
 from sellby.llm.scratch import Scratch
 from sellby.llm.vocabularies import tokenizer_file
 from tests.llm.support import edited, prose
-from tests.support import frame, sample_dir, values
+from tests.support import assert_same_rows, frame, sample_dir, values
+from tests.test_recovery import lose_executor_data
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, kept_text int"
-QUERIES = [
-    queries.suffix_array_dedup,
-    queries.token_counts,
-    queries.sampled_pieces,
-    queries.benchmark_contamination,
-    queries.line_dedup,
-    queries.language_id,
-    queries.near_duplicates,
-    queries.token_store,
-    queries.url_verdicts,
-    queries.nearest_neighbours,
-    corpus_pipeline.run,
-]
 
 
 def test_each_stage_removes_its_kind_and_clean_documents_stay(spark, tmp_path):
@@ -61,7 +49,7 @@ def test_each_stage_removes_its_kind_and_clean_documents_stay(spark, tmp_path):
     assert decoded == [(None, long_text), (1, original), (2, rows[1][1]), (3, prose(5, 80)), (11, "и и и")]
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     for name in ("documents", "benchmark", "pages", "embeddings"):
         empty = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet").empty_table()
@@ -69,6 +57,21 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.suffix_array_dedup, queries.line_dedup, queries.near_duplicates])
+def test_results_survive_the_loss_of_all_executor_data_after_every_step(spark, monkeypatch, query):
+    expected, write = query(spark, sample_dir("sf0.001")).toArrow(), Scratch.table
+
+    def write_and_lose(scratch, rows):
+        table = write(scratch, rows)
+        lose_executor_data(spark)
+        return table
+
+    monkeypatch.setattr(Scratch, "table", write_and_lose)
+    result = query(spark, sample_dir("sf0.001"))
+    lose_executor_data(spark)
+    assert_same_rows(result, expected)
+
+
 def test_scratch_tables_are_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
         written = Path(scratch.table(spark.range(3)).inputFiles()[0].removeprefix("file:"))

@@ -45,7 +45,8 @@ def test_verdicts_are_those_of_brute_force(spread_spark, rules_at_once, default)
     rules += [("allow", "abc.org", "/")]
     hosts = ["com", "xcom", "example.com", "WWW.Example.COM", "a.www.example.com", "badexample.com", "example.com:80"]
     hosts += ["example.com.", ".net", "É.test", "abc.org", "", "a." * 3_000 + "example.net"]
-    tails = ["", "/", "/en", "/en/", "/en/1?x#y", "/EN/", "?/en/", "#/es/", "/es/\n", "/fr/" + "é" * 9_000, "/x://y.com/"]
+    tails = ["", "/", "/en", "/en/", "/en/1?x#y", "/EN/", "?/en/", "#/es/", "/es/\n", "/x://y.com/"]
+    tails += ["/fr/" + "é" * 9_000]
     urls = [None, "", "example.com/en/", "://", *(f"http://{host}{tail}" for host, tail in product(hosts, tails))]
     pages = documents(spread_spark, [(None, url) for url in urls * 2]).withColumn("host", F.lit("old"))
     found = results(judge_urls(pages, frame(spread_spark, RULES, rules), default, "text", rules_at_once))
