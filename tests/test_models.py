@@ -225,7 +225,7 @@ def test_the_gain_adds_up_the_daily_plans_and_no_held_price_beats_them(spark, me
 
 @pytest.mark.parametrize(("floor", "price"), [(None, 7.5), (8.4, 8.5)])
 def test_a_markdown_that_sells_nothing_extra_only_gives_money_away(spark, floor, price):
-    tables = shop(spark, product=[{"floor_price": floor}], order_line=[{"quantity": 70}])
+    tables = shop(spark, product=[{"floor_price": floor}], order_line=[{"quantity": 70, "order_day": FIRST}])
     found = values(models.markdown_plan_gain(spark, tables), "strategy", "expected_waste", "expected_revenue")
     assert found == [("full_price", 78, 220), ("planned", 78, 220), ("todays_markdown", 78, 22 * price)]
 
