@@ -138,7 +138,8 @@ def _expiry(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clearance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the clearance result and its review table."""
-    clearance.run_clearance(_run(spark, args)).groupBy("discount").count().orderBy("discount").show()
+    result = clearance.run_clearance(_run(spark, args), args.keep_workings)
+    result.groupBy("discount").count().orderBy("discount").show()
 
 
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -254,7 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     control = job("expiry", _expiry)
     control.add_argument("--collapse-booking-days", action="store_true", help="sum bookings over their days")
     control.add_argument("--offer-window", type=_wall_clock, nargs=2, metavar=("START", "END"), help="in local time")
-    for marking_down in (day, job("clearance", _clearance)):
+    markdowns = job("clearance", _clearance)
+    markdowns.add_argument("--keep-workings", action="store_true", help="also save the figures behind each markdown")
+    for marking_down in (day, markdowns):
         marking_down.add_argument("--merged-offers", help="take previous discounts from the table in this folder")
     _add_run_options(command("uploads", _uploads))
     _add_input_options(command("merge-offers", _merge_offers))

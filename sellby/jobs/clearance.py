@@ -12,7 +12,7 @@ from sellby.jobs.run import Run, backfill
 from sellby.plans.clearance import CLEARANCE_SOURCES, RESULT_SCHEMA, ClearancePlan
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
-from sellby.sources.sinks import publish_review_table, write_upload_csv
+from sellby.sources.sinks import publish_review_table, write_stage_snapshot, write_upload_csv
 from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
@@ -84,9 +84,16 @@ def publish_review(run: Run, recommendations: DataFrame) -> DataFrame:
     return publish_review_table(recommendations.select(REVIEW_COLUMNS), run.out_dir, REVIEW, run.as_of.run_date)
 
 
-def run_clearance(run: Run) -> DataFrame:
-    """Write both outputs of clearance, replacing those of an earlier run, and return the result."""
-    recommendations = materialize(recommend(run))
+def run_clearance(run: Run, keep_workings: bool = False) -> DataFrame:
+    """Write both outputs of clearance, replacing those of an earlier run, and return the result.
+
+    `keep_workings` also saves `stages/recommendations`, with the costs, price codes and plans behind each markdown.
+    """
+    if keep_workings:
+        workings = ClearancePlan(run.tables, run.as_of, run.policy.clearance).recommendations
+        recommendations = write_stage_snapshot(workings, run.out_dir, "recommendations")
+    else:
+        recommendations = materialize(recommend(run))
     result, _ = in_parallel(
         run.spark, partial(write_result, run, recommendations), partial(publish_review, run, recommendations)
     )

@@ -61,6 +61,12 @@ def test_an_empty_pool_gives_empty_outputs(run, tmp_path):
     assert len(csv_lines(tmp_path / "clearance_result")) == 1
 
 
+def test_the_workings_of_a_markdown_can_be_kept_for_review(run, tmp_path):
+    assert values(clearance.run_clearance(run, keep_workings=True), "discount") == [(25,)]
+    workings = run.spark.read.parquet(str(tmp_path / "stages" / "recommendations"))
+    assert values(workings, "cost", "avg_cost", "price_code", "sold_this_week") == [(6, 5, None, 35)]
+
+
 def test_publishing_a_date_again_replaces_that_date_even_with_nothing(spread_spark, tmp_path):
     def publish(offset, *skus):
         rows = frame(spread_spark, "sku long", [(sku,) for sku in skus])
