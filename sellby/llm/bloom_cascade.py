@@ -23,7 +23,7 @@ from sellby.llm.texts import flat
 
 # Each probe halves a filter's false positives and costs 1.44 bits a key. Few levels mean few Spark jobs.
 MIN_PROBES = 4
-_MAX_PROBES = 32
+_MAX_PROBES = 48
 
 
 @dataclass(frozen=True)
@@ -51,16 +51,22 @@ class BloomCascade:
     filters: tuple[tuple[_Level, np.ndarray], ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, rest: DataFrame, scratch: Scratch, min_probes: int = MIN_PROBES) -> BloomCascade:
-        """Tell two disjoint tables of distinct strings, each in a column `key`, apart."""
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, universe_size: int, scratch: Scratch, min_probes: int = MIN_PROBES
+    ) -> BloomCascade:
+        """Tell distinct `listed` strings from all others of a `universe` of at most that size, each in a column `key`.
+
+        The universe may have repeats. It streams once through the first filter, and only what passes is shuffled.
+        """
         filters: list[tuple[_Level, np.ndarray]] = []
-        held, opposed, n_held, n_opposed = listed, rest, listed.count(), rest.count()
+        held, opposed, n_held, n_opposed = listed, universe, listed.count(), universe_size
         while n_held:
             # Let fewer keys slip through than the filter holds, so that every level is smaller than the last.
             probes = min(min_probes + (n_opposed // n_held // 2).bit_length(), _MAX_PROBES)
             level = _Level(len(filters), math.ceil(n_held * probes / math.log(2) / 64), probes)
             filters.append((level, _fill(level, held)))
-            held, opposed = scratch.table(_passing(opposed, *filters[-1])), held
+            passing = _passing(opposed, *filters[-1])
+            held, opposed = scratch.table(passing if level.seed else passing.distinct().subtract(listed)), held
             n_held, n_opposed = held.count(), n_held
         return cls(tuple(filters))
 

@@ -42,7 +42,7 @@ def judge_urls(
     of two equal rules the one that blocks. Where none fits, `rule` is null and the verdict `default`. A rule without
     a host or a verdict, with `/` in its host or with a path that does not start with one is refused.
 
-    `pages` is read twice and must give the same urls both times. More than `rules_at_once` rules take several passes.
+    `pages` must give the same urls whenever it is read. More than `rules_at_once` rules take several passes.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -54,15 +54,14 @@ def judge_urls(
     keys = _keys(F.col(parts)["host"], F.col(parts)["path"], depths, path_sizes)
 
     passes = max(1, math.ceil(n_rules / rules_at_once))
+    universe, n_keys = judged.select(F.explode(keys).alias("key")), pages.count() * len(depths) * len(path_sizes)
     with Scratch(pages.sparkSession, "urls") as scratch:
-        unlisted = scratch.table(judged.select(F.explode(keys).alias("key")).distinct().subtract(listed.select("key")))
         for number in range(passes):
             share = listed.filter(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
             share = scratch.table(share.groupBy("key").agg(F.max("blocks").alias("blocks")))
-            blocking, allowing = (share.filter(F.col("blocks") == blocks).select("key") for blocks in (True, False))
-            is_rule = BloomCascade.build(share.select("key"), unlisted, scratch)
-            judged = materialize(judged) if number else judged
-            judged = _add_fitting(judged, fitting, keys, is_rule, BloomCascade.build(blocking, allowing, scratch))
+            is_rule = BloomCascade.build(share.select("key"), universe, n_keys, scratch)
+            blocks = BloomCascade.build(share.filter("blocks").select("key"), share.select("key"), n_rules, scratch)
+            judged = _add_fitting(materialize(judged) if number else judged, fitting, keys, is_rule, blocks)
 
     def precedence(rule: Column) -> Column:
         return F.struct(F.length(rule["key"]), F.length(F.substring_index(rule["key"], "/", 1)), rule.alias("rule"))

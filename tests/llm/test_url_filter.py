@@ -30,10 +30,9 @@ def by_brute_force(url: str | None, rules: list[tuple], default: str = "allow")
 
 
 def test_a_cascade_of_leaky_filters_is_exact_on_its_universe(spark):
-    keys = spark.range(0, 6_000, 1, 2).select("id", F.concat(F.lit("key "), "id").alias("key"))
+    listed, universe = (spark.range(0, n, 1, 2).selectExpr("concat('key ', id % 6000) AS key") for n in (2_000, 7_000))
     with Scratch(spark, "test") as scratch:
-        listed, rest = (keys.filter(condition).select("key") for condition in ("id < 2000", "id >= 2000"))
-        cascade = BloomCascade.build(listed, rest, scratch, min_probes=2)
+        cascade = BloomCascade.build(listed, universe, 7_000, scratch, min_probes=2)
     assert len(cascade.filters) > 3
     assert sum(words.nbytes for _, words in cascade.filters) < 2 * 2_000
     assert cascade.contains(pa.array(f"key {n}" for n in range(6_000))).tolist() == [n < 2_000 for n in range(6_000)]
