@@ -24,16 +24,18 @@ from sellby.llm.arrays import changes, mix, offsets_of, owners, run_sums, spread
 from sellby.llm.documents import KEY, attach, keyed_texts
 from sellby.llm.prefix_join import CROWD, PrefixJoin, describe_sets
 from sellby.llm.scratch import Scratch
-from sellby.llm.tasks import Columns, map_blocks, unpack, unused_name
-from sellby.llm.texts import WORD_CHARACTER, Words, list_sizes, lists, text_blocks
-from sellby.operators.lookups import join_lookup
+from sellby.llm.tasks import Columns, map_blocks, stream_groups, unused_name, with_computed
+from sellby.llm.texts import WORD_CHARACTER, Words, binaries, flat, list_sizes, lists, text_blocks
+from sellby.operators.lookups import BROADCAST_KEYS, broadcast_if_small, join_lookup
 from sellby.workspace import materialize
 
 THRESHOLD = 0.8
 # Words are counted in a hashed table of a fixed size, which is broadcast at one byte a counter. Words that share a
 # counter seem commoner than they are; that costs time, but any order of the words gives the same result.
 COUNTER_BITS = 21
+_COUNTERS_PER_ROW = 1 << 13
 _BLOCK_BYTES = 1 << 19
+_REWRITTEN = "kept_text string, n_lines long, n_removed long"
 _SETS = "high long, low long, id long, tag long, line int, size int, prefix array<long>, bitmap binary"
 
 
@@ -56,28 +58,31 @@ def remove_similar_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    join = PrefixJoin(Fraction(threshold).limit_denominator(10_000), crowd)
-    texts = keyed_texts(docs, id_col, text_col)
-    kept, lines, staying, result = (unused_name() for _ in range(4))
+    share, texts = Fraction(threshold).limit_denominator(10_000), keyed_texts(docs, id_col, text_col)
+    kept = unused_name()
     with Scratch(docs.sparkSession, "lines") as scratch:
-        sets = _distinct_sets(texts, join.threshold, counter_bits, scratch)
-        firsts = sets.join(_sets_with_a_match(sets, texts, join, scratch), "set", "left_anti")
+        sets = _distinct_sets(texts, share, counter_bits, scratch)
+        matched = _sets_with_a_match(sets, texts, PrefixJoin.sized_for(sets, share, crowd), scratch)
+        firsts = sets.join(broadcast_if_small(matched), "set", "left_anti")
         firsts = materialize(firsts.groupBy(*KEY).agg(F.collect_list("line").alias(kept)))
 
-    split = attach(docs, firsts, id_col, text_col).withColumn(lines, F.split(F.col(text_col), "\n"))
-    wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD_CHARACTER), number)))
-    split = split.withColumn(staying, F.sort_array(F.concat(wordless, F.coalesce(kept, F.array()))))
-    outcome = F.struct(
-        F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n").alias("kept_text"),
-        F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size(lines) - F.array_size(staying), F.lit(0)).cast("long").alias("n_removed"),
-    )
-    rewritten = split.withColumn(result, outcome).drop(kept, lines, staying)
-    return unpack(rewritten, result, ["kept_text", "n_lines", "n_removed"])
+    inputs = {"text": F.make_valid_utf8(text_col), "kept": F.col(kept)}
+    return with_computed(attach(docs, firsts, id_col, text_col), _rewrite, _REWRITTEN, **inputs).drop(kept)
+
+
+def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for docs in text_blocks(batches, 4 * _BLOCK_BYTES):
+        split = pc.split_pattern(docs["text"], "\n")
+        lines, offsets = split.flatten(), offsets_of(list_sizes(split))
+        stays = ~pc.match_substring_regex(lines, WORD_CHARACTER).to_numpy(zero_copy_only=False)
+        stays[offsets[owners(list_sizes(docs["kept"]))] + docs["kept"].flatten().to_numpy()] = True
+        kept_offsets = offsets_of(stays)[offsets]
+        texts = pc.binary_join(lists(lines.filter(stays), kept_offsets), pa.scalar("\n", lines.type))
+        yield pc.if_else(docs["text"].is_valid(), texts, None), np.diff(offsets), np.diff(offsets - kept_offsets)
 
 
 def _distinct_sets(texts: DataFrame, threshold: Fraction, counter_bits: int, scratch: Scratch) -> DataFrame:
-    """The first line of each distinct set of words, numbered in corpus order and described for the join."""
+    """The first line of each distinct set of words, numbered and described for the join."""
     levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, counter_bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -89,23 +94,31 @@ def _distinct_sets(texts: DataFrame, threshold: Fraction, counter_bits: int, scr
 
     first = F.min(F.struct(*KEY, "line", "size", "prefix", "bitmap")).alias("first")
     sets = map_blocks(texts, describe, _SETS).groupBy("high", "low").agg(first).select("first.*")
-    return scratch.numbered(sets, "set", *KEY, "line")
+    # The upper half of its hash orders a document among those with its id.
+    turn = F.shiftleft(F.shiftright("tag", 32), 32) + F.col("line")
+    numbered = sets.sortWithinPartitions(*KEY, "line").withColumn("set", F.monotonically_increasing_id())
+    return scratch.table(numbered.withColumn("turn", turn))
 
 
 def _frequency_levels(texts: DataFrame, counter_bits: int) -> np.ndarray:
     """For each counter, the number of words that fall on it, on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(1 << counter_bits, np.int64)
+        counts = np.zeros(1 << counter_bits, np.float32)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            np.add.at(counts, _words(block).hashes().view(np.int64) & (len(counts) - 1), 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
+            np.add.at(counts, _words(block).hashes().view(np.int64) & (len(counts) - 1), np.float32(1))
+        starts = np.arange(0, len(counts), _COUNTERS_PER_ROW)
+        yield starts, binaries(counts, np.append(starts, len(counts)))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = 1.0
+        for batch in batches:
+            counts = counts + flat(batch["counts"])[0].view(np.float32).reshape(len(batch), -1).sum(axis=0, dtype=float)
+        yield batch["start"][:1], [(5 * np.log2(counts)).astype(np.uint8).tobytes()]
 
-    level = F.floor(F.log2(F.sum("n")) * 5).cast("short")
-    found = map_blocks(texts.select("text"), count, "counter int, n long").groupBy("counter").agg(level).toArrow()
-    levels = np.zeros(1 << counter_bits, np.uint8)
-    levels[found[0].to_numpy()] = found[1].to_numpy()
-    return levels
+    counted = map_blocks(texts.select("text"), count, "start long, counts binary")
+    found = stream_groups(counted, ["start"], total, "start long, levels binary").toArrow().sort_by("start")
+    return flat(found["levels"])[0]
 
 
 def _lines(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -140,26 +153,28 @@ def _sets_with_a_match(sets: DataFrame, texts: DataFrame, join: PrefixJoin, scra
     unsettled, n_unsettled = sets, sets.count()
     while True:
         proposed = scratch.table(join.closest_candidates(unsettled))
-        matched.append(scratch.table(_verified(proposed.dropna(), sets, texts, join.threshold, scratch)))
-        if unsettled is sets:
-            unsettled = sets.join(proposed.filter("earlier IS NULL"), F.col("set") == F.col("later"), "left_semi")
-        unsettled = scratch.table(unsettled.join(matched[-1], "set", "left_anti"))
-        n_before, n_unsettled = n_unsettled, unsettled.count()
+        matched.append(_verified(proposed.dropna(), sets, texts, join.threshold, scratch))
+        # Only the first search is among all sets, so only there does a lack of candidates settle one.
+        doubtful = proposed.filter("earlier IS NULL").select("later") if unsettled is sets else unsettled.select("set")
+        doubtful = scratch.table(doubtful.toDF("set").join(matched[-1], "set", "left_anti"))
+        unsettled = sets.join(broadcast_if_small(doubtful), "set", "left_semi")
+        n_before, n_unsettled = n_unsettled, doubtful.count()
         # The first lines of the parts of a huge family are still many, and mostly settle each other.
         if not join.crowd < n_unsettled <= n_before // 2:
             break
     if n_unsettled:
-        marked = sets.join(unsettled.select("set", F.lit(True).alias("asks")), "set", "left").fillna({"asks": False})
-        pairs = scratch.table(join.all_candidates(scratch.table(marked)))
+        pairs = scratch.table(join.all_candidates(scratch.table(unsettled), sets))
         matched.append(_verified(pairs, sets, texts, join.threshold, scratch))
     return reduce(DataFrame.union, matched)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The later `set` of each pair whose words, read again from the documents, reach the threshold."""
+    # If few lines are wanted, their places go to the documents, which then need no shuffle.
+    hint = F.broadcast if 2 * pairs.count() <= BROADCAST_KEYS else lambda rows: rows
     involved = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
-    places = sets.select("set", *KEY, "line").join(involved, "set", "left_semi")
-    wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("wanted"))
+    places = sets.select("set", *KEY, "line").join(hint(involved), "set", "left_semi")
+    wanted = hint(places.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("wanted")))
     words = scratch.table(map_blocks(join_lookup(texts, wanted, KEY), _read_words, "set long, words array<long>"))
     # Rows that repeat both id and text would give their lines more than once.
     words = words.distinct()
@@ -168,7 +183,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fr
     shared = F.size(F.array_intersect("later_words", "earlier_words")).cast("long")
     together = F.size("later_words").cast("long") + F.size("earlier_words")
     similar = shared * (threshold.numerator + threshold.denominator) >= together * threshold.numerator
-    return pairs.filter(similar).select(F.col("later").alias("set"))
+    return scratch.table(pairs.filter(similar).select(F.col("later").alias("set")))
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sellby.llm.arrays import bounded_slices, changes, mix, offsets_of, owners, run_sizes, sort_keys, spread
 from sellby.llm.tasks import Columns, map_blocks, map_groups
 from sellby.llm.texts import binaries, flat, list_sizes, lists
+from sellby.operators.lookups import broadcast_if_small
 
 # A token with more postings is crowded, and is divided among tasks.
 CROWD = 4096
@@ -38,7 +39,10 @@ _BUCKET_POSTINGS = 200_000
 _PAIRS_AT_ONCE = 1 << 17
 _MAX_BITMAP_WORDS = 128
 _ASKS, _DIVIDED = 1, 2
-_POSTING = np.dtype([("set", "<i8"), ("tile", "<u4"), ("size", "<u4"), ("place", "<u4"), ("flags", "u1")])
+_ORDER = ("id", "turn")
+_POSTING = np.dtype(
+    {"names": ["set", *_ORDER, "tile", "size", "place", "flags"], "formats": [*["<i8"] * 3, *["<u4"] * 3, "u1"]}
+)
 
 
 def describe_sets(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> tuple[pa.Array, pa.Array]:
@@ -60,10 +64,17 @@ def _bitmap_words(sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PrefixJoin:
-    """Searches tables with a number `set`, a `size` and the columns of `describe_sets`. Lower numbers are earlier."""
+    """Searches tables with a number `set`, a `size` and the columns of `describe_sets`, ordered by `id` and `turn`."""
 
     threshold: Fraction
-    crowd: int = CROWD
+    buckets: int
+    crowd: int
+
+    @classmethod
+    def sized_for(cls, sets: DataFrame, threshold: Fraction, crowd: int = CROWD) -> PrefixJoin:
+        """A join with so many buckets of tokens that each holds a bounded number of these sets' postings."""
+        n_sets, n_tokens = sets.agg(F.count("*"), F.sum("size")).first()
+        return cls(threshold, 1 + int(n_sets + (n_tokens or 0) * (1 - threshold)) // _BUCKET_POSTINGS, crowd)
 
     def closest_candidates(self, sets: DataFrame) -> DataFrame:
         """For each `later` set its most promising `earlier` ones, and a null if it may have `earlier` ones beside.
@@ -74,13 +85,13 @@ class PrefixJoin:
         parts = self._parts(sets, max(2, math.isqrt(self.crowd)))
         return self._candidates(sets, _Routes(parts, None, None), _PROPOSALS)
 
-    def all_candidates(self, sets: DataFrame) -> DataFrame:
-        """Every pair of a `later` set whose column `asks` is true and an `earlier` set that it may resemble."""
-        asking = sets.filter("asks")
+    def all_candidates(self, asking: DataFrame, sets: DataFrame) -> DataFrame:
+        """Every pair of a `later` set from `asking`, a part of `sets`, and an `earlier` set that it may resemble."""
         tokens = asking.select(F.explode("prefix")).distinct().limit(_BROADCAST_TOKENS + 1).toArrow()[0].to_numpy()
         wanted = pd.Index(tokens) if len(tokens) <= _BROADCAST_TOKENS else None
         routes = _Routes(self._parts(sets, self.crowd), self._parts(asking, self.crowd), wanted)
-        return self._candidates(sets, routes, None)
+        marks = broadcast_if_small(asking.select("set", F.lit(True).alias("asks")))
+        return self._candidates(sets.join(marks, "set", "left").fillna({"asks": False}), routes, None)
 
     def _parts(self, sets: DataFrame, part_postings: int) -> pd.Series:
         """Into how many parts of that size each crowded token is cut, as a sample of the sets shows."""
@@ -92,14 +103,14 @@ class PrefixJoin:
 
     def _candidates(self, sets: DataFrame, routes: _Routes, proposals: int | None) -> DataFrame:
         shared = sets.sparkSession.sparkContext.broadcast(routes)
-        n_sets, n_tokens = sets.agg(F.count("*"), F.sum("size")).first()
-        buckets = 1 + int(n_sets + (n_tokens or 0) * (1 - self.threshold)) // _BUCKET_POSTINGS
+        grid_tiles = 0 if routes.shares is None else routes.parts.mul(routes.shares, fill_value=1).sum()
+        buckets = self.buckets + int(grid_tiles) * 2 * self.crowd // _BUCKET_POSTINGS
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 yield from _packets(batch, shared.value, buckets)
 
-        described = sets.select("set", "size", "prefix", "bitmap", "asks")
+        described = sets.select("set", *_ORDER, "size", "prefix", "bitmap", "asks")
         packets = map_blocks(described, pack, "bucket long, postings binary, bitmaps binary")
         search = partial(_search_bucket, threshold=self.threshold, proposals=proposals)
         return map_groups(packets, ["bucket"], search, "later long, earlier long").distinct()
@@ -132,7 +143,8 @@ def _packets(sets: pa.RecordBatch, routes: _Routes, buckets: int) -> Iterator[Co
         targets, order = sort_keys(((hashes >> 32) * buckets >> 32).view(np.int64))
         chosen = chosen[order]
         postings = np.empty(len(chosen), _POSTING)
-        postings["set"], postings["size"] = numbers[rows[chosen]], sets["size"].to_numpy()[rows[chosen]]
+        for name in ("set", *_ORDER, "size"):
+            postings[name] = sets[name].to_numpy()[rows[chosen]]
         postings["tile"], postings["place"], postings["flags"] = hashes[order], places[chosen], flags[order]
         bitmaps, bounds = flat(sets["bitmap"].take(rows[chosen]))
         offsets = offsets_of(run_sizes(changes(targets)))
@@ -168,7 +180,7 @@ def _search_bucket(packets: pa.Table, threshold: Fraction, proposals: int | None
             best, waiting = _closest(np.hstack([best, *waiting]), proposals + 1)[0], []
     (later, earlier, _), turns = _closest(np.hstack([best, *waiting]), proposals + 1)
     yield later, pa.array(earlier, mask=turns == proposals)
-    divided = bucket.sets[bucket.flags & _DIVIDED > 0]
+    divided = bucket.postings["set"][bucket.postings["flags"] & _DIVIDED > 0]
     yield divided, pa.nulls(len(divided))
 
 
@@ -192,7 +204,7 @@ class _Bucket:
         keys = postings["tile"].astype(np.int64) << 31 | sizes
         order = np.argsort(keys)
         self.keys, self.sizes, self.widths, self.starts = keys[order], sizes[order], widths[order], starts[order]
-        self.sets, self.flags = postings["set"][order], postings["flags"][order]
+        self.postings, self.order, self.flags = postings, order, postings["flags"][order]
         self.folded = np.bitwise_xor.reduceat(self.bitmaps, starts)[order]
         # Similar sets share at least t / (1 + t) of their two sizes together, and differ in (1 - t) / (1 + t) at most.
         self.gap_share = (1 - threshold) / (1 + threshold)
@@ -212,9 +224,11 @@ class _Bucket:
             for some in bounded_slices(counts * self.widths[smaller], _PAIRS_AT_ONCE):
                 small, large = np.repeat(smaller[some], counts[some]), larger[spread(firsts[some], counts[some])]
                 small, large, gaps = self._filtered(small, large)
-                later = np.where(self.sets[small] > self.sets[large], small, large)
-                found = np.stack([self.sets[later], self.sets[small + large - later], gaps])
-                yield found[:, asks[later] & (found[0] != found[1])]
+                one, other = (self.postings.take(self.order[side]) for side in (small, large))
+                for later, earlier in ((one, other), (other, one)):
+                    same_id = later["id"] == earlier["id"]
+                    follows = np.where(same_id, later["turn"] > earlier["turn"], later["id"] > earlier["id"])
+                    yield np.stack([later["set"], earlier["set"], gaps])[:, follows & (later["flags"] & _ASKS > 0)]
 
     def _filtered(self, small: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, ...]:
         sizes = self.sizes[small]

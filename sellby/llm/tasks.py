@@ -34,19 +34,24 @@ def map_blocks(rows: DataFrame, function: BlockFunction, schema: str) -> DataFra
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in function(batches)), schema)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """The rows that `function` yields for each group. The caller keeps the groups small enough for a task."""
+def stream_groups(rows: DataFrame, keys: Sequence[str], function: BlockFunction, schema: str) -> DataFrame:
+    """The rows that `function` yields for the batches of each group."""
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(pa.Table.from_batches(batches)):
+        for columns in function(batches):
             yield _batch(columns, arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that `function` yields for each whole group. The caller keeps the groups small enough for a task."""
+    return stream_groups(rows, keys, lambda batches: function(pa.Table.from_batches(batches)), schema)
+
+
 def with_computed(rows: DataFrame, function: BlockFunction, schema: str, **inputs: Column) -> DataFrame:
     """Add the columns of `schema`. `function` sees only `inputs`, and yields one row for each that it is given."""
     arrow_schema = _prepare(rows.sparkSession, schema)
