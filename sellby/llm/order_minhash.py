@@ -87,10 +87,10 @@ def aligns(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:
     if not 0 < matches <= len(left):
         return matches <= 0
     slack, enough = _FIRST_SLACK, len(left) - matches
-    while _banded_matches(left, right, min(slack, enough)) < matches:
+    while not _aligns_in_band(left, right, min(slack, enough)):
         if slack >= enough:
             return False
-        slack *= 4
+        slack *= 2
     return True
 
 
@@ -99,12 +99,14 @@ def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def _banded_matches(shorter: np.ndarray, longer: np.ndarray, slack: int) -> int:
-    """The most matches of an alignment inside the band that leaving out `slack` elements of `shorter` can reach."""
+def _aligns_in_band(shorter: np.ndarray, longer: np.ndarray, slack: int) -> bool:
+    """Whether all but `slack` elements of `shorter` can be matched. Only the band that allows this is computed."""
     reach = len(longer) - len(shorter) + slack + 1
     best = np.zeros(len(longer) + 1, np.int32)
     for row, element in enumerate(shorter):
         low, high = max(row - slack, 0), min(row + reach, len(longer))
         diagonal = best[low:high] + (longer[low:high] == element)
         np.maximum.accumulate(np.maximum(diagonal, best[low + 1 : high + 1]), out=best[low + 1 : high + 1])
-    return int(best[-1])
+        if best[high] + slack <= row:
+            return False
+    return True
