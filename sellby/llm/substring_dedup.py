@@ -31,6 +31,8 @@ from sellby.workspace import materialize
 
 REPEAT_BYTES = 400
 BUCKET_SUFFIXES = 500_000
+# The anchors of each attempt, in percent of `length`. At the last one, a bucket holds a single distinct suffix.
+_ANCHOR_PERCENTS = (32, 88, 98, 100)
 _BLOCK_BYTES = 1 << 16
 _SORTED_AT_ONCE = 1 << 16
 _DIGEST = ("high", "low")
@@ -58,7 +60,7 @@ def remove_repeats(
     content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     key = (column.alias(name) for name, column in key_columns(id_col, text_col).items())
     texts = docs.select(*key, content.alias("text"), F.lit(1).cast("long").alias("copies"))
-    anchor_sizes = sorted({max(1, length * percent // 100) for percent in (32, 80, 100)})
+    anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
     with Scratch(docs.sparkSession, "repeats") as scratch:
         ranges = _repeated_ranges(texts, length, anchor_sizes, bucket_suffixes, scratch)
         found = materialize(ranges.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("removed_spans")))
@@ -89,13 +91,22 @@ def _repeated_ranges(
     else:
         small, large = (join_lookup(pieces, crowded, ["anchor"], how) for how in ("left_anti", "left_semi"))
         refined = _repeated_ranges(large.drop("anchor", "size"), length, longer_anchors, bucket_suffixes, scratch)
-        ranges = _sorted_repeats(small, length).unionByName(refined)
+        ranges = _sorted_repeats(small, length).unionByName(_merged(refined))
 
     placed = join_lookup(segments, ranges.toDF(*_DIGEST, "first", "last"), _DIGEST)
     start = F.col("start")
     return placed.select(*KEY, (start + F.col("first")).alias("start"), (start + F.col("last")).alias("end"))
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """The maximal ranges of each text, so that a segment with many copies hands each of them only a few."""
+    starts, ends = F.col("start"), F.col("end")
+    edges = ranges.groupBy(*KEY).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+    opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
+    return edges.select(*KEY, F.inline(F.arrays_zip(opening.alias("start"), closing.alias("end"))))
+
+
 def _distinct_pieces(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct segment as a text of its own, whose key is its digest."""
     counted = segments.groupBy(*_DIGEST, "anchor", "size").agg(
@@ -115,16 +126,20 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> Iterator[Columns]:
+    reach = length - anchor_size + 1
     for block in text_blocks(batches, _BLOCK_BYTES):
         data, bounds = flat(block["text"])
         for first in range(0, len(data) - length + 1, _BLOCK_BYTES):
             part = data[first : first + _BLOCK_BYTES + length - 1]
             hashes = _string_hashes(part, anchor_size)
-            anchors = _widen(hashes, 1, length - anchor_size + 1, np.minimum)
+            anchors = _widen(hashes, 1, reach, np.minimum)
             opens = arrays.changes(anchors)
             edges = np.concatenate([bounds, bounds - length + 1]) - first
             opens[edges[(edges >= 0) & (edges < len(opens))]] = True
-            starts, sizes = np.flatnonzero(opens), arrays.run_sizes(opens) + length - 1
+            # Only periodic text keeps an anchor beyond its reach. Cut there, it gives few distinct segments.
+            cuts = -(arrays.run_sizes(opens) // -reach)
+            starts = np.repeat(np.flatnonzero(opens), cuts) + reach * arrays.spread(0, cuts)
+            sizes = np.diff(starts, append=len(opens)) + length - 1
             rows = np.searchsorted(bounds, first + starts, "right") - 1
             inside = first + starts + sizes <= bounds[rows + 1]
             starts, sizes, rows = starts[inside], sizes[inside], rows[inside]
