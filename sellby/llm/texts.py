@@ -101,8 +101,14 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def before_stops(data: np.ndarray) -> np.ndarray:
-    """For each byte but the last, whether it ends an ASCII word that punctuation such as a comma follows."""
-    return byte_mask(data[:-1], _ALPHANUMERIC) & byte_mask(data[1:], _STOPS)
+    """For each byte but the last, whether it ends a digit or Latin-1 letter that a comma or the like follows."""
+    stops = np.flatnonzero(byte_mask(data[1:], _STOPS))
+    last, lead = data[stops], data[stops - 1]
+    # From U+00C0 to U+00FF, all but the multiplication and the division sign are letters.
+    accented = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+    ends = np.zeros(len(data[1:]), bool)
+    ends[stops] = byte_mask(last, _ALPHANUMERIC) | accented
+    return ends
 
 
 def cut_chunks(data: np.ndarray, bounds: np.ndarray, cut_after: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellby.llm.arrays import offsets_of, spread
+from sellby.llm.arrays import bounded_slices, offsets_of, spread
 from sellby.llm.documents import valid_text
 from sellby.llm.grammar import Grammar
 from sellby.llm.scratch import LARGE_ROWS, releasing_shuffles
@@ -35,7 +35,8 @@ from sellby.llm.tasks import Columns, map_blocks
 from sellby.llm.texts import ChunkCache, before_stops, binaries, cut_chunks, flat, lists, text_blocks
 from sellby.operators.lookups import broadcast_if_small
 
-SHARD_BYTES = 2 << 20
+SHARD_TOKENS = 1 << 18
+_BLOCK_BYTES = 4 << 20
 _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
     "terminals int, rules binary, lengths binary, sequence binary"
@@ -53,12 +54,12 @@ def write_token_store(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = SHARD_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> TokenStore:
     """Encode all texts, end each with `end_id`, and write them to a new folder in ascending order of their ids.
 
     A null text counts as empty and is just the end id. Every row is stored, repeats too. Null ids come last, and
-    rows of one id are ordered by a hash of their text. A shard holds `shard_bytes` of text, or one longer document.
+    rows of one id are ordered by a hash of their text. A shard has up to `shard_tokens`, or one longer document.
     """
     if not 0 <= end_id < 2**24:
         raise ValueError("end_id must be a token id")
@@ -67,14 +68,16 @@ def write_token_store(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
-        for block in text_blocks(batches, shard_bytes):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.value.encode(block["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
-            grammar = Grammar.compress(ids)
-            place = block["part"][0].as_py(), written, len(ids), block["doc_id"].to_pylist(), np.diff(offsets) + 1
-            stored = map(_pack, (grammar.rules.ravel(), grammar.lengths, grammar.sequence))
-            yield [[value] for value in (*place, grammar.terminals, *stored)]
-            written += len(ids)
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            for rows in bounded_slices(sizes := np.diff(offsets), shard_tokens):
+                shard = ids[offsets[rows.start] : offsets[rows.stop]]
+                grammar = Grammar.compress(shard)
+                place = block["part"][0].as_py(), written, len(shard), block["doc_id"][rows].to_pylist(), sizes[rows]
+                stored = map(_pack, (grammar.rules.ravel(), grammar.lengths, grammar.sequence))
+                yield [[value] for value in (*place, grammar.terminals, *stored)]
+                written += len(shard)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), valid_text(text_col).alias("text"))
     ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("part", F.spark_partition_id())
@@ -131,7 +134,7 @@ class TokenStore:
 class Encoder:
     """The ids that the `tokenizers` library gives, without added special tokens.
 
-    If the tokenizer treats each word on its own, the library sees each distinct word only once.
+    If the tokenizer treats each lower-cased word on its own, the library sees each distinct word only once.
     """
 
     def __init__(self, definition: str):
@@ -144,7 +147,11 @@ class Encoder:
             ids, sizes = self._encode_apart(texts.to_pylist())
             return ids, offsets_of(sizes)
         data, bounds = flat(texts)
-        chunks, firsts = cut_chunks(data, bounds, (data[1:] == ord(" ")) | (data[1:] == ord("\n")) | before_stops(data))
+        data = np.frombuffer(bytearray(data).replace(b"\n", b" "), np.uint8)
+        spaces = data == ord(" ")
+        # Lowering first letters here saves cache entries. One that an accent may follow composes differently.
+        data[1:-1][spaces[:-2] & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80)] += ord("a") - ord("A")
+        chunks, firsts = cut_chunks(data, bounds, spaces[1:] | before_stops(data))
         ids, offsets = self._cache.integers(chunks)
         return ids, offsets[firsts]
 
@@ -166,7 +173,7 @@ class Encoder:
         return np.isin(np.arange(max(vocabulary.values()) + 1), ending)
 
     def _encode_words(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = np.array([chunk.lstrip(b" \n").decode() for chunk in chunks], object)
+        words = np.array([chunk.lstrip(b" ").decode() for chunk in chunks], object)
         plain = np.fromiter(map(str.isalpha, words), bool)
         groups = np.array_split(words[plain], len(words) // _ENCODED_AT_ONCE + 1)
         ids, sizes = map(np.concatenate, zip(self._encode_apart(words[~plain]), *map(self._encode_joined, groups)))
@@ -191,13 +198,14 @@ def _works_word_by_word(settings: dict) -> bool:
     local = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
     by_pattern = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     first, *others = splitter.get("pretokenizers") or [splitter]
-    specials = settings["added_tokens"]
+    steps, specials = normalizer.get("normalizers", [normalizer]), settings["added_tokens"]
     return (
-        all(step in local for step in normalizer.get("normalizers", [normalizer]))
+        all(step in local for step in steps)
+        and {"type": "Lowercase"} in steps
         and first == by_pattern
         and bool(settings["model"].get("end_of_word_suffix"))
         and all(step["type"] == "ByteLevel" for step in others)
-        and not any(token["single_word"] or re.search(r"[\s.,;:!?]", token["content"]) for token in specials)
+        and not any(token["single_word"] or re.search(r"^\w|[\s.,;:!?]", token["content"]) for token in specials)
     )
 
 

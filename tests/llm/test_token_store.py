@@ -22,7 +22,10 @@ PATH = tokenizer_file(queries.STORING_TOKENIZER)
 PATHS = [PATH, tokenizer_file(queries.COUNTING_TOKENIZER)]
 LIBRARIES = {path: Tokenizer.from_file(str(path)) for path in PATHS}
 ENCODERS = {path: Encoder(path.read_text()) for path in PATHS}
-FRAGMENTS = [*" \n\t\xa0'.,!<|0aeEéİΣ漢🙂\u0301\u0338", "'re", "'S", "The", "tion", "12", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [
+    *" \n\t\xa0'.,!<|0aeEé×İΣ漢🙂\u0301\u0338",
+    *("'re", "'S", " The", "tion", "12", " J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"),
+]
 
 
 def encoded(text: str | None, path=PATH) -> list[int]:
@@ -63,7 +66,7 @@ def test_repetition_shrinks_to_little_more_than_one_copy(pattern):
 
 def test_a_store_holds_every_row_in_order_and_serves_any_range(spread_spark, tmp_path):
     rows = [*((doc_id, prose(doc_id, 300)) for doc_id in range(40, -5, -1)), (7, prose(0, 30_000)), *odd_documents(100)]
-    write_token_store(documents(spread_spark, rows), str(tmp_path), PATH, end_id=2, shard_bytes=5_000)
+    write_token_store(documents(spread_spark, rows), str(tmp_path), PATH, end_id=2, shard_tokens=3_000)
     store = TokenStore(spread_spark, str(tmp_path))
     starts, doc_ids, sizes, ids = zip(*values(store.documents(), "start", "doc_id", "n_tokens", "ids"))
     assert list(doc_ids) == sorted((doc_id for doc_id, _ in rows), key=lambda doc_id: (doc_id is None, doc_id or 0))
