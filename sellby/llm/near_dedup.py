@@ -27,11 +27,14 @@ from sellby.llm.scratch import Scratch
 from sellby.llm.tasks import Columns, map_blocks, map_groups, unused_name
 from sellby.llm.texts import flat, lists, text_blocks
 from sellby.operators.lookups import join_lookup
+from sellby.operators.rows import first_per
 from sellby.workspace import materialize
 
 _BLOCK_BYTES = 1 << 18
 # What a node weighs in a part beside its shingles. It bounds the nodes of a part, whose pairs are screened.
 _NODE_WEIGHT = 200
+# A node enters a part of only so many large buckets. That connects a family, and the last step covers all of them.
+_PARTS_TRIED = 3
 _SKETCHES = "id long, tag long, high long, low long, shingles long, signatures array<long>"
 _DIGEST = ("high", "low")
 
@@ -132,13 +135,14 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: NearDuplicates, sc
         return map_groups(join_lookup(tiles, contents, ["node"]), ["tile"], partial(_link, settings=settings), LINKS)
 
     # The same few near copies meet in most tables, and are compared only once.
-    parts = members.groupBy("bucket", _part_of("parts")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    divided = members.filter("parts > 1")
+    tried = members.filter("parts = 1").unionByName(first_per(divided, ["node"], _PARTS_TRIED, "bucket").drop("rank"))
+    parts = tried.groupBy("bucket", _part_of("parts")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     tile = F.unhex(F.md5(F.col("nodes").cast("string"))).alias("tile")
     tiles = parts.select("nodes").distinct().select(tile, "nodes")
     tiles = tiles.select("tile", F.explode("nodes").alias("node"), F.lit(True).alias("asks"))
     roots = connected_components(linked(tiles.withColumn("root", F.col("node"))), scratch)
 
-    divided = members.filter("parts > 1")
     if divided.isEmpty():
         return roots
     divided = scratch.table(divided.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
