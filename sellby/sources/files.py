@@ -22,6 +22,12 @@ class ControlFiles:
         file_system, located = self._locate(path)
         return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
+    def stamp(self, path: str) -> tuple[int, int]:
+        """The size of a file and when it was last written."""
+        file_system, located = self._locate(path)
+        status = file_system.getFileStatus(located)
+        return status.getLen(), status.getModificationTime()
+
     def make_folder(self, path: str) -> None:
         file_system, located = self._locate(path)
         file_system.mkdirs(located)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellby.operators.lookups import broadcast_if_small
+from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS, check_schema
 from sellby.workspace import in_parallel
 
 # A shuffle by warehouse or org would leave a whole fact table to a few tasks, and Spark cannot tell the size of a
 # database table. So the warehouses are broadcast, as long as there are no more than this: a few megabytes.
 BROADCAST_WAREHOUSES = 20_000
+# Asking for this many files one by one is quicker than a Spark job that lists them.
+FEW_FILES = 200
 
 _SCHEMAS = SOURCE_SCHEMAS | LOOKUP_SCHEMAS
 _LOOKUP_HOMES = {"warehouse_map": "warehouse_dim", "exemptions": "product", "price_floors": "product"}
@@ -79,11 +83,17 @@ class Tables:
             files.update(map(unquote, own_files))
             if not own_files:
                 marks.append(self[name].select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"), {"timeZone": "UTC"}))))
-        if files:
+        known: list[object] = sorted(self._given)
+        if len(files) <= FEW_FILES:
+            stamp = ControlFiles(self.spark).stamp
+            known += [(path, stamp(path)) for path in sorted(files)]
+        else:
             listing = self.spark.read.format("binaryFile").load(sorted(files))
             marks.append(listing.select(F.xxhash64("path", "length", "modificationTime")))
-        every_mark = reduce(DataFrame.union, marks).toDF("mark")
-        return f"{len(self._given)}:{every_mark.agg(F.sum(F.col('mark').cast('decimal(38)'))).first()[0]}"
+        if marks:
+            every_mark = reduce(DataFrame.union, marks).toDF("mark")
+            known += every_mark.agg(F.sum(F.col("mark").cast("decimal(38)"))).first()
+        return hashlib.sha256(repr(known).encode()).hexdigest()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -12,6 +12,7 @@ from sellby.jobs import clearance, daily, expiry, promotion_calendar_job, run_in
 from sellby.jobs.run import Run
 from sellby.operators.offers import CLEARANCE_UPLOAD_SCHEMA
 from sellby.policy import DEFAULT_POLICY, REGIONS
+from sellby.sources import tables as table_sources
 from sellby.sources.schemas import SchemaMismatch
 from sellby.sources.sinks import publish_review_table
 from tests.shop import shop, shop_rows
@@ -168,6 +169,18 @@ def test_a_restart_keeps_hand_edits_but_another_list_or_file_is_no_restart(spark
         run_day()
 
 
+def test_many_files_are_listed_by_a_job_that_notices_a_change_too(spark, tmp_path, monkeypatch):
+    def fingerprint():
+        return Tables.from_folder(spark, str(tmp_path)).fingerprint("product", "inventory")
+
+    monkeypatch.setattr(table_sources, "FEW_FILES", 1)
+    write_tables(tmp_path, **shop_rows())
+    before = fingerprint()
+    assert fingerprint() == before
+    write_tables(tmp_path, **shop_rows(inventory=[]))
+    assert fingerprint() != before
+
+
 def test_a_run_on_its_snapshot_gives_the_results_of_the_whole_tables(spark, messy_dir, tmp_path):
     as_of, policy = SNAPSHOT.shifted(-1), DEFAULT_POLICY.overridden({"expiry": {"run_rate_days": 6}})
     landed = dict(values(run_input_snapshot(spark, messy_dir, str(tmp_path), as_of, policy)))
