@@ -12,12 +12,13 @@ from sellby.jobs.run import Run, backfill
 from sellby.plans.clearance import CLEARANCE_SOURCES, RESULT_SCHEMA, ClearancePlan
 from sellby.policy import DEFAULT_POLICY, Policy
 from sellby.sources.csv_files import read_csv
-from sellby.sources.sinks import publish_review_table, write_stage_snapshot, write_upload_csv
+from sellby.sources.sinks import publish_review_table, write_upload_csv
 from sellby.sources.tables import Inputs
 from sellby.workspace import in_parallel, materialize
 
 RESULT = "clearance_result"
 REVIEW = "clearance_review"
+AUDIT = "clearance_audit"
 
 REVIEW_COLUMNS = [
     "sku",
@@ -42,6 +43,51 @@ REVIEW_COLUMNS = [
     "price_class",
 ]
 
+# The result's columns, with the inputs that they were computed from.
+AUDIT_COLUMNS = [
+    "run_date",
+    "sku",
+    "warehouse_id",
+    "org",
+    "inventory_id",
+    "expire_epoch",
+    "sku_name",
+    "segment",
+    "category_num",
+    "storage_type",
+    "storage_class",
+    "shelf_life",
+    "reminder_days",
+    "outbound_days",
+    "expiry_date",
+    "days_to_ship",
+    "quantity",
+    "available_qty",
+    "booking",
+    "qty_to_clear",
+    "sold_this_week",
+    "sold_last_week",
+    "daily_rate",
+    "units_2d",
+    "units_4d",
+    "days_2d",
+    "days_4d",
+    "price_code",
+    "base_price",
+    "cost",
+    "avg_cost",
+    "effective_cost",
+    "gross_margin",
+    "reported_sell_through",
+    "discount",
+    "promo_price",
+    "shelf_price",
+    "markdown_margin",
+    "floor_price",
+    "price_class",
+    "price_priority",
+]
+
 # What every row of a result satisfies as computed, and must still satisfy after it was edited.
 OFFER_REQUIREMENTS = (
     "sku IS NOT NULL AND org IS NOT NULL",
@@ -56,10 +102,11 @@ class UnusableResult(ValueError):
     """A saved clearance result holds a row that cannot be offered."""
 
 
-def recommend(run: Run) -> DataFrame:
-    """The day's markdowns with the columns of both outputs."""
+def recommend(run: Run, keep_workings: bool = False) -> DataFrame:
+    """The day's markdowns with the columns of both outputs, and optionally those of the audit snapshot."""
     recommendations = ClearancePlan(run.tables, run.as_of, run.policy.clearance).recommendations
-    return recommendations.select(*dict.fromkeys(RESULT_SCHEMA.names + REVIEW_COLUMNS))
+    columns = RESULT_SCHEMA.names + REVIEW_COLUMNS + (AUDIT_COLUMNS if keep_workings else [])
+    return recommendations.select(*dict.fromkeys(columns))
 
 
 def write_result(run: Run, recommendations: DataFrame) -> DataFrame:
@@ -84,20 +131,24 @@ def publish_review(run: Run, recommendations: DataFrame) -> DataFrame:
     return publish_review_table(recommendations.select(REVIEW_COLUMNS), run.out_dir, REVIEW, run.as_of.run_date)
 
 
+def write_audit(run: Run, workings: DataFrame) -> DataFrame:
+    return write_upload_csv(workings.select(AUDIT_COLUMNS), run.out_dir, AUDIT)
+
+
+def _write_outputs(run: Run, keep_workings: bool) -> dict[str, DataFrame]:
+    """Each output as read back. The markdowns are computed once, so the outputs always agree."""
+    writers = {RESULT: write_result, REVIEW: publish_review} | ({AUDIT: write_audit} if keep_workings else {})
+    recommendations = materialize(recommend(run, keep_workings))
+    written = in_parallel(run.spark, *(partial(write, run, recommendations) for write in writers.values()))
+    return dict(zip(writers, written))
+
+
 def run_clearance(run: Run, keep_workings: bool = False) -> DataFrame:
     """Write both outputs of clearance, replacing those of an earlier run, and return the result.
 
-    `keep_workings` also saves `stages/recommendations`, with the costs, price codes and plans behind each markdown.
+    `keep_workings` also writes `clearance_audit`, with the costs, price codes and plans behind each markdown.
     """
-    if keep_workings:
-        workings = ClearancePlan(run.tables, run.as_of, run.policy.clearance).recommendations
-        recommendations = write_stage_snapshot(workings, run.out_dir, "recommendations")
-    else:
-        recommendations = materialize(recommend(run))
-    result, _ = in_parallel(
-        run.spark, partial(write_result, run, recommendations), partial(publish_review, run, recommendations)
-    )
-    return result
+    return _write_outputs(run, keep_workings)[RESULT]
 
 
 def clearance_markdown_job(
@@ -115,6 +166,21 @@ def clearance_markdown_job(
     return run_clearance(Run.of(spark, data, out_dir, as_of, policy))
 
 
+def clearance_audit_snapshot(
+    spark: SparkSession,
+    data: Inputs,
+    out_dir: str | None = None,
+    as_of: RunClock = SNAPSHOT,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run clearance and also save the raw costs, price code and planners' figures behind every markdown.
+
+    Writes `clearance_audit` as CSV beside the run's other outputs, replacing an earlier one, and returns it as read
+    back. It has one row for each row of the result, with the plan and the cost that this very row was priced on.
+    """
+    return _write_outputs(Run.of(spark, data, out_dir, as_of, policy), keep_workings=True)[AUDIT]
+
+
 def clearance_review_publish(
     spark: SparkSession,
     data: Inputs,

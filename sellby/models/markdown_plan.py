@@ -148,7 +148,7 @@ def plannable_batches(plan: CondensedClearance, candidates: DataFrame, *measures
     allowed = pricing.exclude_restricted(candidates, plan.policy.restrictions)
     selling_days = (F.max("days_to_ship") + 1).alias("selling_days")
     per_batch = allowed.groupBy(*BATCH, "org", "qty_to_clear", "base_price").agg(selling_days, *measures)
-    return materialize(join_lookup(per_batch, plan.offerable.drop("sku_name"), ["sku"]))
+    return materialize(join_lookup(per_batch, plan.offerable.select("sku", "floor_price"), ["sku"]))
 
 
 def _planned(plan: CondensedClearance, listings: DataFrame, history_days: int | None) -> DataFrame:

@@ -95,11 +95,12 @@ class ClearancePlan:
 
     @cached_property
     def offerable(self) -> DataFrame:
-        """The skus that are not exempt from clearance, with their name and price floor."""
+        """The skus that are not exempt from clearance, with their name, segment and price floor."""
         if not any(map(self.tables.is_given, ("exemptions", "price_floors"))):
             products = self.tables["product"].where(~F.col("exempt_from").eqNullSafe("clearance"))
-            return catalog.sku_names(products, "floor_price").fillna(0.0, ["floor_price"])
-        allowed = pricing.exclude_skus(self.names, self.tables["exemptions"], "clearance")
+            return catalog.sku_names(products, "segment", "floor_price").fillna(0.0, ["floor_price"])
+        named = catalog.sku_names(self.tables["product"], "segment")
+        allowed = pricing.exclude_skus(named, self.tables["exemptions"], "clearance")
         return pricing.attach_price_floor(allowed, self.tables["price_floors"])
 
     @cached_property

@@ -1,4 +1,4 @@
--- uses: clearance_candidates previous_discounts trailing_sales
+-- uses: candidate_workings previous_discounts trailing_sales
 SELECT c.*, d.previous_discount, t.days_2d, t.days_4d,
        coalesce(t.units_2d, 0) AS units_2d, coalesce(t.units_4d, 0) AS units_4d,
        days_to_ship / nullif(reminder_days - outbound_days, 0) AS window_fraction,
@@ -15,6 +15,6 @@ SELECT c.*, d.previous_discount, t.days_2d, t.days_4d,
                                                  WHEN sell_through >= 0.75 THEN 2
                                                  WHEN sell_through >= 0.65 THEN 3 ELSE 4 END
        END AS raw_discount
-FROM clearance_candidates c
+FROM candidate_workings c
 LEFT JOIN previous_discounts d USING (sku, org)
 LEFT JOIN trailing_sales t USING (sku, org)

@@ -80,7 +80,7 @@ _USUAL = {
 }
 
 
-def usual(name: str, **changes: Any) -> dict:
+def usual(name: str, /, **changes: Any) -> dict:
     """The shop's row of a table, with some values changed."""
     return _USUAL[name] | changes
 

@@ -60,14 +60,38 @@ def test_expiry_control_writes_its_outputs_and_replaces_only_those(run, tmp_path
 def test_an_empty_pool_gives_empty_outputs(run, tmp_path):
     assert clearance.run_clearance(replace(run, tables=shop(run.spark, stock_batch=[]))).isEmpty()
     assert len(csv_lines(tmp_path / "clearance_result")) == 1
+    assert not (tmp_path / "clearance_audit").exists()
 
 
 def test_the_workings_of_a_markdown_can_be_kept_for_review(run, tmp_path):
     assert values(clearance.run_clearance(run, keep_workings=True), "discount") == [(25,)]
-    workings = run.spark.read.parquet(str(tmp_path / "stages" / "recommendations"))
+    workings = run.spark.read.csv(str(tmp_path / "clearance_audit"), header=True, inferSchema=True)
     assert values(workings, "cost", "avg_cost", "price_code", "sold_this_week") == [(6, 5, None, 35)]
 
 
+def test_each_audit_row_shows_its_own_plan_and_cost_and_a_rerun_replaces_them(spark, tmp_path):
+    revised = shop(spark, forecast=[{}, {"sold_this_week": 70}], cost_history=[{}, {"avg_cost": 8.0}])
+    audit = clearance.clearance_audit_snapshot(spark, revised, str(tmp_path))
+    assert values(audit, "sold_this_week", "daily_rate", "avg_cost", "discount") == [
+        (35, 3, 5, 25),
+        (35, 3, 8, 10),
+        (70, 5, 5, 25),
+        (70, 5, 8, 10),
+    ]
+    result = clearance.read_result(spark, str(tmp_path))
+    assert_same_rows(audit.select(result.columns), result)
+    unsold = clearance.clearance_audit_snapshot(spark, shop(spark, order_line=[]), str(tmp_path))
+    assert values(unsold, "units_2d", "units_4d", "days_2d", "days_4d") == [(0, 0, None, None)]
+
+
+@pytest.mark.parametrize("code", ["", " ", '\r"a",\\"\r\n\tb\n\\'])
+def test_text_survives_in_the_audit_snapshot_also_with_hand_kept_lists(spark, code):
+    tables = shop(spark, product=[{"name": f" {code}", "name_en": "🥬 "}], product_price=[{"price_code": code}])
+    floors = frame(spark, "sku long, floor_price double", [(1, 9.0)])
+    audit = clearance.clearance_audit_snapshot(spark, tables.replacing(price_floors=floors))
+    assert values(audit, "sku_name", "price_code", "segment", "floor_price") == [(f" {code}<br>🥬 ", code, "korean", 9)]
+
+
 def test_publishing_a_date_again_replaces_that_date_even_with_nothing(spread_spark, tmp_path):
     def publish(offset, *skus):
         rows = frame(spread_spark, "sku long", [(sku,) for sku in skus])
