@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sellby.operators.demand import current_versions
 from sellby.operators.lookups import broadcast_if_small
-from sellby.operators.rows import distinct_rows, latest_rows
+from sellby.operators.rows import distinct_rows
 from sellby.sources.schemas import BIGINT, SOURCE_SCHEMAS, STRING, schema_of
 from sellby.sources.sinks import write_table
 from sellby.sources.store import StoredTable
@@ -29,11 +30,6 @@ def order_history(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/order_history", LINE_SCHEMA, "order_day")
 
 
-def current_versions(lines: DataFrame) -> DataFrame:
-    """The last-loaded row of each line."""
-    return latest_rows(lines, ["line_id"], "loaded_at")
-
-
 def _block() -> Column:
     return F.shiftright("line_id", BLOCK_BITS)
 

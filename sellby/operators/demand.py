@@ -16,7 +16,7 @@ from sellby.functions.numeric import or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
 from sellby.operators.days import per_day
 from sellby.operators.lookups import join_lookup
-from sellby.operators.rows import all_of, distinct_rows, keep_positive
+from sellby.operators.rows import all_of, distinct_rows, keep_positive, latest_rows
 from sellby.policy import Assortment
 
 PAID = "F"
@@ -54,6 +54,11 @@ def purchases(lines: DataFrame, first: date | None = None, last: date | None = N
     return keep_positive(filter_order_window(lines, first, last), "quantity")
 
 
+def current_versions(lines: DataFrame) -> DataFrame:
+    """The last-loaded row of each line, for results in which a line counts only once."""
+    return latest_rows(lines, ["line_id"], "loaded_at")
+
+
 def first_order_day(lines: DataFrame) -> date | None:
     """The day on which the history of paid orders begins."""
     return filter_order_window(lines).agg(F.min("order_day")).first()[0]

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellby.clock import HOUR
+from sellby.clock import DAY, HOUR, WEEK_DAYS
+from sellby.functions.dates import epoch_day
 from sellby.operators.lookups import broadcast_if_small, join_lookup
 from sellby.operators.rows import spread
 from sellby.operators.running import SlicedOrder, running_totals
@@ -115,6 +116,52 @@ def overlapping_pairs(
     return pairs.where((earlier[start] < later[start]) | (earlier[identity] < later[identity])).drop("_share")
 
 
+def _cut_into_days(periods: DataFrame, start: Column, end: Column, days: DataFrame) -> DataFrame:
+    """Each period's part, `since` to `until`, of every UTC `day`. A long one gets parts on `days` only."""
+    first, last, day = epoch_day(start), epoch_day(end - 1), F.col("day")
+    wanted = F.filter("_days", lambda candidate: candidate.between(first, last))
+    return (
+        periods.where(start < end)
+        .withColumn("_days", days.agg(F.collect_set("day")).scalar())
+        .withColumn("day", F.explode(F.when(last - first < WEEK_DAYS, F.sequence(first, last)).otherwise(wanted)))
+        .withColumns({"since": F.greatest(start, day * DAY), "until": F.least(end, (day + 1) * DAY)})
+        .drop("_days")
+    )
+
+
+def peak_steps(
+    periods: DataFrame, keys: Sequence[str], start: Column, end: Column, value: str, days: DataFrame
+) -> DataFrame:
+    """Flatten periods of epoch seconds into steps, `since` to `until`, that hold the highest `value` in force.
+
+    A key's steps never overlap and each lies in one UTC `day`, so an event is joined on key and day and matches one
+    at most. They cover every epoch day in the column `day` of `days`. Periods of equal value are first trimmed to
+    share no time, so however many pile up, an instant lies in one period per distinct value.
+    """
+    since, until, key_day = F.col("since"), F.col("until"), [*keys, "day"]
+    # Each window below holds at most one row per second of its day.
+    earlier = Window.partitionBy(*key_day, value).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy(*key_day).orderBy("since")
+    parts = materialize(
+        _cut_into_days(periods.dropna(subset=value), start, end, days)
+        .groupBy(*key_day, value, "since")
+        .agg(F.max(until).alias("until"))
+        .withColumn("since", F.greatest(since, F.max(until).over(earlier)))
+        .where(since < until)
+    )
+    edges = parts.select(*key_day, F.explode(F.array(since, until)).alias("_at")).distinct()
+    in_force = join_in_force(edges, parts, key_day, F.col("_at"), since, until).select(*edges.columns, value)
+    return (
+        in_force.unionByName(edges, allowMissingColumns=True)
+        .groupBy(*key_day, F.col("_at").alias("since"))
+        .agg(F.max(value).alias(value))
+        .withColumn("_changes", ~F.col(value).eqNullSafe(F.lag(value).over(in_day)))
+        .where("_changes")
+        .select(*key_day, "since", F.lead(since).over(in_day).alias("until"), value)
+        .dropna(subset=value)
+    )
+
+
 def join_as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
     """Give each event the latest `history` row of its key that is valid by the event's `day`, or nulls.
 

@@ -12,8 +12,8 @@ from sellby.clock import HOUR, SNAPSHOT, RunClock
 from sellby.functions.dates import epoch_week, utc_date
 from sellby.functions.numeric import bigint, or_zero, total
 from sellby.keys import LISTING, LISTING_DAY
-from sellby.maintenance.orders import current_versions, index_blocks, newer_versions, stored_near
-from sellby.operators.demand import filter_order_window
+from sellby.maintenance.orders import index_blocks, newer_versions, stored_near
+from sellby.operators.demand import current_versions, filter_order_window
 from sellby.operators.rows import distinct_rows
 from sellby.sources.files import ControlFiles
 from sellby.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
