@@ -3,6 +3,7 @@
 from sellby.reports.backtests import run_rate_backtest, slot_performance
 from sellby.reports.baskets import bundle_partners
 from sellby.reports.budget import markdown_budget_plan
+from sellby.reports.charges import charged_price_audit
 from sellby.reports.markdowns import (
     clearance_funnel,
     markdown_cost_rollup,
@@ -19,6 +20,7 @@ from sellby.reports.promotions import (
     promotion_uplift,
 )
 from sellby.reports.purchasing import overbought_receipts, replenishment_limits
+from sellby.reports.receipts import receipt_waste_replay
 from sellby.reports.sales import forecast_accuracy, hourly_demand_profile, realised_margin, sku_abc_classes
 from sellby.reports.sketches import approx_best_sellers, approx_days_left_quantiles, approx_order_reach
 from sellby.reports.stockouts import lost_sales, rolling_run_rates, stockout_spells
@@ -45,6 +47,7 @@ __all__ = [
     "approx_order_reach",
     "booking_allocation",
     "bundle_partners",
+    "charged_price_audit",
     "charm_prices",
     "clearance_funnel",
     "clearance_pick_list",
@@ -67,6 +70,7 @@ __all__ = [
     "promotion_sales",
     "promotion_uplift",
     "realised_margin",
+    "receipt_waste_replay",
     "recommendation_changes",
     "replenishment_limits",
     "rolling_run_rates",
