@@ -4,10 +4,15 @@ The counts are exact for orders of any size. An ordinary order is sent, as one b
 There the partners are counted and cut to the best few, so that pairs of skus are not shuffled. Bulk orders, however
 many there are, first shrink: skus that are in just the same ones (their `mask`) are interchangeable, and a few stand
 for all. What is left of a bulk order is cut into baskets of ordinary size and counted in the same way.
+
+Spark sizes tasks by the bytes they read, which say little about the pairs that baskets unfold into. So lines and pairs
+are counted first, and more of them make more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ from sellby.workspace import materialize
 BULK_ORDER_LINES = 1_000
 # The baskets of a sku with more lines than this are divided among tasks, whose counts are added up afterwards.
 LINES_PER_SHARE = 20_000
+# How many lines a task gathers into baskets, or pairs it counts, on average.
+ROWS_PER_TASK = 1_000_000
 
 _PAIR = ["sku", "partner_sku"]
 
@@ -37,16 +44,22 @@ def _best_first() -> list[Column]:
     return [F.col("sku") != F.col("partner_sku"), -F.col("shared_orders"), F.col("partner_sku")]
 
 
-def _count_partners(baskets: DataFrame, top: int) -> DataFrame:
+def _dealt(df: DataFrame, rows: int | None, *keys: str) -> DataFrame:
+    """`df` shuffled by `keys` into enough tasks for work on that many `rows`, and at least one for each core."""
+    tasks = max(math.ceil((rows or 0) / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
+def _count_partners(baskets: DataFrame, pairs: int | None, top: int) -> DataFrame:
     """Partial counts of `shared_orders`, from each `basket` of a sku and the `share` of the sku's work that it is in.
 
-    Where the share is null, one task knows the sku's whole count and keeps only its best pairs.
+    Where the share is null, one task knows the sku's whole count and keeps only its best pairs. The baskets hold
+    at most `pairs` skus in all.
     """
     # The counts of a share are only parts. They all tie, so the rank limit keeps every one of them.
     order = [F.when(F.col("share").isNull(), key) for key in _best_first()]
     return (
-        baskets.select("sku", "share", "basket")
-        .repartition("sku", "share")
+        _dealt(baskets.select("sku", "share", "basket"), pairs, "sku", "share")
         .sortWithinPartitions("sku")
         .withColumn("partner_sku", F.explode("basket"))
         .groupBy(*_PAIR, "share")
@@ -75,17 +88,28 @@ def _bulk_contenders(masks: DataFrame, blocks: DataFrame, wanted: DataFrame, top
     leaders = wanted_masks.groupBy("mask").agg(F.min("sku").alias("sku"))
     searching = leaders.select("sku", F.ceil(F.size("mask") / LINES_PER_SHARE).alias("shares"), order_id)
     met = join_lookup(searching, baskets.toDF("order_id", "block", "basket"), ["order_id"])
-    counts = _count_partners(met.withColumn("share", _share(F.col("shares") > 1)), top + 1)
+    n_pairs = met.agg(F.sum(F.size("basket"))).first()[0]
+    counts = _count_partners(met.withColumn("share", _share(F.col("shares") > 1)), n_pairs, top + 1)
     totals = counts.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
     best = first_per(totals, ["sku"], top + 2, *_best_first()).join(leaders, "sku").select("mask", "partner_sku")
     with_itself = wanted_masks.select("sku", F.col("sku").alias("partner_sku"))
     return join_lookup(wanted_masks, best, ["mask"]).select(_PAIR).unionByName(with_itself)
 
 
+def _order_sizes(lines: DataFrame, bulk_size: int) -> DataFrame:
+    """The `blocks`, `lines` and `pairs` of lines of each bulk order, and one row that sums up all ordinary ones."""
+    size = F.col("size")
+    blocks = F.ceil(size / max(bulk_size, 1))
+    orders = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+    kinds = orders.groupBy(F.when(blocks > 1, F.col("order_id")).alias("order_id"), blocks.alias("blocks"))
+    return kinds.agg(F.sum(size).alias("lines"), F.sum(size * size).alias("pairs"))
+
+
 def _shared_orders(lines: DataFrame, skus: DataFrame, top: int, bulk_size: int) -> DataFrame:
     """The `shared_orders` of each of the `skus` with itself and with every partner that could be in its `top`."""
-    sizes = lines.groupBy("order_id").agg(F.ceil(F.count("*") / max(bulk_size, 1)).alias("blocks"))
-    blocks = materialize(sizes.where(F.col("blocks") > 1))
+    sizes = materialize(_order_sizes(lines, bulk_size))
+    n_lines, n_pairs = sizes.where(F.col("blocks") == 1).select("lines", "pairs").first() or (0, 0)
+    blocks = sizes.where(F.col("blocks") > 1).select("order_id", "blocks")
     any_bulk = not blocks.isEmpty()
     in_bulk = F.col("blocks").isNotNull() if any_bulk else F.lit(False)
     if any_bulk:
@@ -94,10 +118,10 @@ def _shared_orders(lines: DataFrame, skus: DataFrame, top: int, bulk_size: int)
     sold = lines.groupBy("sku").agg(shares, F.bool_or(in_bulk).alias("in_bulk"))
     wanted = broadcast_if_small(materialize(sold.join(skus, "sku", "left_semi")))
     # Without the bulk orders no order is hot, so its lines are gathered after the shuffle, in one step.
-    orders = lines.where(~in_bulk).repartition("order_id").groupBy("order_id")
+    orders = _dealt(lines.where(~in_bulk), n_lines, "order_id").groupBy("order_id")
     baskets = orders.agg(F.collect_set("sku").alias("basket")).withColumn("sku", F.explode("basket"))
     share = _share((F.col("shares") > 1) | F.col("in_bulk"))
-    counts = _count_partners(baskets.join(wanted, "sku").withColumn("share", share), top)
+    counts = _count_partners(baskets.join(wanted, "sku").withColumn("share", share), n_pairs, top)
     if not any_bulk:
         return counts.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
     masks = materialize(lines.where(in_bulk).groupBy("sku").agg(F.sort_array(F.collect_set("order_id")).alias("mask")))

@@ -283,3 +283,18 @@ def test_hundreds_of_bulk_orders_are_not_paired_up_either(spark):
     orders = F.least(F.lit(200), 220 - F.floor(F.col("sku") / 50))
     right = (F.col("partner_sku") == F.col("partner_rank") - 1) & (F.col("shared_orders") == orders)
     assert values(found.groupBy(right).count()) == [(True, 3 * 10_997)]
+
+
+def test_more_pairs_of_skus_make_more_tasks_and_not_larger_ones(spark):
+    """Each order holds 500 of 1,000 skus, so its few lines unfold into a quarter of a million pairs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    millions = context.defaultParallelism + 12
+    lines = spark.range(millions * 2_000).selectExpr("id DIV 500 AS order_id", "id % 1000 AS sku")
+    context.setLocalProperty("spark.jobGroup.id", "partners")
+    try:
+        found = values(top_partners(lines, spark.range(1_000).toDF("sku"), 3), "shared_orders")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [(2 * millions,)] * 3_000
+    stages = [stage for job in tracker.getJobIdsForGroup("partners") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= millions
