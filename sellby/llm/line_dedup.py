@@ -170,11 +170,12 @@ def _sets_with_a_match(sets: DataFrame, texts: DataFrame, join: PrefixJoin, scra
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The later `set` of each pair whose words, read again from the documents, reach the threshold."""
-    # If few lines are wanted, their places go to the documents, which then need no shuffle.
-    hint = F.broadcast if 2 * pairs.count() <= BROADCAST_KEYS else lambda rows: rows
-    involved = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
-    places = sets.select("set", *KEY, "line").join(hint(involved), "set", "left_semi")
-    wanted = hint(places.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("wanted")))
+    involved = pairs.select(F.explode(F.array("later", "earlier")).alias("set"))
+    places = sets.select("set", *KEY, "line").join(broadcast_if_small(involved), "set", "left_semi")
+    wanted = scratch.table(places.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("wanted")))
+    # If few documents are wanted, their ids go to the texts, so that the others need no shuffle.
+    if wanted.count() <= BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(wanted.select("id")), "id", "left_semi")
     words = scratch.table(map_blocks(join_lookup(texts, wanted, KEY), _read_words, "set long, words array<long>"))
     # Rows that repeat both id and text would give their lines more than once.
     words = words.distinct()

@@ -17,10 +17,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ from sellby.llm.arrays import bounded_slices, changes, mix, offsets_of, owners,
 from sellby.llm.tasks import Columns, map_blocks, map_groups
 from sellby.llm.texts import binaries, flat, list_sizes, lists
 from sellby.operators.lookups import broadcast_if_small
+from sellby.operators.rows import first_per
 
-# A token with more postings is crowded, and is divided among tasks.
-CROWD = 4096
+# A token with more postings is crowded, and is divided among tasks. Its sets without a match are then searched again,
+# so a token is left whole as long as it fits well into a bucket.
+CROWD = 1 << 16
 # At most this many tokens are broadcast. Leaving one out costs balance or time, never a candidate.
 _BROADCAST_TOKENS = 1_000_000
 _SAMPLED_POSTINGS = 32
@@ -38,6 +42,9 @@ _PROPOSALS = 3
 _BUCKET_POSTINGS = 200_000
 _PAIRS_AT_ONCE = 1 << 17
 _MAX_BITMAP_WORDS = 128
+# A posting is screened against so many neighbours at once, by at most so many words of their bitmaps.
+_RUN, _SCREEN_WORDS = 16, 4
+_WIDENING = 8
 _ASKS, _DIVIDED = 1, 2
 _ORDER = ("id", "turn")
 _POSTING = np.dtype(
@@ -83,7 +90,9 @@ class PrefixJoin:
         """
         sets = sets.withColumn("asks", F.lit(True))
         parts = self._parts(sets, max(2, math.isqrt(self.crowd)))
-        return self._candidates(sets, _Routes(parts, None, None), _PROPOSALS)
+        found = self._candidates(sets, _Routes(parts, None, None), _PROPOSALS)
+        best = first_per(found, ["later"], _PROPOSALS + 1, F.asc_nulls_last("gaps"), "earlier")
+        return best.select("later", F.when(F.col("rank") <= _PROPOSALS, F.col("earlier")).alias("earlier"))
 
     def all_candidates(self, asking: DataFrame, sets: DataFrame) -> DataFrame:
         """Every pair of a `later` set from `asking`, a part of `sets`, and an `earlier` set that it may resemble."""
@@ -91,7 +100,7 @@ class PrefixJoin:
         wanted = pd.Index(tokens) if len(tokens) <= _BROADCAST_TOKENS else None
         routes = _Routes(self._parts(sets, self.crowd), self._parts(asking, self.crowd), wanted)
         marks = broadcast_if_small(asking.select("set", F.lit(True).alias("asks")))
-        return self._candidates(sets.join(marks, "set", "left").fillna({"asks": False}), routes, None)
+        return self._candidates(sets.join(marks, "set", "left").fillna({"asks": False}), routes, None).drop("gaps")
 
     def _parts(self, sets: DataFrame, part_postings: int) -> pd.Series:
         """Into how many parts of that size each crowded token is cut, as a sample of the sets shows."""
@@ -113,7 +122,7 @@ class PrefixJoin:
         described = sets.select("set", *_ORDER, "size", "prefix", "bitmap", "asks")
         packets = map_blocks(described, pack, "bucket long, postings binary, bitmaps binary")
         search = partial(_search_bucket, threshold=self.threshold, proposals=proposals)
-        return map_groups(packets, ["bucket"], search, "later long, earlier long").distinct()
+        return map_groups(packets, ["bucket"], search, "later long, earlier long, gaps long").distinct()
 
 
 @dataclass(frozen=True)
@@ -171,25 +180,23 @@ def _tiles(tokens: np.ndarray, salts: np.ndarray, asks: np.ndarray, routes: _Rou
 def _search_bucket(packets: pa.Table, threshold: Fraction, proposals: int | None) -> Iterator[Columns]:
     bucket = _Bucket(packets, threshold)
     if proposals is None:
-        yield from ((later, earlier) for later, earlier, _ in bucket.pairs())
+        yield from bucket.pairs()
         return
     best, waiting = np.empty((3, 0), np.int64), []
-    for found in bucket.pairs():
+    for found in bucket.pairs(proposals + 1):
         waiting.append(found)
         if sum(pairs.shape[1] for pairs in waiting) > max(best.shape[1], _PAIRS_AT_ONCE):
-            best, waiting = _closest(np.hstack([best, *waiting]), proposals + 1)[0], []
-    (later, earlier, _), turns = _closest(np.hstack([best, *waiting]), proposals + 1)
-    yield later, pa.array(earlier, mask=turns == proposals)
-    divided = bucket.postings["set"][bucket.postings["flags"] & _DIVIDED > 0]
-    yield divided, pa.nulls(len(divided))
+            best, waiting = _closest(np.hstack([best, *waiting]), proposals + 1), []
+    yield _closest(np.hstack([best, *waiting]), proposals + 1)
+    unfinished = bucket.postings["set"][bucket.order[(bucket.flags & _DIVIDED > 0) | ~bucket.asks]]
+    yield unfinished, pa.nulls(len(unfinished)), pa.nulls(len(unfinished))
 
 
-def _closest(pairs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each later set's `count` distinct pairs with the fewest proven gaps, and each pair's turn among them."""
+def _closest(pairs: np.ndarray, count: int) -> np.ndarray:
+    """Each later set's `count` distinct pairs with the fewest proven gaps."""
     pairs = pairs[:, np.lexsort(pairs[[1, 2, 0]])]
     pairs = pairs[:, changes(pairs[0], pairs[1])]
-    turns = spread(0, run_sizes(changes(pairs[0])))
-    return pairs[:, turns < count], turns[turns < count]
+    return pairs[:, spread(0, run_sizes(changes(pairs[0]))) < count]
 
 
 class _Bucket:
@@ -205,7 +212,8 @@ class _Bucket:
         order = np.argsort(keys)
         self.keys, self.sizes, self.widths, self.starts = keys[order], sizes[order], widths[order], starts[order]
         self.postings, self.order, self.flags = postings, order, postings["flags"][order]
-        self.folded = np.bitwise_xor.reduceat(self.bitmaps, starts)[order]
+        self.asks = self.flags & _ASKS > 0
+        self.folds = list(self._folds())
         # Similar sets share at least t / (1 + t) of their two sizes together, and differ in (1 - t) / (1 + t) at most.
         self.gap_share = (1 - threshold) / (1 + threshold)
         per_shared = (1 + threshold) / threshold
@@ -213,29 +221,78 @@ class _Bucket:
         # The largest partner for which the tokens left suffice. At the first token, this is the length filter.
         self.largest = np.clip(left * per_shared.numerator // per_shared.denominator - self.sizes, 0, 2**31 - 1)
 
-    def pairs(self) -> Iterator[np.ndarray]:
-        """The later set, earlier set and proven gaps of the pairs that pass all filters and whose later set asks."""
-        asks = self.flags & _ASKS > 0
-        asking = np.flatnonzero(asks)
-        for smaller, larger in ((asking, np.arange(len(asks))), (np.flatnonzero(~asks), asking)):
-            firsts = np.searchsorted(larger, smaller, "right")
-            limits = self.keys[smaller] - self.sizes[smaller] + self.largest[smaller]
-            counts = np.maximum(np.searchsorted(self.keys[larger], limits, "right") - firsts, 0)
-            for some in bounded_slices(counts * self.widths[smaller], _PAIRS_AT_ONCE):
-                small, large = np.repeat(smaller[some], counts[some]), larger[spread(firsts[some], counts[some])]
+    def pairs(self, enough: float = math.inf) -> Iterator[np.ndarray]:
+        """The later set, earlier set and proven gaps of the pairs that pass all filters and whose later set asks.
+
+        Postings meet their near neighbours first, then ever farther ones. One that has found `enough` pairs no longer
+        `asks`, so the work on a family of near copies grows with its size and not with its pairs.
+        """
+        everyone, found = np.arange(len(self.keys)), np.zeros(len(self.keys), np.int64)
+        ends = np.searchsorted(self.keys, self.keys - self.sizes + self.largest, "right")
+        near, far = 1, 1 + _RUN
+        while len(reaching := np.flatnonzero(everyone + near < ends)):
+            firsts, lasts, asks = reaching + near, np.minimum(reaching + far, ends[reaching]), self.asks[reaching]
+            asking, asking_before = np.flatnonzero(self.asks), offsets_of(self.asks)
+            for small, large in chain(
+                self._screened(reaching[asks], everyone, firsts[asks], lasts[asks]),
+                self._screened(reaching[~asks], asking, asking_before[firsts[~asks]], asking_before[lasts[~asks]]),
+            ):
                 small, large, gaps = self._filtered(small, large)
                 one, other = (self.postings.take(self.order[side]) for side in (small, large))
-                for later, earlier in ((one, other), (other, one)):
+                for side, later, earlier in ((small, one, other), (large, other, one)):
                     same_id = later["id"] == earlier["id"]
                     follows = np.where(same_id, later["turn"] > earlier["turn"], later["id"] > earlier["id"])
-                    yield np.stack([later["set"], earlier["set"], gaps])[:, follows & (later["flags"] & _ASKS > 0)]
+                    asked = follows & self.asks[side]
+                    np.add.at(found, side[asked], 1)
+                    yield np.stack([later["set"], earlier["set"], gaps])[:, asked]
+            self.asks &= found < enough
+            near, far = far, 1 + (far - 1) * _WIDENING
+
+    def _folds(self) -> Iterator[np.ndarray]:
+        """All bitmaps folded to each width that the screen uses, with a row for each word."""
+        folded = np.zeros((_SCREEN_WORDS, len(self.keys)), np.uint64)
+        wider = np.arange(len(self.keys))
+        for word in range(self.widths.max(initial=0)):
+            wider = wider[self.widths[wider] > word]
+            folded[word % _SCREEN_WORDS][wider] ^= self.bitmaps[self.starts[wider] + word]
+        yield folded
+        while half := len(folded) // 2:
+            folded = folded[:half] ^ folded[half:]
+            yield folded
+
+    def _screened(
+        self, smaller: np.ndarray, larger: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of each of `smaller` with its `larger[first:last]` that their folded bitmaps do not rule out.
+
+        Partners are read in runs, so that no list of all pairs is made.
+        """
+        widths = self.widths[smaller]
+        for folded in self.folds:
+            own = np.flatnonzero((np.minimum(widths, _SCREEN_WORDS) == len(folded)) & (firsts < lasts))
+            if not len(own):
+                continue
+            windows = sliding_window_view(folded.take(np.pad(larger, (0, _RUN)), axis=1), _RUN, axis=1)
+            runs = -((lasts[own] - firsts[own]) // -_RUN)
+            allowed = self._allowed_gaps(self.sizes[smaller[own]], self.sizes[larger[lasts[own] - 1]])
+            allowed = np.minimum(allowed, 255).astype(np.uint8)
+            for some in bounded_slices(runs * widths[own], _PAIRS_AT_ONCE // _RUN):
+                which = np.repeat(own[some], runs[some])
+                small, starts = smaller[which], firsts[which] + _RUN * spread(0, runs[some])
+                # A sum that overflows its byte seems smaller, which only lets a pair through.
+                gaps = sum(np.bitwise_count(run[starts] ^ word[small, None]) for run, word in zip(windows, folded))
+                rows, steps = np.divmod(np.flatnonzero(gaps <= np.repeat(allowed[some], runs[some])[:, None]), _RUN)
+                places = starts[rows] + steps
+                inside = places < lasts[which[rows]]
+                yield small[rows[inside]], larger[places[inside]]
+
+    def _allowed_gaps(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        return (sizes + other_sizes) * self.gap_share.numerator // self.gap_share.denominator
 
     def _filtered(self, small: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, ...]:
-        sizes = self.sizes[small]
-        allowed = (sizes + self.sizes[large]) * self.gap_share.numerator // self.gap_share.denominator
-        gaps = np.bitwise_count(self.folded[small] ^ self.folded[large])
-        passing = np.flatnonzero((sizes <= self.largest[large]) & (gaps <= allowed))
-        small, large, allowed = small[passing], large[passing], allowed[passing]
+        passing = self.sizes[small] <= self.largest[large]
+        small, large = small[passing], large[passing]
+        allowed = self._allowed_gaps(self.sizes[small], self.sizes[large])
 
         narrow, wide = self.widths[small], self.widths[large]
         firsts = offsets_of(narrow)[:-1]

@@ -3,10 +3,13 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sellby.llm import queries
+from sellby.llm import prefix_join, queries
 from sellby.llm.line_dedup import remove_similar_lines
 from tests.llm.support import Document, documents, edited, odd_documents, prose, results, sample_rows, words_of
 from tests.support import sample_dir, values
@@ -50,6 +53,42 @@ def test_lines_are_those_of_brute_force(spread_spark, threshold, crowd, counter_
         assert (row["kept_text"], row["n_lines"], row["n_removed"]) == expected[row["doc_id"], row["text"]]
 
 
+def test_the_work_on_near_copies_grows_with_their_number_and_not_with_their_pairs(monkeypatch):
+    threshold, compared, filtered = Fraction(4, 5), [], prefix_join._Bucket._filtered
+
+    def counting(bucket, small, large):
+        compared[-1] += len(small)
+        return filtered(bucket, small, large)
+
+    monkeypatch.setattr(prefix_join._Bucket, "_filtered", counting)
+    for copies in (500, 4_000):
+        # Each set has one token of its own, and twenty that all have.
+        tokens = np.random.default_rng(0).integers(2**63, size=(copies, 21), dtype=np.uint64)
+        tokens[:, 1:] = tokens[0, 1:]
+        numbers, sizes = np.arange(copies), np.full(copies, 21)
+        columns = [numbers] * 3 + [sizes, *prefix_join.describe_sets(tokens.ravel(), sizes, threshold), sizes > 0]
+        sets = pa.record_batch(columns, ["set", "id", "turn", "size", "prefix", "bitmap", "asks"])
+        (packet,) = prefix_join._packets(sets, prefix_join._Routes(pd.Series(dtype="int64"), None, None), 1)
+        compared.append(0)
+        found = prefix_join._search_bucket(pa.table(packet, ["bucket", "postings", "bitmaps"]), threshold, 3)
+        assert set(next(found)[0]) == set(range(1, copies))
+    assert compared[1] < 2 * 8 * compared[0]
+
+
+def test_a_line_that_stops_searching_at_false_candidates_still_finds_its_match(spark, monkeypatch):
+    """With blank bitmaps, all lines that share a rare word are candidates of each other."""
+    candidates = prefix_join.PrefixJoin._candidates
+
+    def unscreened(join, sets, *rest):
+        return candidates(join, sets.withColumn("bitmap", F.lit(bytes(8))), *rest)
+
+    monkeypatch.setattr(prefix_join.PrefixJoin, "_candidates", unscreened)
+    rows = [(seed, prose(seed, 14, vocabulary=20)) for seed in range(400)]
+    found = values(remove_similar_lines(documents(spark, rows), counter_bits=16), "doc_id", "n_removed")
+    assert found == [(doc_id, outcome[-1]) for (doc_id, _), outcome in by_brute_force(rows, 0.8).items()]
+    assert {removed for _, removed in found} == {0, 1}
+
+
 def test_the_query_cleans_the_sample_documents(spark):
     expected = by_brute_force(sample_rows("documents", "doc_id", "text"), 0.8)
     found = values(queries.line_dedup(spark, sample_dir("sf0.001")), "doc_id", "text", "n_lines", "n_removed")
