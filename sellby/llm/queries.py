@@ -16,7 +16,7 @@ from sellby.llm.line_dedup import remove_similar_lines
 from sellby.llm.near_dedup import near_duplicate_classes
 from sellby.llm.nearest_neighbours import quantize, top_k_neighbours
 from sellby.llm.piece_sampling import sample_pieces
-from sellby.llm.substring_dedup import remove_repeats
+from sellby.llm.substring_dedup import PASSAGE_WORDS, remove_repeats
 from sellby.llm.token_counts import prefix_token_counts, token_count
 from sellby.llm.token_store import write_token_store
 from sellby.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -47,13 +47,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that repeat, and a digest of what is left."""
-    return remove_repeats(read(spark, data_dir, "documents")).select(
+    """Each document's bytes in 400-byte repeats, a digest of the rest, and its words in repeats of over 50 words."""
+    repeated = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda words, span: words + span.end - span.start)
+    return remove_repeats(read(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         _text_bytes().alias("n_bytes"),
         (_text_bytes() - F.length("kept")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated_words"),
     )
 
 

@@ -8,6 +8,9 @@ hundred suffixes travels as one *segment* of text.
 2. Equal segments (by a 128-bit digest) are counted, and the bytes of one of them are fetched.
 3. Tasks sort the suffixes of whole buckets by the deep-shallow method. A suffix that shares its place is a repeat.
 4. The segments of a bucket too large for that go through the same steps again with longer anchors.
+
+The same steps find passages of so many words. Each word is then one symbol of eight bytes, its hash, and lengths and
+positions count symbols of that `width` instead of bytes.
 """
 
 from __future__ import annotations
@@ -17,25 +20,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellby.llm import arrays
-from sellby.llm.documents import KEY, attach, key_columns
+from sellby.llm.documents import KEY, attach, key_columns, keyed_texts
 from sellby.llm.scratch import Scratch
 from sellby.llm.suffix_sort import suffix_ranks
 from sellby.llm.tasks import Columns, map_blocks, with_computed
-from sellby.llm.texts import binaries, flat, list_sizes, lists, text_blocks
+from sellby.llm.texts import Words, binaries, flat, list_sizes, lists, text_blocks
 from sellby.operators.lookups import join_lookup
 from sellby.workspace import materialize
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 BUCKET_SUFFIXES = 500_000
 # The anchors of each attempt, in percent of `length`. At the last one, a bucket holds a single distinct suffix.
 _ANCHOR_PERCENTS = (32, 88, 98, 100)
 _BLOCK_BYTES = 1 << 16
 _SORTED_AT_ONCE = 1 << 16
+_WORD_WIDTH = 8
 _DIGEST = ("high", "low")
+_SPANS = "array<struct<start: int, end: int>>"
+_RANGES = "id long, tag long, start int, end int"
 _SEGMENTS = "id long, tag long, start int, size int, anchor long, high long, low long, copies long, recurs boolean"
 
 
@@ -45,6 +53,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte covered by a string of `length` bytes that also starts somewhere else.
 
@@ -52,46 +61,63 @@ def remove_repeats(
     Those are binary, because a cut may fall inside a character. All occurrences go, the first one too, whether
     they lie in different documents or in one, and even if they overlap. Matches never cross documents.
 
+    A passage of short words can repeat and still be too short to cut. With `passage_words`, `repeated_words` is added
+    too: the maximal half-open ranges of the input's words that lie in a run of so many words that also starts somewhere
+    else. Words are compared in lower case, by a 64-bit hash, whatever separates them. This changes no cut.
+
     A null text counts as empty, and repeated rows are copies of each other. `bucket_suffixes` bounds the memory
     of a task and has no effect on the result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     key = (column.alias(name) for name, column in key_columns(id_col, text_col).items())
-    texts = docs.select(*key, content.alias("text"), F.lit(1).cast("long").alias("copies"))
-    anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
-    with Scratch(docs.sparkSession, "repeats") as scratch:
-        ranges = _repeated_ranges(texts, length, anchor_sizes, bucket_suffixes, scratch)
-        found = materialize(ranges.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("removed_spans")))
+    found = _find_repeats(docs.select(*key, content.alias("text")), length, 1, bucket_suffixes, "removed_spans")
+    if passage_words is None:
+        marked = attach(docs, found, id_col, text_col)
+    else:
+        words = map_blocks(keyed_texts(docs, id_col, text_col), _hashed_words, "id long, tag long, text binary")
+        passages = _find_repeats(words, passage_words, _WORD_WIDTH, bucket_suffixes, "repeated_words")
+        marked = attach(docs, found.join(passages, list(KEY), "full"), id_col, text_col)
+        marked = marked.withColumn("repeated_words", F.coalesce("repeated_words", F.array().cast(_SPANS)))
     return with_computed(
-        attach(docs, found, id_col, text_col),
-        _cut_out,
-        "removed_spans array<struct<start: int, end: int>>, kept binary",
-        text=content,
-        ranges=F.col("removed_spans"),
+        marked, _cut_out, f"removed_spans {_SPANS}, kept binary", text=content, ranges=F.col("removed_spans")
     )
 
 
+def _find_repeats(texts: DataFrame, length: int, width: int, bucket_suffixes: int, name: str) -> DataFrame:
+    """The key of each text that holds repeats, and as `name` the maximal ranges that they cover, in order."""
+    texts = texts.withColumn("copies", F.lit(1).cast("long"))
+    anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    with Scratch(texts.sparkSession, "repeats") as scratch:
+        ranges = _repeated_ranges(texts, length, width, anchor_sizes, bucket_suffixes, scratch)
+        return materialize(_merged(ranges.distinct()).groupBy(*KEY).agg(spans.alias(name)))
+
+
 def _repeated_ranges(
-    texts: DataFrame, length: int, anchor_sizes: Sequence[int], bucket_suffixes: int, scratch: Scratch
+    texts: DataFrame, length: int, width: int, anchor_sizes: Sequence[int], bucket_suffixes: int, scratch: Scratch
 ) -> DataFrame:
     """Ranges, which may overlap, that repeats cover in texts that each stand for some number of `copies`."""
     anchor_size, *longer_anchors = anchor_sizes
-    segments = scratch.table(map_blocks(texts, partial(_segments, length=length, anchor_size=anchor_size), _SEGMENTS))
+    split = partial(_segments, length=length, width=width, anchor_size=anchor_size)
+    segments = scratch.table(map_blocks(texts, split, _SEGMENTS))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("long"))
     shared = segments.groupBy("anchor").agg(occurrences.alias("occurrences")).filter("occurrences > 1")
     segments = scratch.table(join_lookup(segments, shared.select("anchor"), ["anchor"], "left_semi"))
-    pieces = scratch.table(_distinct_pieces(segments, texts))
+    pieces = scratch.table(_distinct_pieces(segments, texts, width))
 
     suffixes = pieces.groupBy("anchor").agg(F.sum(F.col("size") - length + 1).alias("suffixes"))
     crowded = suffixes.filter(F.col("suffixes") > bucket_suffixes).select("anchor")
     if not longer_anchors or crowded.isEmpty():
-        ranges = _sorted_repeats(pieces, length)
+        ranges = _sorted_repeats(pieces, length, width)
     else:
         small, large = (join_lookup(pieces, crowded, ["anchor"], how) for how in ("left_anti", "left_semi"))
-        refined = _repeated_ranges(large.drop("anchor", "size"), length, longer_anchors, bucket_suffixes, scratch)
-        ranges = _sorted_repeats(small, length).unionByName(_merged(refined))
+        large = large.drop("anchor", "size")
+        refined = _repeated_ranges(large, length, width, longer_anchors, bucket_suffixes, scratch)
+        ranges = _sorted_repeats(small, length, width).unionByName(_merged(refined))
 
     placed = join_lookup(segments, ranges.toDF(*_DIGEST, "first", "last"), _DIGEST)
     start = F.col("start")
@@ -107,7 +133,7 @@ def _merged(ranges: DataFrame) -> DataFrame:
     return edges.select(*KEY, F.inline(F.arrays_zip(opening.alias("start"), closing.alias("end"))))
 
 
-def _distinct_pieces(segments: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct_pieces(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Each distinct segment as a text of its own, whose key is its digest."""
     counted = segments.groupBy(*_DIGEST, "anchor", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start")).alias("first")
@@ -115,20 +141,35 @@ def _distinct_pieces(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = counted.groupBy("first.id", "first.tag").agg(
         F.collect_list(F.struct(*_DIGEST, "anchor", "size", "copies", "first.start")).alias("pieces")
     )
-    cut = F.transform("pieces", lambda piece: piece.withField("text", F.substring("text", piece.start + 1, piece.size)))
+    cut = F.transform(
+        "pieces",
+        lambda piece: piece.withField("text", F.substring("text", piece.start * width + 1, piece.size * width)),
+    )
     pieces = join_lookup(texts.drop("copies"), wanted, KEY).select(F.inline(cut))
     return pieces.drop("start").withColumnsRenamed(dict(zip(_DIGEST, KEY)))
 
 
-def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
+def _sorted_repeats(pieces: DataFrame, length: int, width: int) -> DataFrame:
     buckets = pieces.groupBy("anchor").agg(F.collect_set(F.struct(*KEY, "copies", "size", "text")).alias("pieces"))
-    return map_blocks(buckets, partial(_sort_buckets, length=length), "id long, tag long, start int, end int")
+    return map_blocks(buckets, partial(_sort_buckets, length=length, width=width), _RANGES)
+
+
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in text_blocks(batches, 4 * _BLOCK_BYTES):
+        words = Words.of(pc.utf8_lower(block["text"]))
+        yield *(block[name] for name in KEY), binaries(words.hashes(), words.offsets)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> Iterator[Columns]:
+def _symbols(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts end to end as numbers of `width` bytes, and their offsets."""
+    data, bounds = flat(texts)
+    return data.view(f"<u{width}"), bounds // width
+
+
+def _segments(batches: Iterator[pa.RecordBatch], length: int, width: int, anchor_size: int) -> Iterator[Columns]:
     reach = length - anchor_size + 1
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        data, bounds = flat(block["text"])
+    for block in text_blocks(batches, _BLOCK_BYTES * width):
+        data, bounds = _symbols(block["text"], width)
         for first in range(0, len(data) - length + 1, _BLOCK_BYTES):
             part = data[first : first + _BLOCK_BYTES + length - 1]
             hashes = _string_hashes(part, anchor_size)
@@ -162,7 +203,7 @@ def _recurring(anchors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` bytes from each position on."""
+    """A hash of the `size` symbols from each position on."""
 
     def join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         joined = left * arrays.GOLDEN
@@ -170,6 +211,8 @@ def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
         joined += right
         return joined
 
+    if data.itemsize == _WORD_WIDTH:
+        return arrays.mix(_widen(data, 1, size, join))
     width = min(size, 8)
     packed = arrays.eight_bytes(data, "<u8")[: len(data) - width + 1] & ((1 << 8 * width) - 1)
     return arrays.mix(_widen(packed, width, size, join))
@@ -183,17 +226,18 @@ def _widen(values: np.ndarray, width: int, target: int, join: Callable) -> np.nd
     return values
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
+def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[Columns]:
     for batch in batches:
         suffixes = batch["pieces"].flatten().field("size").to_numpy().astype(np.int64) - length + 1
         weights = arrays.run_sums(suffixes, arrays.offsets_of(list_sizes(batch["pieces"])))
         for rows in arrays.bounded_slices(weights, _SORTED_AT_ONCE):
             buckets = batch["pieces"][rows]
             pieces = buckets.flatten()
-            data, bounds = flat(pieces.field("text"))
+            data, bounds = _symbols(pieces.field("text"), width)
             counts = np.diff(bounds) - length + 1
             starts, piece = arrays.spread(bounds[:-1], counts), arrays.owners(counts)
-            ranks = suffix_ranks(data, starts, length, arrays.owners(list_sizes(buckets))[piece])
+            bucket = arrays.owners(list_sizes(buckets))[piece]
+            ranks = suffix_ranks(data.view(np.uint8), starts * width, length * width, bucket)
             repeated = np.bincount(ranks, pieces.field("copies").to_numpy()[piece])[ranks] > 1
             piece = piece[repeated]
             starts = starts[repeated] - bounds[piece]

@@ -10,7 +10,7 @@ import pytest
 from sellby.llm import queries
 from sellby.llm.substring_dedup import remove_repeats
 from sellby.llm.suffix_sort import suffix_ranks
-from tests.llm.support import documents, edited, odd_documents, prose, results, sample_rows
+from tests.llm.support import documents, edited, odd_documents, prose, results, sample_rows, words_of
 from tests.support import sample_dir, values
 
 
@@ -29,6 +29,20 @@ def by_brute_force(texts: list[str | None], length: int) -> dict:
     return expected
 
 
+def passages_by_brute_force(texts: list[str | None], length: int) -> dict:
+    """The runs of each text's words that lie in repeated passages."""
+    contents = [tuple(words_of(text)) for text in texts]
+    seen = Counter(words[at : at + length] for words in contents for at in range(len(words) - length + 1))
+    expected = {}
+    for text, words in zip(texts, contents):
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                covered[at : at + length] = b"\1" * length
+        expected[text] = [run.span() for run in re.finditer(b"\1+", covered)]
+    return expected
+
+
 @pytest.mark.parametrize("depth", [1, 2, 7, 8, 17, 60])
 def test_suffixes_are_ranked_as_a_plain_sort_ranks_them(depth):
     chance = np.random.default_rng(depth)
@@ -69,12 +83,51 @@ def test_repeats_are_those_of_brute_force(spread_spark, length, bucket_suffixes)
         assert ([tuple(span.values()) for span in row["removed_spans"]], row["kept"]) == expected[row["text"]]
 
 
+@pytest.mark.parametrize(("length", "bucket_suffixes"), [(51, 500_000), (12, 40), (1, 500_000)])
+def test_repeated_passages_are_those_of_brute_force(spread_spark, length, bucket_suffixes):
+    # The texts are made up for the test.
+    words = [f"é{number}" for number in range(400)]
+    texts = [
+        " ".join(["before", *words[:length]]),
+        ",\n".join([*words[:length], "after"]).upper(),
+        *(" ".join([edge, *words[100 : 99 + length], edge * 2]) for edge in "pq"),
+        # Halves that would repeat only if matches crossed documents.
+        *(" ".join(words[at : at + length // 2 + 1]) for at in (200, 201 + length // 2)),
+        " ".join(words[200:]),
+        f"{prose(3, 60)} {prose(4, 50)} {prose(3, 60)}",
+        "a " * length,
+        "b " * (length + 1),
+        f"{prose(5, 65_500)} {prose(6, 200)} {prose(7, 900)}",
+        *(edited(prose(6, 200), seed, 4) for seed in range(25)),
+    ]
+    rows = [*enumerate(texts), *odd_documents(1_000)]
+    expected = passages_by_brute_force([text for _, text in rows], length)
+    cut = by_brute_force([text for _, text in rows], 400)
+    docs = documents(spread_spark, rows)
+    found = results(remove_repeats(docs, bucket_suffixes=bucket_suffixes, passage_words=length))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    for row in found:
+        assert [tuple(span.values()) for span in row["repeated_words"]] == expected[row["text"]]
+        assert ([tuple(span.values()) for span in row["removed_spans"]], row["kept"]) == cut[row["text"]]
+
+
+def test_the_query_reports_shared_passages_that_are_too_short_to_cut(spark, tmp_path):
+    # The texts are made up for the test.
+    over, under = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"one {under} two", f"three {under} four", prose(1, 500), None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(queries.suffix_array_dedup(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words")
+    assert found == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+
+
 def test_the_query_digests_the_sample_documents(spark):
     rows = sample_rows("documents", "doc_id", "text")
     outcomes = by_brute_force([text for _, text in rows], 400)
+    passages = passages_by_brute_force([text for _, text in rows], 51)
     expected = []
     for doc_id, text in sorted(rows):
         size, (spans, kept) = len(text.encode()), outcomes[text]
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        repeated = sum(end - start for start, end in passages[text])
+        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), repeated))
     assert any(row[2] for row in expected)
     assert values(queries.suffix_array_dedup(spark, sample_dir("sf0.001"))) == expected
